@@ -1,6 +1,6 @@
 """Which rules the stored tables break, and which they would break if the import rows were added unchecked."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,7 @@ from tillhouse.imports.loading import distinguishing_columns
 from tillhouse.imports.parsing import read_payloads, rows_for
 from tillhouse.operators import constraints
 from tillhouse.schema import CUSTOMERS, ORDER_STATUSES, SHOP_ORDERS, TABLES, ForeignKey, Table
-
-TableReader = Callable[[Table], DataFrame]
+from tillhouse.snapshot import TableReader
 
 # The tables whose key comes with the payload. The others have none, or get theirs from the load.
 KEYED_BY_PAYLOAD = tuple(table for table in TABLES.values() if table.key and not table.identity)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
+from tillhouse.functions.fingerprints import multiset_fingerprint
+from tillhouse.functions.times import microseconds_sql
 from tillhouse.operators.ordered import Last, Max, with_preceding
 from tillhouse.schema import Feed
 from tillhouse.sources.scratch import materialize
@@ -29,7 +31,7 @@ def feed_delivery_audit(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
             "sum(count) AS row_count",
             "count(*) AS event_count",
             "count_if(latest > at) AS late_count",
-            "greatest(max(timestampdiff(SECOND, at, latest)), 0) AS max_delay_seconds",
+            f"greatest(max({microseconds_sql('at', 'latest')}) DIV 1000000, 0) AS max_delay_seconds",
         )
     )
 
@@ -37,11 +39,9 @@ def feed_delivery_audit(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 def duplicate_orders(orders: DataFrame, order_details: DataFrame, minutes: int = 10) -> DataFrame:
     """Orders that repeat, within `minutes`, the same customer's previous order with the same lines.
 
-    Baskets are compared by their line count and two sums of 64-bit line hashes. Sums ignore the order of
-    the lines, count repeats and are built up task by task, so no basket is ever gathered in one place.
+    Baskets are compared by a fingerprint, so none is ever gathered in one place.
     """
-    hash_sums = (f"sum(CAST(xxhash64({salt}, product_id, quantity) AS decimal(20,0)))" for salt in (1, 2))
-    baskets = order_details.groupBy("order_id").agg(F.expr(f"struct(count(*), {', '.join(hash_sums)}) AS basket"))
+    baskets = order_details.groupBy("order_id").agg(multiset_fingerprint("product_id", "quantity").alias("basket"))
     placed = materialize(orders.drop("order_status").join(baskets, "order_id"))
     scanned = with_preceding(
         placed,

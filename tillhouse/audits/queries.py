@@ -1,7 +1,5 @@
 """The audits over a data folder."""
 
-from functools import cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import snapshot
@@ -22,10 +20,15 @@ def type_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return parsing.unfit_values(Shop(spark, data_dir).import_rows)
 
 
+def applied_defaults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every column that an import row leaves to its default, with the value that it gets."""
+    return parsing.applied_defaults(Shop(spark, data_dir).import_rows)
+
+
 def primary_key_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keys that would repeat if the import rows were added to the stored tables."""
     shop = Shop(spark, data_dir)
-    return constraints.primary_key_violations(shop.import_rows, _tables_of(shop))
+    return constraints.primary_key_violations(shop.import_rows, snapshot.reader(shop))
 
 
 def unique_email_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -48,7 +51,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: DataDir, out_dir: str
     shop = Shop(spark, data_dir)
     inputs = [snapshot.source_of(shop, table) for table in TABLES.values()]
     output = Output.for_job("foreign_key_violations", shop, inputs, out_dir)
-    stored = _tables_of(shop)
+    stored = snapshot.reader(shop)
     orphans = {
         table.name: constraints.orphan_rows(table, stored) for table in TABLES.values() if table.foreign_keys
     }
@@ -57,7 +60,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: DataDir, out_dir: str
 
 def constraint_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of violations of each kind of rule in each of the ten tables."""
-    return constraints.constraint_scorecard(_tables_of(Shop(spark, data_dir)))
+    return constraints.constraint_scorecard(snapshot.reader(Shop(spark, data_dir)))
 
 
 def feed_delivery_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -70,7 +73,3 @@ def duplicate_orders(spark: SparkSession, data_dir: DataDir, minutes: int = 10)
     """Orders that were saved twice: same customer, same lines, minutes apart."""
     shop = Shop(spark, data_dir)
     return delivery.duplicate_orders(shop.orders, shop.order_details, minutes)
-
-
-def _tables_of(shop: Shop) -> constraints.TableReader:
-    return cache(partial(snapshot.current, shop))

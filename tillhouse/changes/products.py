@@ -66,11 +66,8 @@ def superseded_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
 def product_change_images(before: DataFrame, after: DataFrame) -> DataFrame:
     """Old and new name and prices of each product that differs in two snapshots, with `price_changed`."""
     price_changed = " OR ".join(f"old_{name} != new_{name}" for name in PRICES)
-    return (
-        change_images(before.select("product_id", *UPDATABLE), after, ["product_id"])
-        .selectExpr("*", f"{price_changed} AS price_changed")
-        .where("price_changed OR old_product_name != new_product_name")
-    )
+    images = change_images(before.select("product_id", *UPDATABLE), after, ["product_id"])
+    return images.selectExpr("*", f"{price_changed} AS price_changed")
 
 
 def capture_price_changes(images: DataFrame, changed_at: Moment, history: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tillhouse.operators.ordered import Max, with_preceding, with_row_number
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.writes import insert
 from tillhouse.schema import Feed, Table
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.sources.scratch import materialize
 
 
 class Replayed(NamedTuple):
@@ -71,7 +71,8 @@ class _Replay:
         self.feeds = feeds
         self.steps = steps
         self.checked = materialize(check_rows(self._taken(schema.IMPORT_ROWS)))
-        self.imports: dict[Table, DataFrame] = {}
+        self.admitted: dict[Table, DataFrame] = {}
+        self.imported: dict[Table, DataFrame] = {}
 
     def run(self) -> Replayed:
         run_all(
@@ -91,7 +92,7 @@ class _Replay:
         )
         judged = [
             self.checked.where(f"target_table = '{OTHER_TARGET}'"),
-            *self.imports.values(),
+            *self.admitted.values(),
             requests.withColumn("target_table", F.lit(schema.SHOP_ORDERS.name)),
             updates.withColumn("target_table", F.lit(schema.PRODUCTS.name)),
             changes.withColumn("target_table", F.lit(schema.ADDRESSES.name)),
@@ -115,17 +116,21 @@ class _Replay:
 
     def _dated(self, table: Table) -> DataFrame:
         """A table's stored and imported rows, the latter with the step `since` which they exist."""
-        inserted = loading.accepted(self.imports[table]).withColumnRenamed("seq", "since")
-        return self.stored[table].unionByName(inserted.drop(*loading.ENVELOPE), allowMissingColumns=True)
+        inserted = self.imported[table].withColumnRenamed("seq", "since")
+        return self.stored[table].unionByName(inserted, allowMissingColumns=True)
 
     def _admit(self, table: Table, taken: DataFrame | None = None) -> None:
         """Judge a table's import rows, given the rows whose keys are `taken` (its stored ones by default)."""
         held = self.stored[table] if taken is None else taken
-        self.imports[table] = materialize(loading.admit(self.checked, table, held, self._dated))
+        self._record(table, loading.admit(self.checked, table, held, self._dated), held)
+
+    def _record(self, table: Table, admitted: DataFrame, held: DataFrame) -> None:
+        self.admitted[table] = admitted
+        self.imported[table] = loading.new_rows(admitted, table, held)
 
     def _admit_catalog(self) -> None:
-        rows = loading.own_rows(self.checked, schema.CATEGORIES)
-        self.imports[schema.CATEGORIES] = _admit_categories_in_order(rows, self.stored[schema.CATEGORIES])
+        table, stored = schema.CATEGORIES, self.stored[schema.CATEGORIES]
+        self._record(table, _admit_categories_in_order(loading.own_rows(self.checked, table), stored), stored)
         self._admit(schema.PRODUCTS)
 
     def _check_parent(self, feed: Feed, parent: Table) -> DataFrame:
@@ -148,17 +153,17 @@ class _Replay:
             schema.SHOP_ORDERS: self._dated(schema.SHOP_ORDERS).unionByName(requested, True),
             schema.PRODUCTS: self._dated(schema.PRODUCTS),
         }
-        table = schema.ORDER_DETAILS
-        self.imports[table] = loading.admit(self.checked, table, self.stored[table], parents.__getitem__)
+        table, stored = schema.ORDER_DETAILS, self.stored[schema.ORDER_DETAILS]
+        self._record(table, loading.admit(self.checked, table, stored, parents.__getitem__), stored)
 
     def _admit_product_links(self, saved: DataFrame) -> None:
-        table = schema.PRODUCT_CHARACTERISTICS
+        table, stored = schema.PRODUCT_CHARACTERISTICS, self.stored[schema.PRODUCT_CHARACTERISTICS]
         ordered = intake.basket_entries(saved, "seq").groupBy(*table.key).agg(F.expr("min(seq) AS ordered_at"))
-        rows = loading.admit(self.checked, table, self.stored[table], self._dated).join(ordered, intake.LINK, "left")
-        self.imports[table] = materialize(loading.reject(rows, F.expr("ordered_at < seq"), "duplicate"))
+        rows = loading.admit(self.checked, table, stored, self._dated).join(ordered, intake.LINK, "left")
+        self._record(table, materialize(loading.reject(rows, F.expr("ordered_at < seq"), "duplicate")), stored)
 
     def _tables(self, requests: DataFrame, updates: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-        imported = {table: loading.accepted(rows) for table, rows in self.imports.items()}
+        imported = self.imported
         tables = {
             table: loading.with_loaded(self.stored[table], rows, table)
             for table, rows in imported.items()
@@ -201,18 +206,17 @@ def _admit_categories_in_order(rows: DataFrame, stored: DataFrame) -> DataFrame:
             .groupBy(F.expr("category_id AS needs"))
             .agg(*exprs("min(seq) AS first", "max(if(attempt = 2, seq, NULL)) AS second"))
         )
-        footing, stranded_count = materialize_counting(
+        footing = materialize(
             standing.join(materialize(earliest), "needs", "left").selectExpr(
                 *standing.columns,
                 "needs IS NOT NULL AND coalesce(first > seq, true) AS stranded",
                 "if(first < seq AND coalesce(second > seq, true), first, NULL) AS only_support",
-            ),
-            "stranded",
+            )
         )
-        if not stranded_count:
+        stranded = footing.where("stranded").selectExpr("seq AS stranded_seq")
+        if stranded.isEmpty():
             break
         ends = chain_ends(footing.where("only_support IS NOT NULL"), "seq", "only_support")
-        stranded = footing.where("stranded").selectExpr("seq AS stranded_seq")
         kept = footing.join(ends, "seq", "left").join(
             stranded, F.expr("coalesce(end_node, seq) = stranded_seq"), "anti"
         )

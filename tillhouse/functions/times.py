@@ -37,3 +37,8 @@ def date_sql(moment: Moment) -> str:
 def month_start(column: str) -> Column:
     """The first day of the month that a time falls in, as column `month_start`."""
     return F.expr(f"trunc(to_date({column}), 'month') AS month_start")
+
+
+def microseconds_sql(start: str, end: str) -> str:
+    """The time from one SQL expression to another. `timestampdiff` would go through the session's zone."""
+    return f"(({end}) - ({start})) DIV INTERVAL '0.000001' SECOND"

@@ -3,8 +3,6 @@
 Every row is kept throughout. A rule that a row breaks sets its `reason`, unless it has one already.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +14,19 @@ from tillhouse.operators.chains import chain_ends
 from tillhouse.operators.constraints import with_parent
 from tillhouse.operators.writes import assign_identity, insert
 from tillhouse.schema import ADDRESSES, CATEGORIES, ORDER_DETAILS, TABLES, Kind, Table
+from tillhouse.snapshot import TableReader
 from tillhouse.sources.scratch import materialize
 
-Parents = Callable[[Table], DataFrame]
+LOADED = "loaded"
 
-ENVELOPE = ("seq", "sent_at", "target_table", "reason", "payload")
+_ENVELOPE = ("seq", "sent_at", "target_table", "reason", "payload")
 
 # An order line has two parents that matter to its sender, so the reason says which one is missing.
 _LINE_ORPHANS = {"order_id": "unknown_order", "product_id": "unknown_product"}
 
 
-def admit(checked: DataFrame, table: Table, stored: DataFrame, parents: Parents) -> DataFrame:
-    """The `check_rows` of one table with their final `reason`; accepted rows have none and get their ids.
+def admit(checked: DataFrame, table: Table, stored: DataFrame, parents: TableReader) -> DataFrame:
+    """The `check_rows` of one table with their final `reason`, which is null for the accepted ones.
 
     `stored` holds the table's present rows, and `parents` gives the rows of a table that it refers to.
     """
@@ -39,16 +38,24 @@ def admit(checked: DataFrame, table: Table, stored: DataFrame, parents: Parents)
         rows = _reject_orphaned_branches(materialize(reject_duplicates(rows, table, stored)), stored)
     else:
         rows = reject_duplicates(reject_orphans(rows, table, parents), table, stored)
-    rows = materialize(rows)
-    if table.identity is None:
-        return rows
-    numbered = assign_identity(accepted(rows), table.identity, ["seq"], stored)
-    return numbered.unionByName(rows.where("reason IS NOT NULL"), allowMissingColumns=True)
+    return materialize(rows)
+
+
+def new_rows(admitted: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """The accepted rows as they are inserted, with their `seq` and any ids that the table assigns."""
+    rows = accepted(admitted).select("seq", *_shown_columns(table))
+    if table.identity:
+        rows = assign_identity(rows, table.identity, ["seq"], stored)
+    if table == ADDRESSES:
+        rows = demote_superseded(rows, last_claims(accepted(admitted)))
+    if table == CATEGORIES:
+        rows = rows.selectExpr("*", "CAST(array() AS array<bigint>) AS characteristic_ids")
+    return materialize(rows) if table.identity else rows
 
 
 def own_rows(checked: DataFrame, table: Table) -> DataFrame:
     """The rows and columns of one table, out of `check_rows` over several."""
-    return rows_for(checked, table).select(*ENVELOPE, *_shown_columns(table))
+    return rows_for(checked, table).select(*_ENVELOPE, *_shown_columns(table))
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def reject(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def reject_orphans(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+def reject_orphans(rows: DataFrame, table: Table, parents: TableReader) -> DataFrame:
     """Refuse the rows that name a parent which does not exist."""
     for key in table.foreign_keys:
         reason = _LINE_ORPHANS[key.column] if table == ORDER_DETAILS else "orphan"
@@ -104,19 +111,9 @@ def _reject_orphaned_branches(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return reject(marked, F.col("orphaned"), "orphan").drop("orphaned")
 
 
-def keep_last_primary(addresses: DataFrame) -> DataFrame:
-    """Of the primary addresses admitted for one customer, leave only the last one primary."""
-    return demote_superseded(addresses, last_claims(accepted(addresses)))
-
-
-def with_loaded(stored: DataFrame, admitted: DataFrame, table: Table) -> DataFrame:
-    """The table with the accepted rows inserted. Secret columns are left blank."""
-    new = accepted(admitted)
-    if table == ADDRESSES:
-        return insert_addresses(stored, new)
-    if table == CATEGORIES:
-        new = new.withColumn("characteristic_ids", F.array())
-    return insert(stored, new, table)
+def with_loaded(stored: DataFrame, new: DataFrame, table: Table) -> DataFrame:
+    """The table with its `new_rows` inserted. Secret columns are left blank."""
+    return insert_addresses(stored, new) if table == ADDRESSES else insert(stored, new, table)
 
 
 def fold_in_links(categories: DataFrame, new_links: DataFrame) -> DataFrame:
@@ -126,11 +123,11 @@ def fold_in_links(categories: DataFrame, new_links: DataFrame) -> DataFrame:
     return categories.join(added, "category_id", "left").withColumn("characteristic_ids", extended).drop("added")
 
 
-def quarantined(rows: DataFrame, table: Table | None = None) -> DataFrame:
-    """The refused rows with their `outcome` and whatever of their payload is safe to show."""
+def outcomes(rows: DataFrame, table: Table | None = None) -> DataFrame:
+    """Each row's `outcome`, with whatever of its payload is safe to show in a quarantine."""
     payload = f"coalesce(payload, to_json(struct({', '.join(_shown_columns(table))})))" if table else "payload"
-    return rows.where("reason IS NOT NULL").selectExpr(
-        "seq", "sent_at", "target_table", "reason AS outcome", f"{payload} AS payload"
+    return rows.selectExpr(
+        "seq", "sent_at", "target_table", f"coalesce(reason, '{LOADED}') AS outcome", f"{payload} AS payload"
     )
 
 

@@ -126,3 +126,15 @@ def unfit_values(import_rows: DataFrame) -> DataFrame:
         for column in _declared_columns(TABLES.values())
     }
     return explode_faults(read_payloads(rows_for(import_rows, *TABLES.values())), ["seq", "target_table"], faults)
+
+
+def applied_defaults(import_rows: DataFrame) -> DataFrame:
+    """Each column with a default that a readable payload leaves out, and the `default_value` as text."""
+    tables = [table for table in TABLES.values() if any(field.default for field in table.fields)]
+    values = {
+        column.field.name: f"if(NOT {column.present}, string({column.value}), NULL)"
+        for column in _declared_columns(tables)
+        if column.field.default
+    }
+    filled = explode_faults(read_payloads(rows_for(import_rows, *tables)), ["seq", "target_table"], values)
+    return filled.withColumnRenamed("kind", "default_value")

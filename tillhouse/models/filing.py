@@ -16,8 +16,9 @@ from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
-# Each root's counts are blended with this many products' worth of the whole catalogue's.
-SMOOTHING_PRODUCTS = 30
+# What a token says about the root is blended with this many products filed like the whole catalogue,
+# so that a rare token says little.
+PRIOR_PRODUCTS = 10
 
 
 class FilingModel(NamedTuple):
@@ -37,15 +38,13 @@ def with_tokens(products: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def fit_filing(filed: DataFrame) -> FilingModel:
-    """Count the `tokens` of products that have a `root_id`. A token's row has at most one entry per root."""
-    token_counts = (
-        filed.selectExpr("root_id", "explode(tokens) AS token")
-        .groupBy("token", "root_id")
-        .count()
-        .groupBy("token")
-        .agg(*exprs("collect_list(struct(root_id AS candidate, count AS in_root)) AS roots", "sum(count) AS in_all"))
+    """Count the `tokens` of products that have a `root_id`."""
+    candidate = F.expr("root_id AS candidate")
+    tokens = filed.selectExpr("root_id", "explode(tokens) AS token")
+    return FilingModel(
+        tokens.groupBy("token", candidate).agg(F.expr("count(*) AS with_token")),
+        filed.groupBy(candidate).agg(F.expr("count(*) AS size")),
     )
-    return FilingModel(token_counts, filed.groupBy(F.expr("root_id AS candidate")).agg(F.expr("count(*) AS size")))
 
 
 def suggest_roots(products: DataFrame, model: FilingModel) -> DataFrame:
@@ -54,26 +53,18 @@ def suggest_roots(products: DataFrame, model: FilingModel) -> DataFrame:
     `root_id` is null for a new product. Otherwise it names the root under which the model counted the
     product, and those counts are left out. A product with no known token gets the largest root.
     """
-    own, own_root = "int(root_id IS NOT NULL)", "int(root_id <=> candidate)"
     catalogue = model.root_sizes.selectExpr(
         "struct(sum(size) AS size, slice(sort_array(collect_list(struct(size, candidate)), false), 1, 2) AS top)"
     ).scalar()
-    lift = f"(in_root - {own_root}) * (catalogue.size - {own}) / ({SMOOTHING_PRODUCTS} * (in_all - {own}))"
-    evidence = (
+    others = "(catalogue.size - int(root_id IS NOT NULL))"
+    verdicts = (
         products.selectExpr("product_id", "root_id", "explode(tokens) AS token")
-        .join(model.token_counts, "token")
-        .where(f"in_all > {own}")
-        .selectExpr("product_id", "root_id", "in_all", "1 / size(roots) AS token_part", "inline(roots)")
+        .join(model.token_counts.join(model.root_sizes, "candidate"), "token")
+        .withColumns({name: F.expr(f"{name} - int(root_id <=> candidate)") for name in ("with_token", "size")})
         .withColumn("catalogue", catalogue)
-        .groupBy("product_id", "root_id", "candidate")
-        .agg(*exprs(f"sum(log1p({lift})) AS support", "sum(token_part) AS token_part"))
-    )
-    size = f"(size - {own_root})"
-    known_tokens = "sum(token_part) OVER (PARTITION BY product_id)"
-    verdicts = (
-        evidence.join(model.root_sizes, "candidate")
-        .selectExpr("*", f"ln({size}) + support - {known_tokens} * ln({size} + {SMOOTHING_PRODUCTS}) AS score")
-        .where("score IS NOT NULL")
+        .where("with_token > 0")
+        .groupBy("product_id", "candidate", "size")
+        .agg(F.expr(f"ln(size) + sum(log1p(with_token / size * {others} / {PRIOR_PRODUCTS})) AS score"))
         .selectExpr("*", "exp(score - max(score) OVER (PARTITION BY product_id)) AS odds")
         .groupBy("product_id")
         .agg(*exprs("max(struct(score, candidate)).candidate AS likeliest", "1 / sum(odds) AS certainty"))
@@ -87,7 +78,7 @@ def suggest_roots(products: DataFrame, model: FilingModel) -> DataFrame:
             "product_id",
             "root_id",
             f"coalesce(likeliest, {largest}.candidate) AS predicted_root_id",
-            f"coalesce(certainty, try_divide({largest}.size, catalogue.size - {own}), 0) AS confidence",
+            f"coalesce(certainty, try_divide({largest}.size, {others}), 0) AS confidence",
         )
     )
 

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 # The taste of the whole shop weighs as much as this many purchases of the customer's own.
 PRIOR_PURCHASES = 40
-_PLACES_PER_PAGE = 1024
+PLACES_PER_PAGE = 1024
 
 
 def fit_popularity(purchases: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def _best_unbought(model: DataFrame, purchases: DataFrame, tastes: DataFrame, sc
     That is certain to reach its `limit` best products that are new to them. Long stretches go out page
     by page, so a customer who has bought much of the catalogue is spread over many tasks.
     """
-    page_starts = f"explode(sequence(1, bought + {limit:d}, {_PLACES_PER_PAGE})) AS page"
-    places = f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, bought + {limit:d}))) AS wanted_place"
+    page_starts = f"explode(sequence(1, bought + {limit:d}, {PLACES_PER_PAGE})) AS page"
+    places = f"explode(sequence(page, least(page + {PLACES_PER_PAGE - 1}, bought + {limit:d}))) AS wanted_place"
     candidates = (
         tastes.groupBy("customer_id", F.expr("list_id AS wanted_list"))
         .agg(F.expr("count(*) AS bought"))

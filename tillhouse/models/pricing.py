@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
+from tillhouse.functions.times import microseconds_sql
 from tillhouse.reports.lines import ordered_lines
 from tillhouse.reports.prices import price_periods, with_units_between
 from tillhouse.sources.scratch import materialize
@@ -15,7 +16,7 @@ MIN_PERIOD_DAYS = 7
 # which is about 2,000 units sold at prices 10% either side of the mean. Likewise category and shop.
 PRIOR_INFORMATION = 20
 
-_DAYS = "timestampdiff(MICROSECOND, valid_from, valid_to) / 86400e6 AS days"
+_DAYS = f"{microseconds_sql('valid_from', 'valid_to')} / 86400e6 AS days"
 _HIGHEST_PRICE = 99_999_999.99
 
 

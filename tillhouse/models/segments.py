@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import SNAPSHOT_TIME
 from tillhouse.functions import exprs
-from tillhouse.functions.money import REVENUE, total
+from tillhouse.functions.money import total
 from tillhouse.functions.times import Moment, as_datetime, date_sql
+from tillhouse.reports.lines import order_values
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS, SHOP_ORDERS
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
@@ -38,10 +39,9 @@ class SegmentModel(NamedTuple):
 
 def customer_measures(orders: DataFrame, order_details: DataFrame, products: DataFrame, as_of: Moment) -> DataFrame:
     """For each customer with order lines: days since the last order, number of orders, and spend."""
-    values = order_details.join(products, "product_id").groupBy("order_id").agg(total(REVENUE, "value"))
     recency = f"datediff({date_sql(as_of)}, to_date(max(order_date))) AS recency_days"
     return (
-        values.join(orders, "order_id")
+        order_values(orders, order_details, products)
         .groupBy("customer_id")
         .agg(*exprs(recency, "count(*) AS order_count"), total("value", "spend"))
     )

@@ -41,20 +41,26 @@ def most_similar(links: DataFrame, limit: int = 5, min_percent: int = 60) -> Dat
     return top_per_group(measured, ["product_id"], _BEST_FIRST, limit, "place").drop("place")
 
 
+def _spread(sets: DataFrame) -> DataFrame:
+    """Each set is about to become dozens of rows, so the input's size is no guide to the tasks needed."""
+    return sets.repartition(shuffle_partitions(sets.sparkSession), "product_id")
+
+
 def _partners_by_subset(sets: DataFrame, limit: int, min_percent: int) -> DataFrame:
     """The best partners among the small sets, exactly.
 
     What a product shares with a partner is one of its large subsets. Of all sets that contain a subset,
     the smallest are the most similar to any other, so each subset needs only its `limit` + 1 smallest.
     """
-    masks = f"""filter(sequence(1, shiftleft(1, size) - 1),
-                       mask -> bit_count(mask) * 100 >= size * {min_percent:d})"""
+    masks = ", ".join(
+        f"array({', '.join(str(mask) for mask in range(1 << size) if mask.bit_count() * 100 >= size * min_percent)})"
+        for size in range(MAX_LISTED_SIZE + 1)
+    )
     subset = " ^ ".join(f"if(mask & {1 << bit} > 0, hashes[{bit}], 0L)" for bit in range(MAX_LISTED_SIZE))
     subsets = (
-        sets.where(f"size <= {MAX_LISTED_SIZE}")
-        .repartition(shuffle_partitions(sets.sparkSession), "product_id")
+        _spread(sets.where(f"size <= {MAX_LISTED_SIZE}"))
         .selectExpr("product_id", "size", "transform(members, id -> xxhash64(id)) AS hashes")
-        .selectExpr("*", f"explode({masks}) AS mask")
+        .selectExpr("*", f"explode(array({masks})[size]) AS mask")
         .selectExpr("product_id", "size", "bit_count(mask) AS shared", f"{subset} AS subset")
     )
     smallest = materialize(
@@ -81,8 +87,8 @@ def _partners_by_minhash(sets: DataFrame, limit: int, min_percent: int) -> DataF
     hashes = (f"array_min(transform(members, id -> xxhash64(band, {row}, id)))" for row in range(HASHES_PER_BAND))
     buckets = f"explode(transform(sequence(1, {BANDS}), band -> xxhash64({', '.join(hashes)}))) AS bucket"
     eligible = sets.where(f"size * 100 >= {(MAX_LISTED_SIZE + 1) * min_percent:d}")
-    seekers = eligible.selectExpr("product_id", "size", buckets)
-    offered = top_per_group(eligible, ["members"], "product_id", limit + 1, "copy").selectExpr(
+    seekers = _spread(eligible).selectExpr("product_id", "size", buckets)
+    offered = _spread(top_per_group(eligible, ["members"], "product_id", limit + 1, "copy")).selectExpr(
         "product_id AS other_product_id", "size AS other_size", buckets
     )
     large_seekers = seekers.where(f"size > {MAX_LISTED_SIZE}").join(offered, "bucket")

@@ -1,49 +1,45 @@
 """Follow parent pointers to any depth, cycles included.
 
-Both walks use pointer jumping: a row takes over all that its current ancestor has walked so far. Every
-pass multiplies the distance covered, so the number of passes grows with the logarithm of the depth.
+Both walks use pointer jumping: a row takes over all that its farthest known ancestor has walked so far.
+Every pass multiplies the distance covered, so the number of passes grows with the logarithm of the depth.
+A row that has nowhere to go looks itself up, which spreads it over the join where a null key would not.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize_counting
+from tillhouse.sources.scratch import materialize
 
 JUMPS_PER_PASS = 5
 
-# A finished row looks itself up, which spreads it evenly over the join where a null key would not.
-_JUMP = "if(walking, next_node, node) = ahead_node"
-
 
 def lineages(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """For each node its `lineage`: itself and then its ancestors, nearest first, each once.
 
-    `next_node` is the parent of the lineage's last node. It is null at a root, a member of the lineage
-    where the walk ran into a cycle, and otherwise a key that `nodes` lacks.
+    `state` says where the walk ended: `rooted` at a null parent, `dangling` at a parent that `nodes`
+    lacks, `in_cycle` back at the node itself, or `under_cycle` in a cycle further up.
     """
-    walks = nodes.selectExpr(
-        f"{key} AS node", f"array({key}) AS lineage", f"{parent} AS next_node", f"isnotnull({parent}) AS walking"
-    )
-    unfinished = None
-    while unfinished != 0:
-        ahead = walks.toDF(*(f"ahead_{column}" for column in walks.columns))
-        for _ in range(JUMPS_PER_PASS):
-            walks = _extend_lineages(walks.join(ahead, F.expr(_JUMP), "left"))
-        walks, unfinished = materialize_counting(walks, "walking")
-    return walks.selectExpr(f"node AS {key}", "lineage", "next_node")
-
+    # A trail lists the parents met, without repeats. Its last entry may be null, unknown or the node itself.
+    trails = nodes.selectExpr(f"{key} AS node", f"array({parent}) AS trail")
+    reach = 1
+    while True:
+        jumped = trails.toDF("node", "trail_0")
+        for jump in range(1, JUMPS_PER_PASS + 1):
+            onward = F.expr(f"coalesce(element_at(trail_{jump - 1}, -1), node) = node_{jump}")
+            jumped = jumped.join(trails.toDF(f"node_{jump}", f"trail_{jump}"), onward, "left")
+        legs = ", ".join(f"coalesce(trail_{jump}, trail_0)" for jump in range(JUMPS_PER_PASS + 1))
+        trails = materialize(jumped.selectExpr("node", f"array_distinct(concat({legs})) AS trail"))
+        reach *= JUMPS_PER_PASS + 1
+        if trails.where(f"size(trail) = {reach}").isEmpty():
+            break
 
-def _extend_lineages(joined: DataFrame) -> DataFrame:
-    """Append the lineage ahead. If the two overlap, the walk has closed a cycle at the first repeat."""
-    moves = "walking AND ahead_node IS NOT NULL"
-    merged = joined.selectExpr("*", f"if({moves}, array_union(lineage, ahead_lineage), lineage) AS merged")
-    after_merged = "get(concat(lineage, ahead_lineage, array(ahead_next_node)), size(merged))"
-    return merged.selectExpr(
-        "node",
-        "merged AS lineage",
-        f"if({moves}, {after_merged}, next_node) AS next_node",
-        f"{moves} AND ahead_walking AND size(merged) = size(lineage) + size(ahead_lineage) AS walking",
-    )
+    state = """CASE WHEN element_at(trail, -1) IS NULL THEN 'rooted'
+                    WHEN last_node IS NULL THEN 'dangling'
+                    WHEN last_node = node THEN 'in_cycle'
+                    ELSE 'under_cycle' END AS state"""
+    ancestors = "if(last_node != node, trail, slice(trail, 1, size(trail) - 1))"
+    ended = trails.join(nodes.selectExpr(f"{key} AS last_node"), F.expr("element_at(trail, -1) = last_node"), "left")
+    return ended.selectExpr(f"node AS {key}", f"concat(array(node), {ancestors}) AS lineage", state)
 
 
 def chain_ends(links: DataFrame, key: str, parent: str) -> DataFrame:
@@ -52,19 +48,21 @@ def chain_ends(links: DataFrame, key: str, parent: str) -> DataFrame:
     It is null if the chain reaches a null parent or runs into a cycle. Only one pointer per node is
     kept, so this stays linear in size where `lineages` grows with the depth.
     """
-    walks = links.selectExpr(f"{key} AS node", f"{parent} AS next_node", f"isnotnull({parent}) AS walking")
+    walks = links.selectExpr(f"{key} AS node", f"{parent} AS reached", f"isnotnull({parent}) AS walking")
+    onward = F.expr("if(walking, reached, node) = ahead_node")
     previous = None
     while True:
-        ahead = walks.toDF(*(f"ahead_{column}" for column in walks.columns))
+        ahead = walks.toDF("ahead_node", "ahead_reached", "ahead_walking")
         for _ in range(JUMPS_PER_PASS):
-            walks = walks.join(ahead, F.expr(_JUMP), "left").selectExpr(
+            walks = walks.join(ahead, onward, "left").selectExpr(
                 "node",
-                "if(walking AND ahead_node IS NOT NULL, ahead_next_node, next_node) AS next_node",
+                "if(walking AND ahead_node IS NOT NULL, ahead_reached, reached) AS reached",
                 "walking AND coalesce(ahead_walking, false) AS walking",
             )
-        walks, unfinished = materialize_counting(walks, "walking")
+        walks = materialize(walks)
+        unfinished = walks.where("walking").count()
         # A chain with an end has a node at every distance from it, so a pass that finishes no walk
         # leaves only those that circle forever.
         if unfinished in (0, previous):
-            return walks.selectExpr(f"node AS {key}", "if(walking, NULL, next_node) AS end_node")
+            return walks.selectExpr(f"node AS {key}", "if(walking, NULL, reached) AS end_node")
         previous = unfinished

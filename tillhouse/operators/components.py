@@ -1,13 +1,19 @@
-"""Connected groups of a graph that is given as a table of links."""
+"""Connected groups of a graph that is given as a table of links between bigint nodes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.operators.chains import chain_ends
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.sources.scratch import materialize
+
+# At Spark's default of 10,000 rows per Arrow batch, a task holds two million links at a time.
+_BATCHES_PER_CHUNK = 200
 
 
 def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,28 +23,42 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     roots. Two passes at least halve the nodes that still have links, and no step gathers the neighbours
     of a node, so neither long chains nor hubs hold the job up.
     """
-    edges, edge_count = materialize_counting(_edges(links, left, right))
-    contractions = []
-    while edge_count:
-        hooks = materialize(edges.groupBy("high").agg(F.expr("min(low) AS low")))
-        roots = chain_ends(hooks, "high", "low").toDF("node", "root")
-        contractions.append(roots)
-        relabelled = edges.join(roots.toDF("low", "low_root"), "low", "left").join(
-            roots.toDF("high", "high_root"), "high"
-        )
-        edges, edge_count = materialize_counting(_edges(relabelled, "coalesce(low_root, low)", "high_root"))
-
+    edges = _as_stars(links, left, right)
     members = edges.selectExpr("high AS node", "low AS group_id").limit(0)
-    for roots in reversed(contractions):
-        resolved = roots.join(members.toDF("root", "group_id"), "root", "left")
-        members = materialize(members.union(resolved.selectExpr("node", "coalesce(group_id, root)")))
+    while not edges.isEmpty():
+        hooks = materialize(edges.groupBy("high").agg(F.expr("min(low) AS low")))
+        roots = chain_ends(hooks, "high", "low")
+        moved = members.join(roots.toDF("group_id", "root"), "group_id", "left")
+        members = materialize(moved.selectExpr("node", "coalesce(root, group_id) AS group_id").union(roots))
+        between = edges.join(roots.toDF("low", "low_root"), "low", "left").join(roots, "high")
+        edges = _as_stars(between, "coalesce(low_root, low)", "end_node")
     leaders = members.select("group_id").distinct().selectExpr("group_id AS node", "group_id")
     return members.union(leaders).toDF(left, "group_id")
 
 
-def _edges(links: DataFrame, left: str, right: str) -> DataFrame:
-    ends = links.selectExpr(f"least({left}, {right}) AS low", f"greatest({left}, {right}) AS high")
-    return ends.where("low < high").distinct()
+def _as_stars(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Links `low` < `high` that connect the same nodes, shortened as far as each task can see.
+
+    Like a combiner, a task replaces its own links by one link from each node to the lowest node that
+    they lead it to. Once little of a graph is left, this saves most of the remaining passes.
+    """
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+            nodes, places = np.unique(ends, return_inverse=True)
+            places = places.reshape(ends.shape)
+            leader = np.arange(len(nodes))
+            while (places := places[:, places[0] != places[1]]).size:
+                np.minimum.at(leader, places.max(axis=0), places.min(axis=0))
+                while not np.array_equal(leader, onward := leader[leader]):
+                    leader = onward
+                places = leader[places]
+            follows = nodes[leader] != nodes
+            yield pa.record_batch({"low": nodes[leader][follows], "high": nodes[follows]})
+
+    edges = links.selectExpr(f"least({left}, {right}) AS low", f"greatest({left}, {right}) AS high")
+    return materialize(edges.where("low < high").distinct().mapInArrow(shorten, "low bigint, high bigint"))
 
 
 def links_by_shared_key(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.slices import range_slice
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.sources.scratch import materialize
 
 CLAIMS_PER_BLOCK = 200_000
 
@@ -37,11 +37,15 @@ def winning_claimants(
     while True:
         taken = claims.join(winners[-1], turn, "semi").select(*resource)
         settled = claims.join(taken, resource, "semi").select(*turn)
-        claims, open_claims = materialize_counting(claims.join(settled, turn, "anti"))
+        claims = materialize(claims.join(settled, turn, "anti"))
+        open_claims = claims.count()
         if not open_claims:
-            return reduce(DataFrame.union, winners)
+            break
         blocks = ceil(open_claims / claims_per_block)
         winners.append(materialize(_sure_winners_by_block(claims, turn, resource, blocks)))
+        if blocks == 1:
+            break
+    return reduce(DataFrame.union, winners)
 
 
 def _first_in_every_line(claims: DataFrame, turn: list[str], resource: list[str]) -> DataFrame:

@@ -1,66 +1,154 @@
-"""The pairs of items that occur together, for reports whose result is such pairs.
+"""How often two items occur in the same group, such as two products in one order.
 
-No task ever holds more than a tile of one group. A large group is cut into blocks, and each two of its
-blocks meet in a task of their own.
+No task ever holds more than a *tile* of one group. A small group is a single tile. A large one is cut into
+blocks, and each two of its blocks meet in a tile of their own. Even so, a large group has very many pairs,
+so they are listed only where they are the result; `frequent_pairs` and `top_partners` do without them.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
+from tillhouse.functions.fingerprints import multiset_fingerprint
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 512
 
+_PAIR = ["low", "high"]
 
-def co_occurrences(
-    rows: DataFrame, keys: Sequence[str], item: str, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """One row per group and two different items in it: the keys, `low` and `high`. Repeats count once."""
-    keys = list(keys)
-    rows = rows.select(*keys, item)
-    sizes = rows.groupBy(*keys).count()
-    large, large_count = materialize_counting(sizes.where(f"count > {block_size:d}").drop("count"))
-    if not large_count:
-        return _pairs_in_small_groups(rows, keys, item)
-    return _pairs_in_small_groups(rows.join(large, keys, "anti"), keys, item).union(
-        _pairs_in_tiles(rows.join(large, keys, "semi"), keys, item, block_size)
-    )
 
+def large_groups(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys of the groups that have more rows than fit in one block; None if there are none."""
+    large = rows.groupBy(key).count().where(f"count > {BLOCK_SIZE}").select(key)
+    return None if large.isEmpty() else materialize(large)
 
-def _pairs_in_small_groups(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_set({item})) AS items"))
-        .selectExpr(*keys, "items", "posexplode(items) AS (place, low)")
-        .selectExpr(*keys, "low", "explode(slice(items, place + 2, size(items))) AS high")
-    )
 
+def tiles(rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | None) -> DataFrame:
+    """Each group's distinct items as tiles: the keys, `xs` and `ys`, which is null where `xs` meets itself.
+
+    `large` is the `large_groups` of these rows, or of a coarser grouping of them by one of the keys.
+    """
+    keys, rows = list(keys), rows.select(*keys, item)
+    small_rows = rows if large is None else rows.join(large, large.columns, "anti")
+    whole = small_rows.groupBy(*keys).agg(F.expr(f"collect_set({item}) AS xs"))
+    whole = whole.where("size(xs) > 1").selectExpr("*", "if(false, xs, NULL) AS ys")
+    return whole if large is None else whole.union(_cut_into_tiles(rows.join(large, large.columns), keys, item))
 
-def _pairs_in_tiles(rows: DataFrame, keys: list[str], item: str, block_size: int) -> DataFrame:
+
+def _cut_into_tiles(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     items = materialize(rows.distinct())
-    blocks = materialize(items.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {block_size:d}) AS blocks")))
+    blocks = materialize(items.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {BLOCK_SIZE}) AS blocks")))
     # Both steps multiply their rows, so their tasks are fixed in number rather than sized by their input.
-    placed = (
+    return (
         items.join(blocks, keys)
         .repartition(partitions, *keys, item)
         .selectExpr("*", f"pmod(xxhash64({item}), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(*keys, item, "own", "least(own, other) AS tile_x", "greatest(own, other) AS tile_y")
         .repartition(partitions, *keys, "tile_x", "tile_y")
+        .groupBy(*keys, "tile_x", "tile_y")
+        .agg(*exprs(*(f"collect_list({item}) FILTER (WHERE own = tile_{axis}) AS {axis}s" for axis in "xy")))
+        .selectExpr(*keys, "xs", "if(tile_x = tile_y, NULL, ys) AS ys")
     )
-    tiles = placed.groupBy(*keys, "tile_x", "tile_y").agg(
-        *exprs(
-            f"collect_list({item}) FILTER (WHERE own = tile_x) AS xs",
-            f"collect_list({item}) FILTER (WHERE own = tile_y) AS ys",
-        )
-    )
+
+
+def pairs_in(tiled: DataFrame) -> DataFrame:
+    """One row for every two items that meet in one of the `tiles`: the group's keys, `low` and `high`."""
+    keys = tiled.columns[:-2]
     return (
-        tiles.selectExpr(*keys, "tile_x = tile_y AS diagonal", "ys", "explode(xs) AS x")
-        .selectExpr(*keys, "diagonal", "x", "explode(ys) AS y")
-        .where("x < y OR NOT diagonal")
+        tiled.selectExpr("*", "posexplode(xs) AS (place, x)")
+        .selectExpr(*keys, "x", "explode(coalesce(ys, slice(xs, 1, place))) AS y")
         .selectExpr(*keys, "least(x, y) AS low", "greatest(x, y) AS high")
     )
+
+
+def pair_counts(rows: DataFrame, key: str, item: str) -> DataFrame:
+    """Every two items `low` < `high` that share a group, with the number of groups `shared`."""
+    return _count_pairs(tiles(rows, [key], item, large_groups(rows, key)))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each counted pair once in either direction, as `item`, `partner` and `shared`."""
+    directions = "array(struct(low AS item, high AS partner), struct(high AS item, low AS partner))"
+    return pairs.selectExpr(f"inline({directions})", "shared")
+
+
+def frequent_pairs(rows: DataFrame, key: str, item: str, min_shared: int) -> DataFrame:
+    """The `pair_counts` that reach `min_shared`.
+
+    Such a pair either shares a small group, or both its items are in at least that many large ones.
+    """
+    large = large_groups(rows, key)
+    if large is None:
+        return _count_pairs(tiles(rows, [key], item, None)).where(f"shared >= {min_shared:d}")
+    split = _SplitCounts.of(rows, key, item, large)
+    regulars = split.kinds.where(f"groups >= {min_shared:d}").selectExpr(f"item AS {item}")
+    in_large = _count_pairs(_cut_into_tiles(split.large_rows.join(regulars, item), [key], item))
+    counts = split.met_in_small.union(in_large).where(f"shared >= {min_shared:d}")
+    return counts.groupBy(*_PAIR).agg(F.expr("max(shared) AS shared"))
+
+
+def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
+    """For each `item`, the `limit` items that it shares the most groups with, ties going to the lowest.
+
+    The columns are `item`, `partner`, `shared` and `place`. A partner either shares a small group with the
+    item, or is among the best for all items of its kind by the large groups alone.
+    """
+    order = "shared DESC, partner"
+    large = large_groups(rows, key)
+    if large is None:
+        return top_per_group(both_ways(_count_pairs(tiles(rows, [key], item, None))), ["item"], order, limit, "place")
+    split = _SplitCounts.of(rows, key, item, large)
+    lowest = top_per_group(split.kinds, ["kind"], "item", limit + 1, "place")
+    offers = split.overlaps.join(lowest.selectExpr("kind AS other_kind", "item AS partner"), "other_kind")
+    best_by_kind = materialize(top_per_group(offers, ["kind"], order, limit + 1, "place"))
+    candidates = (
+        both_ways(split.met_in_small)
+        .union(split.kinds.join(best_by_kind, "kind").where("item != partner").select("item", "partner", "shared"))
+        .groupBy("item", "partner")
+        .agg(F.expr("max(shared) AS shared"))
+    )
+    return top_per_group(candidates, ["item"], order, limit, "place")
+
+
+def _count_pairs(tiled: DataFrame) -> DataFrame:
+    return pairs_in(tiled).groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
+
+
+class _SplitCounts(NamedTuple):
+    """Pair counts with the large groups folded up.
+
+    Items that are in exactly the same large groups are of one *kind*, named by the lowest of them. What
+    two items share there depends only on their kinds, so one item of each kind stands for all.
+    """
+
+    large_rows: DataFrame
+    kinds: DataFrame
+    overlaps: DataFrame
+    met_in_small: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, item: str, large: DataFrame) -> "_SplitCounts":
+        large_rows = materialize(rows.join(large, key).select(key, item).distinct())
+        marked = large_rows.groupBy(F.expr(f"{item} AS item")).agg(multiset_fingerprint(key).alias("mark"))
+        names = materialize(marked.groupBy("mark").agg(F.expr("min(item) AS kind")))
+        kinds = materialize(marked.join(names, "mark").selectExpr("item", "kind", "mark.size AS groups"))
+
+        standing = kinds.where("item = kind")
+        between = pair_counts(large_rows.join(standing, F.expr(f"{item} = kind"), "semi"), key, item)
+        overlaps = materialize(
+            standing.selectExpr("kind", "kind AS other_kind", "groups AS shared").union(both_ways(between))
+        )
+        met_in_small = (
+            _count_pairs(tiles(rows.join(large, key, "anti"), [key], item, None))
+            .join(kinds.selectExpr("item AS low", "kind"), "low", "left")
+            .join(kinds.selectExpr("item AS high", "kind AS other_kind"), "high", "left")
+            .join(overlaps.withColumnRenamed("shared", "in_large"), ["kind", "other_kind"], "left")
+            .selectExpr(*_PAIR, "shared + coalesce(in_large, 0) AS shared")
+        )
+        return cls(large_rows, kinds, overlaps, met_in_small)

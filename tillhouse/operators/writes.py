@@ -69,12 +69,13 @@ def update_where(
 
 
 def change_images(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row that both versions of a table have, with its other columns as `old_*` and `new_*` pairs."""
+    """Each row that differs between two versions of a table, as its key and `old_*` and `new_*` pairs."""
     shared = [column for column in before.columns if column in after.columns and column not in keys]
     old = before.selectExpr(*keys, *(f"{column} AS old_{column}" for column in shared))
     new = after.selectExpr(*keys, *(f"{column} AS new_{column}" for column in shared))
     paired = [f"{side}_{column}" for column in shared for side in ("old", "new")]
-    return old.join(new, list(keys)).select(*keys, *paired)
+    differs = " OR ".join(f"old_{column} IS DISTINCT FROM new_{column}" for column in shared)
+    return old.join(new, list(keys)).where(differs).select(*keys, *paired)
 
 
 def _as_column(expression: Column | str) -> Column:

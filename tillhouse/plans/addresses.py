@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.changes import addresses
 from tillhouse.defaults import SNAPSHOT_TIME
 from tillhouse.functions.times import Moment, time_sql
+from tillhouse.operators.writes import change_images
 from tillhouse.schema import ADDRESS_CHANGES, ADDRESSES
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import DataDir, Shop
@@ -45,3 +46,10 @@ def merge_address_increment(
     return upserts.where("action != 'touch'").select(
         "address_id", "action", "customer_id", "was_primary", "is_primary"
     )
+
+
+def address_change_images(spark: SparkSession, data_dir: DataDir, since: Moment = SNAPSHOT_TIME) -> DataFrame:
+    """Old and new values of every address that existed before `since` and is different now."""
+    changes = Shop(spark, data_dir).address_changes
+    before = addresses.single_primary_address(changes.where(f"changed_at < {time_sql(since)}"))
+    return change_images(before, addresses.single_primary_address(changes), ADDRESSES.key)

@@ -8,7 +8,7 @@ can: a category finds its parent, and an order line its header, wherever that st
 """
 
 from collections.abc import Sequence
-from functools import cache, partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tillhouse import schema, snapshot
 from tillhouse.concurrency import run_each
 from tillhouse.imports import loading
 from tillhouse.imports.parsing import OTHER_TARGET, check_rows, rows_for
+from tillhouse.operators.writes import insert
 from tillhouse.schema import IMPORT_ROWS, ORDER_DETAILS, SHOP_ORDERS, TABLES, Field, Kind, Table
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
@@ -31,134 +32,153 @@ IMPORT_LOG = Table(
 )
 
 
-class Load(NamedTuple):
-    """What a load made of its rows: each table's rows with their `reason`, and its part of the log."""
+class _Loaded(NamedTuple):
+    """One table's import rows with their `reason`, and the accepted ones as they are inserted."""
 
-    rows: dict[Table, DataFrame]
+    admitted: DataFrame
+    new: DataFrame
+
+    def verdicts(self, *columns: str) -> DataFrame:
+        """Each row's `seq` and `reason`, and the given columns where it was accepted."""
+        refused = self.admitted.where("reason IS NOT NULL").select("seq", "reason")
+        return refused.unionByName(self.new.select("seq", *columns), allowMissingColumns=True)
+
+
+class _Load(NamedTuple):
+    tables: dict[Table, _Loaded]
     log: DataFrame
 
 
-def load_tables(spark: SparkSession, data_dir: DataDir, out_dir: str | None, tables: Sequence[Table]) -> Load:
+def _pending(shop: Shop) -> DataFrame:
+    return shop.import_rows.join(shop.read_optional(IMPORT_LOG), "seq", "anti")
+
+
+def _load(spark: SparkSession, data_dir: DataDir, out_dir: str | None, *tables: Table) -> _Load:
     """Load the import rows of the given tables. A load of all ten also refuses rows of unknown targets."""
     shop = Shop(spark, data_dir)
     parents = [TABLES[key.parent] for table in tables for key in table.foreign_keys]
     inputs = [IMPORT_ROWS, *(snapshot.source_of(shop, table) for table in (*tables, *parents))]
     output = Output.for_job("load", shop, inputs, out_dir, tables=[table.name for table in tables])
-    stored = cache(partial(snapshot.current, shop))
+    stored = snapshot.reader(shop)
 
-    earlier_log = shop.read_optional(IMPORT_LOG)
-    pending = shop.import_rows.join(earlier_log, "seq", "anti")
-    wanted = pending if len(tables) == len(TABLES) else rows_for(pending, *tables)
-    checked = materialize(check_rows(wanted, tables))
-    judged = _admit_tables(checked, tables, stored)
+    pending, earlier_log = _pending(shop), shop.read_optional(IMPORT_LOG)
+    checked = materialize(check_rows(pending if len(tables) == len(TABLES) else rows_for(pending, *tables), tables))
+    loaded = _admit_tables(checked, tables, stored)
 
     strays = checked.where(f"target_table = '{OTHER_TARGET}'")
-    refused = [loading.quarantined(strays), *(loading.quarantined(rows, table) for table, rows in judged.items())]
-    outcomes = [
-        rows.selectExpr("seq", "target_table", "coalesce(reason, 'loaded') AS outcome")
-        for rows in (strays, *judged.values())
-    ]
-    log = reduce(DataFrame.union, outcomes)
-    records = {QUARANTINE: reduce(DataFrame.union, refused), IMPORT_LOG.name: earlier_log.union(log)}
-    output.publish_all(_tables_after_loading(judged, stored) | records)
-    return Load(judged, log)
+    judged = [loading.outcomes(strays), *(loading.outcomes(part.admitted, table) for table, part in loaded.items())]
+    outcomes = reduce(DataFrame.union, judged)
+    records = {
+        QUARANTINE: outcomes.where(f"outcome != '{loading.LOADED}'"),
+        IMPORT_LOG.name: insert(earlier_log, outcomes, IMPORT_LOG),
+    }
+    published = output.publish_all(_tables_after_loading(loaded, stored) | records)
+    return _Load(loaded, published[IMPORT_LOG.name].join(earlier_log, "seq", "anti"))
 
 
-def _admit_tables(checked: DataFrame, tables: Sequence[Table], stored: loading.Parents) -> dict[Table, DataFrame]:
+def _admit_tables(checked: DataFrame, tables: Sequence[Table], stored: snapshot.TableReader) -> dict[Table, _Loaded]:
     """Judge the tables side by side; only order lines have to wait, for their headers."""
+    loaded: dict[Table, _Loaded] = {}
 
-    def admit(table: Table) -> DataFrame:
-        rows = loading.admit(checked, table, stored(table), stored)
-        return loading.keep_last_primary(rows) if table == schema.ADDRESSES else rows
-
-    independent = [table for table in tables if table != ORDER_DETAILS]
-    judged = dict(zip(independent, run_each(checked.sparkSession, admit, independent)))
-    if ORDER_DETAILS in tables:
-        headers = stored(SHOP_ORDERS).selectExpr("lower(order_id) AS order_id").distinct()
-        if SHOP_ORDERS in judged:
-            headers = headers.union(loading.accepted(judged[SHOP_ORDERS]).select("order_id"))
-        parents = {SHOP_ORDERS: headers, schema.PRODUCTS: stored(schema.PRODUCTS)}
-        judged[ORDER_DETAILS] = loading.admit(checked, ORDER_DETAILS, stored(ORDER_DETAILS), parents.__getitem__)
-    return judged
-
-
-def _tables_after_loading(judged: dict[Table, DataFrame], stored: loading.Parents) -> dict[str, DataFrame]:
-    tables = {table: loading.with_loaded(stored(table), rows, table) for table, rows in judged.items()}
-    if schema.CATEGORY_CHARACTERISTICS in judged:
-        new_links = loading.accepted(judged[schema.CATEGORY_CHARACTERISTICS])
-        categories = tables.get(schema.CATEGORIES, stored(schema.CATEGORIES))
-        tables[schema.CATEGORIES] = loading.fold_in_links(categories, new_links)
-    return {name: tables[table] for name, table in TABLES.items() if table in tables}
+    def parents(table: Table) -> DataFrame:
+        if table != SHOP_ORDERS:
+            return stored(table)
+        stored_ids = stored(table).selectExpr("lower(order_id) AS order_id")
+        return stored_ids.union(loaded[table].new.select("order_id"))
 
+    def admit(table: Table) -> None:
+        admitted = loading.admit(checked, table, stored(table), parents)
+        loaded[table] = _Loaded(admitted, loading.new_rows(admitted, table, stored(table)))
+        if table == SHOP_ORDERS and ORDER_DETAILS in tables:
+            admit(ORDER_DETAILS)
 
-def _verdicts(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each row's `seq` and `reason`, and the given columns where it was accepted."""
-    return rows.selectExpr("seq", "reason", *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in columns))
+    run_each(checked.sparkSession, admit, [table for table in tables if table != ORDER_DETAILS])
+    return {table: loaded[table] for table in tables}
 
 
-def _load_table(spark: SparkSession, data_dir: DataDir, out_dir: str | None, table: Table) -> DataFrame:
-    return load_tables(spark, data_dir, out_dir, [table]).rows[table]
+def _tables_after_loading(loaded: dict[Table, _Loaded], stored: snapshot.TableReader) -> dict[str, DataFrame]:
+    tables = {table: loading.with_loaded(stored(table), part.new, table) for table, part in loaded.items()}
+    if schema.CATEGORY_CHARACTERISTICS in loaded:
+        categories = tables.get(schema.CATEGORIES, stored(schema.CATEGORIES))
+        tables[schema.CATEGORIES] = loading.fold_in_links(categories, loaded[schema.CATEGORY_CHARACTERISTICS].new)
+    return {table.name: rows for table, rows in tables.items()}
+
+
+def _load_table(spark: SparkSession, data_dir: DataDir, out_dir: str | None, table: Table) -> _Loaded:
+    return _load(spark, data_dir, out_dir, table).tables[table]
 
 
 def load_imports(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load the import rows of all ten tables, and count them by target and outcome."""
-    log = load_tables(spark, data_dir, out_dir, list(TABLES.values())).log
+    log = _load(spark, data_dir, out_dir, *TABLES.values()).log
     return log.groupBy("target_table", "outcome").agg(F.expr("count(*) AS row_count"))
 
 
 def load_customers(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load new customers with their defaults, unique emails and consecutive ids."""
-    rows = _load_table(spark, data_dir, out_dir, schema.CUSTOMERS)
-    return _verdicts(rows, "customer_id", "created_at", "first_name", "last_name", "email", "is_blocked")
+    loaded = _load_table(spark, data_dir, out_dir, schema.CUSTOMERS)
+    return loaded.verdicts("customer_id", "created_at", "first_name", "last_name", "email", "is_blocked")
 
 
 def load_addresses(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load new addresses of known customers; a new primary address demotes the one before."""
-    rows = _load_table(spark, data_dir, out_dir, schema.ADDRESSES)
-    return _verdicts(rows, "address_id", "customer_id", "zipcode", "is_primary")
+    loaded = _load_table(spark, data_dir, out_dir, schema.ADDRESSES)
+    return loaded.verdicts("address_id", "customer_id", "zipcode", "is_primary")
 
 
 def load_categories(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load category trees in any row order; an orphan is refused with everything below it."""
-    rows = _load_table(spark, data_dir, out_dir, schema.CATEGORIES)
-    return _verdicts(rows, "category_id", "category_name", "parent_id")
+    loaded = _load_table(spark, data_dir, out_dir, schema.CATEGORIES)
+    return loaded.verdicts("category_id", "category_name", "parent_id")
 
 
 def load_characteristic_values(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load new characteristics with consecutive ids."""
-    rows = _load_table(spark, data_dir, out_dir, schema.CHARACTERISTIC_VALUES)
-    return _verdicts(rows, *schema.CHARACTERISTIC_VALUES.columns)
+    loaded = _load_table(spark, data_dir, out_dir, schema.CHARACTERISTIC_VALUES)
+    return loaded.verdicts(*schema.CHARACTERISTIC_VALUES.columns)
 
 
 def load_products(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load new products of known categories with consecutive ids. An insert logs no price history."""
-    return _verdicts(_load_table(spark, data_dir, out_dir, schema.PRODUCTS), *schema.PRODUCTS.columns)
+    return _load_table(spark, data_dir, out_dir, schema.PRODUCTS).verdicts(*schema.PRODUCTS.columns)
 
 
 def load_price_history(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load earlier prices of known products. Each keeps the `seq` of its import row."""
-    rows = _load_table(spark, data_dir, out_dir, schema.PRICE_HISTORY)
-    return _verdicts(rows, "product_id", "price_date", "shipping_price", "selling_price")
+    loaded = _load_table(spark, data_dir, out_dir, schema.PRICE_HISTORY)
+    return loaded.verdicts("product_id", "price_date", "shipping_price", "selling_price")
 
 
 def load_characteristic_links(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load both link tables; `owner_id` is the product or the category."""
-    tables = [schema.CATEGORY_CHARACTERISTICS, schema.PRODUCT_CHARACTERISTICS]
+    load = _load(spark, data_dir, out_dir, schema.CATEGORY_CHARACTERISTICS, schema.PRODUCT_CHARACTERISTICS)
     verdicts = [
-        _verdicts(rows, *table.key).selectExpr(
+        loaded.verdicts(*table.key).selectExpr(
             "seq", f"'{table.name}' AS target_table", "reason", f"{table.key[0]} AS owner_id", "characteristic_id"
         )
-        for table, rows in load_tables(spark, data_dir, out_dir, tables).rows.items()
+        for table, loaded in load.tables.items()
     ]
     return reduce(DataFrame.union, verdicts)
 
 
 def load_orders(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load order headers with a new id, a known customer and an allowed status."""
-    return _verdicts(_load_table(spark, data_dir, out_dir, SHOP_ORDERS), *SHOP_ORDERS.columns)
+    return _load_table(spark, data_dir, out_dir, SHOP_ORDERS).verdicts(*SHOP_ORDERS.columns)
 
 
 def load_order_lines(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load order headers and then their lines; the lines of a refused header are refused too."""
-    load = load_tables(spark, data_dir, out_dir, [SHOP_ORDERS, ORDER_DETAILS])
-    return _verdicts(load.rows[ORDER_DETAILS], *ORDER_DETAILS.columns)
+    load = _load(spark, data_dir, out_dir, SHOP_ORDERS, ORDER_DETAILS)
+    return load.tables[ORDER_DETAILS].verdicts(*ORDER_DETAILS.columns)
+
+
+def assigned_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The id that a load would give each accepted import row, for its sender to name it by later."""
+    shop = Shop(spark, data_dir)
+    tables = [table for table in TABLES.values() if table.identity]
+    checked = materialize(check_rows(rows_for(_pending(shop), *tables), tables))
+    ids = [
+        loaded.new.selectExpr("seq", f"'{table.name}' AS target_table", f"{table.identity} AS assigned_id")
+        for table, loaded in _admit_tables(checked, tables, snapshot.reader(shop)).items()
+    ]
+    return reduce(DataFrame.union, ids)

@@ -9,8 +9,8 @@ from tillhouse.operators.constraints import with_parent
 from tillhouse.operators.writes import insert
 from tillhouse.schema import ORDER_DETAILS, PRODUCT_CHARACTERISTICS, RECEIVED, SHOP_ORDERS
 from tillhouse.sources.output import Output
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import DataDir, Shop
+from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.tables import DataDir, Shop, append_rows, table_path
 
 REJECTIONS = "order_rejections"
 
@@ -91,6 +91,41 @@ def link_product_characteristics(spark: SparkSession, data_dir: DataDir, out_dir
     return new
 
 
+def append_new_orders(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Append the accepted requests in place to the order tables in `out_dir`, and return its lines.
+
+    Unlike `save_orders` this copies no stored rows, so one folder can collect the orders of many runs.
+    Each table takes only the orders that it lacks, and lines go first: an order is whole once it has a header.
+    """
+    shop = Shop(spark, data_dir)
+    folder = out_dir or scratch_path(spark, "append_new_orders")
+    validated = materialize(validate_against(shop, shop.order_requests))
+    for table, rows in (ORDER_DETAILS, intake.order_lines(validated)), (SHOP_ORDERS, intake.order_headers(validated)):
+        present = Shop(spark, folder).read_optional(table)
+        append_rows(rows.join(present, "order_id", "anti"), table_path(folder, table.name), table)
+    return Shop(spark, folder).order_details
+
+
+def screen_blocked_customers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """For every request, whether its customer is known and whether they are blocked."""
+    shop = Shop(spark, data_dir)
+    screened = intake.screen_blocked_customers(shop.order_requests, shop.customers)
+    return screened.select("request_id", "customer_id", "customer_known", "was_blocked")
+
+
+def validate_orders(spark: SparkSession, data_dir: DataDir, on_blocked: intake.OnBlocked = "reject") -> DataFrame:
+    """The verdict that intake would give on every request, without saving anything."""
+    shop = Shop(spark, data_dir)
+    validated = validate_against(shop, shop.order_requests, on_blocked)
+    return validated.select("request_id", "customer_id", "reason", "line_number")
+
+
+def intake_order_headers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The order headers that intake would save: one per accepted request."""
+    shop = Shop(spark, data_dir)
+    return intake.order_headers(validate_against(shop, shop.order_requests))
+
+
 def intake_order_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The order lines that intake would save: one per basket entry of every accepted request."""
     shop = Shop(spark, data_dir)

@@ -12,6 +12,7 @@ from tillhouse.functions.times import Moment, as_datetime
 from tillhouse.operators.writes import insert, update_where
 from tillhouse.schema import PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS, Field, Kind, Table
 from tillhouse.sources.output import Output
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
 # Published beside an updated product table: the last update that each product has taken in.
@@ -55,6 +56,12 @@ def replay_price_history(spark: SparkSession, data_dir: DataDir, out_dir: str |
     return logged
 
 
+def _new_snapshot(shop: Shop, new_data_dir: str | None) -> DataFrame:
+    if new_data_dir is not None:
+        return Shop(shop.spark, new_data_dir).products
+    return products.assign(shop.products, products.last_assignments(pending_updates(shop)))
+
+
 def product_change_images(
     spark: SparkSession,
     data_dir: DataDir,
@@ -67,15 +74,19 @@ def product_change_images(
     The new snapshot is the product table in `new_data_dir`, or else the one that the update feed leads to.
     """
     shop = Shop(spark, data_dir)
-    if new_data_dir is None:
-        inputs = [PRODUCTS, PRICE_HISTORY, PRODUCT_UPDATES]
-        after = products.assign(shop.products, products.last_assignments(pending_updates(shop)))
-    else:
-        inputs = [PRODUCTS, PRICE_HISTORY]
-        after = Shop(spark, new_data_dir).products
+    inputs = [PRODUCTS, PRICE_HISTORY, *([] if new_data_dir else [PRODUCT_UPDATES])]
     parameters = {"new_data_dir": new_data_dir, "changed_at": as_datetime(changed_at)}
     output = Output.for_job("product_change_images", shop, inputs, out_dir, **parameters)
-    return _log_price_changes(shop, after, changed_at, output)
+    return _log_price_changes(shop, _new_snapshot(shop, new_data_dir), changed_at, output)
+
+
+def capture_price_changes(
+    spark: SparkSession, data_dir: DataDir, new_data_dir: str | None = None, changed_at: Moment = SNAPSHOT_TIME
+) -> DataFrame:
+    """The history rows that `product_change_images` would log, without writing anything."""
+    shop = Shop(spark, data_dir)
+    images = materialize(products.product_change_images(shop.products, _new_snapshot(shop, new_data_dir)))
+    return products.capture_price_changes(images, changed_at, shop.price_history)
 
 
 def bulk_reprice(

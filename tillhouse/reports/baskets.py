@@ -8,28 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_all
+from tillhouse.operators import pairs
 from tillhouse.operators.components import connected_groups, with_group_totals
-from tillhouse.operators.pairs import co_occurrences
-from tillhouse.operators.ranking import top_per_group
-from tillhouse.sources.scratch import materialize, materialize_counting
-
-
-def _basket_items(order_details: DataFrame) -> DataFrame:
-    return order_details.select("order_id", "product_id").distinct()
+from tillhouse.sources.scratch import materialize
 
 
 def _baskets_per_product(order_details: DataFrame) -> DataFrame:
-    return _basket_items(order_details).groupBy("product_id").agg(F.expr("count(*) AS baskets"))
-
+    return order_details.groupBy("product_id").agg(F.expr("count(DISTINCT order_id) AS baskets"))
 
-def _pair_counts(order_details: DataFrame) -> DataFrame:
-    """For products `low` < `high`, the `order_count` of baskets that hold both."""
-    pairs = co_occurrences(order_details, ["order_id"], "product_id")
-    return pairs.groupBy("low", "high").agg(F.expr("count(*) AS order_count"))
 
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, low, high, high, low) AS (product_id, other_product_id)", "order_count")
+def _basket_count(order_details: DataFrame) -> DataFrame:
+    return order_details.selectExpr("count(DISTINCT order_id)")
 
 
 def co_purchased_products(
@@ -40,43 +30,40 @@ def co_purchased_products(
     The rows of a single product come with the most shared orders first.
     """
     if product_id is None:
-        counts = _both_ways(_pair_counts(order_details))
+        counts = pairs.pair_counts(order_details, "order_id", "product_id")
     else:
-        its_orders = order_details.where(f"product_id = {product_id:d}").select("order_id").distinct()
-        others = order_details.where(f"product_id != {product_id:d}").join(its_orders, "order_id")
-        counts = _baskets_per_product(others).selectExpr(
-            f"{product_id:d}L AS product_id", "product_id AS other_product_id", "baskets AS order_count"
-        )
+        its_orders = order_details.where(f"product_id = {product_id:d}")
+        others = order_details.where(f"product_id != {product_id:d}").join(its_orders, "order_id", "semi")
+        counts = _baskets_per_product(others).selectExpr(f"{product_id:d}L", "*").toDF("low", "high", "shared")
     names = products.select("product_id", "product_name")
-    named = (
-        counts.join(names, "product_id")
-        .join(names.toDF("other_product_id", "other_product_name"), "other_product_id")
-        .select("product_id", "product_name", "other_product_id", "other_product_name", "order_count")
+    # Names are looked up before a pair is doubled, which halves both joins.
+    sides = ["low, low_name, high, high_name", "high, high_name, low, low_name"]
+    columns = "product_id, product_name, other_product_id, other_product_name"
+    both_ways = (
+        counts.join(names.toDF("low", "low_name"), "low")
+        .join(names.toDF("high", "high_name"), "high")
+        .selectExpr(f"stack(2, {', '.join(sides)}) AS ({columns})", "shared AS order_count")
     )
-    return named if product_id is None else named.orderBy(F.desc("order_count"), "other_product_id")
+    if product_id is None:
+        return both_ways
+    return both_ways.where(f"product_id = {product_id:d}").orderBy(F.desc("order_count"), "other_product_id")
 
 
 def top_companions(order_details: DataFrame, limit: int = 5) -> DataFrame:
     """The products most often ordered with each product, with the confidence and lift of that rule."""
-    leaders = top_per_group(
-        _both_ways(_pair_counts(order_details)),
-        ["product_id"],
-        "order_count DESC, other_product_id",
-        limit,
-        "companion_rank",
-    )
     reach = _baskets_per_product(order_details)
     return (
-        leaders.join(reach, "product_id")
-        .join(reach.toDF("other_product_id", "other_baskets"), "other_product_id")
-        .withColumn("all_baskets", order_details.selectExpr("count(DISTINCT order_id)").scalar())
+        pairs.top_partners(order_details, "order_id", "product_id", limit)
+        .join(reach.toDF("item", "baskets"), "item")
+        .join(reach.toDF("partner", "partner_baskets"), "partner")
+        .withColumn("all_baskets", _basket_count(order_details).scalar())
         .selectExpr(
-            "product_id",
-            "companion_rank",
-            "other_product_id",
-            "order_count",
-            "order_count / baskets AS confidence",
-            "order_count / baskets * all_baskets / other_baskets AS lift",
+            "item AS product_id",
+            "place AS companion_rank",
+            "partner AS other_product_id",
+            "shared AS order_count",
+            "shared / baskets AS confidence",
+            "shared / baskets * all_baskets / partner_baskets AS lift",
         )
     )
 
@@ -87,33 +74,35 @@ def frequent_bundles(
     """Sets of 2 to `max_size` products held by at least `min_orders` baskets and by one basket in `one_in`.
 
     The sets grow level by level. Within a basket, two frequent sets that differ only in their last
-    product give a candidate that is one product larger, so nothing infrequent is ever extended.
+    product give a candidate that is one product larger. Nothing infrequent is ever extended, so the
+    threshold bounds the work for a basket however many lines it has.
     """
-    basket_count = order_details.selectExpr("count(DISTINCT order_id)").first()[0]
-    is_frequent = f"order_count >= {min_orders:d} AND order_count * {one_in:d} >= {basket_count:d}"
-    bundle = ["prefix", "last"]
-
-    def frequent_among(occurrences: DataFrame) -> DataFrame:
-        return occurrences.groupBy(*bundle).agg(F.expr("count(*) AS order_count")).where(is_frequent)
-
-    occurrences = _basket_items(order_details).selectExpr("order_id", "'' AS prefix", "product_id AS last")
-    levels = [frequent_among(occurrences).withColumn("bundle_size", F.lit(1))]
+    basket_count, large, reach = run_all(
+        order_details.sparkSession,
+        lambda: _basket_count(order_details).first()[0],
+        lambda: pairs.large_groups(order_details, "order_id"),
+        lambda: materialize(_baskets_per_product(order_details)),
+    )
+    is_frequent = f"baskets >= {min_orders:d} AND baskets * {one_in:d} >= {basket_count:d}"
+    bundle = ["prefix", "product_id"]
+    occurrences = order_details.selectExpr("order_id", "'' AS prefix", "product_id")
+    levels = [reach.selectExpr("'' AS prefix", "*", "1 AS bundle_size").where(is_frequent)]
     for size in range(2, max_size + 1):
-        kept, kept_count = materialize_counting(occurrences.join(levels[-1], bundle, "semi"))
-        if not kept_count:
-            break
-        occurrences = co_occurrences(kept, ["order_id", "prefix"], "last").selectExpr(
-            "order_id", "concat(prefix, low, ',') AS prefix", "high AS last"
+        kept = occurrences.join(levels[-1], bundle, "semi")
+        tiled = materialize(pairs.tiles(kept, ["order_id", "prefix"], "product_id", large))
+        occurrences = pairs.pairs_in(tiled).selectExpr(
+            "order_id", "concat(prefix, low, ',') AS prefix", "high AS product_id"
         )
-        levels.append(materialize(frequent_among(occurrences).withColumn("bundle_size", F.lit(size))))
+        counted = occurrences.groupBy(*bundle).agg(F.expr("count(*) AS baskets"))
+        levels.append(materialize(counted.where(is_frequent).withColumn("bundle_size", F.lit(size))))
     return (
         reduce(DataFrame.union, levels)
         .where("bundle_size > 1")
         .selectExpr(
-            "concat(prefix, last) AS product_ids",
+            "concat(prefix, product_id) AS product_ids",
             "bundle_size",
-            "order_count",
-            f"order_count / {basket_count:d} AS support",
+            "baskets AS order_count",
+            f"baskets / {basket_count:d} AS support",
         )
     )
 
@@ -126,13 +115,12 @@ def co_purchase_groups(order_details: DataFrame, min_orders: int = 3, min_percen
     """
     reach = _baskets_per_product(order_details)
     links = materialize(
-        _pair_counts(order_details)
-        .where(f"order_count >= {min_orders:d}")
+        pairs.frequent_pairs(order_details, "order_id", "product_id", min_orders)
         .join(reach.toDF("low", "low_baskets"), "low")
         .join(reach.toDF("high", "high_baskets"), "high")
-        .where(f"order_count * 100 >= greatest(low_baskets, high_baskets) * {min_percent:d}")
+        .where(f"shared * 100 >= greatest(low_baskets, high_baskets) * {min_percent:d}")
     )
-    degrees = _both_ways(links).groupBy("product_id").agg(F.expr("count(*) AS link_count"))
+    degrees = pairs.both_ways(links).groupBy("item").count().toDF("product_id", "link_count")
     members = connected_groups(links, "low", "high").toDF("product_id", "group_id")
     return (
         with_group_totals(members, "count(*) AS group_size")

@@ -35,7 +35,7 @@ def category_paths(categories: DataFrame) -> DataFrame:
     # A breadcrumb is as long as its branch is deep; nothing larger is gathered here.
     from_root = "sort_array(collect_list(struct(steps, category_name)), false)"
     paths = (
-        walks.where("next_node IS NULL")
+        walks.where("state = 'rooted'")
         .selectExpr("category_id", "posexplode(lineage) AS (steps, ancestor_id)")
         .join(categories.selectExpr("category_id AS ancestor_id", "category_name"), "ancestor_id")
         .groupBy("category_id")
@@ -52,15 +52,7 @@ def category_paths(categories: DataFrame) -> DataFrame:
         walks.join(paths, "category_id", "left")
         .join(parents, "category_id", "left")
         .selectExpr(
-            "category_id",
-            """CASE WHEN next_node IS NULL THEN 'rooted'
-                    WHEN next_node = category_id THEN 'in_cycle'
-                    WHEN array_contains(lineage, next_node) THEN 'under_cycle'
-                    ELSE 'dangling' END AS tree_state""",
-            "root_id",
-            "depth",
-            "breadcrumb",
-            "has_child IS NULL AS is_leaf",
+            "category_id", "state AS tree_state", "root_id", "depth", "breadcrumb", "has_child IS NULL AS is_leaf"
         )
     )
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.text import has_status
 from tillhouse.schema import PAYMENT_APPROVED
 
@@ -36,3 +37,9 @@ def units_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     Summing first shrinks a best seller to one row per task before it is shuffled or priced.
     """
     return lines.groupBy("product_id").agg(F.expr("sum(quantity) AS quantity")).join(products, "product_id")
+
+
+def order_values(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order that has lines, with their `value` at the current prices."""
+    values = order_details.join(products, "product_id").groupBy("order_id").agg(total(REVENUE, "value"))
+    return values.join(orders, "order_id")

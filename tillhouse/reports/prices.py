@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.times import Moment, date_sql, days_before, time_sql
+from tillhouse.functions.times import Moment, date_sql, days_before, microseconds_sql, time_sql
 from tillhouse.operators.asof import join_as_of
 from tillhouse.operators.ordered import Last, Min, Sum, with_preceding
 from tillhouse.reports.lines import ordered_lines
@@ -94,10 +94,10 @@ def monthly_price_lists(
 def price_range(products: DataFrame, price_history: DataFrame, as_of: Moment, days: int = 30) -> DataFrame:
     """Lowest, highest and time-weighted mean selling price of every product in the `days` before `as_of`."""
     start, end = time_sql(days_before(as_of, days)), time_sql(as_of)
-    held = f"greatest(timestampdiff(MICROSECOND, greatest(valid_from, {start}), least(valid_to, {end})), 0)"
+    overlap = microseconds_sql(f"greatest(valid_from, {start})", f"least(valid_to, {end})")
     return (
         price_periods(products, price_history.where(f"price_date >= {start}"))
-        .withColumn("held", F.expr(held))
+        .withColumn("held", F.expr(f"greatest({overlap}, 0)"))
         .groupBy("product_id")
         .agg(
             *exprs(

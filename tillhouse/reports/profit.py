@@ -118,7 +118,10 @@ def profit_by_characteristic(
         units_by_product(ordered_lines(paid(orders), order_details), products)
         .join(links, "product_id")
         .groupBy("characteristic_id")
-        .agg(*exprs("count(*) AS product_count", "sum(quantity) AS units"), total(PROFIT, "profit"))
+        .agg(
+            *exprs("count(DISTINCT product_id) AS product_count", "sum(quantity) AS units"),
+            total(PROFIT, "profit"),
+        )
     )
     return characteristics.join(totals, "characteristic_id")
 

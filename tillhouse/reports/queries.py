@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import snapshot
 from tillhouse.defaults import CATEGORY_ID, PERIOD_END, PERIOD_START, SNAPSHOT_TIME
-from tillhouse.functions.times import Moment, as_datetime, days_before
+from tillhouse.functions.times import Moment, days_before
 from tillhouse.reports import addresses, baskets, catalog, customers, prices, profit, sales, sketches, views
 from tillhouse.reports.lines import PAID_STATUSES
 from tillhouse.schema import ADDRESSES
@@ -30,14 +30,18 @@ def product_orders_by_category(
 ) -> DataFrame:
     """The products of one category ordered since a time, with their orders.
 
-    The SQL table function of the same name is registered and called.
+    The SQL table function of the same name is registered too.
     """
     shop = Shop(spark, data_dir)
     views.register_product_orders(shop.products, shop.order_details, shop.orders)
-    return spark.sql(
-        f"SELECT * FROM {views.PRODUCT_ORDERS_FUNCTION}(:category, CAST(:since AS timestamp_ntz))",
-        {"category": category_id, "since": str(as_datetime(since))},
-    )
+    return sales.product_orders_by_category(shop.products, shop.order_details, shop.orders, category_id, since)
+
+
+def category_order_activity(spark: SparkSession, data_dir: DataDir, since: Moment = PERIOD_START) -> DataFrame:
+    """Lines, orders and the latest order of every category since a time, through the SQL table function."""
+    shop = Shop(spark, data_dir)
+    views.register_product_orders(shop.products, shop.order_details, shop.orders)
+    return views.category_order_activity(shop.categories, since)
 
 
 def category_subtree_orders(
@@ -165,11 +169,18 @@ def price_change_effect(spark: SparkSession, data_dir: DataDir, days: int = 7) -
 def active_customer_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Active customers, once for each of their orders.
 
-    The SQL view of the same name is registered and read.
+    The SQL view of the same name is registered too.
     """
     shop = Shop(spark, data_dir)
     views.register_active_customers(shop.customers, shop.orders)
-    return spark.table(views.ACTIVE_CUSTOMERS_VIEW)
+    return customers.active_customer_orders(shop.customers, shop.orders)
+
+
+def orders_per_active_customer(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every active customer's number of orders, through the SQL view."""
+    shop = Shop(spark, data_dir)
+    views.register_active_customers(shop.customers, shop.orders)
+    return views.orders_per_active_customer(spark)
 
 
 def active_customers(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.times import month_start
-from tillhouse.reports.lines import sold_lines
+from tillhouse.reports.lines import order_values, sold_lines
+from tillhouse.sources.scratch import materialize
 
 # 2^14 registers: at most 8 KB per sketch, and a standard error below 1%.
 BUYER_SKETCH_BITS = 14
@@ -50,12 +50,17 @@ def approx_best_sellers(order_details: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile of order value per month. Each is the value of a real order."""
-    values = order_details.join(products, "product_id").groupBy("order_id").agg(total(REVENUE, "value"))
-    quantiles = f"percentile_approx(value, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"
-    return (
-        values.join(orders, "order_id")
-        .groupBy(month_start("order_date"))
-        .agg(F.expr("count(*) AS order_count"), F.expr(quantiles))
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+    """Median, 90th and 99th percentile of order value per month.
+
+    The sketch holds floating-point numbers, so each of its answers is matched back to an order's exact value.
+    """
+    values = materialize(
+        order_values(orders, order_details, products).select(month_start("order_date"), "value")
+    )
+    estimates = f"percentile_approx(double(value), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS estimates"
+    sketched = materialize(values.groupBy("month_start").agg(F.expr(estimates)))
+    exact = (
+        f"min(value) FILTER (WHERE double(value) = estimates[{place}]) AS {name}"
+        for place, name in enumerate(("p50", "p90", "p99"))
     )
+    return values.join(sketched, "month_start").groupBy("month_start").agg(*exprs("count(*) AS order_count", *exact))

@@ -1,7 +1,8 @@
 """Reports offered to Spark SQL for the rest of a session."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import Moment, as_datetime
 from tillhouse.reports.customers import active_customer_orders
 from tillhouse.reports.sales import ordered_products
 
@@ -29,3 +30,23 @@ def register_product_orders(products: DataFrame, order_details: DataFrame, order
     """
     ordered_products(products, order_details, orders).createOrReplaceTempView("ordered_products")
     products.sparkSession.sql(_DEFINE_PRODUCT_ORDERS)
+
+
+def orders_per_active_customer(spark: SparkSession) -> DataFrame:
+    """Each active customer with their number of orders, read from the registered view."""
+    return spark.sql(f"SELECT *, count(*) AS order_count FROM {ACTIVE_CUSTOMERS_VIEW} GROUP BY ALL")
+
+
+def category_order_activity(categories: DataFrame, since: Moment) -> DataFrame:
+    """Lines, orders and the latest order per category, from one call of the registered function for each.
+
+    Spark turns the calls into a single join on the category.
+    """
+    query = f"""
+        SELECT c.category_id, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
+               max(order_date) AS last_order_date
+        FROM {{categories}} AS c
+        JOIN LATERAL {PRODUCT_ORDERS_FUNCTION}(c.category_id, CAST(:since AS timestamp_ntz))
+        GROUP BY c.category_id
+    """
+    return categories.sparkSession.sql(query, {"since": str(as_datetime(since))}, categories=categories)

@@ -1,11 +1,16 @@
 """All ten tables of a data folder, including the two that a snapshot holds only by implication."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.changes.addresses import single_primary_address
 from tillhouse.schema import ADDRESS_CHANGES, ADDRESSES, CATEGORIES, CATEGORY_CHARACTERISTICS, Table
 from tillhouse.sources.tables import Shop
 
+TableReader = Callable[[Table], DataFrame]
+
 
 def category_links(categories: DataFrame) -> DataFrame:
     """The link table that is folded into the categories, without null or repeated entries."""
@@ -29,3 +34,8 @@ def current(shop: Shop, table: Table) -> DataFrame:
     """The rows of any of the ten tables."""
     source = source_of(shop, table)
     return shop.read(table) if source == table else _DERIVED[table][1](shop.read(source))
+
+
+def reader(shop: Shop) -> TableReader:
+    """`current` for one shop, for operators that follow foreign keys from table to table."""
+    return cache(partial(current, shop))

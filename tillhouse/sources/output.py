@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import run_each
 from tillhouse.schema import Table
 from tillhouse.sources.files import Files
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import Shop, table_path
 
 MANIFEST = "_run.json"
@@ -39,7 +39,7 @@ class Output:
         inputs = list(dict.fromkeys(inputs))
         run_each(shop.spark, shop.read, inputs)
         if out_dir is None:
-            return cls(shop.spark, scratch_folder(shop.spark, job))
+            return cls(shop.spark, scratch_path(shop.spark, job))
         output = cls(shop.spark, out_dir)
         paths = [shop.locate(table) for table in inputs]
         sizes = {path: Files(shop.spark, path).size(path) for path in paths}

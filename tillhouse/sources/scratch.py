@@ -8,10 +8,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Files
 
@@ -32,19 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared one that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/tillhouse-{uuid4().hex}"
     files = Files(spark, folder)
     files.make_folder(folder)
     files.remove_at_exit(folder)
     return folder
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder. What is written there lasts until the application ends."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Drop the tables materialized inside the block when it ends, so that a stream does not pile them up."""
-    folder = f"{shared_folder(spark)}/batch-{uuid4().hex}"
+    folder = scratch_path(spark, "batch")
     token = _short_lived_folder.set(folder)
     try:
         yield
@@ -56,13 +61,7 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table, and scan that table in the session `reader` or its own."""
     spark = reader or rows.sparkSession
-    path = f"{_short_lived_folder.get() or scratch_folder(spark, 'table')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    folder = _short_lived_folder.get()
+    path = f"{folder}/table-{uuid4().hex}" if folder else scratch_path(spark, "table")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize `rows` and count, in the same pass, those that meet a SQL condition."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return table, observation.get["matches"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.imports.loading import own_rows, quarantined
+from tillhouse.imports.loading import outcomes, own_rows
 from tillhouse.imports.parsing import check_rows
 from tillhouse.schema import IMPORT_ROWS, Table
 from tillhouse.sources.tables import DataDir, no_rows
@@ -39,7 +39,7 @@ class ImportStaging(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The refused rows with their outcome."""
-        return quarantined(self._written().where(f"folder = '{QUARANTINE}'"))
+        return outcomes(self._written().where(f"folder = '{QUARANTINE}'"))
 
     def result(self) -> DataFrame:
         outcomes = self._written().selectExpr(

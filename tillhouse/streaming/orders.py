@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.changes import intake
 from tillhouse.functions import exprs
-from tillhouse.operators.pairs import co_occurrences
+from tillhouse.operators import pairs
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.orders import LOOKUP_TABLES, REJECTIONS, validate_against
 from tillhouse.schema import ORDER_DETAILS, ORDER_REQUESTS, PRODUCT_CHARACTERISTICS, SHOP_ORDERS
@@ -105,7 +105,7 @@ class CoPurchaseCounts(RequestJob):
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
         ddl = "product_id bigint, other_product_id bigint, order_count bigint, last_requested_at timestamp_ntz"
-        self.pairs = BatchTable(output, "co_purchase_counts", ddl, self._sum)
+        self.counts = BatchTable(output, "co_purchase_counts", ddl, self._sum)
 
     @staticmethod
     def _sum(rows: DataFrame) -> DataFrame:
@@ -116,13 +116,14 @@ class CoPurchaseCounts(RequestJob):
     def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
         request = ["request_id", "requested_at"]
         items = materialize(intake.basket_entries(intake.accepted(validated), *request).select(*request, "product_id"))
-        pairs = co_occurrences(items, request, "product_id").selectExpr(
+        tiled = pairs.tiles(items, request, "product_id", pairs.large_groups(items, "request_id"))
+        met = pairs.pairs_in(tiled).selectExpr(
             "low AS product_id", "high AS other_product_id", "1 AS order_count", "requested_at AS last_requested_at"
         )
-        self.pairs.append(self._sum(pairs), batch_id)
+        self.counts.append(self._sum(met), batch_id)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.counts.read()
 
 
 def stream_order_intake(

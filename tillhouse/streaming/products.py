@@ -11,13 +11,21 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 from tillhouse.streaming.job import MergingJob
 
-_VERSIONED_PRODUCT = f"{PRODUCTS.ddl}, last_seq bigint"
+_PRODUCT_UPSERT = f"{PRODUCTS.ddl}, last_seq bigint, batch_id bigint"
 _LAST_SEQ = "max(seq) AS last_seq"
 
 
-def _current_products(versions: DataFrame) -> DataFrame:
-    """The struct makes a null `last_seq`, that of a stored row, the lowest version rather than none."""
-    return latest_per_key(versions, ["product_id"], "struct(last_seq)")
+def _as_stored(products: DataFrame) -> DataFrame:
+    return products.selectExpr("*", "bigint(NULL) AS last_seq", "-1L AS batch_id")
+
+
+def _upserts(products: DataFrame, assignments: DataFrame, batch_id: int) -> DataFrame:
+    return assign(products, assignments, how="inner").selectExpr("*", f"{batch_id:d}L AS batch_id")
+
+
+def _current_products(upserts: DataFrame) -> DataFrame:
+    """The batch decides, because a late update can change a product without raising its `last_seq`."""
+    return latest_per_key(upserts, ["product_id"], "batch_id")
 
 
 class ProductUpserts(MergingJob):
@@ -33,17 +41,17 @@ class ProductUpserts(MergingJob):
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
-        self.products = BatchTable(output, PRODUCTS.name, _VERSIONED_PRODUCT, _current_products)
-        self.products.start_from(shop.products.selectExpr("*", "bigint(NULL) AS last_seq"))
+        self.products = BatchTable(output, PRODUCTS.name, _PRODUCT_UPSERT, _current_products)
+        self.products.start_from(_as_stored(shop.products))
 
     def events(self, updates: DataFrame) -> DataFrame:
         return last_assignments(updates, _LAST_SEQ)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.products.append(assign(self.shop.products, batch, how="inner"), batch_id)
+        self.products.append(_upserts(self.shop.products, batch, batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.products.read()
+        return self.products.read().drop("batch_id")
 
 
 class PriceHistoryCapture(MergingJob):
@@ -62,17 +70,17 @@ class PriceHistoryCapture(MergingJob):
         super().__init__(shop, output)
         self.history = BatchTable(output, PRICE_HISTORY.name, PRICE_HISTORY.ddl)
         self.late = BatchTable(output, "late_updates", PRODUCT_UPDATES.ddl)
-        self.updated = BatchTable(output, "updated_products", _VERSIONED_PRODUCT, _current_products)
+        self.updated = BatchTable(output, "updated_products", _PRODUCT_UPSERT, _current_products)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        versions = self.updated.entries(before=batch_id).unionByName(self.shop.products, allowMissingColumns=True)
+        versions = self.updated.entries(before=batch_id).union(_as_stored(self.shop.products))
         before = materialize(_current_products(versions.join(batch.select("product_id").distinct(), "product_id")))
         placed = batch.join(before.select("product_id", "last_seq"), "product_id")
         timely = placed.where("last_seq IS NULL OR seq > last_seq")
         writes = {
             self.history: superseded_prices(before, timely),
             self.late: placed.where("seq <= last_seq").distinct(),
-            self.updated: assign(before.drop("last_seq"), last_assignments(timely, _LAST_SEQ), how="inner"),
+            self.updated: _upserts(before.drop("last_seq"), last_assignments(timely, _LAST_SEQ), batch_id),
         }
         append_all(batch_id, writes)
 
