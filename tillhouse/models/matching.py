@@ -11,9 +11,11 @@ left out, and two names meet under one of these when a letter was dropped, added
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
 from tillhouse.operators.components import connected_groups, links_by_shared_key, with_group_totals
-from tillhouse.reports.customers import HOME, customer_homes
+from tillhouse.operators.joins import splittable_join
+from tillhouse.reports.customers import home
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
@@ -34,20 +36,30 @@ _SPELLINGS = f"""explode(array_distinct(transform(
 
 def matching_accounts(customers: DataFrame, address_changes: DataFrame) -> DataFrame:
     """Links (`customer_id`, `hub`) that connect the accounts of each person."""
-    homes = customer_homes(customers, address_changes).selectExpr("customer_id", f"xxhash64({', '.join(HOME)}) AS home")
+    housed = address_changes.selectExpr("customer_id", "true AS housed").distinct()
     accounts = materialize(
-        customers.selectExpr("customer_id", f"{_NAME} AS name", f"{_EMAIL_STEM} AS stem")
-        .where("name != ''")
-        .join(homes.distinct(), "customer_id", "left")
+        customers.join(housed, "customer_id", "left").selectExpr(
+            "customer_id", f"{_NAME} AS name", f"{_EMAIL_STEM} AS stem", "housed IS NULL AS unhoused"
+        )
+    ).where("name != ''")
+    by_home, by_email = run_all(
+        customers.sparkSession, lambda: _links_by_home(accounts, address_changes), lambda: _links_by_email(accounts)
     )
-    housed = accounts.where("home IS NOT NULL").selectExpr("customer_id", "home", _SPELLINGS)
-    by_home = links_by_shared_key(housed, ["home", "spelling"], "customer_id")
-    return by_home.select("customer_id", "hub").union(_links_by_email(accounts))
+    return by_home.union(by_email)
+
+
+def _links_by_home(accounts: DataFrame, address_changes: DataFrame) -> DataFrame:
+    homes = address_changes.select("customer_id", home()).distinct()
+    shared = splittable_join(homes, homes.groupBy("home").count().where("count > 1"), "home", "semi")
+    spelled = splittable_join(shared, accounts, "customer_id").selectExpr("customer_id", "home", _SPELLINGS)
+    return links_by_shared_key(spelled, ["home", "spelling"], "customer_id").select("customer_id", "hub")
 
 
 def _links_by_email(accounts: DataFrame) -> DataFrame:
     """Give each account without an address at most one link, so that it cannot bridge two namesakes."""
-    spelled = accounts.where("stem != ''").selectExpr("customer_id", "home IS NULL AS unhoused", "stem", _SPELLINGS)
+    stems = accounts.groupBy("stem").agg(F.expr("count(*) > 1 AND bool_or(unhoused) AS matters"))
+    relevant = splittable_join(accounts, stems.where("matters AND stem != ''"), "stem", "semi")
+    spelled = relevant.selectExpr("customer_id", "unhoused", "stem", _SPELLINGS)
     anchors = materialize(
         spelled.groupBy("stem", "spelling")
         .agg(*exprs("min(struct(unhoused, customer_id)) AS anchor", "max(struct(unhoused, customer_id)) AS last"))

@@ -17,7 +17,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.times import Moment, as_datetime, time_sql
 from tillhouse.operators.ordered import Sum, with_preceding
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.reports.lines import sold_lines
+from tillhouse.reports.lines import ordered_lines
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS, SHOP_ORDERS
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.output import Output
@@ -111,9 +111,10 @@ def recommend_products(
     output = Output.for_job("recommend_products", shop, inputs, out_dir, training_end=as_datetime(training_end))
     earlier = f"order_date < {time_sql(training_end)}"
     purchases = materialize(
-        sold_lines(*map(shop.read, inputs))
-        .groupBy("customer_id", "product_id", "category_id")
+        ordered_lines(shop.orders, shop.order_details)
+        .groupBy("customer_id", "product_id")
         .agg(*exprs(f"bool_or({earlier}) AS earlier", f"bool_or(NOT {earlier}) AS later"))
+        .join(shop.products.select("product_id", "category_id"), "product_id")
     )
     known, later = purchases.where("earlier"), purchases.where("later")
     model = output.publish("popularity_model", fit_popularity(known))

@@ -15,6 +15,7 @@ from tillhouse.defaults import TRAINING_END
 from tillhouse.functions import exprs
 from tillhouse.functions.text import has_status
 from tillhouse.functions.times import Moment, as_datetime, time_sql
+from tillhouse.operators.joins import splittable_join
 from tillhouse.schema import CUSTOMERS, SHOP_ORDERS, UNPAID
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
@@ -51,11 +52,8 @@ def customer_records(training: DataFrame) -> DataFrame:
 
 
 def _with_context(orders: DataFrame, customers: DataFrame, records: DataFrame) -> DataFrame:
-    return (
-        orders.join(customers.select("customer_id", "created_at"), "customer_id", "left")
-        .join(records, "customer_id", "left")
-        .fillna(0, ["orders", "unpaid_orders"])
-    )
+    known = customers.select("customer_id", "created_at").join(records, "customer_id", "full")
+    return splittable_join(orders, known, "customer_id", "left").fillna(0, ["orders", "unpaid_orders"])
 
 
 def fit_weights(training: DataFrame, customers: DataFrame, records: DataFrame) -> dict[str, float]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, is_one_of
 from tillhouse.functions.value_forms import misfit_sql, parsed_sql
+from tillhouse.operators.joins import splittable_join
 from tillhouse.schema import Table
 
 
@@ -56,11 +57,10 @@ def with_parent(
     A parent may date its rows in a column `since`. Such a row exists only for rows with a higher `seq`,
     or for all if it is null.
     """
-    dated = "since" in parent.columns
-    keys = parent.selectExpr(f"{key} AS _key", *carry, *(["since AS _since"] if dated else []))
-    exists = "_key IS NOT NULL AND coalesce(_since < seq, true)" if dated else "_key IS NOT NULL"
-    joined = rows.join(keys, F.expr(f"{column} = _key"), "left")
-    return joined.selectExpr(*rows.columns, *carry, f"{exists} AS {found}")
+    since = "since" if "since" in parent.columns else None
+    keys = parent.selectExpr(f"{key} AS {column}", *carry, "true AS _found", f"{since or 'NULL'} AS _since")
+    exists = "_found IS NOT NULL" + (" AND coalesce(_since < seq, true)" if since else "")
+    return splittable_join(rows, keys, column, "left").selectExpr(*rows.columns, *carry, f"{exists} AS {found}")
 
 
 def allowed_value_violations(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:

@@ -1,0 +1,16 @@
+"""An equi-join whose hot keys Spark can always split."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on `key`, for a left side in which one key may be very large.
+
+    Adaptive execution splits a skewed join only if the join has its shuffles to itself. It leaves the hot
+    key in one task when either side is already grouped by the key, or when the next step groups by it.
+    Joining on null-safe equality gives the join a partitioning that no other step can share. Null keys
+    still match nothing.
+    """
+    keyed = right.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_right_key")
+    return left.join(keyed, F.expr(f"{key} <=> _right_key"), how).drop("_right_key")

@@ -42,7 +42,7 @@ def tiles(rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | No
 
 def _cut_into_tiles(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
-    items = materialize(rows.distinct())
+    items = materialize(rows.hint("rebalance").distinct())
     blocks = materialize(items.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {BLOCK_SIZE}) AS blocks")))
     # Both steps multiply their rows, so their tasks are fixed in number rather than sized by their input.
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import exprs
 from tillhouse.functions.text import folded
 from tillhouse.operators.chains import chain_ends, lineages
+from tillhouse.operators.joins import splittable_join
 from tillhouse.snapshot import category_links
 
 
@@ -79,7 +80,7 @@ def inherited_category_characteristics(categories: DataFrame, characteristics: D
 
 def product_characteristic_gaps(products: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
     """Characteristics that a product lacks although its category, or one above it, lists them."""
-    expected = products.join(_handed_down(categories), "category_id")
+    expected = splittable_join(products, _handed_down(categories), "category_id")
     return expected.join(links, ["product_id", "characteristic_id"], "anti").select(
         "product_id", "characteristic_id", "source_category_id"
     )
@@ -98,7 +99,7 @@ def category_facet_counts(
         "characteristic_id", folded("characteristic_type"), folded("characteristic_name")
     ).toDF("characteristic_id", *facet)
     own = (
-        links.join(facets, "characteristic_id")
+        splittable_join(links, facets, "characteristic_id")
         .select("product_id", *facet)
         .distinct()
         .join(products, "product_id")
@@ -123,7 +124,7 @@ def catalog_records(
         .agg(F.expr(f"sort_array(collect_list({entry})) AS characteristics"))
     )
     return (
-        products.join(category_paths(categories), "category_id", "left")
+        splittable_join(products, category_paths(categories), "category_id", "left")
         .join(described, "product_id", "left")
         .selectExpr(
             "product_id",

@@ -6,7 +6,7 @@ customer order but does not count as active.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
@@ -14,12 +14,12 @@ from tillhouse.functions.money import PROFIT, REVENUE, or_zero, total
 from tillhouse.functions.text import has_status, tidied
 from tillhouse.functions.times import month_start
 from tillhouse.operators.components import connected_groups, links_by_shared_key, with_group_totals
+from tillhouse.operators.joins import splittable_join
 from tillhouse.reports.lines import paid, sold_lines
 from tillhouse.schema import SHIPPED, SHOP_ORDERS
 from tillhouse.sources.scratch import materialize
 
 CONTACT = ("customer_id", "first_name", "last_name", "email")
-HOME = ("address_line1", "city", "country", "zipcode")
 
 
 def unblocked(customers: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def unblocked(customers: DataFrame) -> DataFrame:
 
 def active_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Active customers, once for each of their orders."""
-    return unblocked(customers).join(orders.select("customer_id"), "customer_id")
+    return splittable_join(orders.select("customer_id"), unblocked(customers), "customer_id")
 
 
 def active_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -58,14 +58,9 @@ def blocked_customer_open_orders(
     customers: DataFrame, orders: DataFrame, order_details: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Orders of blocked customers that are not shipped yet, with their value at current prices."""
-    return (
-        orders.where(~has_status(SHIPPED))
-        .join(customers.where("is_blocked"), "customer_id", "semi")
-        .join(order_details, "order_id", "left")
-        .join(products, "product_id", "left")
-        .groupBy(*SHOP_ORDERS.columns)
-        .agg(total(f"coalesce({REVENUE}, 0)", "order_value"))
-    )
+    unshipped = orders.where(~has_status(SHIPPED)).join(customers.where("is_blocked"), "customer_id", "semi")
+    values = sold_lines(unshipped, order_details, products).groupBy("order_id").agg(total(REVENUE, "order_value"))
+    return unshipped.join(values, "order_id", "left").select(*SHOP_ORDERS.columns, or_zero("order_value"))
 
 
 def customer_order_summary(
@@ -152,15 +147,16 @@ def rolling_active_customers(
     return calendar.join(counts, "activity_day", "left").fillna(0)
 
 
-def customer_homes(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The addresses of known customers, in the form in which two of them count as the same home."""
-    homes = addresses.select("customer_id", *map(tidied, HOME)).toDF("customer_id", *HOME)
-    return homes.join(customers, "customer_id", "semi")
+def home() -> Column:
+    """An address as column `home`, in the form in which two addresses count as the same."""
+    parts = ("address_line1", "city", "country", "zipcode")
+    return F.struct(*(tidied(part).alias(part) for part in parts)).alias("home")
 
 
 def linked_accounts(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every customer's group of accounts that share an address, directly or through others."""
-    links = links_by_shared_key(materialize(customer_homes(customers, addresses)), HOME, "customer_id")
+    homes = materialize(addresses.select("customer_id", home()).join(customers, "customer_id", "semi"))
+    links = links_by_shared_key(homes, ["home"], "customer_id")
     members = customers.join(connected_groups(links, "customer_id", "hub"), "customer_id", "left").selectExpr(
         "customer_id", "is_blocked", "coalesce(group_id, customer_id) AS group_id"
     )

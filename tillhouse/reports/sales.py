@@ -7,6 +7,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.money import PROFIT, REVENUE, or_zero, total
 from tillhouse.functions.text import folded
 from tillhouse.functions.times import Moment, month_start, time_sql
+from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.reports.catalog import category_closure
 from tillhouse.reports.lines import ordered_lines, units_by_product
@@ -40,7 +41,7 @@ def product_line_counts(
 
 def ordered_products(products: DataFrame, order_details: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with its product and then its order, the join order that suits a filter on products."""
-    return order_details.join(products, "product_id").join(orders, "order_id")
+    return splittable_join(order_details.join(products, "product_id"), orders, "order_id")
 
 
 def product_orders_by_category(
@@ -92,9 +93,9 @@ def unsold_products(
 def order_totals(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
     """Size, value and profit of every order at current prices; all zero for an order without lines."""
     totals = (
-        order_details.join(products, "product_id")
-        .groupBy("order_id", "product_id", "shipping_price", "selling_price")
+        order_details.groupBy("order_id", "product_id")
         .agg(*exprs("count(*) AS lines", "sum(quantity) AS quantity"))
+        .join(products, "product_id")
         .groupBy("order_id")
         .agg(
             *exprs("sum(lines) AS line_count", "count(*) AS product_count", "sum(quantity) AS units"),

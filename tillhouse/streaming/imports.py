@@ -8,7 +8,7 @@ from tillhouse.imports.loading import outcomes, own_rows
 from tillhouse.imports.parsing import check_rows
 from tillhouse.schema import IMPORT_ROWS, Table
 from tillhouse.sources.tables import DataDir, no_rows
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, thin_out_copies
 
 QUARANTINE = "quarantine"
 
@@ -31,7 +31,8 @@ class ImportStaging(StreamJob):
         return f"{self.output.folder}/staging"
 
     def sink(self, import_rows: DataFrame) -> DataStreamWriter:
-        return _routed(import_rows).writeStream.format("parquet").partitionBy("folder").option("path", self._path)
+        routed = _routed(thin_out_copies(import_rows, IMPORT_ROWS))
+        return routed.writeStream.format("parquet").partitionBy("folder").option("path", self._path)
 
     def staged(self, table: Table) -> DataFrame:
         """The rows that are ready to be loaded into a table, typed and with their defaults."""

@@ -1,8 +1,11 @@
 """What the streaming jobs share: where their rows come from, and how a micro-batch becomes durable."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +18,7 @@ from tillhouse.sources.scratch import materialize, short_lived_tables
 from tillhouse.sources.tables import DataDir, Shop
 
 BACKFILL_DELIVERIES = 3
+ARRIVAL_ORDER = ("_metadata.file_path", "_metadata.row_index")
 
 
 def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
@@ -23,13 +27,28 @@ def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     return reader.parquet(f"{inbox}/{feed.name}")
 
 
+def thin_out_copies(stream: DataFrame, feed: Feed) -> DataFrame:
+    """Drop the copies of an event that one task reads close together.
+
+    On a stream, `dropDuplicates` does nothing before its shuffle. This step in front of it keeps a flood
+    of copies of one event from all travelling to the same task.
+    """
+    (key,) = feed.key
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 class StreamJob(ABC):
     """A streaming job that follows `feeds`, looks rows up in `tables` and writes into one output folder."""
 
     feeds: ClassVar[tuple[Feed, ...]]
     tables: ClassVar[tuple[Table, ...]] = ()
-    # The order in which a backfill delivers an archived feed; by default, the order it arrived in.
-    backfill_order: ClassVar[tuple[str, ...]] = ("_metadata.file_path", "_metadata.row_index")
+    # The order in which a backfill delivers an archived feed.
+    backfill_order: ClassVar[tuple[str, ...]] = ARRIVAL_ORDER
 
     def __init__(self, shop: Shop, output: Output):
         self.spark = shop.spark

@@ -15,7 +15,7 @@ from tillhouse.sources.batches import BatchTable, append_all
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
-from tillhouse.streaming.job import MergingJob
+from tillhouse.streaming.job import MergingJob, thin_out_copies
 
 
 class RequestJob(MergingJob):
@@ -25,7 +25,7 @@ class RequestJob(MergingJob):
     tables = LOOKUP_TABLES
 
     def events(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
+        return thin_out_copies(requests, ORDER_REQUESTS).dropDuplicates(["request_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.merge_validated(validate_against(self.shop, batch), batch_id)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.changes.intake import basket_entries
 from tillhouse.functions.money import AMOUNT, REVENUE
 from tillhouse.operators.asof import join_as_of
+from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.ordered import Max
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import ORDER_REQUESTS, PRODUCT_UPDATES, PRODUCTS
@@ -57,8 +58,9 @@ class RequestPricing(MergingJob):
         new_lines = batch.where("request_id IS NOT NULL").select(*_LINE)
         new_prices = batch.where("request_id IS NULL").select(*_PRICE).distinct()
         touched = batch.groupBy("product_id").agg(F.expr("min(changed_at) AS repriced_from"))
-        stale = self.lines.entries(before=batch_id).join(touched, "product_id").where("requested_at >= repriced_from")
-        known_prices = self.prices.entries(before=batch_id).join(touched, "product_id", "semi")
+        stored_lines = splittable_join(self.lines.entries(before=batch_id), touched, "product_id")
+        stale = stored_lines.where("requested_at >= repriced_from")
+        known_prices = splittable_join(self.prices.entries(before=batch_id), touched, "product_id", "semi")
         priced = (
             join_as_of(
                 new_lines.union(stale.select(*_LINE)).distinct(),

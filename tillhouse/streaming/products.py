@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
+from tillhouse.operators.joins import splittable_join
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS
 from tillhouse.sources.batches import BatchTable, append_all
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
-from tillhouse.streaming.job import MergingJob
+from tillhouse.streaming.job import ARRIVAL_ORDER, MergingJob
 
 _PRODUCT_UPSERT = f"{PRODUCTS.ddl}, last_seq bigint, batch_id bigint"
 _LAST_SEQ = "max(seq) AS last_seq"
@@ -64,7 +65,7 @@ class PriceHistoryCapture(MergingJob):
 
     feeds = (PRODUCT_UPDATES,)
     tables = (PRODUCTS,)
-    backfill_order = ("seq",)
+    backfill_order = ("seq", *ARRIVAL_ORDER)
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
@@ -75,7 +76,7 @@ class PriceHistoryCapture(MergingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         versions = self.updated.entries(before=batch_id).union(_as_stored(self.shop.products))
         before = materialize(_current_products(versions.join(batch.select("product_id").distinct(), "product_id")))
-        placed = batch.join(before.select("product_id", "last_seq"), "product_id")
+        placed = splittable_join(batch, before.select("product_id", "last_seq"), "product_id")
         timely = placed.where("last_seq IS NULL OR seq > last_seq")
         writes = {
             self.history: superseded_prices(before, timely),
