@@ -60,7 +60,12 @@ SMALL = {
         (2, datetime(2022, 1, 1), "Ben", "Reed", "ben@shop.example", None, False),
         (3, datetime(2022, 1, 1), "Cy", "Moor", "cy@shop.example", None, True),
     ],
-    "address_changes": [address(1, 1, 1, True), address(2, 2, 1, True), address(3, 3, 2, False), address(4, 4, 3, True)],
+    "address_changes": [
+        address(1, 1, 1, True),
+        address(2, 2, 1, True),
+        address(3, 3, 2, False),
+        address(4, 4, 3, True),
+    ],
     "categories": [
         (category_id, f"Category {category_id}", parent_id, [3] if category_id == 8 else [])
         for category_id, parent_id in enumerate([None, 1, 1, 1, None, 5, 5, 5, None, 9, 9], start=1)
@@ -226,13 +231,19 @@ class _AwkwardShop:
             place = (street, sometimes(text), self.pick("Oak", " oak ", "Дъб"), "Arland", "007")
             return (seq, self.time(), address_id, owner, *place, self.pick(True, flag()))
 
+        def order_request(number):
+            requested_at, customer_id = self.feed_time(number, 400), self.pick(None, *[self.customer()] * 20)
+            return (200 - number, number // 2, requested_at, customer_id, self.basket())
+
         return {
             "customers": [
                 (number, sometimes(self.time), text(), text(), f"user{number % 50}@shop.example", None, flag())
                 for number in self.customer_ids
             ],
             "categories": self.categories(),
-            "characteristic_values": [(number, self.pick("Shade", "shade "), text()) for number in self.characteristic_ids],
+            "characteristic_values": [
+                (number, self.pick("Shade", "shade "), text()) for number in self.characteristic_ids
+            ],
             "products": [
                 (number, text(), self.price(), self.price(), self.key(self.category_ids, 5, 9, 999))
                 for number in (*self.product_ids, 77, 78)
@@ -248,12 +259,7 @@ class _AwkwardShop:
                     for seq in range(500)
                 ]
             ),
-            "order_requests": self.delivered(
-                [
-                    (200 - seq, seq // 2, self.feed_time(seq, 400), self.pick(None, *[self.customer()] * 20), self.basket())
-                    for seq in range(400)
-                ]
-            ),
+            "order_requests": self.delivered([order_request(seq) for seq in range(400)]),
             "import_rows": self.delivered([self.import_row(seq, 1500) for seq in range(1500)]),
         }
 

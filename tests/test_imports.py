@@ -10,10 +10,10 @@ import pytest
 from tests.helpers import at, expected, frame, rows_of, written
 from tests.shops import AWKWARD, PASSWORD, SMALL, import_row, write_shop
 from tillhouse.audits.queries import constraint_scorecard
-from tillhouse.functions.value_forms import misfit_sql, parsed_sql
+from tillhouse.functions.value_forms import misfit_sql, value_sql
 from tillhouse.imports.parsing import check_rows, read_payloads
 from tillhouse.plans import loads
-from tillhouse.schema import IMPORT_ROWS, STORED_TABLES, Field, Kind
+from tillhouse.schema import IMPORT_ROWS, STORED_TABLES, Kind
 
 # Text, and either the value that it is read as or why it does not fit.
 VALUE_FORMS = {
@@ -38,7 +38,8 @@ VALUE_FORMS = {
     Kind.TIME: {
         "2020-02-29": at("2020-02-29"),
         "2022-03-13 02:30:00.5": at("2022-03-13 02:30:00.500"),
-        **dict.fromkeys(["2021-02-29", "0000-01-01", "2021-1-1", "2021-01-01T00:00:00", "2021-01-01 00:00"], "bad_form"),
+        **dict.fromkeys(["2021-02-29", "0000-01-01", "2021-1-1"], "bad_form"),
+        **dict.fromkeys(["2021-01-01T00:00:00", "2021-01-01 00:00"], "bad_form"),
         **dict.fromkeys(["2021-01-01 24:00:00", "2021-01-01 23:59:60", "2021-01-01 00:00:00.1234567"], "bad_form"),
     },
     Kind.FLAG: {"1": True, "0": False, "true": "bad_form", "01": "bad_form"},
@@ -66,10 +67,10 @@ PAYLOADS = {
 
 @pytest.mark.parametrize("kind", VALUE_FORMS)
 def test_value_forms(spark, kind):
-    field = Field("value", kind, max_length=3)
     texts = frame(spark, "text string", [(text,) for text in VALUE_FORMS[kind]])
-    read = rows_of(texts.selectExpr("text", parsed_sql("text", field), misfit_sql("text", field)))
-    assert {text: misfit if value is None else value for text, value, misfit in read} == VALUE_FORMS[kind]
+    judged = texts.selectExpr("text", f"{misfit_sql('text', kind, max_length=3)} AS misfit")
+    read = rows_of(judged.selectExpr("*", f"if(misfit IS NULL, {value_sql('text', kind)}, NULL)"))
+    assert {text: misfit or value for text, misfit, value in read} == VALUE_FORMS[kind]
 
 
 def test_only_json_objects_are_read_and_numbers_keep_their_text(spark):
@@ -78,9 +79,9 @@ def test_only_json_objects_are_read_and_numbers_keep_their_text(spark):
 
 
 def test_a_repeated_name_gives_one_of_its_values(spark):
-    payload = '{"characteristic_type": "a", "characteristic_type": "b"}'
+    payload = '{"characteristic_type": "a", "characteristic_type": "b", "characteristic_name": "c"}'
     row = check_rows(frame(spark, IMPORT_ROWS.ddl, [(1, at("2023-01-01"), "characteristic_values", payload)])).first()
-    assert (row.reason, row.characteristic_type in ("a", "b")) == ("missing", True)
+    assert (row.reason, row.characteristic_type in ("a", "b")) == (None, True)
 
 
 def test_a_refused_category_takes_its_whole_branch_with_it(spark, tmp_path):
@@ -127,7 +128,8 @@ class TestFullLoad:
         assert sorted(listed) == sorted(written(loaded, "category_characteristics"))
 
     def test_the_load_adds_no_violation(self, spark, loaded, awkward_shop):
-        before, after = ({row[:2]: row[2] for row in rows_of(constraint_scorecard(spark, folder))} for folder in (awkward_shop, loaded))
+        before = {row[:2]: row[2] for row in rows_of(constraint_scorecard(spark, awkward_shop))}
+        after = {row[:2]: row[2] for row in rows_of(constraint_scorecard(spark, loaded))}
         assert all(after[rule] <= count for rule, count in before.items())
 
     def test_a_rerun_loads_no_row_twice(self, spark, loaded, awkward_shop, out_dir):

@@ -33,7 +33,8 @@ def best_similarities(sets):
 
 
 def reported_similarities(spark, sets):
-    links = frame(spark, PRODUCT_CHARACTERISTICS.ddl, [(product, member) for product in sets for member in sets[product]])
+    pairs = [(product, member) for product in sets for member in sets[product]]
+    links = frame(spark, PRODUCT_CHARACTERISTICS.ddl, pairs)
     found = defaultdict(dict)
     for product, other, value in rows_of(similarity.most_similar(links)):
         assert product != other and other not in found[product]
@@ -69,15 +70,17 @@ def test_offers_are_the_best_of_scoring_every_product(spark, monkeypatch):
     catalogue = {product for _, product in bought}
     bought |= {(-1, product) for product in sorted(catalogue)[3:]} | {(-2, product) for product in catalogue}
     ddl = "customer_id bigint, product_id bigint, category_id bigint"
-    purchases = frame(spark, ddl, [(customer, product, product % 4) for customer, product in bought])
+    purchases = frame(spark, ddl, [(customer, product, product % 6) for customer, product in bought])
 
-    buyers, in_category = Counter(product for _, product in bought), Counter(product % 4 for _, product in bought)
-    taste = Counter((customer, product % 4) for customer, product in bought)
+    buyers, in_category = Counter(product for _, product in bought), Counter(product % 6 for _, product in bought)
+    taste = Counter((customer, product % 6) for customer, product in bought)
     wanted = []
     for customer in {customer for customer, _ in bought}:
+        favourites = sorted(range(6), key=lambda category: -taste[customer, category])[: offers.FAVOURITE_CATEGORIES]
+        weights = Counter({category: taste[customer, category] for category in favourites})
         scores = {
             product: offers.PRIOR_PURCHASES * (buyers[product] / len(bought))
-            + taste[customer, product % 4] * (buyers[product] / in_category[product % 4])
+            + weights[product % 6] * (buyers[product] / in_category[product % 6])
             for product in catalogue
             if (customer, product) not in bought
         }
@@ -89,7 +92,8 @@ def test_offers_are_the_best_of_scoring_every_product(spark, monkeypatch):
 def test_offers_beat_the_most_popular_products_on_later_orders(spark, large_shop, out_dir):
     made = rows_of(offers.recommend_products(spark, large_shop, out_dir).select("customer_id", "product_id"))
     later = database(large_shop).sql(
-        "SELECT customer_id, product_id FROM order_details JOIN shop_orders USING (order_id) WHERE order_date >= '2022-10-01'"
+        """SELECT customer_id, product_id FROM order_details JOIN shop_orders USING (order_id)
+           WHERE order_date >= '2022-10-01'"""
     )
     scores = figures(out_dir, "evaluation")
     assert scores["hits"] == len(set(made) & set(later.fetchall())) > 1.2 * scores["baseline_hits"]
@@ -107,7 +111,8 @@ def test_segments_are_compact_and_can_be_applied_from_the_saved_model(spark, sam
     )
     assert Counter(row[:4] for row in rows) == Counter(measures.fetchall())
 
-    points, labels = np.log1p(np.maximum(np.array([row[1:4] for row in rows], float), 0)), np.array([row[4] for row in rows])
+    labels = np.array([row[4] for row in rows])
+    points = np.log1p(np.maximum(np.array([row[1:4] for row in rows], float), 0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.97

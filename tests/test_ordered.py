@@ -40,7 +40,8 @@ def test_summaries_equal_a_scan_of_each_group(spark, hot_share, descending):
     seen, wanted = {}, []
     for row in sorted(rows, key=lambda row: row[1:3], reverse=descending):
         values = seen.setdefault(row[0], [])
-        wanted.append((*row, sum(values), max(values, default=None), min(values, default=None), *(values[-1:] or [None])))
+        last = values[-1] if values else None
+        wanted.append((*row, sum(values), max(values, default=None), min(values, default=None), last))
         if row[3] is not None:
             values.append(row[3])
     assert bag(result) == Counter(wanted)
@@ -65,7 +66,7 @@ def test_range_slices_follow_the_order(spark):
 def test_row_numbers_are_consecutive_and_counted_slice_by_slice(spark):
     numbered = with_row_number(spark.range(5000), ["-id"], "number", start=2**40)
     assert sorted(rows_of(numbered)) == [(number, 2**40 + 4999 - number) for number in range(5000)]
-    assert "windowspecdefinition(_slice" in next(line for line in physical_plan(numbered).splitlines() if "Window [sum(1)" in line)
+    assert "Window [sum(1) windowspecdefinition(_slice" in physical_plan(numbered)
 
 
 @pytest.mark.parametrize(

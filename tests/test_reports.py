@@ -97,7 +97,9 @@ def test_buyer_estimates_are_close_to_the_exact_counts(spark, large_shop):
 
 
 def test_dominant_products_are_found_among_more_products_than_are_tracked(spark):
-    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 IN (1, 2, 4) THEN -2 WHEN id % 600 IN (5, 7) THEN -3 ELSE id END"
+    product = """CASE WHEN id % 3 = 0 THEN -1
+                      WHEN id % 600 IN (1, 2, 4) THEN -2
+                      WHEN id % 600 IN (5, 7) THEN -3 ELSE id END"""
     found = rows_of(sketches.approx_best_sellers(spark.range(600_000).selectExpr(f"{product} AS product_id")))
     assert found == [(-1, pytest.approx(200_000, abs=600), 600_000), (-2, pytest.approx(3000, abs=600), 600_000)]
 

@@ -24,7 +24,8 @@ def file_times(folder):
 def test_the_small_shop_end_to_end(spark, small_shop, out_dir, capsys):
     inputs = file_times(small_shop)
     period = ["--start", "2023-01-01", "--end", "2023-01-31", "--statuses", "Received", "Shipped"]
-    main(["run_shop_batch", "--data", small_shop, "--out", out_dir, "--product-id", "1", "--as-of", "2023-01-20", *period])
+    trend = ["--product-id", "1", "--as-of", "2023-01-20"]
+    main(["run_shop_batch", "--data", small_shop, "--out", out_dir, *trend, *period])
     reports = f"{out_dir}/reports"
 
     assert "price_history" in capsys.readouterr().out
@@ -38,7 +39,10 @@ def test_the_small_shop_end_to_end(spark, small_shop, out_dir, capsys):
     assert written(reports, "product_orders_by_category", "product_id") == [(1,), (1,)]
     assert written(reports, "best_sellers") == [("Copper Kettle", 4), ("Ladle", 1)]
     assert written(reports, "co_purchased_products") == [(1, "Copper Kettle", 2, "Ladle", 1)]
-    assert written(reports, "price_trend") == [(1, 1, at("2023-01-11"), 10, 20, None), (2, 1, at("2023-01-12"), 10, 500, 20)]
+    assert written(reports, "price_trend") == [
+        (1, 1, at("2023-01-11"), 10, 20, None),
+        (2, 1, at("2023-01-12"), 10, 500, 20),
+    ]
     assert written(reports, "period_profit") == [(4 * 300 + 10,)]
 
     assert spark.table("active_customer_orders").count() == 2
@@ -59,7 +63,8 @@ def test_a_stopped_batch_resumes_without_lost_or_doubled_rows(spark, awkward_sho
         shop_batch.run_shop_batch(spark, awkward_shop, out_dir)
     finished = file_times(out_dir)
 
-    assert bag(shop_batch.run_shop_batch(spark, awkward_shop, out_dir)) == Counter(expected(awkward_shop, "run_shop_batch"))
+    counts = shop_batch.run_shop_batch(spark, awkward_shop, out_dir)
+    assert bag(counts) == Counter(expected(awkward_shop, "run_shop_batch"))
     assert finished and finished.items() <= file_times(out_dir).items()
 
 
@@ -78,8 +83,8 @@ def test_replaying_all_feeds_equals_one_write_at_a_time(spark, awkward_shop, out
 
     assert Counter(written(out_dir, "refused_writes", "feed", "seq", "reason")) == Counter(refused)
     for table in TABLES:
-        rebuilt, wanted = (Counter(comparable(table, row) for row in rows) for rows in (written(out_dir, table), database.rows[table]))
-        assert rebuilt == wanted
+        rebuilt = Counter(comparable(table, row) for row in written(out_dir, table))
+        assert rebuilt == Counter(comparable(table, row) for row in database.rows[table])
         assert counts[table].rows_after == len(database.rows[table])
 
 
@@ -90,13 +95,13 @@ def test_restored_tables_equal_the_originals(spark, awkward_shop, out_dir):
 
 
 def test_every_order_line_is_published_or_quarantined_and_a_month_can_be_redone(spark, awkward_shop, tmp_path, out_dir):
-    before = {row.month_start.isoformat(): row for row in exports.publish_order_line_facts(spark, awkward_shop, out_dir).collect()}
+    before = exports.publish_order_line_facts(spark, awkward_shop, out_dir).collect()
     tables = exports.OrderLineFacts(Output(spark, out_dir))
     assert tables.facts.read().count() + tables.quarantine.read().count() == len(AWKWARD["order_details"])
 
     without_best_seller = write_shop(tmp_path / "newer", **AWKWARD | {"products": AWKWARD["products"][1:]})
     redone = exports.republish_order_line_month(spark, without_best_seller, out_dir, "2022-10-15").collect()
-    assert [row.month_start.isoformat() for row in redone if row != before[row.month_start.isoformat()]] == ["2022-10-01"]
+    assert {str(row.month_start) for row in set(redone) ^ set(before)} == {"2022-10-01"}
     assert tables.facts.read().count() + tables.quarantine.read().count() == len(AWKWARD["order_details"])
 
 

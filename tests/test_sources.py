@@ -108,7 +108,7 @@ def test_replacing_a_month_leaves_the_other_months_alone(spark, out_dir):
 
 
 TRICKY_TEXT = st.lists(
-    st.sampled_from([*' ,"\\\n\r\t\0#%N﻿\x85 é🌿', r"\N", "%25", "%0A", '""', "null"]), max_size=5
+    st.sampled_from([*' ,"\\\n\r\t\0#%N\ufeff\x85\u2028é🌿', r"\N", "%25", "%0A", '""', "null"]), max_size=5
 ).map("".join)
 
 
@@ -130,6 +130,7 @@ def test_a_dump_with_a_bad_line_or_header_fails(spark, tmp_path):
     header, line = ",".join(PRICE_HISTORY.columns), "1,2,2022-01-01 00:00:00.000000,0.10,3.00"
     assert read("good", header, line) == [(1, 2, at("2022-01-01"), Decimal("0.10"), Decimal(3))]
     # The damage to these files is made up for the test.
-    for name, lines in {"cut": (header, line[:9]), "word": (header, line + "x"), "header": (header[::-1], line)}.items():
+    damaged = {"cut": (header, line[:9]), "word": (header, line + "x"), "header": (header[::-1], line)}
+    for name, lines in damaged.items():
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             read(name, *lines)

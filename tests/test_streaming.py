@@ -40,7 +40,7 @@ def deliver(job, inbox, number):
 
 
 @pytest.mark.parametrize("job", MERGING_JOBS)
-def test_a_batch_that_fails_after_one_write_is_finished_on_restart(spark, awkward_shop, tmp_path, out_dir, monkeypatch, job):
+def test_a_half_written_batch_is_finished_on_restart(spark, awkward_shop, tmp_path, out_dir, monkeypatch, job):
     inbox, append, calls = tmp_path / "inbox", BatchTable.append, count()
 
     def write_one_table_then_fail(table, rows, batch_id):

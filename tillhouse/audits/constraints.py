@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.text import folded
-from tillhouse.functions.value_forms import parsed_sql
+from tillhouse.functions.value_forms import misfit_sql, value_sql
 from tillhouse.imports.loading import distinguishing_columns
 from tillhouse.imports.parsing import read_payloads, rows_for
 from tillhouse.operators import constraints
@@ -21,12 +21,9 @@ KEYED_BY_PAYLOAD = tuple(table for table in TABLES.values() if table.key and not
 
 def primary_key_violations(import_rows: DataFrame, stored: TableReader) -> DataFrame:
     """The keys that would repeat, as `key_text`, with how many stored and import rows hold each."""
-    cases = []
-    for table in KEYED_BY_PAYLOAD:
-        parts = [parsed_sql(f"fields['{field.name}']", field) for field in table.fields if field.name in table.key]
-        cases.append(f"WHEN '{table.name}' THEN " + " || ',' || ".join(f"string({part})" for part in parts))
+    cases = " ".join(f"WHEN '{table.name}' THEN {_key_text(table)}" for table in KEYED_BY_PAYLOAD)
     incoming = read_payloads(rows_for(import_rows, *KEYED_BY_PAYLOAD)).selectExpr(
-        "target_table AS table_name", f"CASE target_table {' '.join(cases)} END AS key_text"
+        "target_table AS table_name", f"CASE target_table {cases} END AS key_text"
     )
     held = [
         stored(table).select(F.lit(table.name), F.concat_ws(",", *distinguishing_columns(table)))
@@ -35,6 +32,14 @@ def primary_key_violations(import_rows: DataFrame, stored: TableReader) -> DataF
     return _held_more_than_once(incoming.where("key_text IS NOT NULL"), held)
 
 
+def _key_text(table: Table) -> str:
+    """A payload's key as text; null unless all its parts are there and fit."""
+    texts = {f"fields['{field.name}']": field.kind for field in table.fields if field.name in table.key}
+    return " || ',' || ".join(
+        f"if({misfit_sql(text, kind)} IS NULL, string({value_sql(text, kind)}), NULL)" for text, kind in texts.items()
+    )
+
+
 def unique_email_violations(import_rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The emails that would repeat, ignoring case and trailing spaces, with how many rows hold each."""
     emails = read_payloads(rows_for(import_rows, CUSTOMERS)).selectExpr("fields['email'] AS email")

@@ -12,3 +12,8 @@ def order_id_for(request_id: str) -> Column:
     """
     digits = F.expr(f"concat(left(md5(string({request_id})), 14), lpad(lower(hex({request_id})), 16, '0'))")
     return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12})", "$1-$2-8$3-8$4-$5")
+
+
+def follows_from_request(order_id: str) -> Column:
+    """Whether an order id has the version that `order_id_for` gives."""
+    return F.expr(f"substr({order_id}, 15, 1) = '8'")

@@ -1,7 +1,7 @@
 """The forms that values must take as text, as SQL expressions that read and judge them.
 
 Spark's own casts are too forgiving for a load: they trim spaces, and accept exponents, bare years and
-words such as "yes". So a value is cast only after it has matched its form.
+words such as "yes". So a value must match its form before its cast is trusted.
 """
 
 from tillhouse.schema import Default, Field, Kind
@@ -17,29 +17,22 @@ _FORMS = {
 _NUMBERS = (Kind.ID, Kind.INT, Kind.MONEY)
 
 
-def _has_form(text: str, field: Field) -> str:
-    return rf"{text} RLIKE r'\A{_FORMS[field.kind]}\z'"
+def misfit_sql(text: str, kind: Kind, max_length: str | int | None = None) -> str:
+    """Why a text does not fit a column: `too_long`, `out_of_range` or `bad_form`. Null if it fits or is null.
 
+    Trailing spaces do not count toward the length of a text.
+    """
+    if kind is Kind.TEXT:
+        return f"if(length(rtrim({text})) > {max_length or 'NULL'}, 'too_long', NULL)"
+    unreadable = "out_of_range" if kind in _NUMBERS else "bad_form"
+    return rf"""CASE WHEN {text} IS NULL THEN NULL
+                     WHEN {text} NOT RLIKE r'\A{_FORMS[kind]}\z' THEN 'bad_form'
+                     WHEN {value_sql(text, kind)} IS NULL THEN '{unreadable}' END"""
 
-def parsed_sql(text: str, field: Field) -> str:
-    """The value of a text expression in the field's type, or null if it does not fit.
 
-    Prices are taken to the nearest cent, halves away from zero. Trailing spaces do not count toward
-    the length of a text.
-    """
-    if field.kind is Kind.TEXT:
-        return f"if(length(rtrim({text})) <= {field.max_length}, {text}, NULL)" if field.max_length else text
-    value = f"lower({text})" if field.kind is Kind.UUID else f"try_cast({text} AS {field.spark_type})"
-    return f"if({_has_form(text, field)}, {value}, NULL)"
-
-
-def misfit_sql(text: str, field: Field) -> str:
-    """Why a text that `parsed_sql` refused does not fit: `too_long`, `out_of_range` or `bad_form`."""
-    if field.kind is Kind.TEXT:
-        return "'too_long'"
-    if field.kind in _NUMBERS:
-        return f"if({_has_form(text, field)}, 'out_of_range', 'bad_form')"
-    return "'bad_form'"
+def value_sql(text: str, kind: Kind) -> str:
+    """The value of a text that fits. Prices are taken to the nearest cent, halves away from zero."""
+    return f"lower({text})" if kind is Kind.UUID else f"try_cast({text} AS {kind.spark_type})"
 
 
 def default_sql(field: Field, now: str) -> str:

@@ -81,9 +81,13 @@ def reject_duplicates(rows: DataFrame, table: Table, stored: DataFrame) -> DataF
     key = distinguishing_columns(table)
     if not key:
         return rows
-    holders = accepted(rows).select(*key, "seq").union(stored.select(*key, F.lit(None)))
+    sent = rows.select(*key)
+    held = stored.select(*key).join(sent, sent.columns, "semi")
     firsts = (
-        holders.groupBy(*holders.columns[:-1])
+        accepted(rows)
+        .select(*key, "seq")
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(*sent.columns)
         .agg(*exprs("min(seq) AS seq", "bool_or(seq IS NULL) AS is_stored"))
         .where("NOT is_stored")
         .selectExpr("seq", "true AS is_first")

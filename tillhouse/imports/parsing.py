@@ -5,13 +5,11 @@ frame, with a column for each name, and the feed is parsed in a single scan.
 """
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.value_forms import default_sql, misfit_sql, parsed_sql
-from tillhouse.operators.constraints import explode_faults
-from tillhouse.schema import TABLES, Field, Table
+from tillhouse.functions.value_forms import misfit_sql, value_sql
+from tillhouse.schema import TABLES, Default, Field, Table
 
 OTHER_TARGET = "other"
 
@@ -26,48 +24,46 @@ _NUMBERS_QUOTED = rf"""if(payload RLIKE r'"\s*:\s*[-0-9]',
 _READ_PAYLOAD = f"""from_json(concat('[', {_NUMBERS_QUOTED}, ',null]'), 'array<map<string,string>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
+_ABSENT = "('omitted', 'null')"
 
-class _DeclaredColumn(NamedTuple):
-    """A payload column, and as SQL the condition that a row's target declares it."""
 
-    field: Field
-    declared: str
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f"'{name}'" for name in names)
 
-    @property
-    def text(self) -> str:
-        return f"fields['{self.field.name}']"
 
-    @property
-    def present(self) -> str:
-        return f"map_contains_key(fields, '{self.field.name}')"
+def _payload_fields(tables: Iterable[Table]) -> list[Field]:
+    return list(dict.fromkeys(field for table in tables for field in table.payload_fields))
 
-    @property
-    def value(self) -> str:
-        return f"""CASE WHEN NOT {self.declared} THEN NULL
-                        WHEN {self.present} THEN {parsed_sql(self.text, self.field)}
-                        ELSE {default_sql(self.field, "sent_at")} END"""
 
-    @property
-    def absence(self) -> str:
-        """`null` or `omitted` where that leaves a required column without a value."""
-        omitted = "NULL" if self.field.default else "'omitted'"
-        return f"if({self.declared} AND {self.text} IS NULL, if({self.present}, 'null', {omitted}), NULL)"
+def _declaration(field: Field) -> str:
+    return f"""struct('{field.name}' AS name, {field.kind.value} AS kind, {field.max_length or 0} AS max_length,
+        {field.nullable} AS nullable, {field.default.value if field.default else 0} AS default_rule)"""
 
-    @property
-    def unfit(self) -> str:
-        return f"({self.declared} AND {self.text} IS NOT NULL AND {parsed_sql(self.text, self.field)} IS NULL)"
 
+def _cells_sql() -> str:
+    """For each column that a row's target declares: its `text`, whether that is `defaulted`, and its fault.
 
-def _quoted(names: Iterable[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
-
-
-def _declared_columns(tables: Iterable[Table]) -> list[_DeclaredColumn]:
-    owners: dict[Field, list[str]] = {}
-    for table in tables:
-        for field in table.payload_fields:
-            owners.setdefault(field, []).append(table.name)
-    return [_DeclaredColumn(field, f"target_table IN ({_quoted(names)})") for field, names in owners.items()]
+    The declarations are a constant that each row looks its own table up in. A row thus pays only for its
+    few columns, where one expression per column of all ten tables would be too large to compile well.
+    """
+    declarations = ", ".join(
+        f"'{name}', array({', '.join(map(_declaration, table.payload_fields))})" for name, table in TABLES.items()
+    )
+    sent, present = "fields[declared.name]", "map_contains_key(fields, declared.name)"
+    misfits = " ".join(
+        f"WHEN {kind.value} THEN {misfit_sql(sent, kind, 'declared.max_length')}"
+        for kind in dict.fromkeys(field.kind for field in _payload_fields(TABLES.values()))
+    )
+    return f"""transform(if(fields IS NULL, NULL, map({declarations})[target_table]), declared -> struct(
+        declared.name AS column_name,
+        CASE WHEN {present} THEN {sent}
+             WHEN declared.default_rule = {Default.NOW.value} THEN string(sent_at)
+             WHEN declared.default_rule = {Default.FALSE.value} THEN 'false' END AS text,
+        declared.default_rule > 0 AND NOT {present} AS defaulted,
+        CASE WHEN {sent} IS NOT NULL THEN CASE declared.kind {misfits} END
+             WHEN declared.nullable THEN NULL
+             WHEN {present} THEN 'null'
+             WHEN declared.default_rule = 0 THEN 'omitted' END AS kind))"""
 
 
 def rows_for(import_rows: DataFrame, *tables: Table) -> DataFrame:
@@ -96,45 +92,45 @@ def check_rows(import_rows: DataFrame, tables: Iterable[Table] = TABLES.values()
     row keeps a `payload` for the quarantine, cut down to declared columns that are not secret. Secrets
     are checked like any other value but never leave this function.
     """
-    columns = _declared_columns(tables)
-    shown = [column for column in columns if not column.field.secret]
-    absences = ", ".join(column.absence for column in columns if not column.field.nullable)
+    shown = [field for field in _payload_fields(tables) if not field.secret]
+    values = (f"{value_sql(f"texts['{field.name}']", field.kind)} AS {field.name}" for field in shown)
     reason = f"""CASE WHEN target_table = '{OTHER_TARGET}' THEN 'unknown_target'
                       WHEN fields IS NULL THEN 'malformed'
-                      WHEN coalesce({absences}) IS NOT NULL THEN 'missing'
-                      WHEN {" OR ".join(column.unfit for column in columns)} THEN 'unfit' END"""
-    harmless = f"map_filter(fields, (name, text) -> name IN ({_quoted(column.field.name for column in shown)}))"
+                      WHEN arrays_overlap(cells.kind, array{_ABSENT}) THEN 'missing'
+                      WHEN array_max(cells.kind) IS NOT NULL THEN 'unfit' END"""
+    harmless = f"map_filter(fields, (name, text) -> name IN ({_quoted(field.name for field in shown)}))"
     return (
         read_payloads(import_rows)
-        .selectExpr("*", f"{reason} AS reason", *(f"{column.value} AS {column.field.name}" for column in shown))
-        .selectExpr("* EXCEPT (fields)", f"if(reason IS NULL, NULL, to_json({harmless})) AS payload")
+        .selectExpr("*", f"{_cells_sql()} AS cells")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("*", "if(reason IS NULL, map_from_arrays(cells.column_name, cells.text), NULL) AS texts")
+        .selectExpr(
+            "* EXCEPT (fields, cells, texts)", *values, f"if(reason IS NULL, NULL, to_json({harmless})) AS payload"
+        )
     )
 
 
+def _cells(payloads: DataFrame) -> DataFrame:
+    return payloads.selectExpr("seq", "target_table", f"inline_outer({_cells_sql()})")
+
+
 def missing_values(import_rows: DataFrame) -> DataFrame:
     """Each required column that a readable payload leaves without a value; `kind` is `omitted` or `null`."""
-    required = [column for column in _declared_columns(TABLES.values()) if not column.field.nullable]
-    readable = read_payloads(import_rows).where("fields IS NOT NULL")
-    faults = {column.field.name: column.absence for column in required}
-    return explode_faults(readable, ["seq", "target_table"], faults)
+    return _cells(read_payloads(import_rows)).where(f"kind IN {_ABSENT}").drop("text", "defaulted")
 
 
 def unfit_values(import_rows: DataFrame) -> DataFrame:
     """Each value that its column cannot hold, and each payload that is no JSON object. No value is shown."""
-    faults = {"payload": "if(fields IS NULL, 'malformed', NULL)"} | {
-        column.field.name: f"if({column.unfit}, {misfit_sql(column.text, column.field)}, NULL)"
-        for column in _declared_columns(TABLES.values())
-    }
-    return explode_faults(read_payloads(rows_for(import_rows, *TABLES.values())), ["seq", "target_table"], faults)
+    return (
+        _cells(read_payloads(rows_for(import_rows, *TABLES.values())))
+        .where(f"column_name IS NULL OR kind NOT IN {_ABSENT}")
+        .drop("text", "defaulted")
+        .fillna({"column_name": "payload", "kind": "malformed"})
+    )
 
 
 def applied_defaults(import_rows: DataFrame) -> DataFrame:
     """Each column with a default that a readable payload leaves out, and the `default_value` as text."""
     tables = [table for table in TABLES.values() if any(field.default for field in table.fields)]
-    values = {
-        column.field.name: f"if(NOT {column.present}, string({column.value}), NULL)"
-        for column in _declared_columns(tables)
-        if column.field.default
-    }
-    filled = explode_faults(read_payloads(rows_for(import_rows, *tables)), ["seq", "target_table"], values)
-    return filled.withColumnRenamed("kind", "default_value")
+    defaulted = _cells(read_payloads(rows_for(import_rows, *tables))).where("defaulted")
+    return defaulted.selectExpr("seq", "target_table", "column_name", "text AS default_value")

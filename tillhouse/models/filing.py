@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
+from tillhouse.operators.balance import spread
 from tillhouse.reports.catalog import category_roots
 from tillhouse.schema import CATEGORIES, PRODUCT_CHARACTERISTICS, PRODUCTS
 from tillhouse.sources.output import Output
@@ -58,7 +59,8 @@ def suggest_roots(products: DataFrame, model: FilingModel) -> DataFrame:
     ).scalar()
     others = "(catalogue.size - int(root_id IS NOT NULL))"
     verdicts = (
-        products.selectExpr("product_id", "root_id", "explode(tokens) AS token")
+        spread(products, "product_id")
+        .selectExpr("product_id", "root_id", "explode(tokens) AS token")
         .join(model.token_counts.join(model.root_sizes, "candidate"), "token")
         .withColumns({name: F.expr(f"{name} - int(root_id <=> candidate)") for name in ("with_token", "size")})
         .withColumn("catalogue", catalogue)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.components import connected_groups, links_by_shared_key, with_group_totals
-from tillhouse.operators.joins import splittable_join
 from tillhouse.reports.customers import home
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop

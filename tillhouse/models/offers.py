@@ -1,9 +1,9 @@
 """Products to offer each customer that they have not ordered yet.
 
-A customer's next purchase is modelled as a mixture. It comes from one of the categories they have bought
-from, in proportion to how much they did, or else from the whole shop; within either, a product is as likely
-as its share of the purchases. Everybody thus ranks the products of one category alike, so the best offers
-are found by reading down a few ranked lists and no customer is scored against the whole catalogue.
+A customer's next purchase is modelled as a mixture. It comes from one of their favourite categories, in
+proportion to how much they have bought there, or else from the whole shop; within either, a product is as
+likely as its share of the purchases. Everybody thus ranks the products of one category alike, so the best
+offers are found by reading down a few ranked lists and no customer is scored against the whole catalogue.
 """
 
 import logging
@@ -15,11 +15,11 @@ from tillhouse.concurrency import run_all
 from tillhouse.defaults import TRAINING_END
 from tillhouse.functions import exprs
 from tillhouse.functions.times import Moment, as_datetime, time_sql
+from tillhouse.operators.balance import spread
 from tillhouse.operators.ordered import Sum, with_preceding
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.reports.lines import ordered_lines
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS, SHOP_ORDERS
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 # The taste of the whole shop weighs as much as this many purchases of the customer's own.
 PRIOR_PURCHASES = 40
+FAVOURITE_CATEGORIES = 3
 PLACES_PER_PAGE = 1024
 
 
@@ -60,15 +61,20 @@ def fit_popularity(purchases: DataFrame) -> DataFrame:
 
 def make_offers(model: DataFrame, purchases: DataFrame, limit: int = 10) -> DataFrame:
     """Each customer's `limit` likeliest products among those that they have not bought, with a `score`."""
-    tastes = purchases.selectExpr("customer_id", "explode(array(category_id, NULL)) AS list_id")
+    by_category = purchases.groupBy("customer_id", "category_id").count()
+    favourites = top_per_group(by_category, ["customer_id"], "count DESC, category_id", FAVOURITE_CATEGORIES, "rank")
+    tastes = _taste_for_shop(purchases).union(favourites.drop("rank"))
     score = f"{PRIOR_PURCHASES} * shop_share + if(list_id IS NULL, 0, bought * category_share)"
     return _best_unbought(model, purchases, tastes, score, limit)
 
 
 def popular_offers(model: DataFrame, purchases: DataFrame, limit: int = 10) -> DataFrame:
     """The baseline: the products with the most buyers that each customer has not bought."""
-    tastes = purchases.selectExpr("customer_id", "bigint(NULL) AS list_id")
-    return _best_unbought(model, purchases, tastes, "shop_share", limit)
+    return _best_unbought(model, purchases, _taste_for_shop(purchases), "shop_share", limit)
+
+
+def _taste_for_shop(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("customer_id").agg(*exprs("bigint(NULL) AS wanted_list", "count(*) AS bought"))
 
 
 def _best_unbought(model: DataFrame, purchases: DataFrame, tastes: DataFrame, score: str, limit: int) -> DataFrame:
@@ -80,10 +86,7 @@ def _best_unbought(model: DataFrame, purchases: DataFrame, tastes: DataFrame, sc
     page_starts = f"explode(sequence(1, bought + {limit:d}, {PLACES_PER_PAGE})) AS page"
     places = f"explode(sequence(page, least(page + {PLACES_PER_PAGE - 1}, bought + {limit:d}))) AS wanted_place"
     candidates = (
-        tastes.groupBy("customer_id", F.expr("list_id AS wanted_list"))
-        .agg(F.expr("count(*) AS bought"))
-        .selectExpr("*", page_starts)
-        .repartition(shuffle_partitions(model.sparkSession), "customer_id", "page")
+        spread(tastes.selectExpr("*", page_starts), "customer_id", "page")
         .selectExpr("*", places)
         .join(model, F.expr("wanted_list <=> list_id AND wanted_place = place"))
         .groupBy("customer_id", "product_id")

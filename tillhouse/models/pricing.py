@@ -1,7 +1,6 @@
 """How demand responds to the selling price, and which price would earn the most."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.times import microseconds_sql
@@ -50,7 +49,9 @@ def category_elasticity(
         .groupBy("category_id")
         .agg(
             *exprs(
-                "count(*) AS product_count", "sum(periods) AS period_count", "try_divide(sum(xy), sum(xx)) AS elasticity"
+                "count(*) AS product_count",
+                "sum(periods) AS period_count",
+                "try_divide(sum(xy), sum(xx)) AS elasticity",
             )
         )
     )

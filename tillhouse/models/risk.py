@@ -15,7 +15,7 @@ from tillhouse.defaults import TRAINING_END
 from tillhouse.functions import exprs
 from tillhouse.functions.text import has_status
 from tillhouse.functions.times import Moment, as_datetime, time_sql
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.balance import splittable_join
 from tillhouse.schema import CUSTOMERS, SHOP_ORDERS, UNPAID
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize

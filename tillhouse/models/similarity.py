@@ -8,8 +8,8 @@ the catalogue. Only products with too many characteristics to list the subsets o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import spread
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
@@ -41,11 +41,6 @@ def most_similar(links: DataFrame, limit: int = 5, min_percent: int = 60) -> Dat
     return top_per_group(measured, ["product_id"], _BEST_FIRST, limit, "place").drop("place")
 
 
-def _spread(sets: DataFrame) -> DataFrame:
-    """Each set is about to become dozens of rows, so the input's size is no guide to the tasks needed."""
-    return sets.repartition(shuffle_partitions(sets.sparkSession), "product_id")
-
-
 def _partners_by_subset(sets: DataFrame, limit: int, min_percent: int) -> DataFrame:
     """The best partners among the small sets, exactly.
 
@@ -58,11 +53,13 @@ def _partners_by_subset(sets: DataFrame, limit: int, min_percent: int) -> DataFr
     )
     subset = " ^ ".join(f"if(mask & {1 << bit} > 0, hashes[{bit}], 0L)" for bit in range(MAX_LISTED_SIZE))
     subsets = (
-        _spread(sets.where(f"size <= {MAX_LISTED_SIZE}"))
+        spread(sets.where(f"size <= {MAX_LISTED_SIZE}"), "product_id")
         .selectExpr("product_id", "size", "transform(members, id -> xxhash64(id)) AS hashes")
         .selectExpr("*", f"explode(array({masks})[size]) AS mask")
         .selectExpr("product_id", "size", "bit_count(mask) AS shared", f"{subset} AS subset")
     )
+    common = materialize(subsets.groupBy("subset").count().where("count > 1").select("subset"))
+    subsets = materialize(subsets.join(common, "subset", "semi"))
     smallest = materialize(
         top_per_group(subsets, ["subset"], "size, product_id", limit + 1, "place")
         .groupBy("subset")
@@ -87,10 +84,9 @@ def _partners_by_minhash(sets: DataFrame, limit: int, min_percent: int) -> DataF
     hashes = (f"array_min(transform(members, id -> xxhash64(band, {row}, id)))" for row in range(HASHES_PER_BAND))
     buckets = f"explode(transform(sequence(1, {BANDS}), band -> xxhash64({', '.join(hashes)}))) AS bucket"
     eligible = sets.where(f"size * 100 >= {(MAX_LISTED_SIZE + 1) * min_percent:d}")
-    seekers = _spread(eligible).selectExpr("product_id", "size", buckets)
-    offered = _spread(top_per_group(eligible, ["members"], "product_id", limit + 1, "copy")).selectExpr(
-        "product_id AS other_product_id", "size AS other_size", buckets
-    )
+    seekers = spread(eligible, "product_id").selectExpr("product_id", "size", buckets)
+    standing = top_per_group(eligible, ["members"], "product_id", limit + 1, "copy")
+    offered = spread(standing, "product_id").selectExpr("product_id AS other_product_id", "size AS other_size", buckets)
     large_seekers = seekers.where(f"size > {MAX_LISTED_SIZE}").join(offered, "bucket")
     small_seekers = seekers.where(f"size <= {MAX_LISTED_SIZE}").join(
         offered.where(f"other_size > {MAX_LISTED_SIZE}"), "bucket"

@@ -1,8 +1,10 @@
-"""An equi-join whose hot keys Spark can always split."""
+"""Keep work evenly spread in the two cases that adaptive execution misses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 
 def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `key`, for a left side in which one key may be very large.
@@ -14,3 +16,11 @@ def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     """
     keyed = right.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_right_key")
     return left.join(keyed, F.expr(f"{key} <=> _right_key"), how).drop("_right_key")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that are about to multiply into a fixed number of tasks.
+
+    Spark sizes tasks by the bytes that they read, and would give a small input that explodes to just one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -19,7 +19,7 @@ _BATCHES_PER_CHUNK = 200
 def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every node that is linked to another, in column `left`, with `group_id`, the lowest node it reaches.
 
-    Each pass hangs every node under its lowest neighbour and contracts the trees that result into their
+    Each pass hangs every node under its lowest neighbour and shrinks the trees that result into their
     roots. Two passes at least halve the nodes that still have links, and no step gathers the neighbours
     of a node, so neither long chains nor hubs hold the job up.
     """

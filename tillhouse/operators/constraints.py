@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, is_one_of
-from tillhouse.functions.value_forms import misfit_sql, parsed_sql
-from tillhouse.operators.joins import splittable_join
+from tillhouse.functions.value_forms import misfit_sql, value_sql
+from tillhouse.operators.balance import splittable_join
 from tillhouse.schema import Table
 
 
@@ -25,11 +25,13 @@ def type_violations(rows: DataFrame, table: Table) -> DataFrame:
     types = dict(rows.dtypes)
     faults = {}
     for field in table.fields:
-        if types[field.name] == "string":
-            value, kind = parsed_sql(field.name, field), misfit_sql(field.name, field)
+        name = field.name
+        if types[name] == "string":
+            faults[name] = misfit_sql(name, field.kind, field.max_length)
+        elif types[name] != field.spark_type:
+            faults[name] = f"if({name} IS NOT NULL AND {value_sql(name, field.kind)} IS NULL, 'out_of_range', NULL)"
         else:
-            value, kind = f"try_cast({field.name} AS {field.spark_type})", "'out_of_range'"
-        faults[field.name] = f"if({field.name} IS NOT NULL AND {value} IS NULL, {kind}, NULL)"
+            faults[name] = "string(NULL)"
     return _faults_by_column(rows, table, faults)
 
 
@@ -68,12 +70,13 @@ def allowed_value_violations(rows: DataFrame, column: str, allowed: Sequence[str
     return rows.where(~is_one_of(column, allowed))
 
 
-def explode_faults(rows: DataFrame, shown: Sequence[str], faults: dict[str, str]) -> DataFrame:
+def _faults_by_column(rows: DataFrame, table: Table, faults: dict[str, str]) -> DataFrame:
     """One row per fault, given for each column name a SQL expression that is its `kind` of fault or null."""
+    secrets = [field.name for field in table.fields if field.secret]
     entries = ", ".join(f"struct('{name}' AS column_name, {kind} AS kind)" for name, kind in faults.items())
-    return rows.selectExpr(*shown, f"inline(array({entries}))").where("kind IS NOT NULL")
-
-
-def _faults_by_column(rows: DataFrame, table: Table, faults: dict[str, str]) -> DataFrame:
-    secrets = {field.name for field in table.fields if field.secret}
-    return explode_faults(rows, [column for column in rows.columns if column not in secrets], faults)
+    return (
+        rows.where(f"coalesce({', '.join(faults.values())}) IS NOT NULL")
+        .selectExpr("*", f"inline(array({entries}))")
+        .where("kind IS NOT NULL")
+        .drop(*secrets)
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.fingerprints import multiset_fingerprint
+from tillhouse.operators.balance import spread
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 512
@@ -41,16 +41,15 @@ def tiles(rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | No
 
 
 def _cut_into_tiles(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
-    partitions = shuffle_partitions(rows.sparkSession)
     items = materialize(rows.hint("rebalance").distinct())
     blocks = materialize(items.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {BLOCK_SIZE}) AS blocks")))
-    # Both steps multiply their rows, so their tasks are fixed in number rather than sized by their input.
-    return (
-        items.join(blocks, keys)
-        .repartition(partitions, *keys, item)
+    placed = (
+        spread(items.join(blocks, keys), *keys, item)
         .selectExpr("*", f"pmod(xxhash64({item}), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(*keys, item, "own", "least(own, other) AS tile_x", "greatest(own, other) AS tile_y")
-        .repartition(partitions, *keys, "tile_x", "tile_y")
+    )
+    return (
+        spread(placed, *keys, "tile_x", "tile_y")
         .groupBy(*keys, "tile_x", "tile_y")
         .agg(*exprs(*(f"collect_list({item}) FILTER (WHERE own = tile_{axis}) AS {axis}s" for axis in "xy")))
         .selectExpr(*keys, "xs", "if(tile_x = tile_y, NULL, ys) AS ys")

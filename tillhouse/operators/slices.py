@@ -71,8 +71,13 @@ def _cuts_below(rows: DataFrame, point: Column, cuts: Sequence[Row]) -> Column:
     text = f"[{','.join(cut.text for cut in cuts)}]"
     bounds = F.from_json(F.lit(text), rows.select(F.array(point)).schema[0].dataType, _EXACT_TIMES)
     strides = ", ".join(str(1 << bit) for bit in reversed(range(max(len(cuts).bit_length(), 1))))
-    return F.aggregate(
-        F.expr(f"array({strides})"),
-        F.lit(0),
-        lambda below, stride: below + F.when(F.get(bounds, below + stride - 1) < point, stride).otherwise(0),
-    )
+
+    def search(own: Column) -> Column:
+        return F.aggregate(
+            F.expr(f"array({strides})"),
+            F.lit(0),
+            lambda below, stride: below + F.when(F.get(bounds, below + stride - 1) < own, stride).otherwise(0),
+        )
+
+    # As the argument of a lambda, the point is computed once per row rather than once per step.
+    return F.transform(F.array(point), search)[0]

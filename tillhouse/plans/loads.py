@@ -83,8 +83,8 @@ def _admit_tables(checked: DataFrame, tables: Sequence[Table], stored: snapshot.
     def parents(table: Table) -> DataFrame:
         if table != SHOP_ORDERS:
             return stored(table)
-        stored_ids = stored(table).selectExpr("lower(order_id) AS order_id")
-        return stored_ids.union(loaded[table].new.select("order_id"))
+        named = stored(table).selectExpr("lower(order_id) AS order_id").join(checked, "order_id", "semi")
+        return named.distinct().union(loaded[table].new.select("order_id"))
 
     def admit(table: Table) -> None:
         admitted = loading.admit(checked, table, stored(table), parents)

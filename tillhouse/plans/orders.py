@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schema
 from tillhouse.changes import intake
-from tillhouse.functions.order_ids import order_id_for
+from tillhouse.functions.order_ids import follows_from_request, order_id_for
 from tillhouse.operators.constraints import with_parent
 from tillhouse.operators.writes import insert
 from tillhouse.schema import ORDER_DETAILS, PRODUCT_CHARACTERISTICS, RECEIVED, SHOP_ORDERS
@@ -28,7 +28,8 @@ def validate_against(shop: Shop, requests: DataFrame, on_blocked: intake.OnBlock
 def prepare_to_save(shop: Shop, validated: DataFrame) -> DataFrame:
     """Fix the verdict on every request before anything is written, and mark orders that are `saved` already."""
     with_ids = validated.withColumn("order_id", order_id_for("request_id"))
-    return materialize(with_parent(with_ids, "order_id", shop.orders, "order_id", "saved"))
+    saved = shop.orders.where(follows_from_request("order_id"))
+    return materialize(with_parent(with_ids, "order_id", saved, "order_id", "saved"))
 
 
 def tables_after_saving(shop: Shop, prepared: DataFrame) -> dict[str, DataFrame]:

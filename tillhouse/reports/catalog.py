@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.text import folded
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.chains import chain_ends, lineages
-from tillhouse.operators.joins import splittable_join
 from tillhouse.snapshot import category_links
 
 

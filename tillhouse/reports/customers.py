@@ -13,8 +13,8 @@ from tillhouse.functions import exprs
 from tillhouse.functions.money import PROFIT, REVENUE, or_zero, total
 from tillhouse.functions.text import has_status, tidied
 from tillhouse.functions.times import month_start
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.components import connected_groups, links_by_shared_key, with_group_totals
-from tillhouse.operators.joins import splittable_join
 from tillhouse.reports.lines import paid, sold_lines
 from tillhouse.schema import SHIPPED, SHOP_ORDERS
 from tillhouse.sources.scratch import materialize

@@ -7,7 +7,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.money import PROFIT, REVENUE, or_zero, total
 from tillhouse.functions.text import folded
 from tillhouse.functions.times import Moment, month_start, time_sql
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.reports.catalog import category_closure
 from tillhouse.reports.lines import ordered_lines, units_by_product

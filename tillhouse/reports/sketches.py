@@ -15,6 +15,8 @@ BUYER_SKETCH_BITS = 14
 # therefore finds every product with 0.5% of the lines and none with less than 0.4%.
 TRACKED_PRODUCTS = 10_000
 REPORTED_SHARE = 0.0045
+# The tasks' sketches are merged in two steps, so that no one task has to read them all.
+_MERGING_TASKS = 256
 
 # A quantile is off by at most 1 / QUANTILE_ACCURACY of the month's orders.
 QUANTILE_ACCURACY = 2_000
@@ -41,9 +43,12 @@ def buyer_estimates(sketches: DataFrame) -> DataFrame:
 
 def approx_best_sellers(order_details: DataFrame) -> DataFrame:
     """The products that hold about half a percent of all order lines or more, from a frequent-items sketch."""
-    leaders = f"approx_top_k(product_id, {int(2 / REPORTED_SHARE)}, {TRACKED_PRODUCTS}) AS leaders"
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch), {int(2 / REPORTED_SHARE)}) AS leaders"
     return (
-        order_details.selectExpr(leaders, "count(*) AS total_lines")
+        order_details.selectExpr("product_id", f"spark_partition_id() % {_MERGING_TASKS} AS merger")
+        .groupBy("merger")
+        .agg(*exprs(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch", "count(*) AS lines"))
+        .selectExpr(leaders, "sum(lines) AS total_lines")
         .selectExpr("inline(leaders) AS (product_id, line_estimate)", "total_lines")
         .where(f"line_estimate >= total_lines * {REPORTED_SHARE}")
     )

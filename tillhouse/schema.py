@@ -25,6 +25,10 @@ class Kind(Enum):
     ID_LIST = auto()
     BASKET = auto()
 
+    @property
+    def spark_type(self) -> str:
+        return _SPARK_TYPES[self]
+
 
 _SPARK_TYPES = {
     Kind.ID: "bigint",
@@ -61,7 +65,7 @@ class Field:
 
     @property
     def spark_type(self) -> str:
-        return _SPARK_TYPES[self.kind]
+        return self.kind.spark_type
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.changes.intake import basket_entries
 from tillhouse.functions.money import AMOUNT, REVENUE
 from tillhouse.operators.asof import join_as_of
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.ordered import Max
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import ORDER_REQUESTS, PRODUCT_UPDATES, PRODUCTS

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
-from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS
 from tillhouse.sources.batches import BatchTable, append_all
