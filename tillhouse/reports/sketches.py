@@ -48,7 +48,9 @@ def approx_best_sellers(order_details: DataFrame) -> DataFrame:
         order_details.selectExpr("product_id", f"spark_partition_id() % {_MERGING_TASKS} AS merger")
         .groupBy("merger")
         .agg(*exprs(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch", "count(*) AS lines"))
-        .selectExpr(leaders, "sum(lines) AS total_lines")
+        # A constant key, unlike none, never hands Spark an empty set of sketches, which it cannot combine.
+        .groupBy(F.lit("all"))
+        .agg(*exprs(leaders, "sum(lines) AS total_lines"))
         .selectExpr("inline(leaders) AS (product_id, line_estimate)", "total_lines")
         .where(f"line_estimate >= total_lines * {REPORTED_SHARE}")
     )
