@@ -8,6 +8,13 @@ from tests.helpers import assert_same_rows, database, physical_plan, rows_of
 from tillhouse import plain_sql
 from tillhouse.commands import COMMANDS
 
+# Commands that build on an earlier run, or need a choice from the caller, have tests of their own.
+STANDALONE = {
+    name: command
+    for name, command in COMMANDS.items()
+    if name not in {"republish_order_line_month", "bucket_orders", "file_new_products"}
+}
+
 # These register SQL names in the session, so they must not run at the same time.
 USES_SESSION_NAMES = {
     "run_shop_batch",
@@ -34,7 +41,7 @@ def outcomes(spark, data_dir):
     with ThreadPoolExecutor(5) as together, ThreadPoolExecutor(1) as in_turn:
         yield {
             name: (in_turn if name in USES_SESSION_NAMES else together).submit(run, command)
-            for name, command in COMMANDS.items()
+            for name, command in STANDALONE.items()
         }
         together.shutdown(cancel_futures=True)
 
@@ -47,7 +54,7 @@ def test_result_equals_plain_sql(outcomes, data_dir, name):
     assert_same_rows(rows, wanted.fetchall())
 
 
-@pytest.mark.parametrize("name", [name for name in COMMANDS if name != "republish_order_line_month"])
+@pytest.mark.parametrize("name", STANDALONE)
 def test_plan_has_no_cross_join_and_no_row_by_row_python(outcomes, name):
     result, _ = outcomes[name].result()
     plan = physical_plan(result)

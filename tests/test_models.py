@@ -101,9 +101,13 @@ def test_offers_beat_the_most_popular_products_on_later_orders(spark, large_shop
     assert len({product for _, product in made}) > 1000
 
 
+def test_offers_can_be_made_again_from_the_saved_model(spark, awkward_shop, out_dir):
+    first = bag(offers.recommend_products(spark, awkward_shop, out_dir))
+    assert bag(offers.recommend_products(spark, awkward_shop, model_dir=out_dir)) == first
+
+
 def test_segments_are_compact_and_can_be_applied_from_the_saved_model(spark, sample_shop, out_dir):
-    result = segments.customer_segments(spark, sample_shop, out_dir)
-    rows = rows_of(result)
+    rows = rows_of(segments.customer_segments(spark, sample_shop, out_dir))
     measures = database(sample_shop).sql(
         """SELECT customer_id, DATE '2023-01-01' - max(order_date)::DATE, count(DISTINCT order_id),
                   sum(quantity * selling_price)
@@ -117,8 +121,7 @@ def test_segments_are_compact_and_can_be_applied_from_the_saved_model(spark, sam
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.97
     assert ((points - means[labels]) ** 2).sum() <= 0.33 * (points**2).sum()
-    saved = segments.SegmentModel(**figures(out_dir, "segment_model"))
-    assert bag(segments.assign_segments(result.drop("segment"), saved)) == Counter(rows)
+    assert bag(segments.customer_segments(spark, sample_shop, model_dir=out_dir)) == Counter(rows)
 
 
 def test_customers_who_are_all_alike_share_one_segment(spark):
@@ -149,6 +152,7 @@ def test_risk_ranks_unpaid_orders_above_paid_ones(spark, sample_shop, out_dir):
     area = (np.sign(unpaid[:, None] - paid).mean() + 1) / 2
     assert area > 0.65 and all(0 < row.risk < 1 for row in rows)
     assert figures(out_dir, "evaluation")["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert set(risk.unpaid_order_risk(spark, sample_shop, model_dir=out_dir).collect()) == set(rows)
 
 
 def test_risk_sees_neither_blocked_flags_nor_the_statuses_it_predicts(spark, awkward_shop, tmp_path):
@@ -161,15 +165,21 @@ def test_risk_sees_neither_blocked_flags_nor_the_statuses_it_predicts(spark, awk
         for shop in (awkward_shop, write_shop(tmp_path, **AWKWARD | changed))
     )
     assert len(original) == sum(row[2] >= TRAINING_END for row in AWKWARD["shop_orders"])
-    assert_same_rows(altered, original)
+    assert sorted(altered) == sorted(original)
 
 
-def test_most_products_are_filed_where_the_model_would_put_them(spark, sample_shop, out_dir):
+def test_most_products_are_filed_where_the_model_would_put_them(spark, sample_shop, tmp_path, out_dir):
     rows = filing.suggest_product_category(spark, sample_shop, out_dir).collect()
     misfiled = {(row.product_id,) for row in rows if row.predicted_root_id != row.root_id}
     assert len(misfiled) < 0.2 * len(rows) and all(0 <= row.confidence <= 1 for row in rows)
     assert set(written(out_dir, "misfiled_products", "product_id")) == misfiled
 
+    surest = max((row for row in rows if row.predicted_root_id == row.root_id), key=lambda row: row.confidence)
+    known = next(row for row in written(sample_shop, "products") if row[0] == surest.product_id)
+    links = [(-1, row[1]) for row in written(sample_shop, "product_characteristics") if row[0] == known[0]]
+    newer = write_shop(tmp_path / "newer", products=[known, (-1, *known[1:])], product_characteristics=links)
+    assert [row[:2] for row in filing.file_new_products(spark, newer, out_dir).collect()] == [(-1, surest.root_id)]
+
 
 def test_a_filed_product_is_predicted_as_if_the_model_had_never_seen_it(spark):
     rows = [(1, 1, ["pan", "#1"]), (2, 1, ["pan", "lid"]), (3, 2, ["rake", "#1"]), (4, 2, ["rake"]), (5, 2, ["lid"])]

@@ -6,13 +6,14 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import at, database, expected, frame, physical_plan, rows_of
+from tests.helpers import at, bag, database, expected, frame, physical_plan, rows_of
 from tests.shops import SMALL, write_shop
 from tillhouse.audits.queries import constraint_scorecard
-from tillhouse.plans.exports import approx_category_buyers
+from tillhouse.plans.exports import approx_category_buyers, bucket_orders
 from tillhouse.reports import queries, sketches
 from tillhouse.reports.prices import price_trend
 from tillhouse.schema import PRICE_HISTORY
+from tillhouse.sources.tables import Shop
 
 MOMENT = timedelta(microseconds=1)
 
@@ -72,6 +73,14 @@ def test_filters_and_column_lists_reach_the_scans(spark, sample_shop):
     assert "order_id" not in physical_plan(queries.best_sellers(spark, sample_shop))
 
 
+def test_bucketed_orders_give_the_same_reports_and_join_without_a_shuffle(spark, awkward_shop, out_dir):
+    assert bucket_orders(spark, awkward_shop, out_dir, buckets=4).count() == 4
+    shop = Shop(spark, [out_dir, awkward_shop])
+    assert "Exchange" not in physical_plan(shop.order_details.join(shop.orders.hint("merge"), "order_id"))
+    assert bag(queries.order_totals(spark, shop.folders)) == Counter(expected(awkward_shop, "order_totals"))
+    assert rows_of(queries.period_profit(spark, shop.folders)) == expected(awkward_shop, "period_profit")
+
+
 def test_the_scorecard_agrees_with_the_single_audits(spark, small_shop, awkward_shop):
     assert {row.violation_count for row in constraint_scorecard(spark, small_shop).collect()} == {0}
     found = {row[:2]: row[2] for row in rows_of(constraint_scorecard(spark, awkward_shop)) if row[2]}

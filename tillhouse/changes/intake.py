@@ -35,8 +35,11 @@ _EXPLANATIONS = {
 
 def screen_blocked_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Each request once, with `customer_known` and `was_blocked`. A null flag does not block."""
-    distinct = requests.dropDuplicates(["request_id"])
-    screened = with_parent(distinct, "customer_id", customers, "customer_id", "customer_known", ["is_blocked"])
+    return _with_customer(requests.dropDuplicates(["request_id"]), customers)
+
+
+def _with_customer(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    screened = with_parent(requests, "customer_id", customers, "customer_id", "customer_known", ["is_blocked"])
     return screened.selectExpr("* EXCEPT (is_blocked)", "customer_known AND is_blocked <=> true AS was_blocked")
 
 
@@ -63,18 +66,18 @@ def validate_orders(
     if on_blocked not in ("reject", "flag"):
         raise ValueError(f"on_blocked must be 'reject' or 'flag', not {on_blocked!r}")
     blocked = "was_blocked" if on_blocked == "reject" else "false"
-    return (
-        screen_blocked_customers(requests, customers)
-        .join(_first_entry_faults(requests, products, characteristics), "request_id", "left")
-        .selectExpr(
-            *ORDER_REQUESTS.columns,
-            "was_blocked",
-            f"""CASE WHEN {blocked} THEN 'blocked_customer'
-                     WHEN NOT customer_known THEN 'unknown_customer'
-                     ELSE elt(fault.rank, 'null_line_field', 'unknown_product', 'unknown_characteristic')
-                END AS reason""",
-            f"if(customer_known AND NOT {blocked}, fault.line_number, NULL) AS line_number",
-        )
+    # Both sides are grouped by request already, so this join moves no basket.
+    checked = requests.dropDuplicates(["request_id"]).join(
+        _first_entry_faults(requests, products, characteristics), "request_id", "left"
+    )
+    return _with_customer(checked, customers).selectExpr(
+        *ORDER_REQUESTS.columns,
+        "was_blocked",
+        f"""CASE WHEN {blocked} THEN 'blocked_customer'
+                 WHEN NOT customer_known THEN 'unknown_customer'
+                 ELSE elt(fault.rank, 'null_line_field', 'unknown_product', 'unknown_characteristic')
+            END AS reason""",
+        f"if(customer_known AND NOT {blocked}, fault.line_number, NULL) AS line_number",
     )
 
 

@@ -98,3 +98,11 @@ def suggest_product_category(spark: SparkSession, data_dir: DataDir, out_dir: st
     suggestions = output.publish("suggested_categories", suggest_roots(filed, model))
     output.publish("misfiled_products", suggestions.where("predicted_root_id != root_id"))
     return suggestions
+
+
+def file_new_products(spark: SparkSession, data_dir: DataDir, model_dir: str) -> DataFrame:
+    """Suggest a top-level category for each product that the model in `model_dir` was not trained on."""
+    shop, saved = Shop(spark, data_dir), Output(spark, model_dir)
+    new = shop.products.join(saved.read("suggested_categories"), "product_id", "anti")
+    unfiled = with_tokens(new, shop.product_characteristics).selectExpr("*", "bigint(NULL) AS root_id")
+    return suggest_roots(unfiled, FilingModel(*map(saved.read, FilingModel._fields))).drop("root_id")

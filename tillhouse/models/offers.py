@@ -103,15 +103,20 @@ def count_hits(offers: DataFrame, later_purchases: DataFrame) -> int:
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, training_end: Moment = TRAINING_END
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    training_end: Moment = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn from earlier orders ten products to offer each customer.
 
     Writes `popularity_model`, `offers`, and `evaluation.json` with the hits beside the baseline's.
+    Given the `model_dir` that an earlier run wrote, it makes the offers from that model instead.
     """
     shop = Shop(spark, data_dir)
-    inputs = (SHOP_ORDERS, ORDER_DETAILS, PRODUCTS)
-    output = Output.for_job("recommend_products", shop, inputs, out_dir, training_end=as_datetime(training_end))
+    parameters = {"training_end": as_datetime(training_end), "model_dir": model_dir}
+    output = Output.for_job("recommend_products", shop, (SHOP_ORDERS, ORDER_DETAILS, PRODUCTS), out_dir, **parameters)
     earlier = f"order_date < {time_sql(training_end)}"
     purchases = materialize(
         ordered_lines(shop.orders, shop.order_details)
@@ -120,7 +125,10 @@ def recommend_products(
         .join(shop.products.select("product_id", "category_id"), "product_id")
     )
     known, later = purchases.where("earlier"), purchases.where("later")
-    model = output.publish("popularity_model", fit_popularity(known))
+    if model_dir is None:
+        model = output.publish("popularity_model", fit_popularity(known))
+    else:
+        model = Output(spark, model_dir).read("popularity_model")
     offers, baseline_hits = run_all(
         spark,
         lambda: output.publish("offers", make_offers(model, known)),

@@ -68,7 +68,9 @@ def fit_weights(training: DataFrame, customers: DataFrame, records: DataFrame) -
     prior = training.sparkSession.sql(f"SELECT array_repeat(0D, {len(FEATURES)}), explode(array(0D, 1D)), 1L")
     weighted = materialize(cases.union(prior).hint("rebalance")).withColumn("features", array_to_vector("features"))
     fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(weighted)
-    return {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
+    # Further digits depend on the order in which tasks finish, and would make reruns differ.
+    weights = (float(f"{weight:.5f}") for weight in (fitted.intercept, *fitted.coefficients.toArray()))
+    return dict(zip(("intercept", *FEATURES), weights))
 
 
 def score_orders(orders: DataFrame, customers: DataFrame, records: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -96,20 +98,28 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def unpaid_order_risk(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, training_end: Moment = TRAINING_END
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    training_end: Moment = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn from the earlier orders which ones stay unpaid, and score the later ones from the saved model.
 
     Writes `customer_records`, `risk_weights.json`, and `evaluation.json` with the area under the ROC curve.
+    Given the `model_dir` that an earlier run wrote, it scores with that model instead of learning one.
     """
     shop = Shop(spark, data_dir)
-    inputs = (SHOP_ORDERS, CUSTOMERS)
-    output = Output.for_job("unpaid_order_risk", shop, inputs, out_dir, training_end=as_datetime(training_end))
+    parameters = {"training_end": as_datetime(training_end), "model_dir": model_dir}
+    output = Output.for_job("unpaid_order_risk", shop, (SHOP_ORDERS, CUSTOMERS), out_dir, **parameters)
     orders, earlier = labelled(shop.orders), F.expr(f"order_date < {time_sql(training_end)}")
-    records = output.publish("customer_records", customer_records(orders.where(earlier)))
-    output.publish_figures("risk_weights", **fit_weights(orders.where(earlier), shop.customers, records))
+    if model_dir is None:
+        records = output.publish("customer_records", customer_records(orders.where(earlier)))
+        output.publish_figures("risk_weights", **fit_weights(orders.where(earlier), shop.customers, records))
 
-    scored = score_orders(orders.where(~earlier), shop.customers, records, output.read_figures("risk_weights"))
+    saved = Output(spark, model_dir or output.folder)
+    weights = saved.read_figures("risk_weights")
+    scored = score_orders(orders.where(~earlier), shop.customers, saved.read("customer_records"), weights)
     area = area_under_roc(scored)
     log.info("area under the ROC curve: %s", area)
     output.publish_figures("evaluation", area_under_roc=area)

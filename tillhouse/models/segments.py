@@ -15,7 +15,6 @@ from tillhouse.functions.times import Moment, as_datetime, date_sql
 from tillhouse.reports.lines import order_values
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS, SHOP_ORDERS
 from tillhouse.sources.output import Output
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
 _LOGS = [f"log1p(greatest(double({name}), 0))" for name in ("recency_days", "order_count", "spend")]
@@ -75,12 +74,21 @@ def assign_segments(measures: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, as_of: Moment = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    as_of: Moment = SNAPSHOT_TIME,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn five customer segments, save them as `segment_model.json`, and place every customer."""
+    """Learn five customer segments, save them as `segment_model.json`, and place every customer.
+
+    Given the `model_dir` that an earlier run wrote, it places the customers in that run's segments.
+    """
     shop = Shop(spark, data_dir)
     inputs = (SHOP_ORDERS, ORDER_DETAILS, PRODUCTS)
-    output = Output.for_job("customer_segments", shop, inputs, out_dir, as_of=as_datetime(as_of))
-    measures = materialize(customer_measures(*map(shop.read, inputs), as_of))
-    output.publish_figures("segment_model", **fit_segments(measures)._asdict())
-    return assign_segments(measures, SegmentModel(**output.read_figures("segment_model")))
+    output = Output.for_job("customer_segments", shop, inputs, out_dir, as_of=as_datetime(as_of), model_dir=model_dir)
+    measures = output.publish("customer_measures", customer_measures(*map(shop.read, inputs), as_of))
+    if model_dir is None:
+        output.publish_figures("segment_model", **fit_segments(measures)._asdict())
+    saved = Output(spark, model_dir or output.folder)
+    return assign_segments(measures, SegmentModel(**saved.read_figures("segment_model")))

@@ -1,6 +1,9 @@
 """Jobs that publish derived tables for other programs to read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.concurrency import run_each
@@ -9,9 +12,10 @@ from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.times import Moment, as_datetime, month_start
 from tillhouse.reports import catalog, prices, sketches
 from tillhouse.reports.lines import sold_lines
+from tillhouse.sources.bucketed import write_bucketed
 from tillhouse.sources.monthly import MonthlyTable
 from tillhouse.sources.output import Output
-from tillhouse.sources.tables import DataDir, Shop
+from tillhouse.sources.tables import DataDir, Shop, table_path
 
 CATALOG_RECORD = """product_id bigint, product_name string, selling_price decimal(10,2), category_id bigint,
     breadcrumb string, characteristics
@@ -53,6 +57,22 @@ def export_product_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str
     )
 
 
+def bucket_orders(spark: SparkSession, data_dir: DataDir, out_dir: str, buckets: int) -> DataFrame:
+    """Rewrite orders and lines bucketed by order id, and return the number of lines in each bucket.
+
+    With `out_dir` as the first data folder, reports join the two largest tables without a shuffle.
+    A bucket cannot be split, so keep to the plain layout if a few orders hold a large share of all lines.
+    """
+    shop = Shop(spark, data_dir)
+    tables = (schema.SHOP_ORDERS, schema.ORDER_DETAILS)
+    output = Output.for_job("bucket_orders", shop, tables, out_dir, buckets=buckets)
+    for table in tables:
+        write = partial(write_bucketed, shop.read(table), key="order_id", buckets=buckets)
+        output.write_once(table_path(output.folder, table.name), write)
+    bucket = F.expr(f"pmod(hash(order_id), {buckets:d}) AS bucket")
+    return output.read(schema.ORDER_DETAILS.name).groupBy(bucket).agg(F.expr("count(*) AS line_count"))
+
+
 class OrderLineFacts:
     """Order lines joined to their order and product, by order month, beside the lines that lack either."""
 

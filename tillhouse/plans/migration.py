@@ -1,7 +1,7 @@
 """Move the stored tables through text files, as from a database dump, and profile what arrives."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,7 @@ def dump_table(rows: DataFrame, table: Table, dump: Output) -> None:
             "category_id", "posexplode(characteristic_ids) AS (list_position, characteristic_id)"
         )
     for part, part_rows in parts.items():
-        flat = part_rows.select(*part.columns)
-        dump.write_once(f"{dump.folder}/{part.name}", lambda path, flat=flat: write_dump(flat, path))
+        dump.write_once(f"{dump.folder}/{part.name}", partial(write_dump, part_rows.select(*part.columns)))
 
 
 def restore_table(spark: SparkSession, dump_dir: str, table: Table) -> DataFrame:

@@ -80,7 +80,7 @@ def run_shop_batch(
         lambda report: folder.publish(report.__name__, report(spark, output.folder, *reports[report])),
         reports,
     )
-    return _row_counts(before, {table: output.read(table) for table in before})
+    return _row_counts(before, {table: output.read(table.name, table.ddl) for table in before})
 
 
 def _apply_order_requests(shop: Shop, output: Output) -> None:

@@ -10,15 +10,16 @@ from tillhouse.sources.tables import no_rows
 
 Fold = Callable[[DataFrame], DataFrame]
 
-BATCHES_PER_SNAPSHOT = 16
+BATCHES_PER_SIZE_CHECK = 16
 
 
 class BatchTable:
     """The Parquet folders `<name>/batch=<id>`. Each is written once, so a retried batch adds nothing.
 
     Without a `fold`, the table is the union of its batches. With one, the batches hold upserts or partial
-    sums, and `fold` reduces them to the current rows. A batch thus writes only what it changes. Every so
-    often the folded table is saved as `snapshot=<id>`, and readers start from there.
+    sums, and `fold` reduces them to the current rows. A batch thus writes only what it changes. When the
+    batches have outgrown the last snapshot, the folded table is saved as `snapshot=<id>` and readers start
+    from there. That keeps both the cost of a read and the cost of all snapshots in proportion to the data.
     """
 
     def __init__(
@@ -27,14 +28,14 @@ class BatchTable:
         name: str,
         ddl: str,
         fold: Fold | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        check_every: int = BATCHES_PER_SIZE_CHECK,
     ):
         self._output = output
         self._folder = f"{output.folder}/{name}"
         self._ddl = ddl
         self._empty = no_rows(output.spark, ddl)
         self._fold = fold
-        self._batches_per_snapshot = batches_per_snapshot
+        self._check_every = check_every
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table the rows that it has before its first batch, unless it has been given them."""
@@ -43,7 +44,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the table's columns of `rows` as a batch, unless that batch exists."""
         self._output.write_once(f"{self._folder}/batch={batch_id}", rows.select(*self._empty.columns).write.parquet)
-        if self._fold and (batch_id + 1) % self._batches_per_snapshot == 0:
+        if self._fold and (batch_id + 1) % self._check_every == 0 and self._outgrew_snapshot(batch_id + 1):
             folded = self.read(before=batch_id + 1)
             self._output.write_once(f"{self._folder}/snapshot={batch_id}", folded.write.parquet)
 
@@ -54,12 +55,19 @@ class BatchTable:
 
     def entries(self, before: int | None = None) -> DataFrame:
         """The rows before folding, for callers that need only some keys and filter first."""
+        snapshot, batches = self._live_folders(before)
+        paths = snapshot + batches
+        return self._output.spark.read.schema(self._ddl).parquet(*paths) if paths else self._empty
+
+    def _outgrew_snapshot(self, before: int) -> bool:
+        snapshot, batches = (sum(map(self._output.files.size, paths)) for paths in self._live_folders(before))
+        return batches >= snapshot
+
+    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
+        """The last snapshot, if there is one, and the batches after it."""
         snapshots, batches = self._folders("snapshot", before), self._folders("batch", before)
         start = max(snapshots, default=-1)
-        paths = [path for number, path in batches.items() if number > start]
-        if snapshots:
-            paths.append(snapshots[start])
-        return self._output.spark.read.schema(self._ddl).parquet(*paths) if paths else self._empty
+        return [snapshots[start]] if snapshots else [], [path for number, path in batches.items() if number > start]
 
     def _folders(self, kind: str, before: int | None) -> dict[int, str]:
         paths = self._output.files.matching(f"{self._folder}/{kind}=*")

@@ -1,18 +1,30 @@
 """The few file operations that Spark's readers and writers do not offer, on Hadoop's file systems."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds `folder`, with the session's Hadoop settings."""
+    """The file system that holds `folder`, with the session's Hadoop settings.
+
+    There is deliberately no way to delete a given path. Only folders that are made here are removed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def modified_at(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
@@ -22,7 +34,12 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
+        statuses = self._system.globStatus(self._path(pattern))
+        if not statuses:
+            return []
+        # Fetched as one text, because every call into the JVM costs far more than a listing entry does.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -51,8 +68,19 @@ class Files:
         finally:
             stream.close()
 
-    def remove(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a folder with a new random name in `parent`. It is removed when the application ends."""
+        folder = f"{parent}/tillhouse-{uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
 
-    def remove_at_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new random name in `parent`. It is removed when the block ends."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -78,9 +78,10 @@ class Output:
         """Publish several tables side by side."""
         return dict(zip(tables, run_each(self.spark, lambda item: self.publish(*item), tables.items())))
 
-    def read(self, table: Table) -> DataFrame:
-        """Scan a table that was published here."""
-        return self.spark.read.schema(table.ddl).parquet(table_path(self.folder, table.name))
+    def read(self, name: str, ddl: str | None = None) -> DataFrame:
+        """Scan a table that was published here, with the given schema or the one that it was written with."""
+        reader = self.spark.read.schema(ddl) if ddl else self.spark.read
+        return reader.parquet(table_path(self.folder, name))
 
     def publish_figures(self, name: str, **figures: object) -> None:
         """Write a few numbers, such as a model's scores, as a JSON file."""

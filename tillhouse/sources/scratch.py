@@ -33,35 +33,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/tillhouse-{uuid4().hex}"
-    files = Files(spark, folder)
-    files.make_folder(folder)
-    files.remove_at_exit(folder)
-    return folder
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Files(spark, shared).folder_until_exit(shared)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    folder = _short_lived_folder.get() or _own_folder(spark, shared_folder(spark))
+    return f"{folder}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables materialized inside the block when it ends, so that a stream does not pile them up."""
-    folder = scratch_path(spark, "batch")
-    token = _short_lived_folder.set(folder)
-    try:
-        yield
-    finally:
-        _short_lived_folder.reset(token)
-        Files(spark, folder).remove(folder)
+    """End the scratch tables of a block with the block, so that a long-running application does not pile them up."""
+    parent = _own_folder(spark, shared_folder(spark))
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table, and scan that table in the session `reader` or its own."""
     spark = reader or rows.sparkSession
-    folder = _short_lived_folder.get()
-    path = f"{folder}/table-{uuid4().hex}" if folder else scratch_path(spark, "table")
+    path = scratch_path(spark, "table")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

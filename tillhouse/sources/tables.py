@@ -11,6 +11,7 @@ from tillhouse import schema
 from tillhouse.functions.times import Moment
 from tillhouse.operators.writes import conform
 from tillhouse.schema import Table
+from tillhouse.sources.bucketed import read_bucketed
 from tillhouse.sources.files import Files
 
 DataDir = str | Sequence[str]
@@ -31,7 +32,8 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     missing = [name for name in _column_paths(rows.schema) if name not in present]
     if missing:
         raise ValueError(f"{path} lacks declared columns of {table.name}: {', '.join(missing)}")
-    return rows
+    bucketed = read_bucketed(spark, path, table)
+    return rows if bucketed is None else bucketed
 
 
 @lru_cache(maxsize=256)

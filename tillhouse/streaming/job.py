@@ -2,6 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 import numpy as np
@@ -12,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.concurrency import run_each
 from tillhouse.schema import Feed, Table
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from tillhouse.sources.files import Files
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize, short_lived_tables
 from tillhouse.sources.tables import DataDir, Shop
@@ -20,6 +23,9 @@ from tillhouse.sources.tables import DataDir, Shop
 BACKFILL_DELIVERIES = 3
 ARRIVAL_ORDER = ("_metadata.file_path", "_metadata.row_index")
 
+_ARCHIVE_BYTES_PER_PARTITION = 16 * 2**20
+_setting_lock = Lock()
+
 
 def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below `<inbox>/<feed>`, with the declared schema."""
@@ -42,6 +48,18 @@ def thin_out_copies(stream: DataFrame, feed: Feed) -> DataFrame:
     return stream.mapInArrow(first_of_each, stream.schema)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that starts inside the block `count` partitions; it copies the setting when it starts."""
+    with _setting_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 class StreamJob(ABC):
     """A streaming job that follows `feeds`, looks rows up in `tables` and writes into one output folder."""
 
@@ -96,7 +114,8 @@ class StreamJob(ABC):
             files.make_folder(f"{inbox}/{feed.name}")
 
         run_each(self.spark, cut, self.feeds)
-        query = self.follow(inbox).start()
+        with _state_partitions(self.spark, self._partitions_for_archive()):
+            query = self.follow(inbox).start()
         try:
             for number in range(deliveries):
                 for delivery in (f"{feed.name}/delivery={number}" for feed in self.feeds):
@@ -106,8 +125,14 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _partitions_for_archive(self) -> int:
+        """Every state partition costs a commit per batch, so a small archive gets no more than there are cores."""
+        size = sum(Files(self.spark, path).size(path) for path in map(self.shop.locate, self.feeds))
+        needed = max(size // _ARCHIVE_BYTES_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
+        return min(needed, shuffle_partitions(self.spark))
+
     def _in_deliveries(self, rows: DataFrame, deliveries: int) -> DataFrame:
-        files_each = max(shuffle_partitions(self.spark) // deliveries, 1)
+        files_each = max(self._partitions_for_archive() // deliveries, 1)
         return (
             rows.selectExpr("*", f"struct({', '.join(self.backfill_order)}) AS place")
             .repartitionByRange(deliveries * files_each, "place")
