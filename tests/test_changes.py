@@ -176,12 +176,13 @@ def test_applying_the_same_updates_again_changes_nothing(spark, awkward_shop, tm
     assert Counter(written(again, "price_history")) == Counter(AWKWARD["price_history"] + logged)
 
 
-def test_repricing_logs_both_old_prices_once(spark, small_shop, out_dir):
-    assignments = {"shipping_price": "least(shipping_price, 7.995)"}
-    for _ in range(2):
-        product_jobs.bulk_reprice(spark, small_shop, out_dir, "product_id > 0", assignments, "2023-02-01")
-    assert sorted(written(out_dir, "products", "product_id", "shipping_price")) == [(1, 8), (2, 5), (3, 8)]
-    assert written(out_dir, "price_history") == [(1, 1, at("2023-02-01"), 10, 20)]
+def test_repricing_logs_both_old_prices_once(spark, small_shop, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    assignments = {"shipping_price": "least(shipping_price, shipping_price / 2 + 3.995)"}
+    for data_dir, out_dir in (small_shop, first), (small_shop, first), ([first, small_shop], second):
+        product_jobs.bulk_reprice(spark, data_dir, out_dir, "product_id > 0", assignments, "2023-02-01")
+        assert sorted(written(out_dir, "products", "product_id", "shipping_price")) == [(1, 9), (2, 5), (3, 8)]
+        assert written(out_dir, "price_history") == [(1, 1, at("2023-02-01"), 10, 20)]
 
 
 def test_any_two_snapshots_can_be_compared(spark, small_shop, tmp_path, out_dir):

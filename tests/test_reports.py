@@ -10,6 +10,7 @@ from tests.helpers import at, bag, database, expected, frame, physical_plan, row
 from tests.shops import SMALL, write_shop
 from tillhouse.audits.queries import constraint_scorecard
 from tillhouse.plans.exports import approx_category_buyers, bucket_orders
+from tillhouse.plans.orders import save_orders
 from tillhouse.reports import queries, sketches
 from tillhouse.reports.prices import price_trend
 from tillhouse.schema import PRICE_HISTORY
@@ -18,6 +19,18 @@ from tillhouse.sources.tables import Shop
 MOMENT = timedelta(microseconds=1)
 
 
+def test_reports_on_the_small_shop_match_figures_worked_out_by_hand(spark, small_shop, out_dir):
+    save_orders(spark, small_shop, out_dir)
+    shop, january = [out_dir, small_shop], ("2023-01-01", "2023-01-31")
+    assert rows_of(queries.best_sellers(spark, shop)) == [("Kettle", 4), ("Ladle", 1)]
+    assert rows_of(queries.product_line_counts(spark, shop, product_id=1)) == [(1, "Kettle", "Kettle", 2)]
+    assert sorted(row.customer_id for row in queries.active_customers(spark, shop).collect()) == [1, 2]
+    assert Counter(row.depth for row in queries.category_closure(spark, shop).collect()) == {0: 11, 1: 8}
+    assert rows_of(queries.price_trend(spark, shop, as_of="2023-01-20")) == []
+    assert rows_of(queries.period_profit(spark, shop, *january)) == [(None,)]
+    assert rows_of(queries.period_profit(spark, shop, *january, statuses=["Received"])) == [(50,)]
+
+
 def test_best_sellers_come_highest_first(spark, sample_shop):
     totals = [row.total_quantity for row in queries.best_sellers(spark, sample_shop).collect()]
     assert totals == sorted(totals, reverse=True)

@@ -59,9 +59,11 @@ def with_parent(
     A parent may date its rows in a column `since`. Such a row exists only for rows with a higher `seq`,
     or for all if it is null.
     """
-    since = "since" if "since" in parent.columns else None
-    keys = parent.selectExpr(f"{key} AS {column}", *carry, "true AS _found", f"{since or 'NULL'} AS _since")
-    exists = "_found IS NOT NULL" + (" AND coalesce(_since < seq, true)" if since else "")
+    looked_up, exists = [f"{key} AS {column}", *carry, "true AS _found"], "_found IS NOT NULL"
+    if "since" in parent.columns:
+        looked_up.append("since AS _since")
+        exists += " AND coalesce(_since < seq, true)"
+    keys = parent.selectExpr(*looked_up)
     return splittable_join(rows, keys, column, "left").selectExpr(*rows.columns, *carry, f"{exists} AS {found}")
 
 

@@ -1,5 +1,6 @@
 """Jobs that update the product table and log the prices that they replace."""
 
+import json
 from collections.abc import Mapping
 from types import MappingProxyType
 
@@ -20,6 +21,9 @@ PRODUCT_VERSIONS = Table(
     "product_versions", (Field("product_id", Kind.ID), Field("last_seq", Kind.ID)), key=("product_id",)
 )
 
+# Published beside an extended price history: the bulk changes that it has logged, by their parameters.
+LOGGED_CHANGES = Table("logged_changes", (Field("parameters", Kind.TEXT),), key=("parameters",))
+
 TEN_PERCENT_OFF = MappingProxyType({"selling_price": "selling_price * 0.90"})
 
 
@@ -77,7 +81,7 @@ def product_change_images(
     inputs = [PRODUCTS, PRICE_HISTORY, *([] if new_data_dir else [PRODUCT_UPDATES])]
     parameters = {"new_data_dir": new_data_dir, "changed_at": as_datetime(changed_at)}
     output = Output.for_job("product_change_images", shop, inputs, out_dir, **parameters)
-    return _log_price_changes(shop, _new_snapshot(shop, new_data_dir), changed_at, output)
+    return _log_price_changes(shop, _new_snapshot(shop, new_data_dir), parameters, output)
 
 
 def capture_price_changes(
@@ -105,16 +109,31 @@ def bulk_reprice(
     updated = update_where(shop.products, condition, assignments)
     parameters = {"condition": condition, "assignments": dict(assignments), "changed_at": as_datetime(changed_at)}
     output = Output.for_job("bulk_reprice", shop, [PRODUCTS, PRICE_HISTORY], out_dir, **parameters)
-    after = output.publish(PRODUCTS.name, updated)
-    logged = _log_price_changes(shop, after, changed_at, output).selectExpr(
+    after = output.publish(PRODUCTS.name, shop.products if _is_logged(shop, parameters) else updated)
+    logged = _log_price_changes(shop, after, parameters, output).selectExpr(
         "product_id", "nullif(old_selling_price, new_selling_price) AS logged_selling_price"
     )
     return after.join(logged, "product_id", "left")
 
 
-def _log_price_changes(shop: Shop, after: DataFrame, changed_at: Moment, output: Output) -> DataFrame:
+def _change_entry(shop: Shop, parameters: Mapping[str, object]) -> DataFrame:
+    return shop.spark.sql("SELECT :text AS parameters", {"text": json.dumps(parameters, default=str)})
+
+
+def _is_logged(shop: Shop, parameters: Mapping[str, object]) -> bool:
+    """Whether the input is the output of a run that made this very change."""
+    if not shop.locate(LOGGED_CHANGES):
+        return False
+    return not shop.read(LOGGED_CHANGES).intersect(_change_entry(shop, parameters)).isEmpty()
+
+
+def _log_price_changes(shop: Shop, after: DataFrame, parameters: Mapping[str, object], output: Output) -> DataFrame:
     """Publish the changes from the stored products to `after`, and the history with their old prices."""
     images = output.publish("product_changes", products.product_change_images(shop.products, after))
-    logged = products.capture_price_changes(images, changed_at, shop.price_history)
-    output.publish(PRICE_HISTORY.name, insert(shop.price_history, logged, PRICE_HISTORY))
+    history = shop.price_history
+    if not _is_logged(shop, parameters):
+        old_prices = products.capture_price_changes(images, parameters["changed_at"], history)
+        history = insert(history, old_prices, PRICE_HISTORY)
+    changes = shop.read_optional(LOGGED_CHANGES).union(_change_entry(shop, parameters)).distinct()
+    output.publish_all({PRICE_HISTORY.name: history, LOGGED_CHANGES.name: changes})
     return images

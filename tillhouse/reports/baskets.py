@@ -18,8 +18,8 @@ def _baskets_per_product(order_details: DataFrame) -> DataFrame:
     return order_details.groupBy("product_id").agg(F.expr("count(DISTINCT order_id) AS baskets"))
 
 
-def _basket_count(order_details: DataFrame) -> DataFrame:
-    return order_details.selectExpr("count(DISTINCT order_id)")
+def _basket_count(order_details: DataFrame) -> int:
+    return order_details.select("order_id").distinct().count()
 
 
 def co_purchased_products(
@@ -51,19 +51,22 @@ def co_purchased_products(
 
 def top_companions(order_details: DataFrame, limit: int = 5) -> DataFrame:
     """The products most often ordered with each product, with the confidence and lift of that rule."""
-    reach = _baskets_per_product(order_details)
+    partners, basket_count, reach = run_all(
+        order_details.sparkSession,
+        lambda: pairs.top_partners(order_details, "order_id", "product_id", limit),
+        lambda: _basket_count(order_details),
+        lambda: materialize(_baskets_per_product(order_details)),
+    )
     return (
-        pairs.top_partners(order_details, "order_id", "product_id", limit)
-        .join(reach.toDF("item", "baskets"), "item")
+        partners.join(reach.toDF("item", "baskets"), "item")
         .join(reach.toDF("partner", "partner_baskets"), "partner")
-        .withColumn("all_baskets", _basket_count(order_details).scalar())
         .selectExpr(
             "item AS product_id",
             "place AS companion_rank",
             "partner AS other_product_id",
             "shared AS order_count",
             "shared / baskets AS confidence",
-            "shared / baskets * all_baskets / partner_baskets AS lift",
+            f"shared / baskets * {basket_count:d} / partner_baskets AS lift",
         )
     )
 
@@ -79,7 +82,7 @@ def frequent_bundles(
     """
     basket_count, large, reach = run_all(
         order_details.sparkSession,
-        lambda: _basket_count(order_details).first()[0],
+        lambda: _basket_count(order_details),
         lambda: pairs.large_groups(order_details, "order_id"),
         lambda: materialize(_baskets_per_product(order_details)),
     )

@@ -61,27 +61,26 @@ def profit_at_order_prices(
     )
 
 
-def _order_shares(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
-    """What each paid order bought from each category."""
-    return (
+def profit_by_month_and_category(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """Paid orders, units, revenue and profit by month and category, with subtotals and a grand total.
+
+    An order spans categories but lies in one month. So orders are told apart only per category and overall,
+    and the counts over all months are plain sums: half the rows of a cube with distinct counts.
+    """
+    measures = (F.expr("sum(units) AS units"), total("revenue", "revenue"), total("profit", "profit"))
+    monthly = (
         sold_lines(paid(orders), order_details, products)
-        .groupBy("order_id", month_start("order_date"), "category_id")
-        .agg(F.expr("sum(quantity) AS units"), total(REVENUE, "revenue"), total(PROFIT, "profit"))
+        .select("*", month_start("order_date"))
+        .selectExpr("*", "quantity AS units", f"{REVENUE} AS revenue", f"{PROFIT} AS profit")
+        .groupingSets([["month_start", "category_id"], ["month_start"]], "month_start", "category_id")
+        .agg(F.expr("count(DISTINCT order_id) AS order_count"), *measures)
     )
-
-
-def profit_by_month_and_category(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
-    """Paid orders, units, revenue and profit by month and category, with subtotals and a grand total."""
-    grain = "elt(int(grouping_id()) + 1, 'month_category', 'month', 'category', 'total') AS grain"
+    grain = """CASE WHEN month_start IS NULL THEN if(category_id IS NULL, 'total', 'category')
+                    ELSE if(category_id IS NULL, 'month', 'month_category') END AS grain"""
     return (
-        _order_shares(orders, order_details, products)
-        .cube("month_start", "category_id")
-        .agg(
-            *exprs(grain, "count(DISTINCT order_id) AS order_count", "sum(units) AS units"),
-            total("revenue", "revenue"),
-            total("profit", "profit"),
-        )
-        .selectExpr("grain", "* EXCEPT (grain)")
+        monthly.groupingSets([["month_start", "category_id"], ["category_id"]], "month_start", "category_id")
+        .agg(F.expr("sum(order_count) AS order_count"), *measures)
+        .selectExpr(grain, "*")
     )
 
 
@@ -90,13 +89,13 @@ def category_profit_rollup(
 ) -> DataFrame:
     """Paid orders, units and profit of every category's subtree, and the profit of its own products."""
     subtrees = (
-        _order_shares(orders, order_details, products)
+        sold_lines(paid(orders), order_details, products)
         .join(category_closure(categories), "category_id")
         .groupBy("ancestor_id")
         .agg(
-            *exprs("count(DISTINCT order_id) AS order_count", "sum(units) AS units"),
-            total("profit", "profit"),
-            total("if(depth = 0, profit, NULL)", "own_profit"),
+            *exprs("count(DISTINCT order_id) AS order_count", "sum(quantity) AS units"),
+            total(PROFIT, "profit"),
+            total(f"if(depth = 0, {PROFIT}, NULL)", "own_profit"),
         )
     )
     return categories.join(subtrees, F.expr("category_id = ancestor_id"), "left").select(

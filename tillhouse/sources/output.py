@@ -21,7 +21,14 @@ from tillhouse.sources.tables import Shop, table_path
 MANIFEST = "_run.json"
 
 
+def _version_of(spark: SparkSession, path: str) -> dict[str, int]:
+    files = Files(spark, path)
+    return {"bytes": files.size(path), "modified_at": files.modified_at(path)}
+
+
 class Output:
+    """A folder of write-once tables and files."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -41,9 +48,8 @@ class Output:
         if out_dir is None:
             return cls(shop.spark, scratch_path(shop.spark, job))
         output = cls(shop.spark, out_dir)
-        paths = [shop.locate(table) for table in inputs]
-        sizes = {path: Files(shop.spark, path).size(path) for path in paths}
-        output._claim(json.dumps({"job": job, "input_bytes": sizes, **parameters}, indent=2, default=str))
+        versions = {path: _version_of(shop.spark, path) for path in map(shop.locate, inputs)}
+        output._claim(json.dumps({"job": job, "inputs": versions, **parameters}, indent=2, default=str))
         return output
 
     def _claim(self, manifest: str) -> None:
