@@ -58,11 +58,13 @@ def test_a_half_written_batch_is_finished_on_restart(spark, awkward_shop, tmp_pa
     assert bag(result) == Counter(expected(awkward_shop, MERGING_JOBS[job]))
 
 
-def test_intake_adds_each_new_link_in_one_batch_only(spark, awkward_shop, out_dir):
+def test_intake_against_large_tables_adds_each_new_link_once(spark, awkward_shop, out_dir, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.orders.SMALL_TABLE_BYTES", 0)
     job = OrderIntake(Shop(spark, awkward_shop), Output(spark, out_dir))
     job.backfill()
     job.backfill()
     assert len(job.output.files.matching(f"{out_dir}/shop_orders/batch=*")) == 3
+    assert bag(job.result()) == Counter(expected(awkward_shop, "stream_order_intake"))
     assert bag(job.links.read()) == Counter(row[:2] for row in expected(awkward_shop, "link_product_characteristics"))
 
 

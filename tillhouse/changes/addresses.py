@@ -8,6 +8,7 @@ so that un-marking or moving a primary address does not revive an earlier one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import narrowed
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import ADDRESSES
 
@@ -39,6 +40,14 @@ def single_primary_address(changes: DataFrame) -> DataFrame:
     return versioned_addresses(changes).drop("seq")
 
 
+def affected_by(changes: DataFrame, addresses: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that `merge_changes` needs of a stored table and its claims: what may be rewritten or demoted."""
+    new_claims = changes.where("is_primary")
+    challenged = narrowed(addresses.where("is_primary"), new_claims, "customer_id")
+    named = changes.select("address_id").union(challenged.select("address_id"))
+    return narrowed(addresses, named, "address_id"), narrowed(claims, new_claims, "customer_id")
+
+
 def merge_changes(addresses: DataFrame, claims: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows to upsert so that a versioned address table, with its `last_claims`, takes in `changes`.
 

@@ -1,4 +1,4 @@
-"""Keep work evenly spread in the two cases that adaptive execution misses."""
+"""Keep joins cheap and work evenly spread in the cases that adaptive execution misses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     return left.join(keyed, F.expr(f"{key} <=> _right_key"), how).drop("_right_key")
 
 
+def narrowed(table: DataFrame, increment: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table that a small increment names.
+
+    A left or anti join cannot broadcast its left side, so looking an increment up directly shuffles the
+    whole table. This join can, if Spark finds the increment small, and then the table is only scanned.
+    """
+    return table.join(increment.select(*keys).distinct(), list(keys), "semi").select(*table.columns)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are about to multiply into a fixed number of tasks.
 

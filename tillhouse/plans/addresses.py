@@ -36,7 +36,8 @@ def merge_address_increment(
         "primary_claims": addresses.last_claims(earlier),
     }
     table, claims = output.subfolder("before").publish_all(before).values()
-    upserts = output.publish("address_upserts", addresses.merge_changes(table, claims, increment))
+    affected = addresses.affected_by(increment, table, claims)
+    upserts = output.publish("address_upserts", addresses.merge_changes(*affected, increment))
     output.publish_all(
         {
             ADDRESSES.name: addresses.apply_upserts(table, upserts),

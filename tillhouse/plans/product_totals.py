@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.changes import intake
 from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
+from tillhouse.operators.balance import narrowed
 from tillhouse.plans.orders import LOOKUP_TABLES, validate_against
 from tillhouse.schema import ORDER_DETAILS, ORDER_REQUESTS
 from tillhouse.sources.batches import BatchTable, append_all
@@ -36,7 +37,8 @@ class ProductTotals:
 
     def merge(self, validated: DataFrame, increment: int) -> None:
         """Add the accepted requests that no earlier increment has counted. Increments go in order from 1."""
-        new = validated.where("reason IS NULL").join(self.counted.read(before=increment), "request_id", "anti")
+        counted = narrowed(self.counted.read(before=increment), validated, "request_id")
+        new = validated.where("reason IS NULL").join(counted, "request_id", "anti")
         lines = intake.basket_entries(new).selectExpr(
             "product_id", "1 AS line_count", "quantity AS units", "quantity AS new_units"
         )

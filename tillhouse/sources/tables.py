@@ -104,12 +104,22 @@ class Shop:
         paths = (table_path(folder, table.name) for folder in self.folders)
         return next((path for path in paths if Files(self.spark, path).exists(path)), None)
 
+    def path(self, table: Table) -> str:
+        """The path of a table that must exist."""
+        path = self.locate(table)
+        if path is None:
+            raise FileNotFoundError(f"no table {table.name} in {', '.join(self.folders)}")
+        return path
+
+    def size(self, table: Table) -> int:
+        """The bytes that a table takes on disk."""
+        path = self.path(table)
+        return Files(self.spark, path).size(path)
+
     def read(self, table: Table) -> DataFrame:
+        """A scan of a table or feed with its declared schema."""
         if table.name not in self._scans:
-            path = self.locate(table)
-            if path is None:
-                raise FileNotFoundError(f"no table {table.name} in {', '.join(self.folders)}")
-            self._scans[table.name] = read_table(self.spark, path, table)
+            self._scans[table.name] = read_table(self.spark, self.path(table), table)
         return self._scans[table.name]
 
     def read_optional(self, table: Table) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.changes.addresses import last_claims, merge_changes
+from tillhouse.changes.addresses import affected_by, last_claims, merge_changes
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import ADDRESS_CHANGES, ADDRESSES
 from tillhouse.sources.batches import BatchTable, append_all
@@ -32,13 +32,9 @@ class PrimaryAddresses(MergingJob):
         self.claims = BatchTable(output, "primary_claims", "customer_id bigint, seq bigint", _current_claims)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        new_claims = last_claims(batch)
-        entries = self.addresses.entries(before=batch_id)
-        challenged = entries.where("is_primary").join(new_claims, "customer_id", "semi")
-        affected = batch.select("address_id").union(challenged.select("address_id")).distinct()
-        addresses = materialize(_current_addresses(entries.join(affected, "address_id", "semi")))
-        claims = _current_claims(self.claims.entries(before=batch_id).join(new_claims, "customer_id", "semi"))
-        append_all(batch_id, {self.addresses: merge_changes(addresses, claims, batch), self.claims: new_claims})
+        upserts, claims = affected_by(batch, self.addresses.entries(batch_id), self.claims.entries(batch_id))
+        merged = merge_changes(materialize(_current_addresses(upserts)), _current_claims(claims), batch)
+        append_all(batch_id, {self.addresses: merged, self.claims: last_claims(batch)})
 
     def result(self) -> DataFrame:
         return self.addresses.read().drop("seq")

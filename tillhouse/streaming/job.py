@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.concurrency import run_each
 from tillhouse.schema import Feed, Table
 from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
-from tillhouse.sources.files import Files
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize, short_lived_tables
 from tillhouse.sources.tables import DataDir, Shop
@@ -127,7 +126,7 @@ class StreamJob(ABC):
 
     def _partitions_for_archive(self) -> int:
         """Every state partition costs a commit per batch, so a small archive gets no more than there are cores."""
-        size = sum(Files(self.spark, path).size(path) for path in map(self.shop.locate, self.feeds))
+        size = sum(map(self.shop.size, self.feeds))
         needed = max(size // _ARCHIVE_BYTES_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
         return min(needed, shuffle_partitions(self.spark))
 

@@ -5,18 +5,22 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import schema
 from tillhouse.changes import intake
 from tillhouse.functions import exprs
 from tillhouse.operators import pairs
+from tillhouse.operators.balance import narrowed
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.plans.orders import LOOKUP_TABLES, REJECTIONS, validate_against
-from tillhouse.schema import ORDER_DETAILS, ORDER_REQUESTS, PRODUCT_CHARACTERISTICS, SHOP_ORDERS
+from tillhouse.plans.orders import LOOKUP_TABLES, REJECTIONS
+from tillhouse.schema import ORDER_DETAILS, ORDER_REQUESTS, PRODUCT_CHARACTERISTICS, SHOP_ORDERS, Table
 from tillhouse.sources.batches import BatchTable, append_all
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 from tillhouse.streaming.job import MergingJob, thin_out_copies
 
+SMALL_TABLE_BYTES = 10 * 2**20
+
 
 class RequestJob(MergingJob):
     """A job that sees every request exactly once, validated. Spark's state holds the ids seen so far."""
@@ -28,7 +32,15 @@ class RequestJob(MergingJob):
         return thin_out_copies(requests, ORDER_REQUESTS).dropDuplicates(["request_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge_validated(validate_against(self.shop, batch), batch_id)
+        customers = self._lookup_table(schema.CUSTOMERS, batch)
+        products = self._lookup_table(schema.PRODUCTS, intake.basket_entries(batch))
+        validated = intake.validate_orders(batch, customers, products, self.shop.characteristic_values)
+        self.merge_validated(validated, batch_id)
+
+    def _lookup_table(self, table: Table, rows: DataFrame) -> DataFrame:
+        """A small table as it is; of a large one only what `rows` name, so that no batch has to shuffle it."""
+        scan = self.shop.read(table)
+        return scan if self.shop.size(table) <= SMALL_TABLE_BYTES else narrowed(scan, rows, *table.key)
 
     @abstractmethod
     def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
@@ -53,7 +65,8 @@ class OrderIntake(RequestJob):
 
     def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
         validated = materialize(validated)
-        linked = self.shop.product_characteristics.union(self.links.read(before=batch_id))
+        links = self.shop.product_characteristics.union(self.links.read(before=batch_id))
+        linked = narrowed(links, intake.basket_entries(validated), *intake.LINK)
         writes = {
             self.orders: intake.order_headers(validated),
             self.lines: intake.order_lines(validated),

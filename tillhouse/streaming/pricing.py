@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.changes.intake import basket_entries
 from tillhouse.functions.money import AMOUNT, REVENUE
+from tillhouse.functions.times import time_sql
 from tillhouse.operators.asof import join_as_of
 from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.ordered import Max
@@ -21,6 +22,7 @@ from tillhouse.streaming.job import MergingJob
 
 _LINE = ("request_id", "line_number", "product_id", "quantity", "requested_at")
 _PRICE = ("product_id", "seq", "changed_at", "selling_price")
+_VERSIONED_PRICE = "struct(seq, selling_price)"
 
 
 def _current_lines(priced: DataFrame) -> DataFrame:
@@ -57,18 +59,10 @@ class RequestPricing(MergingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         new_lines = batch.where("request_id IS NOT NULL").select(*_LINE)
         new_prices = batch.where("request_id IS NULL").select(*_PRICE).distinct()
-        touched = batch.groupBy("product_id").agg(F.expr("min(changed_at) AS repriced_from"))
-        stored_lines = splittable_join(self.lines.entries(before=batch_id), touched, "product_id")
-        stale = stored_lines.where("requested_at >= repriced_from")
-        known_prices = splittable_join(self.prices.entries(before=batch_id), touched, "product_id", "semi")
+        lines = new_lines.union(self._stale_lines(new_prices, batch_id)).distinct()
+        prices = self._relevant_prices(batch, batch_id).unionByName(new_prices)
         priced = (
-            join_as_of(
-                new_lines.union(stale.select(*_LINE)).distinct(),
-                known_prices.unionByName(new_prices),
-                "product_id",
-                ("changed_at", "<=", "requested_at"),
-                price=Max("struct(seq, selling_price)"),
-            )
+            join_as_of(lines, prices, "product_id", ("changed_at", "<=", "requested_at"), price=Max(_VERSIONED_PRICE))
             .join(self.shop.products, "product_id")
             .selectExpr(
                 *_LINE, "coalesce(price.selling_price, selling_price) AS selling_price", "price.seq AS price_seq"
@@ -76,6 +70,25 @@ class RequestPricing(MergingJob):
         )
         append_all(batch_id, {self.lines: priced, self.prices: new_prices})
 
+    def _stale_lines(self, new_prices: DataFrame, batch_id: int) -> DataFrame:
+        """The stored lines that were requested after a new price of their product took effect."""
+        stored = self.lines.entries(before=batch_id).select(*_LINE)
+        repriced = new_prices.groupBy("product_id").agg(F.expr("min(changed_at) AS since"))
+        earliest = new_prices.selectExpr("min(changed_at)").first()[0]
+        # As a literal, the bound lets the scan skip the files of all older batches.
+        recent = stored.where(f"requested_at >= {time_sql(earliest)}" if earliest else "false")
+        return splittable_join(recent, repriced, "product_id").where("requested_at >= since").drop("since")
+
+    def _relevant_prices(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored prices of the batch's products, with all from before the batch's times reduced to one."""
+        starts = batch.groupBy("product_id").agg(F.expr("min(coalesce(requested_at, changed_at)) AS start"))
+        return (
+            splittable_join(self.prices.entries(before=batch_id), starts, "product_id")
+            .groupBy("product_id", F.expr("greatest(changed_at, start) AS changed_at"))
+            .agg(F.expr(f"max({_VERSIONED_PRICE}) AS price"))
+            .select("product_id", "changed_at", "price.*")
+        )
+
     def result(self) -> DataFrame:
         return self.lines.read().selectExpr(
             "* EXCEPT (requested_at, price_seq)", f"CAST({REVENUE} AS {AMOUNT}) AS line_value"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
-from tillhouse.operators.balance import splittable_join
+from tillhouse.operators.balance import narrowed, splittable_join
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS
 from tillhouse.sources.batches import BatchTable, append_all
@@ -75,7 +75,7 @@ class PriceHistoryCapture(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         versions = self.updated.entries(before=batch_id).union(_as_stored(self.shop.products))
-        before = materialize(_current_products(versions.join(batch.select("product_id").distinct(), "product_id")))
+        before = materialize(_current_products(narrowed(versions, batch, "product_id")))
         placed = splittable_join(batch, before.select("product_id", "last_seq"), "product_id")
         timely = placed.where("last_seq IS NULL OR seq > last_seq")
         writes = {
