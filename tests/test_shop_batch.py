@@ -3,17 +3,18 @@
 import uuid
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests import one_by_one
 from tests.helpers import at, bag, expected, rows_of, written
-from tests.shops import AWKWARD, write_shop
+from tests.shops import AWKWARD, SMALL, address, write_rows, write_shop
 from tillhouse.cli import build_parser, main
 from tillhouse.commands import COMMANDS
 from tillhouse.plans import exports, migration, shop_batch
-from tillhouse.schema import STORED_TABLES, TABLES
+from tillhouse.schema import ADDRESS_CHANGES, ORDER_REQUESTS, PRODUCT_UPDATES, STORED_TABLES, TABLES
 from tillhouse.sources.output import Output
 
 
@@ -50,6 +51,23 @@ def test_the_small_shop_end_to_end(spark, small_shop, out_dir, capsys):
     assert rows_of(called) == [("Ladle",)]
 
 
+def test_a_second_batch_carries_on_from_the_output_of_the_first(spark, small_shop, tmp_path):
+    first, second, feeds = (tmp_path / name for name in ("first", "second", "feeds"))
+    late, timely = ((seq, at("2023-02-01"), 1, None, None, Decimal(price)) for seq, price in ((0, 7), (4, 450)))
+    new_request = (3, 3, at("2023-02-01"), 2, [(3, 1, 1)])
+    write_rows(feeds / "address_changes.parquet", ADDRESS_CHANGES, [address(5, 5, 1, True), address(6, 3, 2, None)])
+    write_rows(feeds / "product_updates.parquet", PRODUCT_UPDATES, [late, timely])
+    write_rows(feeds / "order_requests.parquet", ORDER_REQUESTS, [SMALL["order_requests"][1], new_request])
+
+    shop_batch.run_shop_batch(spark, small_shop, str(first))
+    shop_batch.run_shop_batch(spark, [feeds, first], str(second))
+    flags = dict(written(second, "addresses", "address_id", "is_primary"))
+    assert flags == {1: False, 2: False, 3: None, 4: True, 5: True}
+    assert dict(written(second, "price_history", "seq", "selling_price")) == {1: 20, 2: 500, 4: 500}
+    assert written(second, "late_updates") == [late]
+    assert (len(written(second, "shop_orders")), len(written(second, "order_details"))) == (3, 4)
+
+
 def test_a_stopped_batch_resumes_without_lost_or_doubled_rows(spark, awkward_shop, out_dir, monkeypatch):
     publish = Output.publish
 

@@ -93,10 +93,16 @@ def apply_upserts(addresses: DataFrame, upserts: DataFrame) -> DataFrame:
     return addresses.join(upserts, "address_id", "anti").unionByName(upserts.select(*VERSIONED_COLUMNS))
 
 
-def insert_addresses(addresses: DataFrame, new: DataFrame) -> DataFrame:
-    """Add new addresses, at most one of them primary per customer, demoting the primaries they replace."""
-    claimants = new.where("is_primary").selectExpr("customer_id", "true AS replaced")
-    kept = addresses.join(claimants, "customer_id", "left").withColumn(
-        "is_primary", F.expr("if(is_primary AND replaced, false, is_primary)")
+def apply_changes(addresses: DataFrame, changes: DataFrame) -> DataFrame:
+    """A plain address table after `changes`, all of which count as later than its rows."""
+    return put_addresses(addresses, single_primary_address(changes), last_claims(changes))
+
+
+def put_addresses(addresses: DataFrame, written: DataFrame, claimants: DataFrame) -> DataFrame:
+    """Insert or replace the `written` rows, and demote the other primary addresses of the `claimants`."""
+    kept = (
+        addresses.join(written, "address_id", "anti")
+        .join(claimants.selectExpr("customer_id", "true AS replaced"), "customer_id", "left")
+        .withColumn("is_primary", F.expr("if(is_primary AND replaced, false, is_primary)"))
     )
-    return kept.select(*ADDRESSES.columns).union(new.select(*ADDRESSES.columns))
+    return kept.select(*ADDRESSES.columns).union(written.select(*ADDRESSES.columns))

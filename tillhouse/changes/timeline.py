@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.changes import intake
-from tillhouse.changes.addresses import VERSIONED_COLUMNS, single_primary_address
+from tillhouse.changes.addresses import VERSIONED_COLUMNS, apply_changes
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
 from tillhouse.concurrency import run_all, run_each
 from tillhouse.functions import exprs
@@ -86,8 +86,7 @@ class _Replay:
             self._settle_orders,
             lambda: self._check_parent(schema.PRODUCT_UPDATES, schema.PRODUCTS),
             lambda: self._check_parent(schema.ADDRESS_CHANGES, schema.CUSTOMERS),
-            # Imported addresses are numbered above the whole feed's, so no later change can hit one.
-            lambda: self._admit(schema.ADDRESSES, self.feeds[schema.ADDRESS_CHANGES]),
+            self._admit_addresses,
             lambda: run_each(self.spark, self._admit, (schema.CATEGORY_CHARACTERISTICS, schema.PRICE_HISTORY)),
         )
         judged = [
@@ -104,6 +103,7 @@ class _Replay:
         )
 
     def _taken(self, feed: Feed) -> DataFrame:
+        """The events of a feed that are on the timeline, each once."""
         rows = self.feeds[feed]
         own_steps = self.steps.where(f"feed = '{feed.name}'")
         numbered = rows.dropDuplicates(list(feed.key)).join(own_steps, F.expr(f"{feed.key[0]} = event"))
@@ -133,6 +133,11 @@ class _Replay:
         self._record(table, _admit_categories_in_order(loading.own_rows(self.checked, table), stored), stored)
         self._admit(schema.PRODUCTS)
 
+    def _admit_addresses(self) -> None:
+        """Imported addresses are numbered above all those in the feed, so that no later change can hit one."""
+        changes, stored = self.feeds[schema.ADDRESS_CHANGES], self.stored[schema.ADDRESSES]
+        self._admit(schema.ADDRESSES, stored.select("address_id").union(changes.select("address_id")))
+
     def _check_parent(self, feed: Feed, parent: Table) -> DataFrame:
         (key,) = parent.key
         flagged = with_parent(self._taken(feed), key, self._dated(parent), key, "found")
@@ -148,9 +153,10 @@ class _Replay:
 
     def _admit_orders(self, saved: DataFrame) -> None:
         requested = saved.selectExpr("order_id", "seq AS since")
-        self._admit(schema.SHOP_ORDERS, self.stored[schema.SHOP_ORDERS].unionByName(requested, True))
+        taken = self.stored[schema.SHOP_ORDERS].unionByName(requested, allowMissingColumns=True)
+        self._admit(schema.SHOP_ORDERS, taken)
         parents = {
-            schema.SHOP_ORDERS: self._dated(schema.SHOP_ORDERS).unionByName(requested, True),
+            schema.SHOP_ORDERS: self._dated(schema.SHOP_ORDERS).unionByName(requested, allowMissingColumns=True),
             schema.PRODUCTS: self._dated(schema.PRODUCTS),
         }
         table, stored = schema.ORDER_DETAILS, self.stored[schema.ORDER_DETAILS]
@@ -184,8 +190,9 @@ class _Replay:
         tables[schema.CATEGORIES] = loading.fold_in_links(
             tables[schema.CATEGORIES], imported[schema.CATEGORY_CHARACTERISTICS]
         )
-        tables[schema.ADDRESSES] = single_primary_address(
-            changes.select(*VERSIONED_COLUMNS).union(imported[schema.ADDRESSES].select(*VERSIONED_COLUMNS))
+        tables[schema.ADDRESSES] = apply_changes(
+            self.stored[schema.ADDRESSES],
+            changes.select(*VERSIONED_COLUMNS).union(imported[schema.ADDRESSES].select(*VERSIONED_COLUMNS)),
         )
         return {name: tables[table].select(*table.columns) for name, table in schema.TABLES.items()}
 

@@ -6,7 +6,7 @@ Every row is kept throughout. A rule that a row breaks sets its `reason`, unless
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.changes.addresses import demote_superseded, insert_addresses, last_claims
+from tillhouse.changes.addresses import demote_superseded, last_claims, put_addresses
 from tillhouse.functions import exprs
 from tillhouse.functions.text import folded, is_one_of
 from tillhouse.imports.parsing import rows_for
@@ -117,7 +117,7 @@ def _reject_orphaned_branches(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_loaded(stored: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """The table with its `new_rows` inserted. Secret columns are left blank."""
-    return insert_addresses(stored, new) if table == ADDRESSES else insert(stored, new, table)
+    return put_addresses(stored, new, new.where("is_primary")) if table == ADDRESSES else insert(stored, new, table)
 
 
 def fold_in_links(categories: DataFrame, new_links: DataFrame) -> DataFrame:

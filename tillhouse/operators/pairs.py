@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.fingerprints import multiset_fingerprint
-from tillhouse.operators.balance import spread
+from tillhouse.operators.balance import splittable_join, spread
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
@@ -34,10 +34,21 @@ def tiles(rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | No
     `large` is the `large_groups` of these rows, or of a coarser grouping of them by one of the keys.
     """
     keys, rows = list(keys), rows.select(*keys, item)
-    small_rows = rows if large is None else rows.join(large, large.columns, "anti")
-    whole = small_rows.groupBy(*keys).agg(F.expr(f"collect_set({item}) AS xs"))
-    whole = whole.where("size(xs) > 1").selectExpr("*", "if(false, xs, NULL) AS ys")
-    return whole if large is None else whole.union(_cut_into_tiles(rows.join(large, large.columns), keys, item))
+    if large is None:
+        return _whole_groups(rows, keys, item)
+    small_rows, large_rows = _part(rows, large)
+    return _whole_groups(small_rows, keys, item).union(_cut_into_tiles(large_rows, keys, item))
+
+
+def _part(rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small groups, and those of the large ones."""
+    (key,) = large.columns
+    return splittable_join(rows, large, key, "anti"), splittable_join(rows, large, key, "semi")
+
+
+def _whole_groups(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
+    whole = rows.groupBy(*keys).agg(F.expr(f"collect_set({item}) AS xs")).where("size(xs) > 1")
+    return whole.withColumn("ys", F.lit(None).cast(whole.schema["xs"].dataType))
 
 
 def _cut_into_tiles(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
@@ -84,7 +95,7 @@ def frequent_pairs(rows: DataFrame, key: str, item: str, min_shared: int) -> Dat
     """
     large = large_groups(rows, key)
     if large is None:
-        return _count_pairs(tiles(rows, [key], item, None)).where(f"shared >= {min_shared:d}")
+        return _count_pairs(_whole_groups(rows, [key], item)).where(f"shared >= {min_shared:d}")
     split = _SplitCounts.of(rows, key, item, large)
     regulars = split.kinds.where(f"groups >= {min_shared:d}").selectExpr(f"item AS {item}")
     in_large = _count_pairs(_cut_into_tiles(split.large_rows.join(regulars, item), [key], item))
@@ -101,7 +112,8 @@ def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
     order = "shared DESC, partner"
     large = large_groups(rows, key)
     if large is None:
-        return top_per_group(both_ways(_count_pairs(tiles(rows, [key], item, None))), ["item"], order, limit, "place")
+        counts = _count_pairs(_whole_groups(rows, [key], item))
+        return top_per_group(both_ways(counts), ["item"], order, limit, "place")
     split = _SplitCounts.of(rows, key, item, large)
     lowest = top_per_group(split.kinds, ["kind"], "item", limit + 1, "place")
     offers = split.overlaps.join(lowest.selectExpr("kind AS other_kind", "item AS partner"), "other_kind")
@@ -133,7 +145,8 @@ class _SplitCounts(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, item: str, large: DataFrame) -> "_SplitCounts":
-        large_rows = materialize(rows.join(large, key).select(key, item).distinct())
+        small_rows, large_rows = _part(rows.select(key, item), large)
+        large_rows = materialize(large_rows.distinct())
         marked = large_rows.groupBy(F.expr(f"{item} AS item")).agg(multiset_fingerprint(key).alias("mark"))
         names = materialize(marked.groupBy("mark").agg(F.expr("min(item) AS kind")))
         kinds = materialize(marked.join(names, "mark").selectExpr("item", "kind", "mark.size AS groups"))
@@ -144,7 +157,7 @@ class _SplitCounts(NamedTuple):
             standing.selectExpr("kind", "kind AS other_kind", "groups AS shared").union(both_ways(between))
         )
         met_in_small = (
-            _count_pairs(tiles(rows.join(large, key, "anti"), [key], item, None))
+            _count_pairs(_whole_groups(small_rows, [key], item))
             .join(kinds.selectExpr("item AS low", "kind"), "low", "left")
             .join(kinds.selectExpr("item AS high", "kind AS other_kind"), "high", "left")
             .join(overlaps.withColumnRenamed("shared", "in_large"), ["kind", "other_kind"], "left")

@@ -27,27 +27,36 @@ LOGGED_CHANGES = Table("logged_changes", (Field("parameters", Kind.TEXT),), key=
 TEN_PERCENT_OFF = MappingProxyType({"selling_price": "selling_price * 0.90"})
 
 
-def pending_updates(shop: Shop) -> DataFrame:
-    """The updates that the product table has not taken in: all of them, unless a job here wrote it."""
+def _against_applied(shop: Shop, how: str) -> DataFrame:
     applied = shop.read_optional(PRODUCT_VERSIONS).toDF("applied_id", "last_seq")
-    return shop.product_updates.join(applied, F.expr("product_id = applied_id AND seq <= last_seq"), "anti")
+    return shop.product_updates.join(applied, F.expr("product_id = applied_id AND seq <= last_seq"), how)
+
+
+def pending_updates(shop: Shop) -> DataFrame:
+    """The updates that come after the product table: all of them, unless a job here wrote that table."""
+    return _against_applied(shop, "anti")
+
 
+def update_records(shop: Shop) -> dict[str, DataFrame]:
+    """What is published beside a product table that has taken in the pending updates.
 
-def product_versions(shop: Shop) -> DataFrame:
-    """The `product_versions` table once the pending updates are applied."""
-    known = shop.product_updates.select("product_id", "seq").union(shop.read_optional(PRODUCT_VERSIONS))
-    return known.groupBy("product_id").agg(F.expr("max(seq) AS last_seq")).join(shop.products, "product_id", "semi")
+    That is its `product_versions` and, after an earlier run, the `late_updates` that were set aside
+    because their product had already moved past them.
+    """
+    seen = shop.product_updates.select("product_id", "seq").union(shop.read_optional(PRODUCT_VERSIONS))
+    versions = seen.groupBy("product_id").agg(F.expr("max(seq) AS last_seq"))
+    records = {PRODUCT_VERSIONS.name: versions.join(shop.products, "product_id", "semi")}
+    if shop.locate(PRODUCT_VERSIONS):
+        records["late_updates"] = _against_applied(shop, "semi")
+    return records
 
 
 def replay_product_state(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write and return the product table after a log of partial updates, with each one's `update_count`."""
     shop = Shop(spark, data_dir)
     output = Output.for_job("replay_product_state", shop, [PRODUCTS, PRODUCT_UPDATES], out_dir)
-    tables = {
-        PRODUCTS.name: products.apply_updates(shop.products, pending_updates(shop)),
-        PRODUCT_VERSIONS.name: product_versions(shop),
-    }
-    return output.publish_all(tables)[PRODUCTS.name]
+    updated = products.apply_updates(shop.products, pending_updates(shop))
+    return output.publish_all({PRODUCTS.name: updated, **update_records(shop)})[PRODUCTS.name]
 
 
 def replay_price_history(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:

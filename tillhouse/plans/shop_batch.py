@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schema, snapshot
 from tillhouse.changes import timeline
-from tillhouse.changes.addresses import single_primary_address
+from tillhouse.changes.addresses import apply_changes
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
 from tillhouse.concurrency import run_all, run_each
 from tillhouse.defaults import CATEGORY_ID, PERIOD_END, PERIOD_START, SNAPSHOT_TIME
@@ -19,7 +19,7 @@ from tillhouse.reports import queries
 from tillhouse.reports.lines import PAID_STATUSES
 from tillhouse.schema import ADDRESSES, FEEDS, PRICE_HISTORY, STORED_TABLES, TABLES, Table
 from tillhouse.sources.output import Output
-from tillhouse.sources.tables import DataDir, Shop, no_rows
+from tillhouse.sources.tables import DataDir, Shop
 
 _UNCHANGED_BY_FEEDS = (
     schema.CUSTOMERS,
@@ -62,7 +62,7 @@ def run_shop_batch(
         spark,
         lambda: _apply_order_requests(shop, output),
         lambda: _apply_product_updates(shop, output),
-        lambda: output.publish(ADDRESSES.name, single_primary_address(shop.address_changes)),
+        lambda: output.publish(ADDRESSES.name, apply_changes(before[ADDRESSES], shop.address_changes)),
         lambda: output.publish_all({table.name: before[table] for table in _UNCHANGED_BY_FEEDS}),
     )
 
@@ -95,7 +95,7 @@ def _apply_product_updates(shop: Shop, output: Output) -> None:
         {
             schema.PRODUCTS.name: assign(shop.products, last_assignments(updates)),
             PRICE_HISTORY.name: insert(shop.price_history, logged, PRICE_HISTORY),
-            products.PRODUCT_VERSIONS.name: products.product_versions(shop),
+            **products.update_records(shop),
         }
     )
 
@@ -125,9 +125,9 @@ def replay_all_feeds(
 
 
 def _starting_tables(shop: Shop) -> dict[Table, DataFrame]:
-    """The ten tables before the feeds. Addresses start empty, because their feed is their whole history."""
+    """The ten tables before the feeds. There are no addresses yet, unless an earlier job wrote them."""
     return {
-        table: no_rows(shop.spark, table.ddl) if table == ADDRESSES else snapshot.current(shop, table)
+        table: shop.read_optional(table) if table == ADDRESSES else snapshot.current(shop, table)
         for table in TABLES.values()
     }
 

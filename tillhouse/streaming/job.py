@@ -28,7 +28,8 @@ _setting_lock = Lock()
 
 def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below `<inbox>/<feed>`, with the declared schema."""
-    reader = spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True)
+    # By default Spark passes over files that are a week older than the newest one that it has seen.
+    reader = spark.readStream.schema(feed.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.parquet(f"{inbox}/{feed.name}")
 
 
