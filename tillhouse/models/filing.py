@@ -61,7 +61,8 @@ def suggest_roots(products: DataFrame, model: FilingModel) -> DataFrame:
     verdicts = (
         spread(products, "product_id")
         .selectExpr("product_id", "root_id", "explode(tokens) AS token")
-        .join(model.token_counts.join(model.root_sizes, "candidate"), "token")
+        .join(model.token_counts, "token")
+        .join(model.root_sizes, "candidate")
         .withColumns({name: F.expr(f"{name} - int(root_id <=> candidate)") for name in ("with_token", "size")})
         .withColumn("catalogue", catalogue)
         .where("with_token > 0")

@@ -29,8 +29,6 @@ def join_as_of(
     merged into one timeline and scanned once, so the work grows with their sum.
     """
     event_time, comparison, probe_time = when
-    carried = [column for column in probes.columns if column != key]
-    values = [f"_{name}" for name in summaries]
     timeline = probes.selectExpr("*", f"{probe_time} AS _time", "0 AS _side").unionByName(
         events.selectExpr(
             key,
@@ -41,11 +39,11 @@ def join_as_of(
         allowMissingColumns=True,
     )
     # The hash lets even the rows of one key at one instant be cut into slices.
-    timeline = materialize(timeline.selectExpr("*", f"hash({', '.join(carried + values)}) & 4095 AS _spread"))
+    tie_break = f"hash({', '.join(timeline.columns)})"
     scanned = with_preceding(
-        timeline,
+        materialize(timeline),
         [key],
-        ["_time", "_side", "_spread"],
+        ["_time", "_side", tie_break],
         descending=comparison.startswith(">"),
         **{name: replace(summary, value=f"_{name}") for name, summary in summaries.items()},
     )
