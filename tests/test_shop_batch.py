@@ -106,10 +106,11 @@ def test_replaying_all_feeds_equals_one_write_at_a_time(spark, awkward_shop, out
         assert counts[table].rows_after == len(database.rows[table])
 
 
-def test_restored_tables_equal_the_originals(spark, awkward_shop, out_dir):
-    migration.restore_from_text_dump(spark, awkward_shop, out_dir)
+def test_restored_tables_equal_the_originals(spark, awkward_shop, empty_shop, out_dir):
+    profile = bag(migration.restore_from_text_dump(spark, awkward_shop, out_dir))
     for table in STORED_TABLES:
         assert sorted(map(str, written(out_dir, table.name))) == sorted(map(str, written(awkward_shop, table.name)))
+    assert bag(migration.restore_from_text_dump(spark, empty_shop, dump_dir=f"{out_dir}/dump")) == profile
 
 
 def test_every_order_line_is_published_or_quarantined_and_a_month_can_be_redone(spark, awkward_shop, tmp_path, out_dir):

@@ -21,6 +21,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.times import Moment, time_sql
 from tillhouse.imports import loading
 from tillhouse.imports.parsing import OTHER_TARGET, check_rows
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.chains import chain_ends
 from tillhouse.operators.constraints import with_parent
 from tillhouse.operators.ordered import Max, with_preceding, with_row_number
@@ -214,7 +215,7 @@ def _admit_categories_in_order(rows: DataFrame, stored: DataFrame) -> DataFrame:
             .agg(*exprs("min(seq) AS first", "max(if(attempt = 2, seq, NULL)) AS second"))
         )
         footing = materialize(
-            standing.join(materialize(earliest), "needs", "left").selectExpr(
+            splittable_join(standing, earliest, "needs", "left").selectExpr(
                 *standing.columns,
                 "needs IS NOT NULL AND coalesce(first > seq, true) AS stranded",
                 "if(first < seq AND coalesce(second > seq, true), first, NULL) AS only_support",
@@ -227,7 +228,7 @@ def _admit_categories_in_order(rows: DataFrame, stored: DataFrame) -> DataFrame:
         kept = footing.join(ends, "seq", "left").join(
             stranded, F.expr("coalesce(end_node, seq) = stranded_seq"), "anti"
         )
-        standing = materialize(kept.select(*standing.columns))
+        standing = kept.select(*standing.columns)
 
     births = footing.groupBy("category_id").agg(F.expr("min(seq) AS since"))
     existing = stored.select("category_id").unionByName(births, allowMissingColumns=True)

@@ -60,14 +60,22 @@ def column_profile(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def restore_from_text_dump(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Dump the stored tables as text to `dump/`, restore them, and return the restored columns' profile."""
+def restore_from_text_dump(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, dump_dir: str | None = None
+) -> DataFrame:
+    """Dump the stored tables as text to `dump/`, restore them, and return the restored columns' profile.
+
+    Given the `dump_dir` of a dump that exists already, it restores that one instead.
+    """
     shop = Shop(spark, data_dir)
-    output = Output.for_job("restore_from_text_dump", shop, STORED_TABLES, out_dir)
+    inputs = () if dump_dir else STORED_TABLES
+    output = Output.for_job("restore_from_text_dump", shop, inputs, out_dir, dump_dir=dump_dir)
     dump = output.subfolder("dump")
 
     def migrate(table: Table) -> DataFrame:
-        dump_table(shop.read(table), table, dump)
-        return column_profile(output.publish(table.name, restore_table(spark, dump.folder, table)), table)
+        if dump_dir is None:
+            dump_table(shop.read(table), table, dump)
+        restored = output.publish(table.name, restore_table(spark, dump_dir or dump.folder, table))
+        return column_profile(restored, table)
 
     return reduce(DataFrame.union, run_each(spark, migrate, STORED_TABLES))

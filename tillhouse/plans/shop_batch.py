@@ -12,6 +12,7 @@ from tillhouse.changes.addresses import apply_changes
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
 from tillhouse.concurrency import run_all, run_each
 from tillhouse.defaults import CATEGORY_ID, PERIOD_END, PERIOD_START, SNAPSHOT_TIME
+from tillhouse.functions import exprs
 from tillhouse.functions.times import Moment, as_datetime
 from tillhouse.operators.writes import insert
 from tillhouse.plans import orders, products
@@ -133,8 +134,16 @@ def _starting_tables(shop: Shop) -> dict[Table, DataFrame]:
 
 
 def _row_counts(before: Mapping[Table, DataFrame], after: Mapping[Table, DataFrame]) -> DataFrame:
-    def counted(tables: Mapping[Table, DataFrame], name: str) -> DataFrame:
-        counts = (rows.selectExpr(f"'{table.name}'", "count(*)") for table, rows in tables.items())
-        return reduce(DataFrame.union, counts).toDF("table_name", name)
-
-    return counted(before, "rows_before").join(counted(after, "rows_after"), "table_name")
+    """All tables counted in one aggregate. Each name is also listed once by itself, so empty tables show."""
+    spark = next(iter(before.values())).sparkSession
+    names = spark.sql("SELECT explode(split(:names, ' ')) AS table_name, 'listed' AS side", {"names": " ".join(TABLES)})
+    marks = [
+        rows.selectExpr(f"'{table.name}'", f"'{side}'")
+        for side, tables in (("before", before), ("after", after))
+        for table, rows in tables.items()
+    ]
+    return (
+        reduce(DataFrame.union, marks, names)
+        .groupBy("table_name")
+        .agg(*exprs("count_if(side = 'before') AS rows_before", "count_if(side = 'after') AS rows_after"))
+    )
