@@ -64,6 +64,7 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, object]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print its result or write it as Parquet."""
     parser = build_parser()
     parameters = vars(parser.parse_args(arguments))
     name, result_path, shown = (parameters.pop(option) for option in ("command", "result", "show"))

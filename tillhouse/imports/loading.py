@@ -59,6 +59,7 @@ def own_rows(checked: DataFrame, table: Table) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows that no rule has refused so far."""
     return rows.where("reason IS NULL")
 
 

@@ -57,14 +57,12 @@ def category_elasticity(
     )
 
 
-def product_demand(
+def _price_evidence(
     orders: DataFrame, order_details: DataFrame, products: DataFrame, price_history: DataFrame
 ) -> DataFrame:
-    """Every product with its `elasticity` and its expected `daily_units` at the current price.
+    """Per product, its `units` over `days` at a mean log price `mean_x`, and what they say of its elasticity.
 
-    Units in a period are taken as Poisson with a rate that is a power of the price, so periods without
-    sales count too. The exponent is one Newton step from zero, and is drawn toward the category's, and
-    that toward the shop's, the less information there is.
+    `pull` and `information` are the slope and the curvature of the log-likelihood at an elasticity of zero.
     """
     trading = orders.selectExpr("struct(min(order_date) AS opened, max(order_date) + INTERVAL 1 SECOND AS closed)")
     periods = (
@@ -78,7 +76,7 @@ def product_demand(
         )
         .where("selling_price > 0 AND valid_to > valid_from")
     )
-    sums = (
+    return (
         with_units_between(
             periods, ordered_lines(orders, order_details.where("quantity > 0")), units=("valid_from", "valid_to")
         )
@@ -95,6 +93,18 @@ def product_demand(
         )
         .selectExpr("*", "units_x - units * mean_x AS pull", "units * (mean_xx - mean_x * mean_x) AS information")
     )
+
+
+def product_demand(
+    orders: DataFrame, order_details: DataFrame, products: DataFrame, price_history: DataFrame
+) -> DataFrame:
+    """Every product with its `elasticity` and its expected `daily_units` at the current price.
+
+    Units in a period are taken as Poisson with a rate that is a power of the price, so periods without
+    sales count too. The exponent is one Newton step from zero, and is drawn toward the category's, and
+    that toward the shop's, the less information there is.
+    """
+    sums = _price_evidence(orders, order_details, products, price_history)
     evidence = materialize(products.join(sums, "product_id", "left").fillna(0, ["pull", "information"]))
 
     def shrunk(toward: str) -> str:

@@ -12,6 +12,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the named result; it cannot for estimates, models and turn-by-turn rules."""
     return name in _FILES
 
 

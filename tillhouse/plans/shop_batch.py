@@ -1,6 +1,6 @@
 """The jobs that bring all ten tables up to date."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,19 +67,16 @@ def run_shop_batch(
         lambda: output.publish_all({table.name: before[table] for table in _UNCHANGED_BY_FEEDS}),
     )
 
-    reports = {
-        queries.co_purchased_products: (product_id,),
-        queries.active_customer_orders: (),
-        queries.product_orders_by_category: (category_id, since),
-        queries.best_sellers: (),
-        queries.price_trend: (as_of, days, product_id),
-        queries.period_profit: (start, end, statuses),
-    }
-    folder = output.subfolder("reports")
-    run_each(
-        spark,
-        lambda report: folder.publish(report.__name__, report(spark, output.folder, *reports[report])),
-        reports,
+    _publish_reports(
+        output,
+        {
+            queries.co_purchased_products: {"product_id": product_id},
+            queries.active_customer_orders: {},
+            queries.product_orders_by_category: {"category_id": category_id, "since": since},
+            queries.best_sellers: {},
+            queries.price_trend: {"as_of": as_of, "days": days, "product_id": product_id},
+            queries.period_profit: {"start": start, "end": end, "statuses": statuses},
+        },
     )
     return _row_counts(before, {table: output.read(table.name, table.ddl) for table in before})
 
@@ -101,6 +98,16 @@ def _apply_product_updates(shop: Shop, output: Output) -> None:
     )
 
 
+def _publish_reports(output: Output, parameters: Mapping[Callable[..., DataFrame], dict[str, object]]) -> None:
+    """Run each report on the tables in `output`, and publish it there under its own name."""
+    folder = output.subfolder("reports")
+
+    def publish(report: Callable[..., DataFrame]) -> None:
+        folder.publish(report.__name__, report(output.spark, output.folder, **parameters[report]))
+
+    run_each(output.spark, publish, parameters)
+
+
 def replay_all_feeds(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, as_of: Moment | None = None
 ) -> DataFrame:

@@ -52,12 +52,15 @@ def thin_out_copies(stream: DataFrame, feed: Feed) -> DataFrame:
 def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give a stream that starts inside the block `count` partitions; it copies the setting when it starts."""
     with _setting_lock:
-        usual = shuffle_partitions(spark)
+        usual = spark.conf.get(SHUFFLE_PARTITIONS, None)
         spark.conf.set(SHUFFLE_PARTITIONS, count)
         try:
             yield
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+            if usual is None:
+                spark.conf.unset(SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 class StreamJob(ABC):
