@@ -1,5 +1,6 @@
 """Streams give the batch result across late rows, copies, restarts and a failure in the middle of a batch."""
 
+import os
 from collections import Counter
 from decimal import Decimal
 from itertools import count
@@ -74,7 +75,11 @@ def test_a_late_price_update_is_set_aside(spark, small_shop, tmp_path, out_dir):
 
     inbox = tmp_path / "inbox"
     for number, rows in enumerate([[update(5, 1, 30)], [update(3, 1, 99), update(4, 2, 16), update(6, 1, 20)]]):
-        write_rows(inbox / PRODUCT_UPDATES.name / f"{number}.parquet", PRODUCT_UPDATES, rows)
+        path = inbox / PRODUCT_UPDATES.name / f"{number}.parquet"
+        write_rows(path, PRODUCT_UPDATES, rows)
+        if number:
+            # A file that was written a month ago but arrives only now must still be read.
+            os.utime(path, (path.stat().st_mtime - 30 * 86_400,) * 2)
         history = PriceHistoryCapture.run(spark, small_shop, out_dir, str(inbox))
     assert dict(rows_of(history.select("seq", "selling_price"))) == {4: 15, 5: 20, 6: 30}
     late = PriceHistoryCapture(Shop(spark, small_shop), Output(spark, out_dir)).late

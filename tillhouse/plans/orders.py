@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.tables import DataDir, Shop, append_rows, table_path
 
 REJECTIONS = "order_rejections"
+SAVED_TABLES = (SHOP_ORDERS.name, ORDER_DETAILS.name, PRODUCT_CHARACTERISTICS.name, REJECTIONS)
 
 LOOKUP_TABLES = (schema.CUSTOMERS, schema.PRODUCTS, schema.CHARACTERISTIC_VALUES)
 _SAVE_INPUTS = (schema.ORDER_REQUESTS, *LOOKUP_TABLES, SHOP_ORDERS, ORDER_DETAILS, PRODUCT_CHARACTERISTICS)

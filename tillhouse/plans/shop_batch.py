@@ -82,20 +82,19 @@ def run_shop_batch(
 
 
 def _apply_order_requests(shop: Shop, output: Output) -> None:
+    if output.has(*orders.SAVED_TABLES):
+        return
     prepared = orders.prepare_to_save(shop, orders.validate_against(shop, shop.order_requests))
     output.publish_all(orders.tables_after_saving(shop, prepared))
 
 
 def _apply_product_updates(shop: Shop, output: Output) -> None:
     updates = products.pending_updates(shop)
-    logged = superseded_prices(shop.products, updates)
-    output.publish_all(
-        {
-            schema.PRODUCTS.name: assign(shop.products, last_assignments(updates)),
-            PRICE_HISTORY.name: insert(shop.price_history, logged, PRICE_HISTORY),
-            **products.update_records(shop),
-        }
-    )
+    tables = {schema.PRODUCTS.name: assign(shop.products, last_assignments(updates)), **products.update_records(shop)}
+    if not output.has(PRICE_HISTORY.name):
+        logged = superseded_prices(shop.products, updates)
+        tables[PRICE_HISTORY.name] = insert(shop.price_history, logged, PRICE_HISTORY)
+    output.publish_all(tables)
 
 
 def _publish_reports(output: Output, parameters: Mapping[Callable[..., DataFrame], dict[str, object]]) -> None:
@@ -103,7 +102,8 @@ def _publish_reports(output: Output, parameters: Mapping[Callable[..., DataFrame
     folder = output.subfolder("reports")
 
     def publish(report: Callable[..., DataFrame]) -> None:
-        folder.publish(report.__name__, report(output.spark, output.folder, **parameters[report]))
+        if not folder.has(report.__name__):
+            folder.publish(report.__name__, report(output.spark, output.folder, **parameters[report]))
 
     run_each(output.spark, publish, parameters)
 

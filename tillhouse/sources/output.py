@@ -61,6 +61,7 @@ class Output:
             raise ValueError(f"{self.folder} belongs to a different run, see {path}; choose a new folder")
 
     def subfolder(self, name: str) -> "Output":
+        """A folder inside this one, with the same guarantees."""
         return Output(self.spark, f"{self.folder}/{name}")
 
     def staging_path(self) -> str:
@@ -75,6 +76,10 @@ class Output:
             self.files.move(staged, path)
         return path
 
+    def has(self, *names: str) -> bool:
+        """Whether all these tables are published, so that a resumed job can skip the work behind them."""
+        return all(self.files.exists(table_path(self.folder, name)) for name in names)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table once, laid out as in a data folder, and return a scan of it."""
         path = self.write_once(table_path(self.folder, name), rows.write.parquet)
