@@ -1,7 +1,7 @@
 """Connected groups of a graph that is given as a table of links between bigint nodes."""
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from tillhouse.functions import exprs
 from tillhouse.operators.chains import chain_ends
 from tillhouse.sources.scratch import materialize
 
-# At Spark's default of 10,000 rows per Arrow batch, a task holds two million links at a time.
-_BATCHES_PER_CHUNK = 200
+# How many links a task holds in memory at a time.
+LINKS_PER_CHUNK = 1_000_000
 
 
 def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -21,44 +21,71 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Each pass hangs every node under its lowest neighbour and shrinks the trees that result into their
     roots. Two passes at least halve the nodes that still have links, and no step gathers the neighbours
-    of a node, so neither long chains nor hubs hold the job up.
+    of a node, so neither long chains nor hubs hold the job up. The last pass is the one that has no more
+    than a chunk of links left.
     """
-    edges = _as_stars(links, left, right)
+    edges = _distinct_edges(links, left, right)
     members = edges.selectExpr("high AS node", "low AS group_id").limit(0)
-    while not edges.isEmpty():
-        hooks = materialize(edges.groupBy("high").agg(F.expr("min(low) AS low")))
-        roots = chain_ends(hooks, "high", "low")
-        moved = members.join(roots.toDF("group_id", "root"), "group_id", "left")
-        members = materialize(moved.selectExpr("node", "coalesce(root, group_id) AS group_id").union(roots))
-        between = edges.join(roots.toDF("low", "low_root"), "low", "left").join(roots, "high")
-        edges = _as_stars(between, "coalesce(low_root, low)", "end_node")
+    while chunks := ceil(edges.count() / LINKS_PER_CHUNK):
+        stars = _as_stars(edges.coalesce(chunks))
+        if chunks == 1:
+            members = _moved_to_roots(members, stars.select("high", "low"))
+            break
+        stars = materialize(stars)
+        roots = chain_ends(materialize(stars.groupBy("high").agg(F.expr("min(low) AS low"))), "high", "low")
+        members = _moved_to_roots(members, roots)
+        between = stars.join(roots.toDF("low", "low_root"), "low", "left").join(roots, "high")
+        edges = _distinct_edges(between, "coalesce(low_root, low)", "end_node")
     leaders = members.select("group_id").distinct().selectExpr("group_id AS node", "group_id")
     return members.union(leaders).toDF(left, "group_id")
 
 
-def _as_stars(links: DataFrame, left: str, right: str) -> DataFrame:
+def lowest_reached(links: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For links held in memory, as two rows of node numbers, the lowest node that each node reaches."""
+    leader = np.arange(n_nodes)
+    while (links := links.compress(links[0] != links[1], axis=1)).size:
+        np.minimum.at(leader, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(leader, onward := leader[leader]):
+            leader = onward
+        links = leader[links]
+    return leader
+
+
+def _distinct_edges(links: DataFrame, left: str, right: str) -> DataFrame:
+    edges = links.selectExpr(f"least({left}, {right}) AS low", f"greatest({left}, {right}) AS high")
+    return materialize(edges.where("low < high").distinct())
+
+
+def _moved_to_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    moved = members.join(roots.toDF("group_id", "root"), "group_id", "left")
+    return materialize(moved.selectExpr("node", "coalesce(root, group_id) AS group_id").union(roots))
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
     """Links `low` < `high` that connect the same nodes, shortened as far as each task can see.
 
-    Like a combiner, a task replaces its own links by one link from each node to the lowest node that
-    they lead it to. Once little of a graph is left, this saves most of the remaining passes.
+    Like a combiner, a task replaces a chunk of its links by one link from each node to the lowest node
+    that they lead it to.
     """
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-            nodes, places = np.unique(ends, return_inverse=True)
-            places = places.reshape(ends.shape)
-            leader = np.arange(len(nodes))
-            while (places := places[:, places[0] != places[1]]).size:
-                np.minimum.at(leader, places.max(axis=0), places.min(axis=0))
-                while not np.array_equal(leader, onward := leader[leader]):
-                    leader = onward
-                places = leader[places]
-            follows = nodes[leader] != nodes
-            yield pa.record_batch({"low": nodes[leader][follows], "high": nodes[follows]})
+    def stars_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        nodes, places = np.unique(ends, return_inverse=True)
+        lowest = nodes[lowest_reached(places.reshape(ends.shape), len(nodes))]
+        return pa.record_batch({"low": lowest, "high": nodes}).filter(lowest != nodes)
 
-    edges = links.selectExpr(f"least({left}, {right}) AS low", f"greatest({left}, {right}) AS high")
-    return materialize(edges.where("low < high").distinct().mapInArrow(shorten, "low bigint, high bigint"))
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            held += len(batch)
+            if held > LINKS_PER_CHUNK:
+                yield stars_of(chunk)
+                chunk, held = [], 0
+        if chunk:
+            yield stars_of(chunk)
+
+    return edges.mapInArrow(shorten, "low bigint, high bigint")
 
 
 def links_by_shared_key(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
