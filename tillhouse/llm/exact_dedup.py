@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import exprs
 from tillhouse.llm.frames import WHITESPACE, names_except, packed, quoted, whole_text
 from tillhouse.operators.slices import MAX_SLICES, range_slice
 from tillhouse.session import shuffle_partitions
@@ -19,8 +20,9 @@ from tillhouse.sources.scratch import materialize
 
 VERDICT = ("keep_id", "group_size", "kept", "text_sha256")
 
-# A splitter holds the start of a text. Hashes part the texts that start alike, and then the copies of one text.
-_SPLITTER = ("substring(content, 1, 64)", "xxhash64(content)", "xxhash64(doc_id)")
+# To keep splitters short, the order puts a hash between the start of a text and the rest of it.
+_LEADING_ORDER = ("substring(content, 1, 64)", "xxhash64(content)")
+_SPLITTER = (*_LEADING_ORDER, "xxhash64(doc_id)")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def _sorted_runs(rows: DataFrame, keep_text: bool) -> DataFrame:
     dealt = ranged.drop("content").repartitionById(slices, "range").withColumn("content", normalised_bytes())
     ranked = dealt.withColumns({"shortness": -F.length(whole_text()), "no_id": F.isnull("doc_id")})
 
-    by_content = Window.partitionBy("range").orderBy("content", "shortness", "no_id", "doc_id")
+    by_content = Window.partitionBy("range").orderBy(*exprs(*_LEADING_ORDER), "content", "shortness", "no_id", "doc_id")
     compared = ranked.withColumns(
         {
             "place": F.row_number().over(by_content),
