@@ -49,7 +49,7 @@ class MixPlan:
         rate = f"least({self.max_copies}D, exp(tilt + {self.slope!r}D * length_class))"
         return (
             measured.join(plan, F.expr("source <=> planned_source"))
-            .withColumn("rate", F.expr(f"round(coalesce(fixed_rate, {rate}), 9)"))
+            .withColumn("rate", F.expr(f"round(coalesce(fixed_rate, {rate}), 12)"))
             .withColumn("priority", F.expr("try_divide(draw * (1 - rate % 1), (1 - draw) * (rate % 1))"))
         )
 

@@ -51,7 +51,8 @@ def sanitise(docs: DataFrame, *, threshold: float = 0.95, context_terms: int = 1
     def public(span: Column) -> Column:
         return F.struct(_kind(span).alias("kind"), *(span[name].cast("bigint").alias(name) for name in ("start", "end")))
 
-    return marked.select("row.*", F.transform("found", public).alias("spans"), _spliced().alias("sanitised_text"))
+    result = marked.withColumns({"spans": F.transform("found", public), "sanitised_text": _spliced()})
+    return result.select("row.*", *RESULT)
 
 
 def disclosing_terms(

@@ -144,7 +144,8 @@ class _Cutter:
                 shard = pa.concat_batches([*handed_on, unsettled[part]])
                 copies = _Copies(shard["passage"], shard["key"].to_numpy(), shard["start"].to_numpy())
                 rows, skipped, lengths = self._long_matches(copies)
-                yield _intervals(shard["key"].take(rows), shard["start"].to_numpy()[rows] + skipped, lengths)
+                found = _intervals(shard["key"].take(rows), shard["start"].to_numpy()[rows] + skipped, lengths)
+                yield found.filter(rows >= sum(map(len, handed_on)))
                 routes = shard["route"].to_numpy()
                 handed_on = [shard.take(copies.first_rows[routes[copies.first_rows] == routes[-1]])]
 
