@@ -1,9 +1,10 @@
 """A toxicity classifier: a factorization machine over hashed terms.
 
-    log odds = bias + sum of w[i] + sum over pairs i < j of <v[i], v[j]> / sqrt(number of terms)
+    log odds = bias + x * (sum of w[i]) + x^2 * (sum over pairs i < j of <v[i], v[j]>)
 
-over the distinct terms of a text. The pair sum learns what no additive weight can, such as a word that is an
-insult only beside the name of a group. It takes linear time, as half of (sum of v)^2 minus the sum of v^2.
+over the distinct terms of a text, where x falls with the square root of their number. The pair sum learns what no
+additive weight can, such as a word that is an insult only beside the name of a group. It takes linear time, as
+half of (sum of v)^2 minus the sum of v^2.
 
 Spark hashes the terms of the examples and counts them by label. Only the buckets that say something about the
 label, or that are common enough to do so in pairs, get parameters. The examples, reduced to those buckets, are
@@ -12,6 +13,7 @@ small enough to fit on the driver. Scoring is a map over all documents.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +36,19 @@ from tillhouse.sources.scratch import materialize, short_lived_tables
 
 HASH_BITS = 24
 # A longer term also counts as its first bytes, which lets forms of a word that training never saw share its weight.
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
+# A text with this many distinct terms has an x of 1.
+USUAL_TERMS = 512
 # The chi-squared statistic that one in a thousand unrelated buckets reaches.
 MIN_ASSOCIATION = 10.8
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted. The driver holds `max_examples` rows of at most the selected buckets."""
+    """How the machine is fitted. The driver holds `max_examples` rows of at most the selected buckets.
+
+    Each step hides a share `dropout` of the terms, so that no insult learns to rely on the company of others.
+    """
 
     max_examples: int = 50_000
     telling_buckets: int = 4096
@@ -49,12 +56,26 @@ class Training:
     rank: int = 4
     steps: int = 600
     batch_size: int = 512
+    dropout: float = 0.3
     learning_rate: float = 0.1
-    weight_penalty: float = 0.4
-    factor_penalty: float = 3.0
+    weight_penalty: float = 0.25
+    factor_penalty: float = 20.0
     seed: int = 0
 
 
+class Features(NamedTuple):
+    """For some texts, the numbers of their terms that have parameters, their offsets in these, and each text's x."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
+    x: np.ndarray
+
+    @classmethod
+    def of(cls, index: HashIndex, buckets: np.ndarray, offsets: np.ndarray) -> "Features":
+        found, numbers = index.find(buckets)
+        return cls(numbers, np.searchsorted(found, offsets), np.sqrt(USUAL_TERMS / np.maximum(np.diff(offsets), 64)))
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """The sorted `buckets` that have parameters, a weight and a row of `factors` for each, and the bias."""
@@ -73,29 +94,29 @@ class FactorizationMachine:
         index = HashIndex(self.buckets)
 
         def compute(batch: pa.Array) -> Columns:
-            return {"score": self._forward(*_known(index, *_term_buckets(batch)))[0]}
+            return {"score": self._forward(Features.of(index, *_term_buckets(batch)))[0]}
 
         return with_computed(docs, F.make_valid_utf8(whole_text()), compute, "score double")
 
-    def _forward(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's probability, the sum of its terms' factors, and the scale of its pair sum."""
-        scales = 1 / np.sqrt(np.maximum(np.diff(offsets), 1))
-        table = np.column_stack([self.weights, np.square(self.factors).sum(axis=1), self.factors])
-        sums, filled = np.zeros((len(scales), table.shape[1])), np.diff(offsets) > 0
-        sums[filled] = np.add.reduceat(table.take(terms, axis=0), offsets[:-1][filled])
-        log_odds = self.bias + sums[:, 0] + 0.5 * scales * (np.square(sums[:, 2:]).sum(axis=1) - sums[:, 1])
-        return np.exp(-np.logaddexp(0, -log_odds)), sums[:, 2:], scales
-
-    def gradients(self, terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, features: Features, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean log loss, with respect to the bias, the weights and the factors."""
-        probabilities, factor_sums, scales = self._forward(terms, offsets)
-        errors, counts = (probabilities - labels) / len(labels), np.diff(offsets)
+        (terms, offsets, x), (probabilities, factor_sums) = features, self._forward(features)
+        errors = (probabilities - labels) / len(labels)
 
         def by_term(per_text: np.ndarray) -> np.ndarray:
-            return np.bincount(terms, per_text.repeat(counts), len(self.buckets)).astype(float)
+            return np.bincount(terms, per_text.repeat(np.diff(offsets)), len(self.buckets)).astype(float)
+
+        toward = np.column_stack([by_term(errors * x**2 * column) for column in factor_sums.T])
+        return [errors.sum(keepdims=True), by_term(errors * x), toward - self.factors * by_term(errors * x**2)[:, None]]
 
-        toward = np.column_stack([by_term(errors * scales * column) for column in factor_sums.T])
-        return [errors.sum(keepdims=True), by_term(errors), toward - self.factors * by_term(errors * scales)[:, None]]
+    def _forward(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probability, and the sum of its terms' factors."""
+        terms, offsets, x = features
+        table = np.column_stack([self.weights, np.square(self.factors).sum(axis=1), self.factors])
+        sums, filled = np.zeros((len(x), table.shape[1])), np.diff(offsets) > 0
+        sums[filled] = np.add.reduceat(table.take(terms, axis=0), offsets[:-1][filled])
+        log_odds = self.bias + x * sums[:, 0] + x**2 * (np.square(sums[:, 2:]).sum(axis=1) - sums[:, 1]) / 2
+        return np.exp(-np.logaddexp(0, -log_odds)), sums[:, 2:]
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
@@ -118,30 +139,29 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         index = HashIndex(buckets)
 
         def reduce_terms(lists: pa.Array) -> Columns:
-            return {"terms": list_array(*_known(index, *list_parts(lists)))}
+            terms, offsets, x = Features.of(index, *list_parts(lists))
+            return {"terms": list_array(terms, offsets), "x": x}
 
         keyed = examples.withColumn("key", F.xxhash64("terms", "label"))
-        reduced = with_computed(keyed, F.col("terms"), reduce_terms, "terms array<int>")
+        reduced = with_computed(keyed, F.col("terms"), reduce_terms, "terms array<int>, x double")
         rows = reduced.orderBy("key").limit(training.max_examples).toArrow()
-    return _descend(buckets, *list_parts(rows["terms"].combine_chunks()), rows["label"].to_numpy(), training)
+    features = Features(*list_parts(rows["terms"].combine_chunks()), rows["x"].to_numpy())
+    return _descend(buckets, features, rows["label"].to_numpy(), training)
 
 
 def _term_buckets(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of each text's lower-case terms and stems, and the offsets of the texts in them."""
     texts = Texts(pc.utf8_lower(batch))
     terms = texts.terms()
-    owners, long = terms.owners, terms.ends - terms.starts > STEM_BYTES
-    stems = terms._replace(starts=terms.starts[long], ends=terms.starts[long] + STEM_BYTES)
-    buckets = np.concatenate([texts.hashes(terms), ~texts.hashes(stems)]) & (1 << HASH_BITS) - 1
-    keys = np.sort(np.concatenate([owners, owners[long]]) << HASH_BITS | buckets)
-    keys = keys[run_starts(keys)]
-    return keys & (1 << HASH_BITS) - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << HASH_BITS)
-
-
-def _known(index: HashIndex, buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's buckets that have parameters, by their numbers."""
-    found, numbers = index.find(buckets)
-    return numbers, np.searchsorted(found, offsets)
+    owners, mask = terms.owners << HASH_BITS, (1 << HASH_BITS) - 1
+    keys = [owners | texts.hashes(terms) & mask]
+    for size in STEM_BYTES:
+        long = np.flatnonzero(terms.ends - terms.starts > size)
+        stems = terms._replace(starts=terms.starts[long], ends=terms.starts[long] + size)
+        keys.append(owners[long] | ~texts.hashes(stems) & mask)
+    ordered = np.sort(np.concatenate(keys))
+    distinct = ordered[run_starts(ordered)]
+    return distinct & mask, np.searchsorted(distinct, np.arange(len(texts) + 1) << HASH_BITS)
 
 
 def _select_buckets(examples: DataFrame, training: Training) -> np.ndarray:
@@ -166,24 +186,31 @@ def _select_buckets(examples: DataFrame, training: Training) -> np.ndarray:
     return np.unique(chosen.select("bucket").toArrow()["bucket"].to_numpy()).astype(np.int64)
 
 
-def _descend(
-    buckets: np.ndarray, terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: Training
-) -> FactorizationMachine:
-    """Minimise log loss by Adam on mini-batches, with a lasso on the weights and a ridge on the factors."""
+def _descend(buckets: np.ndarray, examples: Features, labels: np.ndarray, training: Training) -> FactorizationMachine:
+    """Minimise log loss by Adam on mini-batches, with a lasso on the weights and a ridge on the factors.
+
+    Weights stay at or above 0. Otherwise common words stand in for the bias, and texts that lack them look toxic.
+    """
     random = np.random.default_rng(training.seed)
     bias = np.array([np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)) if len(labels) else -np.inf])
-    weights, factors = np.zeros(len(buckets)), random.normal(0, 0.05, (len(buckets), training.rank))
+    weights, factors = np.zeros(len(buckets)), random.normal(0, 0.02, (len(buckets), training.rank))
     model = FactorizationMachine(buckets, bias, weights, factors)
-    parameters, sizes = (bias, weights, factors), np.diff(offsets)
+    parameters, sizes = (bias, weights, factors), np.diff(examples.offsets)
     momenta, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(training.steps if len(labels) else 0):
         rows = random.choice(len(labels), min(training.batch_size, len(labels)), replace=False)
-        gradients = model.gradients(terms[ranges(offsets[rows], sizes[rows])], offsets_of(sizes[rows]), labels[rows])
-        gradients[1] += training.weight_penalty / len(labels) * np.sign(weights)
+        terms = examples.terms[ranges(examples.offsets[rows], sizes[rows])]
+        shown = random.random(len(terms)) >= training.dropout
+        batch = Features(terms[shown], offsets_of(shown)[offsets_of(sizes[rows])], examples.x[rows])
+        gradients = model.gradients(batch, labels[rows])
+        gradients[1] += training.weight_penalty / len(labels)
         gradients[2] += training.factor_penalty / len(labels) * factors
         pace = training.learning_rate * (1 - step / training.steps)
-        for values, gradient, momentum, square in zip(parameters, gradients, momenta, squares):
+        # Every factor enters many pairs, so the factors take shorter steps.
+        paces = pace, pace, pace / 4
+        for values, gradient, momentum, square, pace in zip(parameters, gradients, momenta, squares, paces):
             momentum += 0.1 * (gradient - momentum)
             square += 0.01 * (np.square(gradient) - square)
             values -= pace * momentum / (np.sqrt(square) + 1e-8)
+        np.maximum(weights, 0, out=weights)
     return model
