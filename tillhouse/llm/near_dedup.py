@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, with prefix trees, and the groups of near copies that it links.
 
-1. Shingles have one global order, rare ones first. Two similar sets must share one of the first few shingles
-   of each, their *prefixes*, so only prefix shingles are shuffled, and filtered by size and position.
+1. Shingles have one global order, rare ones first. Two similar sets must share several of the first shingles
+   of each, their *prefixes*, so only prefix shingles are shuffled, and filtered by size, position and number.
 2. The texts that share a prefix shingle go to the *block* of the least of them. Near copies share most of their
    prefix, yet meet in only a few blocks. A pair belongs to the block that owns its first common shingle.
 3. A block is cut into *parts* of bounded size. A task stores one part in a prefix tree and probes it with
@@ -55,6 +55,9 @@ TEXT_WEIGHT = 512
 
 # A token is a shingle's hash below its level of frequency, so that the order of the numbers is the global order.
 _HASH_BITS = 59
+# A prefix is this much longer than one common token needs, and so holds as many more common tokens.
+_SPARE_TOKENS = 2
+_TOKENS_PER_SPARE = 32
 _IDENTITY = ["key", "check"]
 _LEADER = "min(struct(doc_id IS NULL AS no_id, doc_id, key, check)) AS leader"
 
@@ -138,6 +141,11 @@ def _candidates(rows: DataFrame, join: "_Join") -> DataFrame:
         OR (lag(key) OVER ({by_size}) != key
             AND max(reach) OVER ({by_size} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= size) AS viable"""
     entries = materialize(prefixes.selectExpr("*", viable).where("viable").drop("viable"))
+    # Unrelated texts share a shingle now and then, and more often the larger the corpus, but seldom many.
+    overlap = f"(size * {join.percent:d}L + 99) DIV 100"
+    needed = f"least({overlap}, {_SPARE_TOKENS + 1} + {overlap} DIV {_TOKENS_PER_SPARE})"
+    promising = entries.groupBy("key", "size").count().where(f"count >= {needed}").select("key")
+    entries = materialize(splittable_join(entries, promising, "key", "semi"))
 
     spans = exprs("min(key) AS block", "max(key) AS last", "min(size) AS least_size", "max(reach) AS most_reach")
     shared = entries.groupBy("token").agg(*spans).where("block < last")
@@ -200,16 +208,17 @@ class _Join:
         return HashIndex(hashes), np.clip(np.log2(counts).astype(np.int64), 1, 15)
 
     def prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """An entry per prefix token. `reach` is the largest partner that could have it as first common token."""
+        """An entry per prefix token. `reach` is the largest partner with which it may be an early common token."""
         for batch in batches:
             firsts = np.unique(batch["key"].to_numpy(), return_index=True)[1]
             for part in bounded_slices(byte_sizes(batch["text"])[firsts]):
                 distinct = batch.take(firsts[part])
                 tokens, offsets = _shingle_sets(distinct["text"], self.shingle_words, self._levels)
                 sizes = np.diff(offsets)
-                lengths = np.minimum(sizes, sizes * (100 - self.percent) // 100 + 1)
+                spare = _SPARE_TOKENS + sizes // _TOKENS_PER_SPARE
+                lengths = np.minimum(sizes, sizes * (100 - self.percent) // 100 + 1 + spare)
                 at, sizes = ranges(offsets[:-1], lengths), sizes.repeat(lengths)
-                reach = (offsets[1:].repeat(lengths) - at) * (100 + self.percent) // self.percent - sizes
+                reach = ((offsets[1:] + spare).repeat(lengths) - at) * (100 + self.percent) // self.percent - sizes
                 keys, reach = distinct["key"].to_numpy().repeat(lengths), np.minimum(reach, (1 << 31) - 1)
                 yield pa.record_batch(
                     {"token": tokens[at], "key": keys, "size": sizes.astype(np.int32), "reach": reach.astype(np.int32)}
