@@ -166,18 +166,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) ->
     return with_computed(docs, F.make_valid_utf8(whole_text()), lambda texts: shared.value.encode(texts), ddl)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, *, packed_ids: bool = False) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes of `token_ids`; empty for null. An id that the vocabulary lacks fails the job.
 
-    The result is binary because a slice of a text's tokens may begin or end inside a character. With `packed_ids`,
-    the ids are also added as little-endian unsigned 32-bit integers, the form that trainers map to memory.
+    The result is binary because a slice of a text's tokens may begin or end inside a character.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(token_ids: pa.Array) -> Columns:
-        ids, offsets = list_parts(token_ids)
+        return {"decoded": shared.value.decode(token_ids)}
+
+    return with_computed(encoded, F.col("token_ids"), compute, "decoded binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like `encode` and then `decode`, in one step. Adds `n_tokens`, `packed_ids` and `decoded`.
+
+    The ids are packed as little-endian unsigned 32-bit integers, the form that trainers map to memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(texts: pa.Array) -> Columns:
+        encoded = shared.value.encode(texts)
+        ids, offsets = list_parts(encoded["token_ids"])
         packed = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
-        return {"decoded": shared.value.decode(token_ids), "packed_ids": packed}
+        return {**encoded, "packed_ids": packed, "decoded": shared.value.decode(encoded["token_ids"])}
 
-    ddl = "decoded binary" + (", packed_ids binary" if packed_ids else "")
-    return with_computed(encoded, F.col("token_ids"), compute, ddl)
+    return with_computed(docs, F.make_valid_utf8(whole_text()), compute, "n_tokens bigint, packed_ids binary, decoded binary")

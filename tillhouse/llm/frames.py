@@ -54,8 +54,10 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     @F.arrow_udf(schema)
-    def computed(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([part_of(values[part]) for part in bounded_slices(_sizes(values))])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in bounded_slices(_sizes(values)):
+                yield part_of(values[part])
 
     return rows.select(*map(quoted, names_except(rows, schema.names)), F.inline(F.array(computed(source))))
 

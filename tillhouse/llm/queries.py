@@ -67,9 +67,7 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary, offsets=False)
-    return bpe.decode(encoded, vocabulary, packed_ids=True).select(
+    return bpe.round_trip(_texts(spark, data_dir), read_vocabulary(tokenizer_dir)).select(
         "doc_id", "n_tokens", _digest("packed_ids").alias("ids_sha256"), _digest("decoded").alias("decoded_sha256")
     )
 
