@@ -87,6 +87,8 @@ SMALL = {
     ],
 }
 
+ALL_BLOCKED = SMALL | {"customers": [(*row[:-1], True) for row in SMALL["customers"]]}
+
 
 class _AwkwardShop:
     """Random rows with all that the tables allow: keys that hold a third of the rows, ties, times on the

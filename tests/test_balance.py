@@ -3,9 +3,8 @@
 import pytest
 
 from tests.helpers import frame, physical_plan, rows_of
-from tillhouse.operators.balance import splittable_join
-from tillhouse.schema import IMPORT_ROWS
-from tillhouse.streaming.job import thin_out_copies
+from tillhouse.operators.balance import key_ranges, looked_up, splittable_join
+from tillhouse.sources.scratch import materialize
 
 # Makes a few thousand rows count as too many to broadcast, in a session that does not force skew handling.
 AS_IF_LARGE = {
@@ -45,6 +44,15 @@ def test_a_splittable_join_treats_nulls_like_a_plain_one(spark, how):
     assert set(rows_of(splittable_join(left, right, "key", how))) == set(rows_of(left.join(right, "key", how)))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    thinned = thin_out_copies(spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS seq"), IMPORT_ROWS)
-    assert rows_of(thinned.selectExpr("count(DISTINCT seq)", "count_if(seq = 0)")) == [(20_001, 4)]
+def test_a_lookup_pushes_the_key_ranges_of_the_increment_into_the_scan(spark):
+    increment = frame(spark, "id bigint", [(5,), (9,), (None,), (2**40,)])
+    found = looked_up(materialize(spark.range(100)), increment, "id")
+    assert sorted(rows_of(found)) == [(5,), (9,)]
+    assert "GreaterThanOrEqual(id,5),LessThanOrEqual(id,9)" in physical_plan(found)
+
+
+def test_scattered_keys_are_covered_by_a_bounded_number_of_ranges(spark):
+    increment = spark.range(1000).selectExpr("xxhash64(id) AS id", "bigint(NULL) AS other")
+    ranges = key_ranges(increment, "id", "other")
+    assert (ranges["id"].count("BETWEEN"), ranges["other"]) == (32, "false")
+    assert increment.where(ranges["id"]).count() == 1000

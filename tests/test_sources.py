@@ -76,6 +76,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert lasting.count() == 3
 
 
+def test_a_loop_frees_the_table_of_its_last_pass_but_never_its_input(spark, small_shop):
+    stored = Shop(spark, small_shop).products
+    first = materialize(stored, replacing=stored)
+    paths = [table.inputFiles()[0].removeprefix("file://") for table in (stored, first)]
+    assert materialize(first, replacing=first).count() == 3
+    assert [os.path.exists(path) for path in paths] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -83,13 +91,21 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         shared_folder(session)
 
 
-def test_a_batch_table_ignores_retries_and_reads_from_its_last_snapshot(spark, out_dir):
-    table = BatchTable(Output(spark, out_dir), "sums", "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), 3)
-    table.start_from(spark.range(100, 101))
-    for batch_id in (0, 1, 1, 2, 3):
+def test_a_batch_table_ignores_retries_and_merges_earlier_batches(spark, out_dir):
+    table = BatchTable(Output(spark, out_dir), "sums", "id bigint", "id", lambda rows: rows.selectExpr("sum(id) AS id"))
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.append(spark.range(batch_id + 1, batch_id + 2), batch_id)
-    assert [table.read(before).first()[0] for before in (0, 2, 3, None)] == [100, 103, 106, 110]
-    assert sorted(rows_of(table.entries())) == [(4,), (106,)]
+    assert [table.read(before).first()[0] for before in (0, 2, 3, 4, None)] == [None, 3, 6, 10, 15]
+    assert sorted(rows_of(table.entries())) == [(5,), (10,)]
+
+
+def test_the_files_that_a_batch_reads_stay_few_over_fifty_batches(spark, out_dir):
+    table, files_read = BatchTable(Output(spark, out_dir), "ids", "id bigint", "id"), []
+    for batch_id in range(50):
+        files_read.append(len(table.entries(before=batch_id).inputFiles()))
+        table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert max(files_read) <= 8
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(50)]
 
 
 def test_replacing_a_month_leaves_the_other_months_alone(spark, out_dir):

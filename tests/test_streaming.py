@@ -8,8 +8,9 @@ from itertools import count
 import pytest
 
 from tests.helpers import at, bag, expected, rows_of
-from tests.shops import AWKWARD, PASSWORD, write_rows
-from tillhouse.schema import CUSTOMERS, PRODUCT_UPDATES
+from tests.shops import ALL_BLOCKED, AWKWARD, PASSWORD, SMALL, write_rows, write_shop
+from tillhouse.reports import queries
+from tillhouse.schema import CUSTOMERS, ORDER_REQUESTS, PRODUCT_UPDATES
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import Shop
@@ -50,25 +51,67 @@ def test_a_half_written_batch_is_finished_on_restart(spark, awkward_shop, tmp_pa
         raise InterruptedError("stopped")
 
     deliver(job, inbox, 0)
-    job.run(spark, awkward_shop, out_dir, str(inbox))
+    job.caught_up(spark, awkward_shop, out_dir, str(inbox))
     deliver(job, inbox, 1)
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
         patched.setattr(BatchTable, "append", write_one_table_then_fail)
-        job.run(spark, awkward_shop, out_dir, str(inbox))
-    result = job.run(spark, awkward_shop, out_dir, str(inbox))
+        job.caught_up(spark, awkward_shop, out_dir, str(inbox))
+    result = job.caught_up(spark, awkward_shop, out_dir, str(inbox)).result()
     assert bag(result) == Counter(expected(awkward_shop, MERGING_JOBS[job]))
 
 
-def test_intake_against_large_tables_adds_each_new_link_once(spark, awkward_shop, out_dir, monkeypatch):
-    monkeypatch.setattr("tillhouse.streaming.orders.SMALL_TABLE_BYTES", 0)
-    job = OrderIntake(Shop(spark, awkward_shop), Output(spark, out_dir))
-    job.backfill()
-    job.backfill()
-    assert len(job.output.files.matching(f"{out_dir}/shop_orders/batch=*")) == 3
+def test_a_backlog_of_files_is_read_where_it_lies_in_bounded_batches(spark, awkward_shop, tmp_path, out_dir):
+    for part in range(5):
+        path = tmp_path / "order_requests.parquet" / f"{part}.parquet"
+        write_rows(path, ORDER_REQUESTS, AWKWARD["order_requests"][part::5])
+    for _ in range(2):
+        job = OrderIntake.caught_up(spark, [tmp_path, awkward_shop], out_dir, None, batch_bytes=1)
+    assert job.orders.batches == 5 and not os.path.exists(f"{out_dir}/deliveries")
     assert bag(job.result()) == Counter(expected(awkward_shop, "stream_order_intake"))
     assert bag(job.links.read()) == Counter(row[:2] for row in expected(awkward_shop, "link_product_characteristics"))
 
 
+@pytest.mark.parametrize("stopped_at", ["order_details", "product_characteristics", "order_rejections", "shop_orders"])
+def test_an_order_is_seen_whole_or_not_at_all_wherever_intake_stops(spark, tmp_path, out_dir, monkeypatch, stopped_at):
+    inbox, write_once = str(tmp_path / "inbox"), Output.write_once
+    write_rows(f"{inbox}/order_requests/0.parquet", ORDER_REQUESTS, SMALL["order_requests"])
+    before = write_shop(tmp_path / "before", **SMALL)
+    all_blocked = write_shop(tmp_path / "after", **ALL_BLOCKED)
+
+    def stop(output, path, write):
+        if path.endswith(f"/{stopped_at}/batch=0"):
+            raise InterruptedError("stopped")
+        return write_once(output, path, write)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(Output, "write_once", stop)
+        OrderIntake.caught_up(spark, before, out_dir, inbox)
+    stopped = OrderIntake(Shop(spark, before), Output(spark, out_dir))
+    assert stopped.result().isEmpty() and stopped.live_shop().order_details.isEmpty()
+
+    resumed = OrderIntake.caught_up(spark, all_blocked, out_dir, inbox)
+    outcomes = resumed.result().select("request_id", "reason", "line_count")
+    assert sorted(rows_of(outcomes)) == [(1, None, 1), (2, None, 2)]
+
+
+def test_a_streamed_order_shows_in_the_reports_and_earns_profit_once_approved(spark, tmp_path, out_dir):
+    stored = {"shop_orders": [("a", 1, at("2023-01-02"), "Received")], "order_details": [("a", 3, 7)]}
+    shop = write_shop(tmp_path / "shop", **SMALL, **stored)
+    intake = OrderIntake.caught_up(spark, shop, out_dir, None)
+
+    def profit():
+        return queries.period_profit(spark, [out_dir, shop], "2023-01-01", "2023-02-01").first().profit
+
+    assert rows_of(queries.best_sellers(spark, [out_dir, shop])) == [("Tray", 7), ("Kettle", 4), ("Ladle", 1)]
+    assert profit() is None
+    intake.set_status("Payment Approved", "true")
+    assert profit() == 4 * 10 + 10
+    intake.set_status("Shipped", "customer_id = 2")
+    assert (profit(), intake.live_shop().orders.count()) == (2 * 10, 3)
+    with pytest.raises(ValueError, match="unknown status"):
+        intake.set_status("Lost", "true")
+
+
 def test_a_late_price_update_is_set_aside(spark, small_shop, tmp_path, out_dir):
     def update(seq, product_id, price):
         return (seq, at("2023-01-01"), product_id, None, None, Decimal(price))
@@ -80,7 +123,7 @@ def test_a_late_price_update_is_set_aside(spark, small_shop, tmp_path, out_dir):
         if number:
             # A file that was written a month ago but arrives only now must still be read.
             os.utime(path, (path.stat().st_mtime - 30 * 86_400,) * 2)
-        history = PriceHistoryCapture.run(spark, small_shop, out_dir, str(inbox))
+        history = PriceHistoryCapture.caught_up(spark, small_shop, out_dir, str(inbox)).result()
     assert dict(rows_of(history.select("seq", "selling_price"))) == {4: 15, 5: 20, 6: 30}
     late = PriceHistoryCapture(Shop(spark, small_shop), Output(spark, out_dir)).late
     assert rows_of(late.read()) == [update(3, 1, 99)]
@@ -89,7 +132,7 @@ def test_a_late_price_update_is_set_aside(spark, small_shop, tmp_path, out_dir):
 def test_staging_survives_a_restart_and_keeps_no_password(spark, awkward_shop, tmp_path, out_dir):
     for number in range(2):
         deliver(ImportStaging, tmp_path / "inbox", number)
-        result = ImportStaging.run(spark, awkward_shop, out_dir, str(tmp_path / "inbox"))
+        result = ImportStaging.caught_up(spark, awkward_shop, out_dir, str(tmp_path / "inbox")).result()
     assert bag(result) == Counter(expected(awkward_shop, "stream_import_staging"))
     assert PASSWORD not in str(spark.read.parquet(f"{out_dir}/staging").collect())
 

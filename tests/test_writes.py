@@ -10,7 +10,8 @@ from tests.shops import PASSWORD
 from tillhouse.operators import constraints
 from tillhouse.operators.writes import apply_defaults, assign_identity, change_images, conform, update_where
 from tillhouse.schema import CUSTOMERS, ORDER_STATUSES, PRODUCTS, SHOP_ORDERS
-from tillhouse.sources.tables import append_rows, literal_rows, no_rows, read_table
+from tillhouse.sources.batch_folders import no_rows
+from tillhouse.sources.tables import append_rows, literal_rows, read_table
 
 NAMES = ["customer_id", "first_name", "last_name", "email"]
 

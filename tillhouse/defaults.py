@@ -1,7 +1,8 @@
 """Parameters that reports and jobs use unless the caller passes others. Nothing reads the wall clock."""
 
-# When the stored tables were copied. The feeds carry on from here.
+# When the stored tables were copied. The feeds carry on from here, up to their end.
 SNAPSHOT_TIME = "2023-01-01"
+FEEDS_END = "2023-04-01"
 
 # The category and the year that the standard reports cover.
 CATEGORY_ID = 1
@@ -10,3 +11,6 @@ PERIOD_END = "2022-12-31"
 
 # Models learn from the orders before this time and are judged on the rest.
 TRAINING_END = "2022-10-01"
+
+# Shipped orders and unused accounts from before this time are archived or erased.
+RETENTION_CUTOFF = "2022-01-01"

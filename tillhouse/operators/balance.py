@@ -1,10 +1,17 @@
 """Keep joins cheap and work evenly spread in the cases that adaptive execution misses."""
 
+from collections import defaultdict
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
+MAX_KEY_RANGES = 32
+_KEY_BUCKET_BITS = 16
+_MAX_KEY_BUCKETS = 20_000
+
 
 def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `key`, for a left side in which one key may be very large.
@@ -27,6 +34,36 @@ def narrowed(table: DataFrame, increment: DataFrame, *keys: str) -> DataFrame:
     return table.join(increment.select(*keys).distinct(), list(keys), "semi").select(*table.columns)
 
 
+def key_ranges(increment: DataFrame, *keys: str) -> dict[str, str]:
+    """For each bigint key, a SQL condition of a few ranges that holds for all its values in the increment.
+
+    A scan pushes it down, and skips the files and row groups that lie in between. The values are first reduced to
+    buckets, and only a bounded number of those is fetched; a key with more is left unrestricted.
+    """
+    named = ", ".join(f"'{key}', {key}" for key in keys)
+    values = increment.selectExpr(f"stack({len(keys)}, {named}) AS (name, value)").where("value IS NOT NULL")
+    buckets = values.groupBy("name", F.shiftright("value", _KEY_BUCKET_BITS)).agg(F.min("value"), F.max("value"))
+    found = buckets.take(_MAX_KEY_BUCKETS)
+    if len(found) == _MAX_KEY_BUCKETS:
+        return dict.fromkeys(keys, "true")
+    spans = defaultdict(list)
+    for name, _, low, high in sorted(found):
+        spans[name].append((low, high))
+    return {key: _covering(key, spans[key]) if spans[key] else "false" for key in keys}
+
+
+def _covering(key: str, spans: list[tuple[int, int]]) -> str:
+    """Join ordered spans across all but their widest gaps."""
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = [0, *sorted(by_gap[: MAX_KEY_RANGES - 1]), len(spans)]
+    return " OR ".join(f"{key} BETWEEN {spans[start][0]}L AND {spans[stop - 1][1]}L" for start, stop in pairwise(cuts))
+
+
+def looked_up(table: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """Like `narrowed`, but of a table that is ordered by the bigint `key` only the ranges in question are read."""
+    return narrowed(table.where(key_ranges(increment, key)[key]), increment, key)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are about to multiply into a fixed number of tasks.
 

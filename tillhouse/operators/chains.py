@@ -28,7 +28,7 @@ def lineages(nodes: DataFrame, key: str, parent: str) -> DataFrame:
             onward = F.expr(f"coalesce(element_at(trail_{jump - 1}, -1), node) = node_{jump}")
             jumped = jumped.join(trails.toDF(f"node_{jump}", f"trail_{jump}"), onward, "left")
         legs = ", ".join(f"coalesce(trail_{jump}, trail_0)" for jump in range(JUMPS_PER_PASS + 1))
-        trails = materialize(jumped.selectExpr("node", f"array_distinct(concat({legs})) AS trail"))
+        trails = materialize(jumped.selectExpr("node", f"array_distinct(concat({legs})) AS trail"), replacing=trails)
         reach *= JUMPS_PER_PASS + 1
         if trails.where(f"size(trail) = {reach}").isEmpty():
             break
@@ -52,14 +52,14 @@ def chain_ends(links: DataFrame, key: str, parent: str) -> DataFrame:
     onward = F.expr("if(walking, reached, node) = ahead_node")
     previous = None
     while True:
-        ahead = walks.toDF("ahead_node", "ahead_reached", "ahead_walking")
+        last_pass, ahead = walks, walks.toDF("ahead_node", "ahead_reached", "ahead_walking")
         for _ in range(JUMPS_PER_PASS):
             walks = walks.join(ahead, onward, "left").selectExpr(
                 "node",
                 "if(walking AND ahead_node IS NOT NULL, ahead_reached, reached) AS reached",
                 "walking AND coalesce(ahead_walking, false) AS walking",
             )
-        walks = materialize(walks)
+        walks = materialize(walks, replacing=last_pass)
         unfinished = walks.where("walking").count()
         # A chain with an end has a node at every distance from it, so a pass that finishes no walk
         # leaves only those that circle forever.

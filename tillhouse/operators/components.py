@@ -10,34 +10,43 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.operators.chains import chain_ends
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 # How many links a task holds in memory at a time.
 LINKS_PER_CHUNK = 1_000_000
 
 
 def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Every node that is linked to another, in column `left`, with `group_id`, the lowest node it reaches.
+    """Every node that is linked to another, in column `left`, with `group_id`, the lowest node it reaches."""
+    members = followers(links, left, right)
+    leaders = members.select("group_id").distinct().selectExpr("group_id AS node", "group_id")
+    return members.union(leaders)
+
+
+def followers(links: DataFrame, left: str, right: str) -> DataFrame:
+    """The `connected_groups` without the lowest node of each.
 
     Each pass hangs every node under its lowest neighbour and shrinks the trees that result into their
     roots. Two passes at least halve the nodes that still have links, and no step gathers the neighbours
     of a node, so neither long chains nor hubs hold the job up. The last pass is the one that has no more
     than a chunk of links left.
     """
-    edges = _distinct_edges(links, left, right)
+    edges = materialize(_edges(links, left, right))
     members = edges.selectExpr("high AS node", "low AS group_id").limit(0)
     while chunks := ceil(edges.count() / LINKS_PER_CHUNK):
         stars = _as_stars(edges.coalesce(chunks))
         if chunks == 1:
             members = _moved_to_roots(members, stars.select("high", "low"))
             break
-        stars = materialize(stars)
-        roots = chain_ends(materialize(stars.groupBy("high").agg(F.expr("min(low) AS low"))), "high", "low")
+        stars = materialize(stars, replacing=edges)
+        hooks = materialize(stars.groupBy("high").agg(F.expr("min(low) AS low")))
+        roots = chain_ends(hooks, "high", "low")
         members = _moved_to_roots(members, roots)
         between = stars.join(roots.toDF("low", "low_root"), "low", "left").join(roots, "high")
-        edges = _distinct_edges(between, "coalesce(low_root, low)", "end_node")
-    leaders = members.select("group_id").distinct().selectExpr("group_id AS node", "group_id")
-    return members.union(leaders).toDF(left, "group_id")
+        edges = materialize(_edges(between, "coalesce(low_root, low)", "end_node").distinct())
+        release(stars, hooks)
+    release(edges)
+    return members.toDF(left, "group_id")
 
 
 def lowest_reached(links: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -51,14 +60,14 @@ def lowest_reached(links: np.ndarray, n_nodes: int) -> np.ndarray:
     return leader
 
 
-def _distinct_edges(links: DataFrame, left: str, right: str) -> DataFrame:
+def _edges(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.selectExpr(f"least({left}, {right}) AS low", f"greatest({left}, {right}) AS high")
-    return materialize(edges.where("low < high").distinct())
+    return edges.where("low < high")
 
 
 def _moved_to_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     moved = members.join(roots.toDF("group_id", "root"), "group_id", "left")
-    return materialize(moved.selectExpr("node", "coalesce(root, group_id) AS group_id").union(roots))
+    return materialize(moved.selectExpr("node", "coalesce(root, group_id) AS group_id").union(roots), replacing=members)
 
 
 def _as_stars(edges: DataFrame) -> DataFrame:

@@ -27,13 +27,14 @@ class ProductTotals:
 
     def __init__(self, output: Output):
         ddl = ", ".join(f"{name} bigint" for name in ("product_id", *_MEASURES))
-        self.totals = BatchTable(output, "product_totals", ddl, _sum_by_product)
-        self.counted = BatchTable(output, "counted_requests", "request_id bigint")
+        self.totals = BatchTable(output, "product_totals", ddl, "product_id", _sum_by_product)
+        self.counted = BatchTable(output, "counted_requests", "request_id bigint", "request_id")
 
     def start(self, order_details: DataFrame, products: DataFrame) -> None:
         """Write the summary of the stored lines, as increment 0."""
         lines = order_details.selectExpr("product_id", "1 AS line_count", "quantity AS units", "0 AS new_units")
-        self.totals.append(_sum_by_product(lines).join(products, "product_id", "semi"), 0)
+        totals = _sum_by_product(lines).join(products, "product_id", "semi")
+        append_all(0, {self.totals: totals, self.counted: self.counted.read(before=0)})
 
     def merge(self, validated: DataFrame, increment: int) -> None:
         """Add the accepted requests that no earlier increment has counted. Increments go in order from 1."""

@@ -3,76 +3,53 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_each
+from tillhouse.sources.batch_folders import batch_count, batch_paths, first_batch_in, no_rows, read_paths
 from tillhouse.sources.output import Output
-from tillhouse.sources.tables import no_rows
 
 Fold = Callable[[DataFrame], DataFrame]
 
-BATCHES_PER_SIZE_CHECK = 16
-
 
 class BatchTable:
-    """The Parquet folders `<name>/batch=<id>`. Each is written once, so a retried batch adds nothing.
+    """The Parquet folders `<name>/batch=<id>`, from 0 on. Each is written once, so a retried batch adds nothing.
 
-    Without a `fold`, the table is the union of its batches. With one, the batches hold upserts or partial
-    sums, and `fold` reduces them to the current rows. A batch thus writes only what it changes. When the
-    batches have outgrown the last snapshot, the folded table is saved as `snapshot=<id>` and readers start
-    from there. That keeps both the cost of a read and the cost of all snapshots in proportion to the data.
+    Without a `fold`, the table is the union of its batches. With one, the batches hold upserts or partial sums,
+    and `fold` reduces them to the current rows. Folders that merge earlier batches are folded, and ordered by
+    the column `key`, so that a lookup of some key ranges reads only the row groups that hold them.
     """
 
-    def __init__(
-        self,
-        output: Output,
-        name: str,
-        ddl: str,
-        fold: Fold | None = None,
-        check_every: int = BATCHES_PER_SIZE_CHECK,
-    ):
+    def __init__(self, output: Output, name: str, ddl: str, key: str, fold: Fold | None = None):
         self._output = output
         self._folder = f"{output.folder}/{name}"
         self._ddl = ddl
-        self._empty = no_rows(output.spark, ddl)
-        self._fold = fold
-        self._check_every = check_every
+        self._columns = no_rows(output.spark, ddl).columns
+        self._key = key
+        self._fold = fold or (lambda rows: rows)
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Give the table the rows that it has before its first batch, unless it has been given them."""
-        self._output.write_once(f"{self._folder}/snapshot=-1", rows.select(*self._empty.columns).write.parquet)
+    @property
+    def batches(self) -> int:
+        """How many batches are complete."""
+        return batch_count(self._output.files, self._folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the table's columns of `rows` as a batch, unless that batch exists."""
-        self._output.write_once(f"{self._folder}/batch={batch_id}", rows.select(*self._empty.columns).write.parquet)
-        if self._fold and (batch_id + 1) % self._check_every == 0 and self._outgrew_snapshot(batch_id + 1):
-            folded = self.read(before=batch_id + 1)
-            self._output.write_once(f"{self._folder}/snapshot={batch_id}", folded.write.parquet)
+        rows = rows.select(*self._columns)
+        if earlier := batch_paths(self._folder, batch_id, since=first_batch_in(batch_id)):
+            merged = self._fold(read_paths(self._output.spark, earlier, self._ddl).union(rows))
+            # The hash lets even the rows of one key be parted among files.
+            rows = merged.orderBy(self._key, F.hash(*self._columns))
+        self._output.write_once(f"{self._folder}/batch={batch_id}", rows.write.parquet)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch `before` found."""
-        entries = self.entries(before)
-        return self._fold(entries) if self._fold else entries
+        return self._fold(self.entries(before))
 
     def entries(self, before: int | None = None) -> DataFrame:
         """The rows before folding, for callers that need only some keys and filter first."""
-        snapshot, batches = self._live_folders(before)
-        paths = snapshot + batches
-        return self._output.spark.read.schema(self._ddl).parquet(*paths) if paths else self._empty
-
-    def _outgrew_snapshot(self, before: int) -> bool:
-        snapshot, batches = (sum(map(self._output.files.size, paths)) for paths in self._live_folders(before))
-        return batches >= snapshot
-
-    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The last snapshot, if there is one, and the batches after it."""
-        snapshots, batches = self._folders("snapshot", before), self._folders("batch", before)
-        start = max(snapshots, default=-1)
-        return [snapshots[start]] if snapshots else [], [path for number, path in batches.items() if number > start]
-
-    def _folders(self, kind: str, before: int | None) -> dict[int, str]:
-        paths = self._output.files.matching(f"{self._folder}/{kind}=*")
-        numbered = {int(path.rpartition("=")[2]): path for path in paths}
-        return {number: path for number, path in numbered.items() if before is None or number < before}
+        paths = batch_paths(self._folder, self.batches if before is None else before)
+        return read_paths(self._output.spark, paths, self._ddl)
 
 
 def append_all(batch_id: int, writes: Mapping[BatchTable, DataFrame]) -> None:

@@ -1,12 +1,17 @@
 """The few file operations that Spark's readers and writers do not offer, on Hadoop's file systems."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder(NamedTuple):
+    path: str
+    remove: Callable[[], object]
+
+
 class Files:
     """The file system that holds `folder`, with the session's Hadoop settings.
 
@@ -41,6 +46,11 @@ class Files:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
+    def date_in_order(self, paths: list[str]) -> None:
+        """Set the files' times a second apart, which is the order in which a stream reads them."""
+        for place, path in enumerate(paths):
+            self._system.setTimes(self._path(path), self.modified_at(paths[0]) + 1000 * place, -1)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -75,12 +85,7 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a folder with a new random name in `parent`. It is removed when the block ends."""
-        folder = f"{parent}/temporary-{uuid4().hex}"
-        self.make_folder(folder)
-        try:
-            yield folder
-        finally:
-            self._system.delete(self._path(folder), True)
+    def own_folder(self, parent: str) -> OwnFolder:
+        """A folder with a new random name in `parent`, which its holder may remove."""
+        folder = f"{parent}/table-{uuid4().hex}"
+        return OwnFolder(folder, lambda: self._system.delete(self._path(folder), True))

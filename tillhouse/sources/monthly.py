@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.batch_folders import no_rows
 from tillhouse.sources.output import Output
-from tillhouse.sources.tables import no_rows
 
 
 class MonthlyTable:

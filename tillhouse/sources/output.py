@@ -48,7 +48,7 @@ class Output:
         if out_dir is None:
             return cls(shop.spark, scratch_path(shop.spark, job))
         output = cls(shop.spark, out_dir)
-        versions = {path: _version_of(shop.spark, path) for path in map(shop.path, inputs)}
+        versions = {path: _version_of(shop.spark, path) for table in inputs for path in shop.all_paths(table)}
         output._claim(json.dumps({"job": job, "inputs": versions, **parameters}, indent=2, default=str))
         return output
 

@@ -4,60 +4,84 @@ A written table outlives any executor, cuts the lineage of a loop, and gives the
 to choose joins by. Only folders made here, under fresh random names, are ever removed.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "TILLHOUSE_LOCAL_SCRATCH"
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
+    """The session's checkpoint folder.
+
+    Only a local session may name none. It gets the folder in `LOCAL_SCRATCH_VARIABLE`, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark, shared).folder_until_exit(shared)
+def _own_folder(spark: SparkSession, shared: str) -> tuple[Files, str]:
+    files = Files(spark, shared)
+    return files, files.folder_until_exit(shared)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    folder = _short_lived_folder.get() or _own_folder(spark, shared_folder(spark))
+    folder = _short_lived_folder.get() or _own_folder(spark, shared_folder(spark))[1]
     return f"{folder}/{label}-{uuid4().hex}"
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    files, lasting = _own_folder(spark, shared_folder(spark))
+    return files.own_folder(_short_lived_folder.get() or lasting)
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """End the scratch tables of a block with the block, so that a long-running application does not pile them up."""
-    parent = _own_folder(spark, shared_folder(spark))
-    with Files(spark, parent).temporary_folder(parent) as folder:
-        token = _short_lived_folder.set(folder)
-        try:
-            yield
-        finally:
-            _short_lived_folder.reset(token)
-
-
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, into a Parquet table, and scan that table in the session `reader` or its own."""
-    spark = reader or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    token = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute `rows` once, into a Parquet table, and scan that table.
+
+    A loop names the table of its last pass in `replacing`, which is then released.
+    """
+    folder = _new_folder(rows.sparkSession)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of_table[scan] = folder
+    if replacing is not None:
+        release(replacing)
+    return scan
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again. Other DataFrames are passed over."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            folder.remove()

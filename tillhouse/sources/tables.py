@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -11,8 +12,10 @@ from tillhouse import schema
 from tillhouse.functions.times import Moment
 from tillhouse.operators.writes import conform
 from tillhouse.schema import Table
+from tillhouse.sources.batch_folders import no_rows
 from tillhouse.sources.bucketed import read_bucketed
 from tillhouse.sources.files import Files
+from tillhouse.sources.live_orders import LIVE_TABLES, LiveOrders
 
 DataDir = str | Sequence[str]
 
@@ -59,11 +62,6 @@ def literal_rows(
     return spark.createDataFrame(list(rows), ", ".join(f"{name} {types[name]}" for name in columns or types))
 
 
-def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
-
-
 def append_rows(rows: DataFrame, path: str, table: Table, now: Moment | None = None) -> None:
     """Insert into the table at `path` by column name. Columns may be reordered or left to their defaults."""
     conform(rows, table, now).write.mode("append").parquet(path)
@@ -77,7 +75,8 @@ class Shop:
     """The tables and feeds in a data folder.
 
     Given several folders, each table comes from the first one that has it. That lays the output of
-    a job over the snapshot that it started from.
+    a job over the snapshot that it started from. The folder of an intake stream hides nothing: the
+    orders that it has saved so far are added to those of the folders after it.
     """
 
     customers = _scan(schema.CUSTOMERS)
@@ -98,6 +97,7 @@ class Shop:
         folders = [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir
         self.folders = [str(folder).rstrip("/") for folder in folders]
         self._scans: dict[str, DataFrame] = {}
+        self._intakes = {folder: LiveOrders(spark, folder) for folder in self.folders[:-1]}
 
     def locate(self, table: Table) -> str | None:
         """The path of a table, or None if no folder has it."""
@@ -111,6 +111,17 @@ class Shop:
             raise FileNotFoundError(f"no table {table.name} in {', '.join(self.folders)}")
         return path
 
+    def all_paths(self, table: Table) -> list[str]:
+        """The path of a table, and the folders in which streams have added to it."""
+        return [self.path(table), *(path for intake in self._intakes_ahead_of(table) for path in intake.paths(table))]
+
+    def _intakes_ahead_of(self, table: Table) -> list[LiveOrders]:
+        if table not in LIVE_TABLES or not self._intakes:
+            return []
+        stored = self.path(table)
+        ahead = takewhile(lambda folder: table_path(folder, table.name) != stored, self._intakes)
+        return [self._intakes[folder] for folder in ahead if self._intakes[folder].batches]
+
     def size(self, table: Table) -> int:
         """The bytes that a table takes on disk."""
         path = self.path(table)
@@ -119,7 +130,8 @@ class Shop:
     def read(self, table: Table) -> DataFrame:
         """A scan of a table or feed with its declared schema."""
         if table.name not in self._scans:
-            self._scans[table.name] = read_table(self.spark, self.path(table), table)
+            added = [intake.read(table) for intake in self._intakes_ahead_of(table)]
+            self._scans[table.name] = reduce(DataFrame.union, added, read_table(self.spark, self.path(table), table))
         return self._scans[table.name]
 
     def read_optional(self, table: Table) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.changes.addresses import affected_by, last_claims, merge_changes
+from tillhouse.changes.addresses import merge_changes
+from tillhouse.operators.balance import looked_up
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import ADDRESS_CHANGES, ADDRESSES
 from tillhouse.sources.batches import BatchTable, append_all
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
-from tillhouse.streaming.job import MergingJob
+from tillhouse.streaming.job import BATCH_BYTES, StreamJob
 
 
 def _current_addresses(upserts: DataFrame) -> DataFrame:
@@ -18,30 +19,41 @@ def _current_addresses(upserts: DataFrame) -> DataFrame:
 
 
 def _current_claims(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("customer_id").max("seq").toDF("customer_id", "seq")
+    return latest_per_key(claims.select("customer_id", "seq", "address_id"), ["customer_id"], "seq")
 
 
-class PrimaryAddresses(MergingJob):
-    """Upserts each changed address, and the one that it demotes."""
+class PrimaryAddresses(StreamJob):
+    """Upserts each changed address, and the one that it demotes.
+
+    A customer's last claim names the only address that can be demoted, so both tables are looked up by their keys.
+    """
 
     feeds = (ADDRESS_CHANGES,)
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
-        self.addresses = BatchTable(output, ADDRESSES.name, f"{ADDRESSES.ddl}, seq bigint", _current_addresses)
-        self.claims = BatchTable(output, "primary_claims", "customer_id bigint, seq bigint", _current_claims)
+        address, claim = f"{ADDRESSES.ddl}, seq bigint", "customer_id bigint, seq bigint, address_id bigint"
+        self.addresses = BatchTable(output, ADDRESSES.name, address, "address_id", _current_addresses)
+        self.claims = BatchTable(output, "primary_claims", claim, "customer_id", _current_claims)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        upserts, claims = affected_by(batch, self.addresses.entries(batch_id), self.claims.entries(batch_id))
-        merged = merge_changes(materialize(_current_addresses(upserts)), _current_claims(claims), batch)
-        append_all(batch_id, {self.addresses: merged, self.claims: last_claims(batch)})
+        new_claims = batch.where("is_primary")
+        claims = materialize(_current_claims(looked_up(self.claims.entries(batch_id), new_claims, "customer_id")))
+        named = batch.select("address_id").union(claims.select("address_id"))
+        stored = materialize(_current_addresses(looked_up(self.addresses.entries(batch_id), named, "address_id")))
+        merged = merge_changes(stored, claims, batch)
+        append_all(batch_id, {self.addresses: merged, self.claims: _current_claims(new_claims)})
 
     def result(self) -> DataFrame:
         return self.addresses.read().drop("seq")
 
 
 def stream_primary_address(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the address table current, with at most one primary address per customer, and return it."""
-    return PrimaryAddresses.run(spark, data_dir, out_dir, inbox)
+    return PrimaryAddresses.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()

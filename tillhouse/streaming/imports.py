@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.concurrency import run_all
 from tillhouse.imports.loading import outcomes, own_rows
 from tillhouse.imports.parsing import check_rows
 from tillhouse.schema import IMPORT_ROWS, Table
-from tillhouse.sources.tables import DataDir, no_rows
-from tillhouse.streaming.job import StreamJob, thin_out_copies
+from tillhouse.sources.batch_folders import no_rows
+from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.output import Output
+from tillhouse.sources.tables import DataDir, Shop
+from tillhouse.streaming.job import BATCH_BYTES, StreamJob, not_seen_before
 
 QUARANTINE = "quarantine"
 
@@ -18,21 +21,26 @@ def _routed(import_rows: DataFrame) -> DataFrame:
 
 
 class ImportStaging(StreamJob):
-    """Writes each row once, to `staging/folder=<target table>` or `staging/folder=quarantine`.
+    """Writes each row once, to `staging/batch=<id>/folder=<target table>` or `.../folder=quarantine`.
 
-    One file sink commits all folders of a micro-batch together. Keys, parents and allowed statuses are
-    left to the load.
+    All folders of a micro-batch appear together. Keys, parents and allowed statuses are left to the load.
     """
 
     feeds = (IMPORT_ROWS,)
 
-    @property
-    def _path(self) -> str:
-        return f"{self.output.folder}/staging"
-
-    def sink(self, import_rows: DataFrame) -> DataStreamWriter:
-        routed = _routed(thin_out_copies(import_rows, IMPORT_ROWS))
-        return routed.writeStream.format("parquet").partitionBy("folder").option("path", self._path)
+    def __init__(self, shop: Shop, output: Output):
+        super().__init__(shop, output)
+        self.seen = BatchTable(output, "seen_rows", "seq bigint", "seq")
+        self._path = f"{output.folder}/staging"
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        new = not_seen_before(batch, self.seen, batch_id, "seq")
+        staging = _routed(new).write.partitionBy("folder")
+        run_all(
+            self.spark,
+            lambda: self.output.write_once(f"{self._path}/batch={batch_id}", staging.parquet),
+            lambda: self.seen.append(new.select("seq").distinct(), batch_id),
+        )
 
     def staged(self, table: Table) -> DataFrame:
         """The rows that are ready to be loaded into a table, typed and with their defaults."""
@@ -49,14 +57,17 @@ class ImportStaging(StreamJob):
         return outcomes.groupBy(*outcomes.columns).agg(F.expr("count(*) AS row_count"))
 
     def _written(self) -> DataFrame:
-        """Reading from the sink's root goes through its commit log, which hides the files of failed tasks."""
-        if not self.output.files.matching(f"{self._path}/folder=*"):
+        if not self.output.files.matching(f"{self._path}/batch=*/folder=*"):
             return _routed(no_rows(self.spark, IMPORT_ROWS.ddl))
         return self.spark.read.parquet(self._path)
 
 
 def stream_import_staging(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stage or quarantine import rows as they arrive; return their numbers by day, target and outcome."""
-    return ImportStaging.run(spark, data_dir, out_dir, inbox)
+    return ImportStaging.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()

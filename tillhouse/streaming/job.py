@@ -1,172 +1,132 @@
-"""What the streaming jobs share: where their rows come from, and how a micro-batch becomes durable."""
+"""What the streaming jobs share: where their rows come from, and how a micro-batch becomes durable.
+
+The streams themselves have no state. What a job must remember lies in its tables, where a hot key is still
+worked on by many tasks and nothing has to be forgotten for being old.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Lock
-from typing import ClassVar
+from math import ceil
+from typing import ClassVar, Self
+from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.concurrency import run_each
+from tillhouse.operators.balance import looked_up
 from tillhouse.schema import Feed, Table
-from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.output import Output
-from tillhouse.sources.scratch import materialize, short_lived_tables
+from tillhouse.sources.scratch import short_lived_tables
 from tillhouse.sources.tables import DataDir, Shop
 
-BACKFILL_DELIVERIES = 3
-ARRIVAL_ORDER = ("_metadata.file_path", "_metadata.row_index")
-
-_ARCHIVE_BYTES_PER_PARTITION = 16 * 2**20
-_setting_lock = Lock()
+# A micro-batch takes in at most this much of each feed, or one file if that is larger.
+BATCH_BYTES = 1 << 30
+MIN_BACKFILL_BATCHES = 3
 
 
-def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere below `<inbox>/<feed>`, with the declared schema."""
+def read_feed(spark: SparkSession, folder: str, feed: Feed, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files anywhere below `folder`, oldest first, with the feed's declared schema."""
     # By default Spark passes over files that are a week older than the newest one that it has seen.
-    reader = spark.readStream.schema(feed.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(f"{inbox}/{feed.name}")
-
-
-def thin_out_copies(stream: DataFrame, feed: Feed) -> DataFrame:
-    """Drop the copies of an event that one task reads close together.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(feed.ddl).options(**options).parquet(folder)
 
-    On a stream, `dropDuplicates` does nothing before its shuffle. This step in front of it keeps a flood
-    of copies of one event from all travelling to the same task.
-    """
-    (key,) = feed.key
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return stream.mapInArrow(first_of_each, stream.schema)
+def not_seen_before(batch: DataFrame, seen: BatchTable, batch_id: int, key: str) -> DataFrame:
+    """The rows whose `key` no earlier batch has written to `seen`."""
+    known = looked_up(seen.entries(before=batch_id).select(key), batch, key)
+    return batch.join(known, key, "anti").select(*batch.columns)
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that starts inside the block `count` partitions; it copies the setting when it starts."""
-    with _setting_lock:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS, None)
-        spark.conf.set(SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            if usual is None:
-                spark.conf.unset(SHUFFLE_PARTITIONS)
-            else:
-                spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def _in_session(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a DataFrame of `spark`. A stream's own session may plan without adaptive skew handling."""
+    name = f"batch_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 class StreamJob(ABC):
-    """A streaming job that follows `feeds`, looks rows up in `tables` and writes into one output folder."""
+    """Follows `feeds`, looks rows up in `tables`, and merges each micro-batch into `BatchTable`s in one folder.
+
+    `merge` may read only what earlier batches wrote. A retried batch then computes the same rows again,
+    and writes just those tables that it had not finished.
+    """
 
     feeds: ClassVar[tuple[Feed, ...]]
     tables: ClassVar[tuple[Table, ...]] = ()
-    # The order in which a backfill delivers an archived feed.
-    backfill_order: ClassVar[tuple[str, ...]] = ARRIVAL_ORDER
+    needs_seq_order: ClassVar[bool] = False
 
     def __init__(self, shop: Shop, output: Output):
         self.spark = shop.spark
         self.shop = shop
         self.output = output
 
+    def events(self, *streams: DataFrame) -> DataFrame:
+        """The one stream that `merge` is given batches of."""
+        (stream,) = streams
+        return stream
+
     @abstractmethod
-    def sink(self, *streams: DataFrame) -> DataStreamWriter:
-        """Connect one stream per feed to the job's tables."""
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of `events` to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has made of all rows so far, read from its tables."""
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job over streams from any source, checkpointed in its folder. Pick a trigger and start it."""
-        return self.sink(*streams).option("checkpointLocation", f"{self.output.folder}/_checkpoint")
-
     @classmethod
-    def run(cls, spark: SparkSession, data_dir: DataDir, out_dir: str | None, inbox: str | None) -> DataFrame:
-        """Take in what is new in `inbox`, or else backfill from the feeds in the data folder, and stop."""
+    def caught_up(
+        cls,
+        spark: SparkSession,
+        data_dir: DataDir,
+        out_dir: str | None,
+        inbox: str | None,
+        batch_bytes: int = BATCH_BYTES,
+    ) -> Self:
+        """The job once it has taken in what is new in `inbox`, or else the feeds in the data folder."""
         shop = Shop(spark, data_dir)
         # Only an archived feed must stay the same between runs; the lookup tables may move on.
         archived = cls.feeds if inbox is None else ()
         job = cls(shop, Output.for_job(cls.__name__, shop, archived, out_dir, inbox=inbox))
         run_each(spark, shop.read, cls.tables)
-        if inbox is None:
-            job.backfill()
-        else:
-            job.follow(inbox).trigger(availableNow=True).start().awaitTermination()
-        return job.result()
-
-    def follow(self, inbox: str) -> DataStreamWriter:
-        """The job over the files that arrive in an inbox."""
-        return self.writer(*(read_feed(self.spark, inbox, feed) for feed in self.feeds))
-
-    def backfill(self, deliveries: int = BACKFILL_DELIVERIES) -> None:
-        """Stream the shop's archived feeds through the job, whole and unchanged, in a few deliveries."""
-        files = self.output.files
-        inbox, waiting = f"{self.output.folder}/inbox", f"{self.output.folder}/_undelivered"
-
-        def cut(feed: Feed) -> None:
-            parts = self._in_deliveries(self.shop.read(feed), deliveries).write.partitionBy("delivery")
-            self.output.write_once(f"{waiting}/{feed.name}", parts.parquet)
-            files.make_folder(f"{inbox}/{feed.name}")
-
-        run_each(self.spark, cut, self.feeds)
-        with _state_partitions(self.spark, self._partitions_for_archive()):
-            query = self.follow(inbox).start()
-        try:
-            for number in range(deliveries):
-                for delivery in (f"{feed.name}/delivery={number}" for feed in self.feeds):
-                    if files.exists(f"{waiting}/{delivery}"):
-                        files.move(f"{waiting}/{delivery}", f"{inbox}/{delivery}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def _partitions_for_archive(self) -> int:
-        """Every state partition costs a commit per batch, so a small archive gets no more than there are cores."""
-        size = sum(map(self.shop.size, self.feeds))
-        needed = max(size // _ARCHIVE_BYTES_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
-        return min(needed, shuffle_partitions(self.spark))
-
-    def _in_deliveries(self, rows: DataFrame, deliveries: int) -> DataFrame:
-        files_each = max(self._partitions_for_archive() // deliveries, 1)
-        return (
-            rows.selectExpr("*", f"struct({', '.join(self.backfill_order)}) AS place")
-            .repartitionByRange(deliveries * files_each, "place")
-            .withColumn("delivery", F.expr(f"spark_partition_id() DIV {files_each}"))
-            .drop("place")
-        )
-
-
-class MergingJob(StreamJob):
-    """A job that merges each micro-batch into `BatchTable`s with batch operators.
-
-    `merge` may read only what earlier batches wrote. A retried batch then computes the same rows again,
-    and writes just those tables that it had not finished.
-    """
-
-    output_mode: ClassVar[str] = "append"
-
-    def events(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any state that Spark keeps for it."""
-        (stream,) = streams
-        return stream
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of `events` to the job's tables."""
+        writer = job.backfill(batch_bytes) if inbox is None else job.follow(inbox, batch_bytes)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return job
 
-    def sink(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.events(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job over a stream per feed from any source, checkpointed in its folder. Pick a trigger and start it."""
+        writer = self.events(*streams).writeStream.foreachBatch(self._take_batch)
+        return writer.option("checkpointLocation", f"{self.output.folder}/_checkpoint")
+
+    def follow(self, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataStreamWriter:
+        """The job over the files that arrive below `<inbox>/<feed>`."""
+        return self.writer(*(read_feed(self.spark, f"{inbox}/{feed.name}", feed, batch_bytes) for feed in self.feeds))
+
+    def backfill(self, batch_bytes: int = BATCH_BYTES) -> DataStreamWriter:
+        """The job over the shop's archived feeds, whole and unchanged, in several batches."""
+        return self.writer(*run_each(self.spark, lambda feed: self._read_archive(feed, batch_bytes), self.feeds))
+
+    def _read_archive(self, feed: Feed, batch_bytes: int) -> DataFrame:
+        """Files are streamed where they lie, unless there is only one or the job needs their rows in order."""
+        files, folder = self.output.files, self.shop.path(feed)
+        size = self.shop.size(feed)
+        if self.needs_seq_order or len(self.shop.read(feed).inputFiles()) < 2:
+            count = max(MIN_BACKFILL_BATCHES, ceil(size / batch_bytes))
+            folder = f"{self.output.folder}/deliveries/{feed.name}"
+            size = files.size(self.output.write_once(folder, lambda staged: self._cut(feed, staged, count)))
+        return read_feed(self.spark, folder, feed, min(batch_bytes, size // MIN_BACKFILL_BATCHES + 1))
+
+    def _cut(self, feed: Feed, folder: str, count: int) -> None:
+        self.shop.read(feed).repartitionByRange(count, "seq").write.parquet(folder)
+        parts = self.output.files.matching(f"{folder}/part-*")
+        self.output.files.date_in_order(sorted(parts, key=lambda path: (len(path), path)))
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is consumed exactly once, which commits the stream's state. It is read back in the
-        # caller's session because a stream's own session may plan without adaptive skew handling.
-        with short_lived_tables(self.spark):
-            self.merge(materialize(batch, reader=self.spark), batch_id)
+        with short_lived_tables(self.spark), _in_session(self.spark, batch) as rows:
+            self.merge(rows, batch_id)

@@ -5,82 +5,107 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import schema
 from tillhouse.changes import intake
+from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
 from tillhouse.operators import pairs
-from tillhouse.operators.balance import narrowed
+from tillhouse.operators.balance import key_ranges, narrowed
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.orders import LOOKUP_TABLES, REJECTIONS
-from tillhouse.schema import ORDER_DETAILS, ORDER_REQUESTS, PRODUCT_CHARACTERISTICS, SHOP_ORDERS, Table
+from tillhouse.schema import ORDER_DETAILS, ORDER_REQUESTS, ORDER_STATUSES, PRODUCT_CHARACTERISTICS, SHOP_ORDERS
 from tillhouse.sources.batches import BatchTable, append_all
+from tillhouse.sources.live_orders import STATUS_UPDATE_DDL, STATUS_UPDATES, LiveOrders, last_statuses
 from tillhouse.sources.output import Output
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
-from tillhouse.streaming.job import MergingJob, thin_out_copies
+from tillhouse.streaming.job import BATCH_BYTES, StreamJob
 
-SMALL_TABLE_BYTES = 10 * 2**20
 
+class RequestJob(StreamJob):
+    """A job that sees every request exactly once, validated.
 
-class RequestJob(MergingJob):
-    """A job that sees every request exactly once, validated. Spark's state holds the ids seen so far."""
+    A batch's verdicts are stored before anything else, and all its tables are derived from that copy. A batch that
+    is retried after the customers or products have changed thus finishes what it began.
+    """
 
     feeds = (ORDER_REQUESTS,)
     tables = LOOKUP_TABLES
 
-    def events(self, requests: DataFrame) -> DataFrame:
-        return thin_out_copies(requests, ORDER_REQUESTS).dropDuplicates(["request_id"])
+    def __init__(self, shop: Shop, output: Output):
+        super().__init__(shop, output)
+        self.seen = BatchTable(output, "seen_requests", "request_id bigint", "request_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        customers = self._lookup_table(schema.CUSTOMERS, batch)
-        products = self._lookup_table(schema.PRODUCTS, intake.basket_entries(batch))
-        validated = intake.validate_orders(batch, customers, products, self.shop.characteristic_values)
-        self.merge_validated(validated, batch_id)
-
-    def _lookup_table(self, table: Table, rows: DataFrame) -> DataFrame:
-        """A small table as it is; of a large one only what `rows` name, so that no batch has to shuffle it."""
-        scan = self.shop.read(table)
-        return scan if self.shop.size(table) <= SMALL_TABLE_BYTES else narrowed(scan, rows, *table.key)
+        named = batch.selectExpr("request_id", "customer_id", "explode_outer(basket.product_id) AS product_id")
+        ranges = key_ranges(named, *named.columns)
+
+        def needed(table: DataFrame, key: str) -> DataFrame:
+            return narrowed(table.where(ranges[key]), named, key)
+
+        new = batch.join(needed(self.seen.entries(before=batch_id), "request_id"), "request_id", "anti")
+        customers, products = needed(self.shop.customers, "customer_id"), needed(self.shop.products, "product_id")
+        verdicts = intake.validate_orders(new, customers, products, self.shop.characteristic_values)
+        path = self.output.write_once(f"{self.output.folder}/verdicts/batch={batch_id}", verdicts.write.parquet)
+        validated = self.spark.read.schema(verdicts.schema).parquet(path)
+        run_all(
+            self.spark,
+            lambda: self.seen.append(validated, batch_id),
+            lambda: self.merge_validated(validated, batch_id, ranges["product_id"]),
+        )
 
     @abstractmethod
-    def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of validated requests to the job's tables."""
+    def merge_validated(self, validated: DataFrame, batch_id: int, product_ranges: str) -> None:
+        """Write one micro-batch of validated requests, whose products meet `product_ranges`, to the job's tables."""
 
 
 class OrderIntake(RequestJob):
-    """Saves headers, lines and new links of the accepted requests, and logs the refused ones."""
+    """Saves headers, lines and new links of the accepted requests, and logs the refused ones.
+
+    A batch's headers are written last, and readers go only as far as the headers do.
+    """
 
     tables = (*LOOKUP_TABLES, PRODUCT_CHARACTERISTICS)
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
-        self.orders = BatchTable(output, SHOP_ORDERS.name, f"{SHOP_ORDERS.ddl}, request_id bigint")
-        self.lines = BatchTable(output, ORDER_DETAILS.name, ORDER_DETAILS.ddl)
-        self.links = BatchTable(output, PRODUCT_CHARACTERISTICS.name, PRODUCT_CHARACTERISTICS.ddl)
-        self.rejections = BatchTable(
-            output,
-            REJECTIONS,
-            "request_id bigint, customer_id bigint, reason string, line_number int, message string",
-        )
-
-    def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
-        validated = materialize(validated)
-        links = self.shop.product_characteristics.union(self.links.read(before=batch_id))
+        self.orders = BatchTable(output, SHOP_ORDERS.name, f"{SHOP_ORDERS.ddl}, request_id bigint", "order_date")
+        self.lines = BatchTable(output, ORDER_DETAILS.name, ORDER_DETAILS.ddl, "order_id")
+        self.links = BatchTable(output, PRODUCT_CHARACTERISTICS.name, PRODUCT_CHARACTERISTICS.ddl, "product_id")
+        rejection = "request_id bigint, customer_id bigint, reason string, line_number int, message string"
+        self.rejections = BatchTable(output, REJECTIONS, rejection, "request_id")
+        self.status_updates = BatchTable(output, STATUS_UPDATES, STATUS_UPDATE_DDL, "order_id", last_statuses)
+
+    def merge_validated(self, validated: DataFrame, batch_id: int, product_ranges: str) -> None:
+        links = self.shop.product_characteristics.union(self.links.read(before=batch_id)).where(product_ranges)
         linked = narrowed(links, intake.basket_entries(validated), *intake.LINK)
         writes = {
-            self.orders: intake.order_headers(validated),
             self.lines: intake.order_lines(validated),
             self.links: intake.new_links(validated, linked),
             self.rejections: intake.order_rejections(validated),
         }
         append_all(batch_id, writes)
+        self.orders.append(intake.order_headers(validated), batch_id)
+
+    def set_status(self, status: str, condition: str) -> None:
+        """Give a status to the orders saved here that meet a SQL condition. Only the changes are written."""
+        if status not in ORDER_STATUSES:
+            raise ValueError(f"unknown status {status!r}; choose from {', '.join(ORDER_STATUSES)}")
+        number, saved = self.status_updates.batches, LiveOrders(self.spark, self.output.folder).read(SHOP_ORDERS)
+        changed = saved.where(condition).where(F.col("order_status") != status)
+        if not changed.isEmpty():
+            updates = changed.selectExpr("order_id", f"'{status}' AS new_status", f"{number}L AS update_number")
+            self.status_updates.append(updates, number)
+
+    def live_shop(self) -> Shop:
+        """The stored tables together with the orders saved so far."""
+        return Shop(self.spark, [self.output.folder, *self.shop.folders])
 
     def result(self) -> DataFrame:
-        sizes = self.lines.read().groupBy("order_id").agg(*exprs("count(*) AS line_count", "sum(quantity) AS units"))
+        batches = self.orders.batches
+        sizes = exprs("count(*) AS line_count", "sum(quantity) AS units")
         return (
-            self.orders.read()
-            .join(sizes, "order_id", "left")
-            .unionByName(self.rejections.read(), allowMissingColumns=True)
+            self.orders.read(batches)
+            .join(self.lines.read(batches).groupBy("order_id").agg(*sizes), "order_id", "left")
+            .unionByName(self.rejections.read(batches), allowMissingColumns=True)
             .select("request_id", "reason", "order_date", "order_status", "line_count", "units")
             .fillna(0, ["line_count", "units"])
         )
@@ -93,15 +118,14 @@ class DailyBestSellers(RequestJob):
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
-        self.totals = BatchTable(
-            output, "daily_product_units", "order_day date, product_id bigint, units bigint", self._sum
-        )
+        ddl = "order_day date, product_id bigint, units bigint"
+        self.totals = BatchTable(output, "daily_product_units", ddl, "order_day", self._sum)
 
     @staticmethod
     def _sum(rows: DataFrame) -> DataFrame:
         return rows.groupBy("order_day", "product_id").agg(F.expr("sum(units) AS units"))
 
-    def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
+    def merge_validated(self, validated: DataFrame, batch_id: int, product_ranges: str) -> None:
         lines = intake.basket_entries(intake.accepted(validated), "requested_at").selectExpr(
             "to_date(requested_at) AS order_day", "product_id", "quantity AS units"
         )
@@ -118,7 +142,7 @@ class CoPurchaseCounts(RequestJob):
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
         ddl = "product_id bigint, other_product_id bigint, order_count bigint, last_requested_at timestamp_ntz"
-        self.counts = BatchTable(output, "co_purchase_counts", ddl, self._sum)
+        self.counts = BatchTable(output, "co_purchase_counts", ddl, "product_id", self._sum)
 
     @staticmethod
     def _sum(rows: DataFrame) -> DataFrame:
@@ -126,9 +150,9 @@ class CoPurchaseCounts(RequestJob):
             *exprs("sum(order_count) AS order_count", "max(last_requested_at) AS last_requested_at")
         )
 
-    def merge_validated(self, validated: DataFrame, batch_id: int) -> None:
+    def merge_validated(self, validated: DataFrame, batch_id: int, product_ranges: str) -> None:
         request = ["request_id", "requested_at"]
-        items = materialize(intake.basket_entries(intake.accepted(validated), *request).select(*request, "product_id"))
+        items = intake.basket_entries(intake.accepted(validated), *request).select(*request, "product_id")
         tiled = pairs.tiles(items, request, "product_id", pairs.large_groups(items, "request_id"))
         met = pairs.pairs_in(tiled).selectExpr(
             "low AS product_id", "high AS other_product_id", "1 AS order_count", "requested_at AS last_requested_at"
@@ -140,21 +164,33 @@ class CoPurchaseCounts(RequestJob):
 
 
 def stream_order_intake(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Validate and save each order request as it arrives, exactly once; return every request's outcome."""
-    return OrderIntake.run(spark, data_dir, out_dir, inbox)
+    return OrderIntake.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()
 
 
 def stream_daily_best_sellers(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily product totals current from the accepted requests; return each day's top ten."""
-    return DailyBestSellers.run(spark, data_dir, out_dir, inbox)
+    return DailyBestSellers.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()
 
 
 def stream_co_purchase_counts(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep ordered-together counts current from the accepted requests, and return them."""
-    return CoPurchaseCounts.run(spark, data_dir, out_dir, inbox)
+    return CoPurchaseCounts.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()

@@ -11,14 +11,14 @@ from tillhouse.changes.intake import basket_entries
 from tillhouse.functions.money import AMOUNT, REVENUE
 from tillhouse.functions.times import time_sql
 from tillhouse.operators.asof import join_as_of
-from tillhouse.operators.balance import splittable_join
+from tillhouse.operators.balance import key_ranges, splittable_join
 from tillhouse.operators.ordered import Max
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import ORDER_REQUESTS, PRODUCT_UPDATES, PRODUCTS
 from tillhouse.sources.batches import BatchTable, append_all
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import DataDir, Shop
-from tillhouse.streaming.job import MergingJob
+from tillhouse.streaming.job import BATCH_BYTES, StreamJob
 
 _LINE = ("request_id", "line_number", "product_id", "quantity", "requested_at")
 _PRICE = ("product_id", "seq", "changed_at", "selling_price")
@@ -30,7 +30,7 @@ def _current_lines(priced: DataFrame) -> DataFrame:
     return latest_per_key(priced, ["request_id", "line_number"], "struct(price_seq)")
 
 
-class RequestPricing(MergingJob):
+class RequestPricing(StreamJob):
     """Prices new lines, and corrects stored ones when an update arrives that took effect before them."""
 
     feeds = (ORDER_REQUESTS, PRODUCT_UPDATES)
@@ -42,12 +42,14 @@ class RequestPricing(MergingJob):
             output,
             "selling_prices",
             "product_id bigint, seq bigint, changed_at timestamp_ntz, selling_price decimal(10,2)",
+            "product_id",
         )
         self.lines = BatchTable(
             output,
             "priced_lines",
             """request_id bigint, line_number int, product_id bigint, quantity int,
                requested_at timestamp_ntz, selling_price decimal(10,2), price_seq bigint""",
+            "requested_at",
             _current_lines,
         )
 
@@ -82,8 +84,9 @@ class RequestPricing(MergingJob):
     def _relevant_prices(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The stored prices of the batch's products, with all from before the batch's times reduced to one."""
         starts = batch.groupBy("product_id").agg(F.expr("min(coalesce(requested_at, changed_at)) AS start"))
+        stored = self.prices.entries(before=batch_id).where(key_ranges(batch, "product_id")["product_id"])
         return (
-            splittable_join(self.prices.entries(before=batch_id), starts, "product_id")
+            splittable_join(stored, starts, "product_id")
             .groupBy("product_id", F.expr("greatest(changed_at, start) AS changed_at"))
             .agg(F.expr(f"max({_VERSIONED_PRICE}) AS price"))
             .select("product_id", "changed_at", "price.*")
@@ -96,7 +99,11 @@ class RequestPricing(MergingJob):
 
 
 def stream_request_pricing(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every requested line priced as of its request time, and return the lines."""
-    return RequestPricing.run(spark, data_dir, out_dir, inbox)
+    return RequestPricing.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()

@@ -2,86 +2,86 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.changes.products import assign, last_assignments, superseded_prices
-from tillhouse.operators.balance import narrowed, splittable_join
+from tillhouse.changes.products import UPDATABLE, assign, last_assignments, superseded_prices
+from tillhouse.functions import exprs
+from tillhouse.operators.balance import looked_up, splittable_join
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.schema import PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS
 from tillhouse.sources.batches import BatchTable, append_all
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
-from tillhouse.streaming.job import ARRIVAL_ORDER, MergingJob
+from tillhouse.streaming.job import BATCH_BYTES, StreamJob
 
-_PRODUCT_UPSERT = f"{PRODUCTS.ddl}, last_seq bigint, batch_id bigint"
 _LAST_SEQ = "max(seq) AS last_seq"
+_ASSIGNMENTS = ", ".join(
+    f"{field.name} struct<seq: bigint, value: {field.spark_type}>"
+    for field in PRODUCTS.fields
+    if field.name in UPDATABLE
+)
 
 
-def _as_stored(products: DataFrame) -> DataFrame:
-    return products.selectExpr("*", "bigint(NULL) AS last_seq", "-1L AS batch_id")
-
-
-def _upserts(products: DataFrame, assignments: DataFrame, batch_id: int) -> DataFrame:
-    return assign(products, assignments, how="inner").selectExpr("*", f"{batch_id:d}L AS batch_id")
+def _latest_assignments(assignments: DataFrame) -> DataFrame:
+    latest = (f"max({name}) AS {name}" for name in ("last_seq", *UPDATABLE))
+    return assignments.groupBy("product_id").agg(*exprs(*latest))
 
 
 def _current_products(upserts: DataFrame) -> DataFrame:
-    """The batch decides, because a late update can change a product without raising its `last_seq`."""
-    return latest_per_key(upserts, ["product_id"], "batch_id")
+    return latest_per_key(upserts, ["product_id"], "struct(last_seq)")
 
 
-class ProductUpserts(MergingJob):
+class ProductUpserts(StreamJob):
     """Keeps the product table current from partial updates in any order.
 
-    Spark's state holds, per product and column, the assignment with the highest `seq`. So a late update
+    Its table holds, per product and column, the assignment with the highest `seq`. So a late update
     still sets a column that no later one has assigned, and never overwrites one that has.
     """
 
     feeds = (PRODUCT_UPDATES,)
     tables = (PRODUCTS,)
-    output_mode = "update"
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
-        self.products = BatchTable(output, PRODUCTS.name, _PRODUCT_UPSERT, _current_products)
-        self.products.start_from(_as_stored(shop.products))
-
-    def events(self, updates: DataFrame) -> DataFrame:
-        return last_assignments(updates, _LAST_SEQ)
+        ddl = f"product_id bigint, last_seq bigint, {_ASSIGNMENTS}"
+        self.assignments = BatchTable(output, "product_assignments", ddl, "product_id", _latest_assignments)
+        self.starting_products = output.publish("starting_products", shop.products)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.products.append(_upserts(self.shop.products, batch, batch_id), batch_id)
+        versioned = (f"if({name} IS NULL, NULL, struct(seq, {name} AS value)) AS {name}" for name in UPDATABLE)
+        assignments = batch.selectExpr("product_id", "seq AS last_seq", *versioned)
+        self.assignments.append(_latest_assignments(assignments), batch_id)
 
     def result(self) -> DataFrame:
-        return self.products.read().drop("batch_id")
+        values = (f"{name}.value AS new_{name}" for name in UPDATABLE)
+        return assign(self.starting_products, self.assignments.read().selectExpr("product_id", "last_seq", *values))
 
 
-class PriceHistoryCapture(MergingJob):
+class PriceHistoryCapture(StreamJob):
     """Logs the prices that each update replaces. Updates must arrive in `seq` order.
 
-    One at or below its product's last applied `seq` goes to `late_updates` and is not applied. The last
-    prices are kept in a table, not in keyed state, so that a product with very many updates in one batch
-    is still worked on by many tasks.
+    One at or below its product's last applied `seq` goes to `late_updates` and is not applied.
     """
 
     feeds = (PRODUCT_UPDATES,)
     tables = (PRODUCTS,)
-    backfill_order = ("seq", *ARRIVAL_ORDER)
+    needs_seq_order = True
 
     def __init__(self, shop: Shop, output: Output):
         super().__init__(shop, output)
-        self.history = BatchTable(output, PRICE_HISTORY.name, PRICE_HISTORY.ddl)
-        self.late = BatchTable(output, "late_updates", PRODUCT_UPDATES.ddl)
-        self.updated = BatchTable(output, "updated_products", _PRODUCT_UPSERT, _current_products)
+        self.history = BatchTable(output, PRICE_HISTORY.name, PRICE_HISTORY.ddl, "seq")
+        self.late = BatchTable(output, "late_updates", PRODUCT_UPDATES.ddl, "seq")
+        upsert = f"{PRODUCTS.ddl}, last_seq bigint"
+        self.updated = BatchTable(output, "updated_products", upsert, "product_id", _current_products)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        versions = self.updated.entries(before=batch_id).union(_as_stored(self.shop.products))
-        before = materialize(_current_products(narrowed(versions, batch, "product_id")))
+        versions = self.updated.entries(before=batch_id).unionByName(self.shop.products, allowMissingColumns=True)
+        before = materialize(_current_products(looked_up(versions, batch, "product_id")))
         placed = splittable_join(batch, before.select("product_id", "last_seq"), "product_id")
         timely = placed.where("last_seq IS NULL OR seq > last_seq")
         writes = {
             self.history: superseded_prices(before, timely),
             self.late: placed.where("seq <= last_seq").distinct(),
-            self.updated: _upserts(before.drop("last_seq"), last_assignments(timely, _LAST_SEQ), batch_id),
+            self.updated: assign(before.drop("last_seq"), last_assignments(timely, _LAST_SEQ), how="inner"),
         }
         append_all(batch_id, writes)
 
@@ -90,14 +90,22 @@ class PriceHistoryCapture(MergingJob):
 
 
 def stream_product_upserts(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the product table current from partial updates that may arrive out of order, and return it."""
-    return ProductUpserts.run(spark, data_dir, out_dir, inbox)
+    return ProductUpserts.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()
 
 
 def stream_price_history(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Log superseded prices as product updates arrive, and return the log."""
-    return PriceHistoryCapture.run(spark, data_dir, out_dir, inbox)
+    return PriceHistoryCapture.caught_up(spark, data_dir, out_dir, inbox, batch_bytes).result()
