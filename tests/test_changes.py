@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import at, bag, expected, frame, rows_of, written
 from tests.one_by_one import Database, once_each
-from tests.shops import AWKWARD, SMALL, address, write_shop
+from tests.shops import ALL_BLOCKED, AWKWARD, SMALL, address, write_rows, write_shop
 from tillhouse.changes import addresses, products
 from tillhouse.functions.order_ids import order_id_for
 from tillhouse.plans import addresses as address_jobs
@@ -75,6 +75,15 @@ def test_saving_the_same_requests_again_adds_nothing(spark, awkward_shop, tmp_pa
     assert Counter(written(first, "order_details")) == Counter(AWKWARD["order_details"] + new_lines)
 
 
+@pytest.mark.parametrize("save", [order_jobs.save_orders, order_jobs.save_orders_strict])
+def test_a_saved_order_is_never_rejected_afterwards(spark, small_shop, tmp_path, save):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    all_blocked = write_shop(tmp_path / "later", **ALL_BLOCKED)
+    save(spark, small_shop, first)
+    assert [row.reason for row in save(spark, [first, all_blocked], second).collect()] == [None, None]
+    assert (written(second, "order_rejections"), len(written(second, "shop_orders"))) == ([], 2)
+
+
 def test_appending_the_same_requests_again_adds_nothing(spark, small_shop, out_dir):
     for _ in range(2):
         assert order_jobs.append_new_orders(spark, small_shop, out_dir).count() == 3
@@ -176,6 +185,14 @@ def test_applying_the_same_updates_again_changes_nothing(spark, awkward_shop, tm
     assert Counter(written(again, "price_history")) == Counter(AWKWARD["price_history"] + logged)
 
 
+def test_a_second_day_of_price_history_starts_from_the_first_days_prices(spark, small_shop, tmp_path, out_dir):
+    update = (4, at("2023-02-01"), 1, None, None, Decimal(450))
+    write_rows(tmp_path / "feeds/product_updates.parquet", PRODUCT_UPDATES, [update])
+    product_jobs.replay_price_history(spark, small_shop, out_dir)
+    logged = product_jobs.replay_price_history(spark, [tmp_path / "feeds", out_dir, small_shop])
+    assert rows_of(logged) == [(4, 1, at("2023-02-01"), 200, 500)]
+
+
 def test_repricing_logs_both_old_prices_once(spark, small_shop, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     assignments = {"shipping_price": "least(shipping_price, shipping_price / 2 + 3.995)"}

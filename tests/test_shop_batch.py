@@ -10,10 +10,10 @@ import pytest
 
 from tests import one_by_one
 from tests.helpers import at, bag, expected, rows_of, written
-from tests.shops import AWKWARD, SMALL, address, write_rows, write_shop
+from tests.shops import AWKWARD, SMALL, address, import_row, write_rows, write_shop
 from tillhouse.cli import build_parser, main
 from tillhouse.commands import COMMANDS
-from tillhouse.plans import exports, migration, shop_batch
+from tillhouse.plans import exports, loads, migration, shop_batch
 from tillhouse.schema import ADDRESS_CHANGES, ORDER_REQUESTS, PRODUCT_UPDATES, STORED_TABLES, TABLES
 from tillhouse.sources.output import Output
 
@@ -68,6 +68,29 @@ def test_a_second_batch_carries_on_from_the_output_of_the_first(spark, small_sho
     assert (len(written(second, "shop_orders")), len(written(second, "order_details"))) == (3, 4)
 
 
+def test_any_split_of_the_address_feed_into_days_gives_the_same_addresses(spark, small_shop, awkward_shop, tmp_path):
+    changes, earlier = AWKWARD["address_changes"], []
+    for day, part in enumerate([changes[:250], changes[200:450], changes[400:] + changes[:30]]):
+        write_rows(tmp_path / f"feeds{day}/address_changes.parquet", ADDRESS_CHANGES, part)
+        shop_batch.run_shop_batch(spark, [tmp_path / f"feeds{day}", *earlier, small_shop], str(tmp_path / f"day{day}"))
+        earlier = [tmp_path / f"day{day}"]
+    assert Counter(written(earlier[0], "addresses")) == Counter(expected(awkward_shop, "single_primary_address"))
+
+
+def test_a_batch_after_a_load_keeps_the_imported_address_and_its_primary_role(spark, tmp_path):
+    place = {"address_line1": "2 New Row", "city": "Eastwick", "country": "Arland", "zipcode": "1"}
+    imported = import_row(1, "addresses", customer_id=1, is_primary=1, **place)
+    shop = write_shop(tmp_path / "shop", **SMALL, import_rows=[imported])
+    clashing, loaded, after = address(9, 5, 2, True), str(tmp_path / "loaded"), str(tmp_path / "after")
+    write_rows(tmp_path / "feeds/address_changes.parquet", ADDRESS_CHANGES, [*SMALL["address_changes"], clashing])
+
+    loads.load_addresses(spark, shop, loaded)
+    shop_batch.run_shop_batch(spark, [tmp_path / "feeds", loaded, shop], after)
+    rows = sorted(written(after, "addresses", "address_id", "customer_id", "is_primary"))
+    assert rows == [(1, 1, False), (2, 1, False), (3, 2, False), (4, 3, True), (5, 1, True)]
+    assert written(after, "clashing_address_changes") == [clashing]
+
+
 def test_a_stopped_batch_resumes_without_lost_or_doubled_rows(spark, awkward_shop, out_dir, monkeypatch):
     publish = Output.publish
 
@@ -100,12 +123,18 @@ def test_replaying_all_feeds_equals_one_write_at_a_time(spark, awkward_shop, out
         return row
 
     assert Counter(written(out_dir, "refused_writes", "feed", "seq", "reason")) == Counter(refused)
+    assert sum(row.writes_refused for row in counts.values()) == len(refused)
     for table in TABLES:
         rebuilt = Counter(comparable(table, row) for row in written(out_dir, table))
         assert rebuilt == Counter(comparable(table, row) for row in database.rows[table])
         assert counts[table].rows_after == len(database.rows[table])
 
 
+def test_a_replay_cannot_go_back_before_the_snapshot(spark, small_shop):
+    with pytest.raises(ValueError, match="before their snapshot"):
+        shop_batch.replay_all_feeds(spark, small_shop, as_of="2021-06-01")
+
+
 def test_restored_tables_equal_the_originals(spark, awkward_shop, empty_shop, out_dir):
     profile = bag(migration.restore_from_text_dump(spark, awkward_shop, out_dir))
     for table in STORED_TABLES:

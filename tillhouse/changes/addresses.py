@@ -5,14 +5,28 @@ customer's last claim. Claims are judged over all changes, including those that
 so that un-marking or moving a primary address does not revive an earlier one.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.balance import narrowed
+from tillhouse.operators.balance import narrowed, splittable_join
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.schema import ADDRESSES
+from tillhouse.schema import ADDRESSES, Field, Kind, Table
+from tillhouse.sources.tables import Shop
 
 VERSIONED_COLUMNS = [*ADDRESSES.columns, "seq"]
+# Whether a row is a claim, given its `old` version as a struct.
+BECAME_PRIMARY = "is_primary AND NOT (old.is_primary <=> true AND old.customer_id <=> customer_id)"
+
+ADDRESS_VERSIONS = Table(
+    "address_versions",
+    (Field("address_id", Kind.ID), Field("seq", Kind.ID, nullable=True), Field("imported", Kind.FLAG)),
+    key=("address_id",),
+)
+PRIMARY_CLAIMS = Table(
+    "primary_claims", (Field("customer_id", Kind.ID), Field("seq", Kind.ID, nullable=True)), key=("customer_id",)
+)
 
 
 def last_claims(changes: DataFrame) -> DataFrame:
@@ -106,3 +120,72 @@ def put_addresses(addresses: DataFrame, written: DataFrame, claimants: DataFrame
         .withColumn("is_primary", F.expr("if(is_primary AND replaced, false, is_primary)"))
     )
     return kept.select(*ADDRESSES.columns).union(written.select(*ADDRESSES.columns))
+
+
+class AddressBook(NamedTuple):
+    """The address table, with what a later job needs in order to place late and repeated changes.
+
+    `versions` has the `seq` that last wrote each address, and whether its id was given out by an import rather than
+    by the feed. `claims` has each customer's last claim. Every job that writes addresses publishes all three.
+    """
+
+    addresses: DataFrame
+    versions: DataFrame
+    claims: DataFrame
+
+    @classmethod
+    def stored(cls, shop: Shop) -> Self:
+        """What earlier jobs have published; empty before the first."""
+        return cls(*map(shop.read_optional, (ADDRESSES, ADDRESS_VERSIONS, PRIMARY_CLAIMS)))
+
+    @classmethod
+    def from_feed(cls, changes: DataFrame) -> Self:
+        return cls(single_primary_address(changes), feed_versions(changes), last_claims(changes))
+
+    @classmethod
+    def of(cls, shop: Shop) -> Self:
+        """The stored book if there is one, or else the one that the shop's feed gives."""
+        return cls.stored(shop) if shop.locate(ADDRESSES) else cls.from_feed(shop.address_changes)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {table.name: rows for table, rows in zip((ADDRESSES, ADDRESS_VERSIONS, PRIMARY_CLAIMS), self)}
+
+    def clashing(self, changes: DataFrame, how: str = "semi") -> DataFrame:
+        """The changes that use an id which an import has given to another address."""
+        return splittable_join(changes, self.versions.where("imported"), "address_id", how)
+
+    def merged(self, changes: DataFrame) -> Self:
+        """The book after the changes that do not clash. It does not matter how the feed is cut, or what repeats."""
+        changes = self.clashing(changes, "anti")
+
+        def newer_than(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+            known = stored.selectExpr(f"{key} AS known_key", "seq AS known_seq")
+            return rows.join(known, F.expr(f"{key} = known_key AND seq <= known_seq"), "anti")
+
+        latest = latest_per_key(changes.select(*VERSIONED_COLUMNS), ["address_id"], "seq")
+        winning = newer_than(last_claims(changes), self.claims, "customer_id")
+        written = demote_superseded(newer_than(latest, self.versions, "address_id"), winning)
+        addresses = put_addresses(self.addresses, written, winning)
+        return self._after(addresses, changes.selectExpr("*", "false AS imported"))
+
+    def rewritten(self, addresses: DataFrame) -> Self:
+        """The book once something other than the feed has turned the table into `addresses`.
+
+        Those writes count as later than every change so far, and as earlier than all that have a higher `seq`.
+        """
+        now = self.versions.selectExpr("max(seq)").scalar()
+        content = F.struct(*ADDRESSES.columns)
+        old = self.addresses.select("address_id", content.alias("old"))
+        written = addresses.join(old, "address_id", "left").where(~content.eqNullSafe(F.col("old")))
+        marks = {"seq": now, "imported": F.isnull("old"), "is_primary": F.expr(BECAME_PRIMARY)}
+        return self._after(addresses, written.withColumns(marks))
+
+    def _after(self, addresses: DataFrame, writes: DataFrame) -> Self:
+        versions = self.versions.union(writes.select(*ADDRESS_VERSIONS.columns)).groupBy("address_id")
+        last_writes = versions.agg(F.expr("max(seq) AS seq"), F.expr("max(imported) AS imported"))
+        return AddressBook(addresses, last_writes, merge_claims(self.claims, writes))
+
+
+def feed_versions(changes: DataFrame) -> DataFrame:
+    """The `versions` of an address table that only these changes have written."""
+    return changes.groupBy("address_id").agg(F.expr("max(seq) AS seq"), F.expr("false AS imported"))

@@ -75,14 +75,17 @@ def validate_orders(
         "was_blocked",
         f"""CASE WHEN {blocked} THEN 'blocked_customer'
                  WHEN NOT customer_known THEN 'unknown_customer'
-                 ELSE elt(fault.rank, 'null_line_field', 'unknown_product', 'unknown_characteristic')
+                 ELSE elt(int(fault >> 32), 'null_line_field', 'unknown_product', 'unknown_characteristic')
             END AS reason""",
-        f"if(customer_known AND NOT {blocked}, fault.line_number, NULL) AS line_number",
+        f"if(customer_known AND NOT {blocked}, int(fault & 2147483647), NULL) AS line_number",
     )
 
 
 def _first_entry_faults(requests: DataFrame, products: DataFrame, characteristics: DataFrame) -> DataFrame:
-    """For each faulty basket, the rank of its gravest fault and the first entry that has it."""
+    """For each faulty basket, the rank of its gravest fault and the first entry that has it.
+
+    They share the bigint `fault`, whose minimum Spark finds by hashing, where that of a struct needs a sort.
+    """
     entries = basket_entries(requests, "request_id", "seq")
     entries = with_parent(entries, "product_id", products, "product_id", "product_known")
     entries = with_parent(entries, "characteristic_id", characteristics, "characteristic_id", "value_known")
@@ -93,7 +96,7 @@ def _first_entry_faults(requests: DataFrame, products: DataFrame, characteristic
         entries.selectExpr("request_id", f"{rank} AS rank", "line_number")
         .where("rank IS NOT NULL")
         .groupBy("request_id")
-        .agg(F.expr("min(struct(rank, line_number)) AS fault"))
+        .agg(F.expr("min(bigint(rank) << 32 | line_number) AS fault"))
     )
 
 

@@ -3,7 +3,8 @@
 An update is partial. A null in it leaves that column as it is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.functions.times import Moment, time_sql
@@ -63,11 +64,15 @@ def superseded_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def price_changed(old: str, new: str) -> Column:
+    """Whether either price differs between the columns with these two prefixes."""
+    return F.expr(" OR ".join(f"{old}{name} != {new}{name}" for name in PRICES)).alias("price_changed")
+
+
 def product_change_images(before: DataFrame, after: DataFrame) -> DataFrame:
     """Old and new name and prices of each product that differs in two snapshots, with `price_changed`."""
-    price_changed = " OR ".join(f"old_{name} != new_{name}" for name in PRICES)
     images = change_images(before.select("product_id", *UPDATABLE), after, ["product_id"])
-    return images.selectExpr("*", f"{price_changed} AS price_changed")
+    return images.select("*", price_changed("old_", "new_"))
 
 
 def capture_price_changes(images: DataFrame, changed_at: Moment, history: DataFrame) -> DataFrame:

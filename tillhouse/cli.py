@@ -19,11 +19,11 @@ class _CollectAssignments(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Command] = COMMANDS) -> argparse.ArgumentParser:
     """One subcommand per job or report, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Jobs and reports for a web shop's data.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command)
         summary = description.partition("\n")[0]
         _add_options(subcommands.add_parser(name, help=summary, description=description), command)
@@ -63,15 +63,15 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, object]:
     return option | {"type": members[0] if members else parameter.annotation}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Command] = COMMANDS) -> None:
     """Run one command, and print its result or write it as Parquet."""
-    parser = build_parser()
+    parser = build_parser(commands)
     parameters = vars(parser.parse_args(arguments))
     name, result_path, shown = (parameters.pop(option) for option in ("command", "result", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        result = COMMANDS[name](build_session(f"tillhouse {name}"), **parameters)
+        result = commands[name](build_session(f"tillhouse {name}"), **parameters)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"tillhouse {name}: {error}\n")
     if result_path:

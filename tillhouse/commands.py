@@ -8,22 +8,35 @@ from pyspark.sql import DataFrame
 
 from tillhouse.audits import queries as audits
 from tillhouse.models import demand, filing, matching, offers, pricing, risk, segments, similarity
-from tillhouse.plans import addresses, exports, loads, migration, orders, previews, product_totals, products, shop_batch
+from tillhouse.plans import (
+    addresses,
+    exports,
+    loads,
+    migration,
+    orders,
+    previews,
+    product_totals,
+    products,
+    retention,
+    shop_batch,
+    updates,
+)
 from tillhouse.reports import queries as reports
 from tillhouse.streaming import addresses as address_streams
 from tillhouse.streaming import imports as import_streams
 from tillhouse.streaming import orders as order_streams
 from tillhouse.streaming import pricing as pricing_streams
 from tillhouse.streaming import products as product_streams
+from tillhouse.streaming import reports as report_streams
 
 Command = Callable[..., DataFrame]
 
-_JOBS = (shop_batch, orders, addresses, products, product_totals, loads, exports, migration, previews)
-_STREAMS = (order_streams, address_streams, product_streams, pricing_streams, import_streams)
+_JOBS = (shop_batch, updates, retention, orders, addresses, products, product_totals, loads, exports, migration)
+_STREAMS = (order_streams, address_streams, product_streams, pricing_streams, import_streams, report_streams)
 _MODELS = (similarity, offers, segments, demand, risk, pricing, filing, matching)
 
 
-def _commands_of(module: ModuleType) -> dict[str, Command]:
+def commands_of(module: ModuleType) -> dict[str, Command]:
     """A command is a public function whose first two parameters are `spark` and `data_dir`."""
     return {
         name: function
@@ -36,6 +49,6 @@ def _commands_of(module: ModuleType) -> dict[str, Command]:
 
 COMMANDS = {
     name: command
-    for module in (*_JOBS, reports, audits, *_STREAMS, *_MODELS)
-    for name, command in _commands_of(module).items()
+    for module in (*_JOBS, previews, reports, audits, *_STREAMS, *_MODELS)
+    for name, command in commands_of(module).items()
 }

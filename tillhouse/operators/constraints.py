@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import folded, is_one_of
 from tillhouse.functions.value_forms import misfit_sql, value_sql
 from tillhouse.operators.balance import splittable_join
-from tillhouse.schema import Table
+from tillhouse.schema import Field, Table
 
 
 def null_violations(rows: DataFrame, table: Table) -> DataFrame:
@@ -23,18 +23,19 @@ def type_violations(rows: DataFrame, table: Table) -> DataFrame:
     The columns may come in wider types than the declared ones, or as text.
     """
     types = dict(rows.dtypes)
-    faults = {}
-    for field in table.fields:
-        name = field.name
-        if types[name] == "string":
-            faults[name] = misfit_sql(name, field.kind, field.max_length)
-        elif types[name] != field.spark_type:
-            faults[name] = f"if({name} IS NOT NULL AND {value_sql(name, field.kind)} IS NULL, 'out_of_range', NULL)"
-        else:
-            faults[name] = "string(NULL)"
+    faults = {field.name: type_fault_sql(field.name, types[field.name], field) for field in table.fields}
     return _faults_by_column(rows, table, faults)
 
 
+def type_fault_sql(value: str, spark_type: str, field: Field) -> str:
+    """Why a value of the given type does not fit a column; null if it fits or is null."""
+    if spark_type == "string" or field.spark_type == "string":
+        return misfit_sql(f"string({value})", field.kind, field.max_length)
+    if spark_type == field.spark_type:
+        return "string(NULL)"
+    return f"if({value} IS NOT NULL AND {value_sql(value, field.kind)} IS NULL, 'out_of_range', NULL)"
+
+
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that more than one row holds, with `row_count`."""
     return rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")

@@ -15,7 +15,7 @@ def single_primary_address(spark: SparkSession, data_dir: DataDir, out_dir: str
     """Write and return the address table, in which a new primary address has demoted the one before."""
     shop = Shop(spark, data_dir)
     output = Output.for_job("single_primary_address", shop, [ADDRESS_CHANGES], out_dir)
-    return output.publish(ADDRESSES.name, addresses.single_primary_address(shop.address_changes))
+    return output.publish_all(addresses.AddressBook.from_feed(shop.address_changes).tables())[ADDRESSES.name]
 
 
 def merge_address_increment(
@@ -33,17 +33,14 @@ def merge_address_increment(
 
     before = {
         ADDRESSES.name: addresses.versioned_addresses(earlier),
-        "primary_claims": addresses.last_claims(earlier),
+        addresses.PRIMARY_CLAIMS.name: addresses.last_claims(earlier),
     }
     table, claims = output.subfolder("before").publish_all(before).values()
     affected = addresses.affected_by(increment, table, claims)
     upserts = output.publish("address_upserts", addresses.merge_changes(*affected, increment))
-    output.publish_all(
-        {
-            ADDRESSES.name: addresses.apply_upserts(table, upserts),
-            "primary_claims": addresses.merge_claims(claims, increment),
-        }
-    )
+    merged = addresses.apply_upserts(table, upserts)
+    book = addresses.AddressBook(merged, addresses.feed_versions(merged), addresses.merge_claims(claims, increment))
+    output.publish_all(book.tables())
     return upserts.where("action != 'touch'").select(
         "address_id", "action", "customer_id", "was_primary", "is_primary"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schema, snapshot
+from tillhouse.changes.addresses import AddressBook
 from tillhouse.concurrency import run_each
 from tillhouse.imports import loading
 from tillhouse.imports.parsing import OTHER_TARGET, check_rows, rows_for
@@ -72,7 +73,7 @@ def _load(spark: SparkSession, data_dir: DataDir, out_dir: str | None, *tables:
         QUARANTINE: outcomes.where(f"outcome != '{loading.LOADED}'"),
         IMPORT_LOG.name: insert(earlier_log, outcomes, IMPORT_LOG),
     }
-    published = output.publish_all(_tables_after_loading(loaded, stored) | records)
+    published = output.publish_all(_tables_after_loading(shop, loaded, stored) | records)
     return _Load(loaded, published[IMPORT_LOG.name].join(earlier_log, "seq", "anti"))
 
 
@@ -96,12 +97,15 @@ def _admit_tables(checked: DataFrame, tables: Sequence[Table], stored: snapshot.
     return {table: loaded[table] for table in tables}
 
 
-def _tables_after_loading(loaded: dict[Table, _Loaded], stored: snapshot.TableReader) -> dict[str, DataFrame]:
+def _tables_after_loading(
+    shop: Shop, loaded: dict[Table, _Loaded], stored: snapshot.TableReader
+) -> dict[str, DataFrame]:
     tables = {table: loading.with_loaded(stored(table), part.new, table) for table, part in loaded.items()}
     if schema.CATEGORY_CHARACTERISTICS in loaded:
         categories = tables.get(schema.CATEGORIES, stored(schema.CATEGORIES))
         tables[schema.CATEGORIES] = loading.fold_in_links(categories, loaded[schema.CATEGORY_CHARACTERISTICS].new)
-    return {table.name: rows for table, rows in tables.items()}
+    book = AddressBook.of(shop).rewritten(tables[schema.ADDRESSES]).tables() if schema.ADDRESSES in loaded else {}
+    return {table.name: rows for table, rows in tables.items()} | book
 
 
 def _load_table(spark: SparkSession, data_dir: DataDir, out_dir: str | None, table: Table) -> _Loaded:

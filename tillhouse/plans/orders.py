@@ -1,6 +1,7 @@
 """Jobs that take in order requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.changes import intake
@@ -27,10 +28,14 @@ def validate_against(shop: Shop, requests: DataFrame, on_blocked: intake.OnBlock
 
 
 def prepare_to_save(shop: Shop, validated: DataFrame) -> DataFrame:
-    """Fix the verdict on every request before anything is written, and mark orders that are `saved` already."""
+    """Fix the verdict on every request before anything is written, and mark orders that are `saved` already.
+
+    A saved order stays accepted, whatever has become of its customer or its products since.
+    """
     with_ids = validated.withColumn("order_id", order_id_for("request_id"))
     saved = shop.orders.where(follows_from_request("order_id"))
-    return materialize(with_parent(with_ids, "order_id", saved, "order_id", "saved"))
+    marked = with_parent(with_ids, "order_id", saved, "order_id", "saved")
+    return materialize(marked.withColumn("reason", F.expr("if(saved, NULL, reason)")))
 
 
 def tables_after_saving(shop: Shop, prepared: DataFrame) -> dict[str, DataFrame]:
@@ -77,7 +82,8 @@ def save_orders_strict(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     shop = Shop(spark, data_dir)
     output = Output.for_job("save_orders_strict", shop, _SAVE_INPUTS, out_dir)
     validated = prepare_to_save(shop, validate_against(shop, shop.order_requests, on_blocked="flag"))
-    prepared = materialize(intake.reject_duplicate_links(validated, shop.product_characteristics))
+    judged = intake.reject_duplicate_links(validated.where("NOT saved"), shop.product_characteristics)
+    prepared = materialize(judged.unionByName(validated.where("saved")), replacing=validated)
     output.publish_all(tables_after_saving(shop, prepared))
     return prepared.selectExpr("request_id", "was_blocked", "reason", f"{_SAVED_ENTRIES} AS links_added")
 

@@ -1,16 +1,19 @@
 """Jobs that update the product table and log the prices that they replace."""
 
-import json
 from collections.abc import Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import snapshot
 from tillhouse.changes import products
+from tillhouse.changes.updates import Statement, apply_statement
 from tillhouse.defaults import CATEGORY_ID, SNAPSHOT_TIME
 from tillhouse.functions.times import Moment, as_datetime
-from tillhouse.operators.writes import insert, update_where
+from tillhouse.operators.writes import insert
+from tillhouse.plans import change_log
+from tillhouse.plans.updates import QUARANTINE
 from tillhouse.schema import PRICE_HISTORY, PRODUCT_UPDATES, PRODUCTS, Field, Kind, Table
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
@@ -21,9 +24,6 @@ PRODUCT_VERSIONS = Table(
     "product_versions", (Field("product_id", Kind.ID), Field("last_seq", Kind.ID)), key=("product_id",)
 )
 
-# Published beside an extended price history: the bulk changes that it has logged, by their parameters.
-LOGGED_CHANGES = Table("logged_changes", (Field("parameters", Kind.TEXT),), key=("parameters",))
-
 TEN_PERCENT_OFF = MappingProxyType({"selling_price": "selling_price * 0.90"})
 
 
@@ -60,12 +60,17 @@ def replay_product_state(spark: SparkSession, data_dir: DataDir, out_dir: str |
 
 
 def replay_price_history(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Log the prices that each product update replaces in a copy of the history; return the new rows."""
+    """Log the prices that each product update replaces in a copy of the history; return the new rows.
+
+    The updated products are written too, so that the next day's run starts from the prices that this one ended on.
+    """
     shop = Shop(spark, data_dir)
     output = Output.for_job("replay_price_history", shop, [PRODUCTS, PRODUCT_UPDATES, PRICE_HISTORY], out_dir)
     logged = output.publish("logged_prices", products.superseded_prices(shop.products, pending_updates(shop)))
     new = logged.join(shop.price_history, ["seq", "product_id", "price_date"], "anti")
-    output.publish(PRICE_HISTORY.name, insert(shop.price_history, new, PRICE_HISTORY))
+    history = insert(shop.price_history, new, PRICE_HISTORY)
+    tables = {PRICE_HISTORY.name: history, PRODUCTS.name: _new_snapshot(shop, None)}
+    output.publish_all(tables | update_records(shop))
     return logged
 
 
@@ -112,37 +117,29 @@ def bulk_reprice(
 ) -> DataFrame:
     """Update the products that meet a SQL condition, and log the prices that this replaces.
 
-    Returns the new product table, with `logged_selling_price` where the selling price moved.
+    Returns the new product table, with `logged_selling_price` where the selling price moved. A product whose new
+    values would break a rule stays as it is and is listed in `refused_updates`.
     """
     shop = Shop(spark, data_dir)
-    updated = update_where(shop.products, condition, assignments)
     parameters = {"condition": condition, "assignments": dict(assignments), "changed_at": as_datetime(changed_at)}
-    output = Output.for_job("bulk_reprice", shop, [PRODUCTS, PRICE_HISTORY], out_dir, **parameters)
-    after = output.publish(PRODUCTS.name, shop.products if _is_logged(shop, parameters) else updated)
-    logged = _log_price_changes(shop, after, parameters, output).selectExpr(
-        "product_id", "nullif(old_selling_price, new_selling_price) AS logged_selling_price"
+    statement = Statement(PRODUCTS.name, "false" if change_log.is_logged(shop, parameters) else condition, assignments)
+    inputs = (snapshot.source_of(shop, table) for table in statement.needed_tables)
+    output = Output.for_job("bulk_reprice", shop, inputs, out_dir, **parameters)
+    tables, verdicts = apply_statement(statement, snapshot.reader(shop), changed_at)
+    records = {QUARANTINE: verdicts.where("reason IS NOT NULL"), **change_log.with_change(shop, parameters)}
+    after = output.publish_all({table.name: rows for table, rows in tables.items()} | records)[PRODUCTS.name]
+    before = shop.products.selectExpr("product_id", "selling_price AS old_price")
+    return after.join(before, "product_id", "left").selectExpr(
+        *after.columns, "nullif(old_price, selling_price) AS logged_selling_price"
     )
-    return after.join(logged, "product_id", "left")
-
-
-def _change_entry(shop: Shop, parameters: Mapping[str, object]) -> DataFrame:
-    return shop.spark.sql("SELECT :text AS parameters", {"text": json.dumps(parameters, default=str)})
-
-
-def _is_logged(shop: Shop, parameters: Mapping[str, object]) -> bool:
-    """Whether the input is the output of a run that made this very change."""
-    if not shop.locate(LOGGED_CHANGES):
-        return False
-    return not shop.read(LOGGED_CHANGES).intersect(_change_entry(shop, parameters)).isEmpty()
 
 
 def _log_price_changes(shop: Shop, after: DataFrame, parameters: Mapping[str, object], output: Output) -> DataFrame:
     """Publish the changes from the stored products to `after`, and the history with their old prices."""
     images = output.publish("product_changes", products.product_change_images(shop.products, after))
     history = shop.price_history
-    if not _is_logged(shop, parameters):
+    if not change_log.is_logged(shop, parameters):
         old_prices = products.capture_price_changes(images, parameters["changed_at"], history)
         history = insert(history, old_prices, PRICE_HISTORY)
-    changes = shop.read_optional(LOGGED_CHANGES).union(_change_entry(shop, parameters)).distinct()
-    output.publish_all({PRICE_HISTORY.name: history, LOGGED_CHANGES.name: changes})
+    output.publish_all({PRICE_HISTORY.name: history, **change_log.with_change(shop, parameters)})
     return images

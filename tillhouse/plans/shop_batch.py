@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schema, snapshot
 from tillhouse.changes import timeline
-from tillhouse.changes.addresses import apply_changes
+from tillhouse.changes.addresses import AddressBook
 from tillhouse.changes.products import assign, last_assignments, superseded_prices
 from tillhouse.concurrency import run_all, run_each
 from tillhouse.defaults import CATEGORY_ID, PERIOD_END, PERIOD_START, SNAPSHOT_TIME
@@ -63,7 +63,7 @@ def run_shop_batch(
         spark,
         lambda: _apply_order_requests(shop, output),
         lambda: _apply_product_updates(shop, output),
-        lambda: output.publish(ADDRESSES.name, apply_changes(before[ADDRESSES], shop.address_changes)),
+        lambda: _apply_address_changes(shop, output),
         lambda: output.publish_all({table.name: before[table] for table in _UNCHANGED_BY_FEEDS}),
     )
 
@@ -81,6 +81,14 @@ def run_shop_batch(
     return _row_counts(before, {table: output.read(table.name, table.ddl) for table in before})
 
 
+def _apply_address_changes(shop: Shop, output: Output) -> None:
+    book = AddressBook.stored(shop)
+    tables = book.merged(shop.address_changes).tables()
+    if shop.locate(ADDRESSES):
+        tables["clashing_address_changes"] = book.clashing(shop.address_changes).distinct()
+    output.publish_all(tables)
+
+
 def _apply_order_requests(shop: Shop, output: Output) -> None:
     if output.has(*orders.SAVED_TABLES):
         return
@@ -109,16 +117,24 @@ def _publish_reports(output: Output, parameters: Mapping[Callable[..., DataFrame
 
 
 def replay_all_feeds(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, as_of: Moment | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    as_of: Moment | None = None,
+    snapshot_time: Moment = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Rebuild the ten tables as they stood at `as_of`, or at the end, from all four feeds in time order.
 
     Each write is checked against the state that the earlier ones left: an imported customer can order
     from then on, and a line that comes before its header is refused. The refusals go to `refused_writes`.
-    Returns each table's number of rows before and after, and of refused writes.
+    Returns each table's number of rows before and after, and of refused writes; writes to a table that does
+    not exist are counted under `other`. Stored rows keep no earlier versions, so `as_of` may not lie before
+    the `snapshot_time` at which they were copied.
     """
     shop = Shop(spark, data_dir)
     moment = None if as_of is None else as_datetime(as_of)
+    if moment is not None and moment < as_datetime(snapshot_time):
+        raise ValueError(f"cannot rebuild the tables as of {moment}, before their snapshot of {snapshot_time}")
     output = Output.for_job("replay_all_feeds", shop, (*STORED_TABLES, *FEEDS), out_dir, as_of=moment)
     before = _starting_tables(shop)
     replayed = timeline.replay(before, {feed: shop.read(feed) for feed in FEEDS}, moment)
@@ -129,7 +145,7 @@ def replay_all_feeds(
         .agg(F.expr("count(*) AS writes_refused"))
     )
     counts = _row_counts(before, {table: published[table.name] for table in before})
-    return counts.join(refusals, "table_name", "left").fillna(0)
+    return counts.join(refusals, "table_name", "full").fillna(0)
 
 
 def _starting_tables(shop: Shop) -> dict[Table, DataFrame]:

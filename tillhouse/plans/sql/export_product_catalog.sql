@@ -5,5 +5,6 @@ SELECT product_id, product_name, selling_price, breadcrumb,
            AS characteristic_text
 FROM products
 LEFT JOIN category_paths USING (category_id)
-LEFT JOIN (FROM product_characteristics JOIN characteristic_values USING (characteristic_id)) USING (product_id)
+LEFT JOIN (SELECT DISTINCT * FROM product_characteristics JOIN characteristic_values USING (characteristic_id))
+    USING (product_id)
 GROUP BY ALL
