@@ -43,11 +43,17 @@ def reported_similarities(spark, sets):
     return {product: sorted(values.values(), reverse=True) for product, values in found.items()}
 
 
-def test_substitutes_among_small_sets_are_exactly_the_best(spark):
+def share_of_hits(spark, sets):
+    best, found = best_similarities(sets), reported_similarities(spark, sets)
+    hits = sum(value >= best[product][-1] for product, values in found.items() for value in values)
+    return hits / sum(map(len, best.values()))
+
+
+def test_nearly_all_substitutes_among_small_sets_are_the_best(spark):
     chance = random.Random(7)
     sets = {product: set(chance.sample(range(18), chance.randint(1, 12))) for product in range(400)}
     sets |= {product: {1, 2, 3, 4, 5} for product in range(400, 600)}
-    assert reported_similarities(spark, sets) == best_similarities(sets)
+    assert share_of_hits(spark, sets) >= 0.97
 
 
 def test_nearly_all_substitutes_among_large_sets_are_found(spark):
@@ -58,9 +64,20 @@ def test_nearly_all_substitutes_among_large_sets_are_found(spark):
         for product, family in enumerate(families * 6)
     }
     sets |= {product: set(range(20)) for product in range(1000, 1120)}
-    best, found = best_similarities(sets), reported_similarities(spark, sets)
-    hits = sum(value >= best[product][-1] for product, values in found.items() for value in values)
-    assert hits >= 0.97 * sum(map(len, best.values()))
+    assert share_of_hits(spark, sets) >= 0.97
+
+
+def test_near_equal_products_cost_linear_work_and_still_find_their_best_partners(spark):
+    def near_equal(count):
+        return {product: {*range(12), 100 + product % 300} for product in range(count)}
+
+    def comparisons(sets):
+        pairs = [(product, member) for product in sets for member in sets[product]]
+        links = frame(spark, PRODUCT_CHARACTERISTICS.ddl, pairs)
+        return similarity.neighbours(links, 5, 60).count()
+
+    assert comparisons(near_equal(4000)) < 4.1 * comparisons(near_equal(1000))
+    assert share_of_hits(spark, near_equal(700)) >= 0.97
 
 
 def test_offers_are_the_best_of_scoring_every_product(spark, monkeypatch):
@@ -76,11 +93,9 @@ def test_offers_are_the_best_of_scoring_every_product(spark, monkeypatch):
     taste = Counter((customer, product % 6) for customer, product in bought)
     wanted = []
     for customer in {customer for customer, _ in bought}:
-        favourites = sorted(range(6), key=lambda category: -taste[customer, category])[: offers.FAVOURITE_CATEGORIES]
-        weights = Counter({category: taste[customer, category] for category in favourites})
         scores = {
             product: offers.PRIOR_PURCHASES * (buyers[product] / len(bought))
-            + weights[product % 6] * (buyers[product] / in_category[product % 6])
+            + taste[customer, product % 6] * (buyers[product] / in_category[product % 6])
             for product in catalogue
             if (customer, product) not in bought
         }
@@ -151,7 +166,7 @@ def test_risk_ranks_unpaid_orders_above_paid_ones(spark, sample_shop, out_dir):
     unpaid, paid = (np.array([row.risk for row in rows if row.is_unpaid == label]) for label in (True, False))
     area = (np.sign(unpaid[:, None] - paid).mean() + 1) / 2
     assert area > 0.65 and all(0 < row.risk < 1 for row in rows)
-    assert figures(out_dir, "evaluation")["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert figures(out_dir, "evaluation")["area_under_roc"] == pytest.approx(area, abs=1e-12)
     assert set(risk.unpaid_order_risk(spark, sample_shop, model_dir=out_dir).collect()) == set(rows)
 
 
@@ -206,31 +221,43 @@ def test_suggested_prices_approach_the_optimum_of_a_known_demand_curve(spark, tm
         ],
         shop_orders=[(str(day), 1, start + timedelta(days=day), "Shipped") for day in range(61)],
         order_details=[
-            (str(day), product, int(5000 * (float(price) / 15) ** elasticity))
+            (str(day), product, 1)
             for day, price in days
             for product, elasticity in elasticities.items()
+            for _ in range(int(1000 * (float(price) / 15) ** elasticity))
         ],
     )
     sensitive, loyal, unsold = sorted(pricing.recommend_prices(spark, shop).collect())
-    assert sensitive.elasticity == pytest.approx(-3, abs=0.3)
+    assert sensitive.elasticity == pytest.approx(-3, abs=0.2)
+    assert [row.finding for row in (sensitive, loyal, unsold)] == ["optimum", "untried_optimum", "no_sales"]
     assert float(sensitive.suggested_price) == pytest.approx(15, abs=0.7)
-    assert (loyal.suggested_price, unsold.suggested_price) == (Decimal("18.40"), 16)
+    assert float(loyal.suggested_price) == pytest.approx(10 + 17 / -loyal.elasticity, abs=0.01)
+    assert unsold.suggested_price == 16
     assert all(row.daily_profit_suggested >= row.daily_profit_now for row in (sensitive, loyal, unsold))
 
 
+def test_the_demand_model_beats_a_constant_rate_and_suggests_no_price_below_cost(spark, large_shop, out_dir):
+    costs = dict(written(large_shop, "products", "product_id", "shipping_price"))
+    rows = pricing.recommend_prices(spark, large_shop, out_dir).collect()
+    assert figures(out_dir, "evaluation")["held_out_gain"] > 0
+    assert len(rows) == len(costs) and all(row.suggested_price >= costs[row.product_id] for row in rows)
+
+
 def test_second_accounts_are_matched_but_namesakes_and_housemates_are_not(spark, tmp_path):
     # Made-up people: first name, last name, email and street.
     accounts = {
-        1: ("Marta", "Quillfeather", "mq@one.example", "1 Mill Lane"),
+        1: ("Marta", "Quillfeather", "stargazer@one.example", "1 Mill Lane"),
         2: ("MARTA ", "Quilfeather", "marta@two.example", " 1 MILL LANE"),
         3: ("Márta", "Quillfaether", "other@three.example", "1 Mill Lane"),
-        4: ("Marta", "Quillfeather", "mq7@four.example", None),
+        4: ("Marta", "Quillfeather", "stargazer7@four.example", None),
         5: ("Marta", "Quillfeather", "mq@five.example", "9 Far Road"),
         6: ("Tobias", "Quillfeather", "tq@one.example", "1 Mill Lane"),
         7: ("Al", "Wu", "al@one.example", "2 Short Row"),
         8: ("Ai", "Wu", "ai@one.example", "2 Short Row"),
         9: ("", "", "a@one.example", "2 Short Row"),
         10: ("", "", "a@two.example", "2 Short Row"),
+        11: ("John", "Smith", "john.smith1@one.example", "3 High Street"),
+        12: ("John", "Smith", "john.smith77@two.example", None),
     }
     shop = write_shop(
         tmp_path,
@@ -243,3 +270,39 @@ def test_second_accounts_are_matched_but_namesakes_and_housemates_are_not(spark,
     assert sorted(rows_of(matching.match_duplicate_customers(spark, shop))) == [
         (number, 1, 2, 4, 1, 2) for number in (1, 2, 3, 4)
     ]
+
+
+def test_planted_second_accounts_are_found_and_namesakes_at_a_locker_stay_apart(spark, tmp_path):
+    # Made-up people, who all use one locker and live two to a home. The first 300 open a second account.
+    chance = random.Random(10)
+    first_names, last_names = (["".join(chance.choices("bdklmnrstaeiou", k=7)) for _ in range(n)] for n in (60, 400))
+    people = [(chance.choice(first_names), chance.choice(last_names), f"{n // 2} Mill Lane") for n in range(10_000)]
+    people += [("Joan", "Smith", "1 Far Road"), ("John", "Smith", "2 Far Road"), ("John", "Smith", "3 Far Road")]
+    planted = {(len(people) + number, number) for number in range(300)}
+    people += [(first, chance.choice([last, last[:3] + last[4:]]), street) for first, last, street in people[:300]]
+    shop = write_shop(
+        tmp_path,
+        customers=[
+            (n, None, first, last, f"{first}.{last}{n}@shop.example", None, False)
+            for n, (first, last, _) in enumerate(people)
+        ],
+        address_changes=[
+            address(2 * n + side, 2 * n + side, n, False, street=street)
+            for n, person in enumerate(people)
+            for side, street in enumerate([person[2], "Locker 1"])
+        ],
+    )
+    found = {row[:2] for row in rows_of(matching.match_duplicate_customers(spark, shop)) if row[0] != row[1]}
+    assert len(found & planted) >= 0.97 * max(len(found), len(planted))
+    assert all(people[one][2] == people[other][2] for one, other in found)
+
+
+def test_ordering_in_the_same_minutes_settles_a_doubtful_pair(spark, tmp_path):
+    # Made-up namesakes at a busy locker. Only the first two order together.
+    shop = write_shop(
+        tmp_path,
+        customers=[(n, None, "Marta", "Reed" if n < 3 else "Moor", f"{n}@shop.example", None, False) for n in range(5)],
+        address_changes=[address(n, n, n, True, street="Locker 1") for n in range(2000)],
+        shop_orders=[(str(n), n, at("2022-01-01") + timedelta(minutes=n**5), "Shipped") for n in range(5)],
+    )
+    assert sorted(row.customer_id for row in matching.match_duplicate_customers(spark, shop).collect()) == [0, 1]

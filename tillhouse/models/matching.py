@@ -1,11 +1,12 @@
 """Find the accounts that belong to one person.
 
-Two accounts match if their names are at most one typing slip apart and they have used the same address.
-A name alone is not enough, because namesakes exist; neither is an address, because homes are shared. An
-account with no address at all can instead be tied by the wording of its email.
+A pair of accounts is scored as the log odds that they are one person's (Fellegi and Sunter, 1969). Every
+agreement counts by how rare it is among all accounts: of the names, allowing one typing slip, of an address, of a
+word in the emails, and of the moments at which they ordered. A name alone is never enough, because namesakes exist.
+Neither is an address, because homes are shared, and a much-used one says almost nothing.
 
-Names are never compared pair by pair. Each is filed under itself and under every spelling with one letter
-left out, and two names meet under one of these when a letter was dropped, added, changed or swapped.
+Accounts are not compared pair by pair. Each is filed under its addresses and email words, combined with its name
+and every spelling of it with one letter left out. It is then scored against the first account in each such file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,63 +14,124 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
+from tillhouse.functions.times import microseconds_sql
 from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.components import connected_groups, links_by_shared_key, with_group_totals
 from tillhouse.reports.customers import home
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
-# In shorter names one letter tells people apart, so they must agree exactly.
-MIN_LETTERS_FOR_SLIPS = 8
+# A shop's accounts are taken as part of a population that is this much larger, so that small shops judge alike.
+UNSEEN_ACCOUNTS = 10_000
+SECOND_ACCOUNT_SHARE = 0.05
+
+# How likely two accounts of one person are to have the same first or last name, to differ by one given slip, to have
+# a trace of each kind in common, and each to have a home that the other lacks.
+SAME_NAME = 0.8
+ONE_SLIP = 0.01
+SHARED_TRACE = {"home": 0.8, "email": 0.3, "session": 0.05}
+SEPARATE_HOMES = 0.1
+# How likely two people who live together are to have the same last name.
+FAMILY_NAME = 0.5
+SESSION_MINUTES = 10
 
 # Accented Latin letters, and the plain ones that they are often typed as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
-_NAME = rf"regexp_replace(translate(lower(first_name || last_name), '{_ACCENTED}', '{_PLAIN}'), r'\P{{L}}', '')"
-# The first two words of an email's local part; counters and suffixes tend to come after them.
-_EMAIL_STEM = r"regexp_extract(lower(trim(email)), r'^\p{L}+([._-]\p{L}+)?', 0)"
-_SPELLINGS = f"""explode(array_distinct(transform(
-    sequence(if(length(name) < {MIN_LETTERS_FOR_SLIPS}, length(name), 0), length(name)),
-    kept -> left(name, kept) || substr(name, kept + 2)))) AS spelling"""
+_SPELLINGS = """explode(array_distinct(transform(sequence(0, length(first || last)),
+    kept -> left(first || last, kept) || substr(first || last, kept + 2)))) AS spelling"""
 
 
-def matching_accounts(customers: DataFrame, address_changes: DataFrame) -> DataFrame:
-    """Links (`customer_id`, `hub`) that connect the accounts of each person."""
-    housed = address_changes.selectExpr("customer_id", "true AS housed").distinct()
-    accounts = materialize(
-        customers.join(housed, "customer_id", "left").selectExpr(
-            "customer_id", f"{_NAME} AS name", f"{_EMAIL_STEM} AS stem", "housed IS NULL AS unhoused"
-        )
-    ).where("name != ''")
-    by_home, by_email = run_all(
-        customers.sparkSession, lambda: _links_by_home(accounts, address_changes), lambda: _links_by_email(accounts)
-    )
-    return by_home.union(by_email)
+def _plain(text: str) -> str:
+    return f"translate(lower({text}), '{_ACCENTED}', '{_PLAIN}')"
 
 
-def _links_by_home(accounts: DataFrame, address_changes: DataFrame) -> DataFrame:
-    homes = address_changes.select("customer_id", home()).distinct()
-    shared = splittable_join(homes, homes.groupBy("home").count().where("count > 1"), "home", "semi")
-    spelled = splittable_join(shared, accounts, "customer_id").selectExpr("customer_id", "home", _SPELLINGS)
-    return links_by_shared_key(spelled, ["home", "spelling"], "customer_id").select("customer_id", "hub")
+def matching_accounts(customers: DataFrame, address_changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Links (`customer_id`, `hub`) that connect the accounts of each person, with their `log_odds`."""
+    letters = (rf"regexp_replace({_plain(f'{part}_name')}, r'\P{{L}}', '') AS {part}" for part in ("first", "last"))
+    named = customers.selectExpr("customer_id", "email", *letters).where("first || last != ''")
+    population, accounts, traces = run_all(
+        customers.sparkSession,
+        lambda: customers.count() + UNSEEN_ACCOUNTS,
+        lambda: materialize(_with_name_counts(named, address_changes)),
+        lambda: _shared_traces(named, address_changes, orders),
+    )
+    filed = splittable_join(traces.where("kind != 'session'"), accounts, "customer_id").selectExpr("*", _SPELLINGS)
+    linked = links_by_shared_key(filed, ["trace", "spelling"], "customer_id")
+    pairs = materialize(linked.select("customer_id", "hub").distinct())
+
+    compared = _trace_evidence(pairs, traces, population)
+    for key, side in ("customer_id", "one"), ("hub", "other"):
+        compared = splittable_join(compared, accounts.selectExpr(f"customer_id AS {key}", f"struct(*) AS {side}"), key)
+    first, last = (_name_evidence(part, population) for part in ("first", "last"))
+    names = f"""least({first} + least({last}, ln(housemates / {FAMILY_NAME})),
+                      ln({population} / greatest(least(one.full_count, other.full_count) - 1, 1)))"""
+    apart = f"if(least(one.homes, other.homes) > common_homes, ln({SEPARATE_HOMES}), 0)"
+    log_odds = f"ln({SECOND_ACCOUNT_SHARE}D / {population}) + {names} + traces + {apart} AS log_odds"
+    return compared.selectExpr("customer_id", "hub", log_odds).where("log_odds > 0")
+
+
+def _with_name_counts(named: DataFrame, address_changes: DataFrame) -> DataFrame:
+    """Each account with its number of `homes`, and how many accounts have its first, last and full name."""
+    homes = address_changes.groupBy("customer_id").agg(F.count_distinct(F.xxhash64(home())).alias("homes"))
+    names = named.selectExpr("customer_id", "first", "last", "first || ' ' || last AS full")
+    accounts = names.join(homes, "customer_id", "left").fillna(0, "homes")
+    for part in ("first", "last", "full"):
+        accounts = splittable_join(accounts, names.groupBy(part).agg(F.count("*").alias(f"{part}_count")), part)
+    return accounts
+
+
+def _name_evidence(part: str, population: int) -> str:
+    """The log of how much likelier the two spellings are for one person than for two.
+
+    Two people need the rarer spelling to be someone's name. That is as likely as other accounts show it to be,
+    and for a short name never very unlikely.
+    """
+    same = f"one.{part} = other.{part}"
+    others = f"greatest(least(one.{part}_count, other.{part}_count) - int({same}), 1) / {population}"
+    by_chance = f"greatest({others}, pow(5, -least(length(one.{part}), length(other.{part}))))"
+    return f"ln(if({same}, {SAME_NAME}D, {ONE_SLIP}D) / {by_chance})"
 
 
-def _links_by_email(accounts: DataFrame) -> DataFrame:
-    """Give each account without an address at most one link, so that it cannot bridge two namesakes."""
-    stems = accounts.groupBy("stem").agg(F.expr("count(*) > 1 AND bool_or(unhoused) AS matters"))
-    relevant = splittable_join(accounts, stems.where("matters AND stem != ''"), "stem", "semi")
-    spelled = relevant.selectExpr("customer_id", "unhoused", "stem", _SPELLINGS)
-    anchors = materialize(
-        spelled.groupBy("stem", "spelling")
-        .agg(*exprs("min(struct(unhoused, customer_id)) AS anchor", "max(struct(unhoused, customer_id)) AS last"))
-        .where("last.unhoused AND anchor != last")
+def _shared_traces(named: DataFrame, address_changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each account's homes, email words and order sessions that other accounts have too.
+
+    A `trace` comes with its number of `users`, and a session with the account's number of `tries` at sharing one.
+    """
+    words = rf"""regexp_extract_all({_plain("substring_index(email, '@', 1)")}, r'\p{{L}}{{4,}}', 0)"""
+    name_forms = "array(first, last, first || last, last || first)"
+    is_name = f"exists({name_forms}, name -> contains(name, word) OR levenshtein(name, word) <= 2)"
+    own_words = f"filter({words}, word -> NOT {is_name})"
+    session = f"{microseconds_sql("TIMESTAMP_NTZ '1970-01-01'", 'order_date')} DIV {SESSION_MINUTES * 60_000_000}"
+    traces = materialize(
+        address_changes.select("customer_id", F.lit("home").alias("kind"), F.xxhash64(home()).alias("trace"))
+        .union(named.selectExpr("customer_id", "'email'", f"explode(transform({own_words}, word -> xxhash64(word)))"))
+        .union(orders.selectExpr("customer_id", "'session'", f"xxhash64({session})"))
+        .distinct()
     )
-    return (
-        spelled.where("unhoused")
-        .join(anchors, ["stem", "spelling"])
-        .groupBy("customer_id")
-        .agg(F.expr("min(anchor).customer_id AS hub"))
+    users = traces.groupBy("trace").agg(F.expr("count(*) AS users")).where("users > 1")
+    tries = traces.groupBy("customer_id").agg(F.expr("count_if(kind = 'session') AS sessions"))
+    shared = splittable_join(splittable_join(traces, users, "trace"), tries, "customer_id")
+    shared = shared.selectExpr("* EXCEPT (sessions)", "if(kind = 'session', sessions, 1) AS tries")
+    return materialize(shared, replacing=traces)
+
+
+def _trace_evidence(pairs: DataFrame, traces: DataFrame, population: int) -> DataFrame:
+    """For each pair, the evidence of its rarest common trace of each kind, and who else lives at its common homes."""
+    at_hub = traces.selectExpr("customer_id AS hub", "trace", "tries AS hub_tries")
+    common = splittable_join(pairs, traces, "customer_id").join(at_hub, ["hub", "trace"])
+    by_chance = f"(users - 1) * tries * hub_tries / {population}"
+    rarest = (
+        f"greatest(max(if(kind = '{kind}', ln({share}D / ({by_chance})), 0)), 0)"
+        for kind, share in SHARED_TRACE.items()
+    )
+    return common.groupBy("customer_id", "hub").agg(
+        *exprs(
+            f"{' + '.join(rarest)} AS traces",
+            "count_if(kind = 'home') AS common_homes",
+            f"min(if(kind = 'home', users - 1, {population})) AS housemates",
+        )
     )
 
 
@@ -81,7 +143,7 @@ def people(customers: DataFrame, address_changes: DataFrame, orders: DataFrame)
     """
     activity = orders.groupBy("customer_id").agg(*exprs("count(*) AS orders", "max(order_date) AS last_order"))
     members = (
-        connected_groups(matching_accounts(customers, address_changes), "customer_id", "hub")
+        connected_groups(matching_accounts(customers, address_changes, orders), "customer_id", "hub")
         .join(customers, "customer_id")
         .join(activity, "customer_id", "left")
     )

@@ -1,9 +1,9 @@
 """Products to offer each customer that they have not ordered yet.
 
-A customer's next purchase is modelled as a mixture. It comes from one of their favourite categories, in
+A customer's next purchase is modelled as a mixture. It comes from a category that they have bought from, in
 proportion to how much they have bought there, or else from the whole shop; within either, a product is as
 likely as its share of the purchases. Everybody thus ranks the products of one category alike, so the best
-offers are found by reading down a few ranked lists and no customer is scored against the whole catalogue.
+offers are found by reading down ranked lists, and no customer is scored against the whole catalogue.
 """
 
 import logging
@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 
 # The taste of the whole shop weighs as much as this many purchases of the customer's own.
 PRIOR_PURCHASES = 40
-FAVOURITE_CATEGORIES = 3
 PLACES_PER_PAGE = 1024
 
 
@@ -61,9 +60,7 @@ def fit_popularity(purchases: DataFrame) -> DataFrame:
 
 def make_offers(model: DataFrame, purchases: DataFrame, limit: int = 10) -> DataFrame:
     """Each customer's `limit` likeliest products among those that they have not bought, with a `score`."""
-    by_category = purchases.groupBy("customer_id", "category_id").count()
-    favourites = top_per_group(by_category, ["customer_id"], "count DESC, category_id", FAVOURITE_CATEGORIES, "rank")
-    tastes = _taste_for_shop(purchases).union(favourites.drop("rank"))
+    tastes = _taste_for_shop(purchases).union(purchases.groupBy("customer_id", "category_id").count())
     score = f"{PRIOR_PURCHASES} * shop_share + if(list_id IS NULL, 0, bought * category_share)"
     return _best_unbought(model, purchases, tastes, score, limit)
 

@@ -1,19 +1,34 @@
 """How demand responds to the selling price, and which price would earn the most."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
 from tillhouse.functions.times import microseconds_sql
+from tillhouse.operators.balance import splittable_join
 from tillhouse.reports.lines import ordered_lines
 from tillhouse.reports.prices import price_periods, with_units_between
-from tillhouse.sources.scratch import materialize
+from tillhouse.schema import ORDER_DETAILS, PRICE_HISTORY, PRODUCTS, SHOP_ORDERS
+from tillhouse.sources.output import Output
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import DataDir, Shop
 
+log = logging.getLogger(__name__)
+
 MIN_PERIOD_DAYS = 7
 
 # A product's own price changes count as much as its category's once they carry this much information,
-# which is about 2,000 units sold at prices 10% either side of the mean. Likewise category and shop.
+# which is about 2,000 order lines at prices 10% either side of the mean. Likewise category and shop.
 PRIOR_INFORMATION = 20
+TOLERANCE = 0.005
+MAX_NEWTON_STEPS = 30
+# Demand with an elasticity above this is not found to fall with the price.
+FLAT_DEMAND = -0.1
+# One price period in so many is held out to check the fit.
+HELD_OUT_ONE_IN = 5
 
 _DAYS = f"{microseconds_sql('valid_from', 'valid_to')} / 86400e6 AS days"
 _HIGHEST_PRICE = 99_999_999.99
@@ -57,12 +72,12 @@ def category_elasticity(
     )
 
 
-def _price_evidence(
+def sales_by_period(
     orders: DataFrame, order_details: DataFrame, products: DataFrame, price_history: DataFrame
 ) -> DataFrame:
-    """Per product, its `units` over `days` at a mean log price `mean_x`, and what they say of its elasticity.
+    """Each price period with its `days` while the shop traded, its order `lines`, and whether it is `held_out`.
 
-    `pull` and `information` are the slope and the curvature of the log-likelihood at an elasticity of zero.
+    Lines are counted rather than units, because one bulk order says no more about a price than any other order.
     """
     trading = orders.selectExpr("struct(min(order_date) AS opened, max(order_date) + INTERVAL 1 SECOND AS closed)")
     periods = (
@@ -70,94 +85,143 @@ def _price_evidence(
         .withColumn("trading", trading.scalar())
         .selectExpr(
             "product_id",
-            "selling_price",
+            "double(selling_price) AS price",
+            f"pmod(xxhash64(product_id, price_version), {HELD_OUT_ONE_IN}) = 0 AS held_out",
             "greatest(valid_from, trading.opened) AS valid_from",
             "least(valid_to, trading.closed) AS valid_to",
         )
-        .where("selling_price > 0 AND valid_to > valid_from")
+        .where("price > 0 AND valid_to > valid_from")
     )
+    lines = ordered_lines(orders, order_details.where("quantity > 0")).withColumn("quantity", F.lit(1))
+    counted = with_units_between(periods, lines, units=("valid_from", "valid_to"))
+    return counted.selectExpr("product_id", "price", "held_out", "units AS lines", _DAYS)
+
+
+def fit_demand(periods: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's `elasticity` and `level`: its lines a day are Poisson, at the rate level * price ^ elasticity.
+
+    Newton's method maximises the likelihood under priors that draw a product's elasticity toward its category's,
+    and that toward the shop's, the less its own periods say. Periods without sales count too.
+    """
+    fit = products.selectExpr("product_id", "category_id", "0D AS elasticity")
+    for _ in range(MAX_NEWTON_STEPS):
+        evidence = materialize(_price_evidence(periods, fit), replacing=fit)
+        fit = materialize(_newton_step(evidence), replacing=evidence)
+        if fit.where(f"abs(step) > {TOLERANCE}").isEmpty():
+            return fit.selectExpr("product_id", "elasticity - step AS elasticity", "level")
+    release(fit)
+    raise ArithmeticError(f"the elasticities did not settle in {MAX_NEWTON_STEPS} steps")
+
+
+def _price_evidence(periods: DataFrame, fit: DataFrame) -> DataFrame:
+    """At each product's present elasticity, its best `level`, and the log-likelihood's slope and curvature."""
     return (
-        with_units_between(
-            periods, ordered_lines(orders, order_details.where("quantity > 0")), units=("valid_from", "valid_to")
-        )
-        .selectExpr("product_id", "units", _DAYS, "ln(selling_price) AS x")
-        .groupBy("product_id")
+        splittable_join(periods, fit.select("product_id", "category_id", "elasticity"), "product_id")
+        .selectExpr("*", "ln(price) AS x", "days * pow(price, elasticity) AS exposure")
+        .groupBy("product_id", "category_id", "elasticity")
         .agg(
             *exprs(
-                "sum(units) AS units",
-                "sum(days) AS days",
-                "sum(units * x) AS units_x",
-                "sum(days * x) / sum(days) AS mean_x",
-                "sum(days * x * x) / sum(days) AS mean_xx",
+                "sum(lines) AS lines",
+                "sum(lines * x) AS lines_x",
+                "max(x) - min(x) AS x_range",
+                "sum(lines) / sum(exposure) AS level",
+                "sum(exposure * x) / sum(exposure) AS mean_x",
+                "sum(exposure * x * x) / sum(exposure) AS mean_xx",
             )
         )
-        .selectExpr("*", "units_x - units * mean_x AS pull", "units * (mean_xx - mean_x * mean_x) AS information")
+        .selectExpr("*", "lines_x - lines * mean_x AS pull", "lines * (mean_xx - mean_x * mean_x) AS information")
     )
 
 
-def product_demand(
-    orders: DataFrame, order_details: DataFrame, products: DataFrame, price_history: DataFrame
-) -> DataFrame:
-    """Every product with its `elasticity` and its expected `daily_units` at the current price.
+def _newton_step(evidence: DataFrame) -> DataFrame:
+    """Solve the quadratic approximation exactly: pass the evidence up to the shop, and the estimates back down."""
+    prior = PRIOR_INFORMATION
+    heard = f"{prior} / (information + {prior})"
+    passed_up = exprs(f"sum(aim * {heard}) AS aim", f"sum(information * {heard}) AS information")
 
-    Units in a period are taken as Poisson with a rate that is a power of the price, so periods without
-    sales count too. The exponent is one Newton step from zero, and is drawn toward the category's, and
-    that toward the shop's, the less information there is.
+    def shrunk(toward: str) -> str:
+        return f"(aim + {prior} * {toward}) / (information + {prior})"
+
+    aimed = evidence.selectExpr("*", "pull + information * elasticity AS aim")
+    by_category = aimed.groupBy("category_id").agg(*passed_up)
+    in_shop = by_category.agg(*passed_up).selectExpr(shrunk("0")).scalar()
+    in_category = f"{shrunk('in_shop')} AS in_category"
+    by_category = by_category.withColumn("in_shop", in_shop).selectExpr("category_id", in_category)
+    full_step = f"{shrunk('in_category')} - elasticity AS full_step"
+    # The further a product's prices lie apart, the sooner its curvature changes, and the more its step is damped.
+    step = "coalesce(try_divide(sign(full_step) * log1p(abs(full_step) * x_range), x_range), full_step) AS step"
+    stepped = splittable_join(aimed, by_category, "category_id").selectExpr("*", full_step, step)
+    return stepped.selectExpr("product_id", "category_id", "elasticity + step AS elasticity", "step", "level")
+
+
+def held_out_gain(periods: DataFrame, products: DataFrame) -> float | None:
+    """How much the log-likelihood of the held-out periods rises from a constant rate per product to the model."""
+    training = periods.where("NOT held_out")
+    constant = training.groupBy("product_id").agg(*exprs("sum(lines) / sum(days) AS constant")).where("constant > 0")
+    rates = fit_demand(training, products).join(constant, "product_id")
+    judged = splittable_join(periods.where("held_out"), rates, "product_id")
+    gain = "sum(lines * ln(rate / constant) - days * (rate - constant))"
+    return judged.selectExpr("*", "level * pow(price, elasticity) AS rate").selectExpr(gain).first()[0]
+
+
+def best_prices(products: DataFrame, fit: DataFrame, periods: DataFrame, order_details: DataFrame) -> DataFrame:
+    """The price that maximises each product's expected profit, and in `finding` what kind of answer that is.
+
+    Up to the highest price tried, demand has the fitted elasticity e, and profit peaks at cost * e / (1 + e) if at
+    all. Beyond it, elasticity is taken to grow in proportion to the price, which puts the peak at cost + highest / -e.
+    The finding is `optimum` if the peak lies among the prices tried, and `untried_optimum` if it rests on the model
+    alone. A product keeps its price if it has `no_sales`, or `no_optimum` because its demand is flat or its profit
+    rises as the price goes to nothing. No suggestion is below cost.
     """
-    sums = _price_evidence(orders, order_details, products, price_history)
-    evidence = materialize(products.join(sums, "product_id", "left").fillna(0, ["pull", "information"]))
+    tried = periods.groupBy("product_id").agg(*exprs("min(price) AS lowest", "max(price) AS highest"))
+    sizes = order_details.where("quantity > 0").groupBy("product_id").agg(*exprs("avg(quantity) AS line_size"))
+    peak = f"""CASE WHEN level = 0 OR elasticity > {FLAT_DEMAND} THEN NULL
+                    WHEN shipping_price - highest / elasticity >= highest THEN shipping_price - highest / elasticity
+                    WHEN shipping_price > 0 THEN shipping_price * elasticity / (1 + elasticity) END AS peak"""
+    finding = """CASE WHEN coalesce(level, 0) = 0 THEN 'no_sales' WHEN peak IS NULL THEN 'no_optimum'
+                      WHEN peak BETWEEN lowest AND highest THEN 'optimum' ELSE 'untried_optimum' END AS finding"""
+    suggested = f"least(greatest(coalesce(peak, selling_price), shipping_price), {_HIGHEST_PRICE})"
+
+    def daily_profit(price: str) -> str:
+        response = f"exp(elasticity * (ln(least({price}, highest)) + greatest({price} / highest - 1, 0)))"
+        return f"coalesce(level * {response} * line_size, 0) * ({price} - shipping_price)"
 
-    def shrunk(toward: str) -> str:
-        return f"(pull + {PRIOR_INFORMATION} * {toward}) / (information + {PRIOR_INFORMATION})"
-
-    totals = exprs("sum(pull) AS pull", "sum(information) AS information")
-    by_category = materialize(
-        evidence.groupBy("category_id")
-        .agg(*totals)
-        .withColumn("shop_elasticity", evidence.agg(*totals).selectExpr(shrunk("0")).scalar())
-        .selectExpr("category_id", f"{shrunk('shop_elasticity')} AS category_elasticity")
-    )
     return (
-        evidence.join(by_category, "category_id")
-        .selectExpr("*", f"{shrunk('category_elasticity')} AS elasticity")
+        products.join(fit, "product_id", "left")
+        .join(tried, "product_id", "left")
+        .join(sizes, "product_id", "left")
+        .selectExpr("*", peak, finding, f"CAST({suggested} AS decimal(10,2)) AS suggested_price")
         .selectExpr(
-            *products.columns,
+            "product_id",
+            "selling_price",
+            "suggested_price",
+            "finding",
             "elasticity",
-            "coalesce(units / days * exp(elasticity * (ln(selling_price) - mean_x)), 0) AS daily_units",
+            f"{daily_profit('selling_price')} AS daily_profit_now",
+            f"{daily_profit('suggested_price')} AS daily_profit_suggested",
         )
     )
 
 
-def best_prices(demand: DataFrame, max_change: float = 0.15) -> DataFrame:
-    """The price that maximises expected profit, within `max_change` of the current one.
-
-    With elasticity e below -1 the optimum is cost * e / (1 + e); otherwise profit rises with the price.
-    The limit keeps the model near the prices it has seen. A product without demand keeps its price, as
-    does one whose demand is not found to fall with the price.
-    """
-    optimum = "if(elasticity < -1, shipping_price * elasticity / (1 + elasticity), double('inf'))"
-    lowest, highest = f"selling_price * {1 - max_change!r}D", f"selling_price * {1 + max_change!r}D"
-    bounded = f"CAST(least(greatest({optimum}, {lowest}), {highest}, {_HIGHEST_PRICE}) AS decimal(10,2))"
-    response = "coalesce(pow(try_divide(double(suggested_price), selling_price), elasticity), 1)"
-    return demand.selectExpr(
-        "*", f"if(daily_units > 0 AND elasticity < -0.01, {bounded}, selling_price) AS suggested_price"
-    ).selectExpr(
-        "product_id",
-        "selling_price",
-        "suggested_price",
-        "elasticity",
-        "daily_units * (selling_price - shipping_price) AS daily_profit_now",
-        f"daily_units * {response} * (suggested_price - shipping_price) AS daily_profit_suggested",
-    )
-
-
 def price_elasticity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How strongly units ordered respond to the selling price, per category."""
     shop = Shop(spark, data_dir)
     return category_elasticity(shop.orders, shop.order_details, shop.products, shop.price_history)
 
 
-def recommend_prices(spark: SparkSession, data_dir: DataDir, max_change: float = 0.15) -> DataFrame:
-    """For each product, the nearby selling price that is expected to earn the most, and what it would earn."""
+def recommend_prices(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """For each product, the selling price that is expected to earn the most, and what it would earn.
+
+    Writes `demand_model`, and `evaluation.json` with the model's gain over a constant rate on held-out periods.
+    """
     shop = Shop(spark, data_dir)
-    return best_prices(product_demand(shop.orders, shop.order_details, shop.products, shop.price_history), max_change)
+    output = Output.for_job("recommend_prices", shop, (SHOP_ORDERS, ORDER_DETAILS, PRODUCTS, PRICE_HISTORY), out_dir)
+    periods = materialize(sales_by_period(shop.orders, shop.order_details, shop.products, shop.price_history))
+    fit, gain = run_all(
+        spark,
+        lambda: output.publish("demand_model", fit_demand(periods, shop.products)),
+        lambda: held_out_gain(periods, shop.products),
+    )
+    log.info("log-likelihood gained over a constant rate on held-out periods: %s", gain)
+    output.publish_figures("evaluation", held_out_gain=gain)
+    return best_prices(shop.products, fit, periods, shop.order_details)

@@ -16,6 +16,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.text import has_status
 from tillhouse.functions.times import Moment, as_datetime, time_sql
 from tillhouse.operators.balance import splittable_join
+from tillhouse.operators.ordered import Sum, with_preceding
 from tillhouse.schema import CUSTOMERS, SHOP_ORDERS, UNPAID
 from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
@@ -38,8 +39,6 @@ FEATURES = {
 }
 _FEATURE_VALUES = {name: f"coalesce(double({value}), 0)" for name, value in FEATURES.items()}
 
-_RISK_STEPS = 10_000
-
 
 def labelled(orders: DataFrame) -> DataFrame:
     """The orders with `is_unpaid` in place of their status."""
@@ -82,19 +81,12 @@ def score_orders(orders: DataFrame, customers: DataFrame, records: DataFrame, we
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that an unpaid order has a higher risk than a paid one; None without both kinds.
-
-    Risks are compared to four decimals, so the histogram that is fetched has a fixed size.
-    """
-    steps = scored.groupBy(F.expr(f"floor(risk * {_RISK_STEPS})")).agg(
-        *exprs("count_if(is_unpaid)", "count_if(NOT is_unpaid)")
-    )
-    unpaid_total = paid_below = ordered_pairs = 0
-    for _, unpaid, paid in sorted(steps.collect()):
-        ordered_pairs += unpaid * (paid_below + paid / 2)
-        unpaid_total += unpaid
-        paid_below += paid
-    return ordered_pairs / (unpaid_total * paid_below) if unpaid_total and paid_below else None
+    """The chance that an unpaid order is riskier than a paid one, ties counting half; None without both kinds."""
+    counts = exprs("count_if(is_unpaid) AS unpaid", "count_if(NOT is_unpaid) AS paid")
+    levels = materialize(scored.groupBy("risk").agg(*counts))
+    ranked = with_preceding(levels, [], ["risk"], paid_below=Sum("paid"))
+    in_order = "sum(unpaid * (paid_below + paid / 2))"
+    return ranked.selectExpr(f"try_divide({in_order}, double(sum(unpaid)) * sum(paid))").first()[0]
 
 
 def unpaid_order_risk(

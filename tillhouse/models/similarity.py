@@ -1,98 +1,67 @@
 """Substitutes for each product, by the overlap (Jaccard similarity) of their characteristics.
 
 A few hundred characteristics describe the whole catalogue, so a join on a shared one would pair nearly
-everything with everything. Products are looked up by whole subsets instead, which is exact and linear in
-the catalogue. Only products with too many characteristics to list the subsets of fall back on MinHash.
+everything with everything. This is an LSH forest instead (Bawa, Condie and Ganesan, 2005). In each tree, every
+set lists its members in one random order, and the sets are sorted by those lists. The more alike two sets are,
+the longer their lists tend to agree, and the closer they stand. Each set is measured against its neighbours in
+every tree, so the work is linear in the catalogue, for sets of any size and however many are nearly equal.
 """
 
+from math import ceil, log, log1p
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.balance import spread
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.slices import range_slice
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
 
-MAX_LISTED_SIZE = 12
-
-# Two sets with a similarity of 0.6 share a band with a probability of 99%.
-BANDS = 34
-HASHES_PER_BAND = 4
-
-_BEST_FIRST = "similarity DESC, other_product_id"
+# There are so many trees that the lists of a pair that just qualifies fail to agree this far in any of them
+# only with this probability.
+AGREEING_MEMBERS = 4
+MISS_PROBABILITY = 0.01
 
 
 def most_similar(links: DataFrame, limit: int = 5, min_percent: int = 60) -> DataFrame:
-    """For each product, up to `limit` others that are at least `min_percent` percent similar, the best ones."""
-    # A product's set is bounded by the number of characteristics, not by the size of the catalogue.
-    sets = materialize(
-        links.groupBy("product_id")
-        .agg(F.expr("sort_array(collect_set(characteristic_id)) AS members"))
-        .selectExpr("*", "size(members) AS size")
-    )
-    candidates = _partners_by_subset(sets, limit, min_percent).union(_partners_by_minhash(sets, limit, min_percent))
-    measured = (
-        candidates.join(sets, "product_id")
-        .join(sets.toDF("other_product_id", "other_members", "other_size"), "other_product_id")
-        .selectExpr("*", "size(array_intersect(members, other_members)) AS shared")
-        .where(f"shared * 100 >= (size + other_size - shared) * {min_percent:d}")
-        .selectExpr("product_id", "other_product_id", "shared / (size + other_size - shared) AS similarity")
-    )
-    return top_per_group(measured, ["product_id"], _BEST_FIRST, limit, "place").drop("place")
-
-
-def _partners_by_subset(sets: DataFrame, limit: int, min_percent: int) -> DataFrame:
-    """The best partners among the small sets, exactly.
+    """For each product, up to `limit` others that are at least `min_percent` percent similar, the best found.
 
-    What a product shares with a partner is one of its large subsets. Of all sets that contain a subset,
-    the smallest are the most similar to any other, so each subset needs only its `limit` + 1 smallest.
+    Every similarity is exact, but the search may miss a partner.
     """
-    masks = ", ".join(
-        f"array({', '.join(str(mask) for mask in range(1 << size) if mask.bit_count() * 100 >= size * min_percent)})"
-        for size in range(MAX_LISTED_SIZE + 1)
+    close = neighbours(links, limit, min_percent).where(f"shared * 100 >= united * {min_percent:d}")
+    both_ways = close.distinct().selectExpr(
+        "stack(2, low, high, high, low) AS (product_id, other_product_id)", "shared / united AS similarity"
     )
-    subset = " ^ ".join(f"if(mask & {1 << bit} > 0, hashes[{bit}], 0L)" for bit in range(MAX_LISTED_SIZE))
-    subsets = (
-        spread(sets.where(f"size <= {MAX_LISTED_SIZE}"), "product_id")
-        .selectExpr("product_id", "size", "transform(members, id -> xxhash64(id)) AS hashes")
-        .selectExpr("*", f"explode(array({masks})[size]) AS mask")
-        .selectExpr("product_id", "size", "bit_count(mask) AS shared", f"{subset} AS subset")
-    )
-    common = materialize(subsets.groupBy("subset").count().where("count > 1").select("subset"))
-    subsets = materialize(subsets.join(common, "subset", "semi"))
-    smallest = materialize(
-        top_per_group(subsets, ["subset"], "size, product_id", limit + 1, "place")
-        .groupBy("subset")
-        .agg(F.expr("collect_list(struct(product_id AS other_product_id, size AS other_size)) AS holders"))
-        .where("size(holders) > 1")
-    )
-    scored = (
-        subsets.join(smallest, "subset")
-        .selectExpr("product_id", "size", "shared", "inline(holders)")
-        .where(f"product_id != other_product_id AND shared * 100 >= (size + other_size - shared) * {min_percent:d}")
-        .groupBy("product_id", "other_product_id")
-        .agg(F.expr("max(shared / (size + other_size - shared)) AS similarity"))
-    )
-    return top_per_group(scored, ["product_id"], _BEST_FIRST, limit, "place").select("product_id", "other_product_id")
-
+    return top_per_group(both_ways, ["product_id"], "similarity DESC, other_product_id", limit, "place").drop("place")
 
-def _partners_by_minhash(sets: DataFrame, limit: int, min_percent: int) -> DataFrame:
-    """Likely partners where at least one of the two sets is large.
 
-    Products with equal sets are interchangeable as partners, so `limit` + 1 of them stand for all.
-    """
-    hashes = (f"array_min(transform(members, id -> xxhash64(band, {row}, id)))" for row in range(HASHES_PER_BAND))
-    buckets = f"explode(transform(sequence(1, {BANDS}), band -> xxhash64({', '.join(hashes)}))) AS bucket"
-    eligible = sets.where(f"size * 100 >= {(MAX_LISTED_SIZE + 1) * min_percent:d}")
-    seekers = spread(eligible, "product_id").selectExpr("product_id", "size", buckets)
-    standing = top_per_group(eligible, ["members"], "product_id", limit + 1, "copy")
-    offered = spread(standing, "product_id").selectExpr("product_id AS other_product_id", "size AS other_size", buckets)
-    large_seekers = seekers.where(f"size > {MAX_LISTED_SIZE}").join(offered, "bucket")
-    small_seekers = seekers.where(f"size <= {MAX_LISTED_SIZE}").join(
-        offered.where(f"other_size > {MAX_LISTED_SIZE}"), "bucket"
+def neighbours(links: DataFrame, reach: int, min_percent: int) -> DataFrame:
+    """In every tree, each product and the `reach` after it, with the sizes of their intersection and union."""
+    if not 0 < min_percent <= 100 or reach < 1:
+        raise ValueError("the similarity must be a percentage above 0, and the limit at least 1")
+    trees = ceil(log(MISS_PROBABILITY) / log1p(-min(min_percent / 100, 0.99) ** AGREEING_MEMBERS))
+    # A product's set is bounded by the number of characteristics, not by the size of the catalogue.
+    sets = links.groupBy("product_id").agg(F.expr("collect_set(characteristic_id) AS ids"))
+    listed = (
+        materialize(spread(sets, "product_id"))
+        .selectExpr("*", f"explode(sequence(1, {trees})) AS tree")
+        .selectExpr("tree", "product_id", "sort_array(transform(ids, id -> xxhash64(tree, id))) AS members")
+    )
+    order = ["tree", "members", "xxhash64(tree, product_id)"]
+    sliced = listed.withColumn("slice", range_slice(listed, order, shuffle_partitions(links.sparkSession)))
+    following = f"PARTITION BY slice, tree ORDER BY {', '.join(order)} ROWS BETWEEN 1 FOLLOWING AND {reach:d} FOLLOWING"
+    return (
+        sliced.selectExpr("*", f"collect_list(struct(product_id AS other, members AS its)) OVER ({following}) AS next")
+        .selectExpr("product_id", "members", "inline(next)")
+        .selectExpr(
+            "least(product_id, other) AS low",
+            "greatest(product_id, other) AS high",
+            "size(array_intersect(members, its)) AS shared",
+            "size(members) + size(its) - shared AS united",
+        )
     )
-    pairs = large_seekers.union(small_seekers).select("product_id", "other_product_id")
-    return pairs.where("product_id != other_product_id").distinct()
 
 
 def similar_products(spark: SparkSession, data_dir: DataDir, limit: int = 5) -> DataFrame:
