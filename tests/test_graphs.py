@@ -7,18 +7,12 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import bag, frame, rows_of
-from tillhouse.operators import pairs
+from tillhouse.operators import components, first_come, overlaps, pairs
 from tillhouse.operators.chains import chain_ends, lineages
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.first_come import winning_claimants
-
-
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffles in several tasks, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield spark
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+from tillhouse.reports.baskets import co_purchase_groups
+from tillhouse.sources.scratch import materialize
 
 
 def tangled_parents():
@@ -58,7 +52,18 @@ def test_chain_ends_name_the_first_missing_ancestor(spark):
     assert dict(rows_of(result)) == {node: None if stop in parents else stop for node, stop in stops.items()}
 
 
-def test_connected_groups_join_long_chains_and_hubs(uncoalesced):
+def groups_of(links):
+    groups = {}
+    for left, right in links:
+        if right not in groups.get(left, ()):
+            merged = groups.get(left, {left}) | groups.get(right, {right})
+            groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+@pytest.mark.parametrize("links_per_chunk", [400, 100_000])
+def test_connected_groups_join_long_chains_and_hubs(spark, monkeypatch, links_per_chunk):
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", links_per_chunk)
     chance = random.Random(4)
     path = chance.sample(range(-1000, 1000), 2000)
     links = [
@@ -67,12 +72,8 @@ def test_connected_groups_join_long_chains_and_hubs(uncoalesced):
         *((chance.randrange(5000, 6000), chance.randrange(5000, 6000)) for _ in range(500)),
         (9000, 9000),
     ]
-    groups = {}
-    for left, right in links:
-        merged = groups.get(left, {left}) | groups.get(right, {right})
-        groups.update(dict.fromkeys(merged, merged))
-
-    result = connected_groups(frame(uncoalesced, "a bigint, b bigint", links), "a", "b")
+    groups = groups_of(links)
+    result = connected_groups(frame(spark, "a bigint, b bigint", links), "a", "b")
     assert sorted(rows_of(result)) == sorted((node, min(group)) for node, group in groups.items() if len(group) > 1)
 
 
@@ -80,6 +81,7 @@ class TestPairsWithLargeGroups:
     @pytest.fixture(autouse=True)
     def small_blocks(self, monkeypatch):
         monkeypatch.setattr(pairs, "BLOCK_SIZE", 8)
+        monkeypatch.setattr(overlaps, "KINDS_PER_BLOCK", 5)
 
     @pytest.fixture
     def groups(self):
@@ -103,10 +105,14 @@ class TestPairsWithLargeGroups:
         tiled = pairs.tiles(rows, ["basket"], "id", pairs.large_groups(rows, "basket"))
         assert tiled.selectExpr("max(greatest(size(xs), size(ys)))").first()[0] <= 16
 
-    @pytest.mark.parametrize("min_shared", [2, 4])
-    def test_frequent_pairs_are_exact(self, rows, counts, min_shared):
-        wanted = Counter((*pair, n) for pair, n in counts.items() if n >= min_shared)
-        assert bag(pairs.frequent_pairs(rows, "basket", "id", min_shared)) == wanted
+    @pytest.mark.parametrize("min_shared, percent", [(1, 5), (3, 40)])
+    def test_strong_links_are_counted_and_grouped_exactly(self, rows, groups, counts, min_shared, percent):
+        reach = Counter(item for items in groups.values() for item in set(items))
+        needs = {item: max(100 * min_shared, percent * baskets) for item, baskets in reach.items()}
+        links = [pair for pair, shared in counts.items() if 100 * shared >= max(map(needs.get, pair))]
+        degrees = Counter(item for pair in links for item in pair)
+        wanted = Counter((item, min(group), len(group), degrees[item]) for item, group in groups_of(links).items())
+        assert bag(co_purchase_groups(rows.toDF("order_id", "product_id"), min_shared, percent)) == wanted
 
     def test_top_partners_are_exact(self, rows, counts):
         partners = defaultdict(list)
@@ -127,10 +133,41 @@ def test_top_partners_do_not_list_the_pairs_of_a_giant_group(spark):
     assert sorted(rows_of(top.groupBy("partner").count())) == [(0, 299_999), (1, 299_999), (2, 2)]
 
 
-@pytest.mark.parametrize("claims_per_block", [100_000, 700])
-def test_first_come_equals_taking_turns(spark, claims_per_block):
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The sizes of the intermediate tables that the operators write."""
+    sizes = []
+
+    def counted(rows, replacing=None):
+        table = materialize(rows, replacing)
+        sizes.append(table.count())
+        return table
+
+    for module in (first_come, overlaps, pairs):
+        monkeypatch.setattr(module, "materialize", counted)
+    return sizes
+
+
+def test_unevenly_overlapping_large_groups_give_no_table_of_pairs(spark, rows_written):
+    chance = random.Random(7)
+    lines = [(basket, item) for basket in range(20) for item in chance.sample(range(1500), 600)]
+    rows = frame(spark, "basket int, id bigint", lines)
+    assert pairs.top_partners(rows, "basket", "id", 5).count() == 5 * len({item for _, item in lines})
+    assert pairs.strong_links(rows, "basket", "id", 3, 5).count() <= len(lines)
+    assert max(rows_written) <= len(lines)
+
+
+def test_a_chain_of_conflicts_many_blocks_long_is_not_rewritten_block_by_block(spark, rows_written):
+    claims = spark.range(5000).selectExpr("id AS turn", "explode(array(id, id + 1)) AS thing")
+    winners = winning_claimants(claims, ["turn"], ["thing"], claims_per_block=500)
+    assert sorted(rows_of(winners)) == [(turn,) for turn in range(0, 5000, 2)]
+    assert sum(rows_written) <= 2 * claims.count()
+
+
+@pytest.mark.parametrize("claims_per_block, link_width", [(100_000, 2), (700, 2), (1200, 3)])
+def test_first_come_equals_taking_turns(spark, claims_per_block, link_width):
     chance = random.Random(6)
-    wishes = [[10_000 + link, 10_001 + link] for link in range(1000)]
+    wishes = [[10_000 + link + step for step in range(link_width)] for link in range(1000)]
     wishes += [list({0, *chance.sample(range(1, 300), 2)} - {chance.randrange(2)}) for _ in range(600)]
     turns = sorted(chance.sample(range(4000), 1000)) + [chance.randrange(4000) for _ in range(600)]
     claimants = sorted(zip(turns, range(1600), wishes))

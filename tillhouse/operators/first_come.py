@@ -4,7 +4,8 @@ Claimants take turns. One wins if no earlier winner holds any of its resources,
 Each outcome may hang on the one before, so no single window can decide it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from math import ceil
@@ -14,10 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import exprs
+from tillhouse.operators.chains import chain_ends
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.slices import range_slice
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
-CLAIMS_PER_BLOCK = 200_000
+CLAIMS_PER_BLOCK = 50_000
 
 
 def winning_claimants(
@@ -26,55 +30,97 @@ def winning_claimants(
     """The `turn` columns of the winners, given one row per claimant and resource.
 
     The `turn` columns identify a claimant and order the claimants. Whoever is first in line for all its
-    resources wins at once, and its rivals lose; that settles most claimants with aggregates and joins.
-    The rest are in chains of conflicts. These are cut into blocks of consecutive turns, and each task
-    settles what its block allows. Every pass settles the whole first block and at least the head of
-    every chain.
+    resources wins at once, and its rivals lose; that settles most claimants with aggregates and joins. Plain
+    chains of conflicts are settled by pointer jumping, in passes that grow with the logarithm of their length.
+    What is more tangled is cut into blocks of consecutive turns, and each task settles what its block allows.
+    Where that leaves over half the claims open, their earlier half is settled before the later one, so that
+    a claim is rewritten only a logarithmic number of times.
     """
-    turn, resource = list(turn), list(resource)
+    queue = _Queue(list(turn), list(resource), claims_per_block)
     claims = claims.select(*turn, *resource)
-    winners = [materialize(_first_in_every_line(claims, turn, resource))]
-    while True:
-        taken = claims.join(winners[-1], turn, "semi").select(*resource)
-        settled = claims.join(taken, resource, "semi").select(*turn)
-        claims = materialize(claims.join(settled, turn, "anti"))
-        open_claims = claims.count()
-        if not open_claims:
-            break
-        blocks = ceil(open_claims / claims_per_block)
-        winners.append(materialize(_sure_winners_by_block(claims, turn, resource, blocks)))
-        if blocks == 1:
-            break
-    return reduce(DataFrame.union, winners)
-
-
-def _first_in_every_line(claims: DataFrame, turn: list[str], resource: list[str]) -> DataFrame:
-    heads = claims.groupBy(*resource).agg(F.expr(f"min(struct({', '.join(turn)})) AS head"))
-    balance = claims.selectExpr(*turn, "1 AS waiting").union(heads.selectExpr("head.*", "-1"))
-    return balance.groupBy(*turn).agg(F.expr("sum(waiting) AS waiting")).where("waiting = 0").select(*turn)
-
-
-def _sure_winners_by_block(claims: DataFrame, turn: list[str], resource: list[str], blocks: int) -> DataFrame:
-    """The claimants that win whatever becomes of the blocks before their own."""
-
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(turn)
-        turns, resources = (block[names].itertuples(index=False, name=None) for names in (turn, resource))
-        taken, in_doubt, sure = set(), set(), []
-        for claimant, own_claims in groupby(zip(turns, resources, block["wanted_earlier"]), itemgetter(0)):
-            _, wanted, wanted_earlier = zip(*own_claims)
-            if not taken.isdisjoint(wanted):
-                continue
-            if any(wanted_earlier) or not in_doubt.isdisjoint(wanted):
-                in_doubt.update(wanted)
-            else:
-                taken.update(wanted)
-                sure.append(claimant)
-        return pd.DataFrame(sure, columns=turn)
-
-    blocked = claims.withColumn("block", range_slice(claims, turn, blocks))
-    openings = blocked.groupBy(*resource).agg(F.expr("min(block) AS block"), F.expr("true AS opens"))
-    marked = blocked.join(openings, [*resource, "block"], "left").selectExpr(
-        "block", *turn, *resource, "opens IS NULL AS wanted_earlier"
-    )
-    return marked.groupBy("block").applyInPandas(settle, claims.select(*turn).schema)
+    firsts = materialize(queue.first_in_every_line(claims))
+    return reduce(DataFrame.union, queue.settle(materialize(queue.still_open(claims, firsts))), firsts)
+
+
+@dataclass(frozen=True)
+class _Queue:
+    turn: list[str]
+    resource: list[str]
+    claims_per_block: int
+
+    @property
+    def _claimant(self) -> str:
+        return f"struct({', '.join(self.turn)})"
+
+    def settle(self, claims: DataFrame) -> Iterator[DataFrame]:
+        """Tables of winners, for materialized claims that no winner outside them stands in the way of."""
+        size = claims.count()
+        while size > self.claims_per_block:
+            sure = self._sure_by_block(claims, ceil(size / self.claims_per_block)).union(self._along_chains(claims))
+            yield (winners := materialize(sure.distinct()))
+            claims = materialize(self.still_open(claims, winners), replacing=claims)
+            if (left := claims.count()) > max(size // 2, self.claims_per_block):
+                earlier = list(self.settle(materialize(claims.where(range_slice(claims, self.turn, 16) < 8))))
+                yield from earlier
+                settled = reduce(DataFrame.union, earlier, winners)
+                claims = materialize(self.still_open(claims, settled), replacing=claims)
+                left = claims.count()
+            size = left
+        if size:
+            yield materialize(self._sure_by_block(claims, 1))
+        release(claims)
+
+    def still_open(self, claims: DataFrame, winners: DataFrame) -> DataFrame:
+        """The claims of those who are neither among the winners nor want anything that a winner holds."""
+        taken = claims.join(winners, self.turn, "semi").select(*self.resource)
+        return claims.join(claims.join(taken, self.resource, "semi").select(*self.turn), self.turn, "anti")
+
+    def first_in_every_line(self, claims: DataFrame) -> DataFrame:
+        heads = claims.groupBy(*self.resource).agg(F.expr(f"min({self._claimant}) AS head"))
+        balance = claims.selectExpr(*self.turn, "1 AS waiting").union(heads.selectExpr("head.*", "-1"))
+        return balance.groupBy(*self.turn).agg(F.expr("sum(waiting) AS waiting")).where("waiting = 0").drop("waiting")
+
+    def _along_chains(self, claims: DataFrame) -> DataFrame:
+        """One who has a single earlier rival wins exactly if that rival loses, so every second link of a chain wins."""
+        front = top_per_group(claims, self.resource, ", ".join(self.turn), 2, "place").selectExpr(
+            f"{self._claimant} AS claimant",
+            "-1 AS waiting",
+            f"if(place = 2, min({self._claimant}) OVER (PARTITION BY {', '.join(self.resource)}), NULL) AS rival",
+        )
+        simple = materialize(
+            front.union(claims.selectExpr(self._claimant, "1", "NULL"))
+            .groupBy("claimant")
+            .agg(*exprs("sum(waiting) = 0 AND min(rival) <=> max(rival) AS simple", "min(rival) AS rival"))
+            .where("simple")
+            .drop("simple")
+        )
+        heads, links = simple.where("rival IS NULL").select("claimant"), simple.where("rival IS NOT NULL")
+        two_up = materialize(links.join(links.toDF("rival", "next_rival"), "rival"))
+        followers = chain_ends(two_up, "claimant", "next_rival").join(heads.toDF("end_node"), "end_node", "semi")
+        return heads.union(followers.select("claimant")).select("claimant.*")
+
+    def _sure_by_block(self, claims: DataFrame, blocks: int) -> DataFrame:
+        """The claimants that win whatever becomes of the blocks before their own."""
+        turn, resource = self.turn, self.resource
+
+        def settle(block: pd.DataFrame) -> pd.DataFrame:
+            block = block.sort_values(turn)
+            turns, resources = (block[names].itertuples(index=False, name=None) for names in (turn, resource))
+            taken, in_doubt, sure = set(), set(), []
+            for claimant, own_claims in groupby(zip(turns, resources, block["wanted_earlier"]), itemgetter(0)):
+                _, wanted, wanted_earlier = zip(*own_claims)
+                if not taken.isdisjoint(wanted):
+                    continue
+                if any(wanted_earlier) or not in_doubt.isdisjoint(wanted):
+                    in_doubt.update(wanted)
+                else:
+                    taken.update(wanted)
+                    sure.append(claimant)
+            return pd.DataFrame(sure, columns=turn)
+
+        blocked = claims.withColumn("block", range_slice(claims, turn, blocks))
+        openings = blocked.groupBy(*resource).agg(F.expr("min(block) AS block"), F.expr("true AS opens"))
+        marked = blocked.join(openings, [*resource, "block"], "left").selectExpr(
+            "block", *turn, *resource, "opens IS NULL AS wanted_earlier"
+        )
+        return marked.groupBy("block").applyInPandas(settle, claims.select(*turn).schema)

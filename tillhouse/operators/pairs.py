@@ -2,18 +2,20 @@
 
 No task ever holds more than a *tile* of one group. A small group is a single tile. A large one is cut into
 blocks, and each two of its blocks meet in a tile of their own. Even so, a large group has very many pairs,
-so they are listed only where they are the result; `frequent_pairs` and `top_partners` do without them.
+so they are listed only where they are the result; `strong_links` and `top_partners` do without them.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.fingerprints import multiset_fingerprint
 from tillhouse.operators.balance import splittable_join, spread
+from tillhouse.operators.components import lowest_reached
+from tillhouse.operators.overlaps import Overlaps, Side
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
@@ -24,8 +26,8 @@ _PAIR = ["low", "high"]
 
 def large_groups(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys of the groups that have more rows than fit in one block; None if there are none."""
-    large = rows.groupBy(key).count().where(f"count > {BLOCK_SIZE}").select(key)
-    return None if large.isEmpty() else materialize(large)
+    large = materialize(rows.groupBy(key).count().where(f"count > {BLOCK_SIZE}").select(key))
+    return None if large.isEmpty() else large
 
 
 def tiles(rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | None) -> DataFrame:
@@ -88,19 +90,45 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(f"inline({directions})", "shared")
 
 
-def frequent_pairs(rows: DataFrame, key: str, item: str, min_shared: int) -> DataFrame:
-    """The `pair_counts` that reach `min_shared`.
+def strong_links(rows: DataFrame, key: str, item: str, min_shared: int, min_percent: int) -> DataFrame:
+    """Two items link if they share `min_shared` groups, and those are `min_percent` percent of the groups of each.
 
-    Such a pair either shares a small group, or both its items are in at least that many large ones.
+    The links are not listed. Rows of an `item` and a `partner` connect the same items as they do, and an item's
+    `links` add up to the number of items that it links with.
     """
-    large = large_groups(rows, key)
+    rows = rows.selectExpr(f"{key} AS group", f"{item} AS item")
+    need = f"greatest({min_shared:d}, 1, (reach * {min_percent:d} + 99) DIV 100) AS need"
+    reach = rows.groupBy("item").agg(F.expr("count(DISTINCT group) AS reach")).selectExpr("*", need)
+    rows = materialize(splittable_join(rows, reach.where("reach >= need"), "item"))
+    large = large_groups(rows, "group")
+    small_rows, large_rows = (rows, None) if large is None else _part(rows, large)
+    met = (
+        pairs_in(_whole_groups(small_rows, ["group"], "struct(item, reach, need)"))
+        .where("least(low.reach, high.reach) >= greatest(low.need, high.need)")
+        .groupBy(*exprs("low.item AS low", "high.item AS high", "greatest(low.need, high.need) AS need"))
+        .agg(F.expr("count(*) AS shared"))
+    )
     if large is None:
-        return _count_pairs(_whole_groups(rows, [key], item)).where(f"shared >= {min_shared:d}")
-    split = _SplitCounts.of(rows, key, item, large)
-    regulars = split.kinds.where(f"groups >= {min_shared:d}").selectExpr(f"item AS {item}")
-    in_large = _count_pairs(_cut_into_tiles(split.large_rows.join(regulars, item), [key], item))
-    counts = split.met_in_small.union(in_large).where(f"shared >= {min_shared:d}")
-    return counts.groupBy(*_PAIR).agg(F.expr("max(shared) AS shared"))
+        return both_ways(met.where("shared >= need")).selectExpr("item", "partner", "1L AS links")
+
+    overlaps = Overlaps.of(large_rows.drop("reach"))
+    by_small_groups = both_ways(overlaps.added_to(met).where("in_large < need AND in_large + shared >= need"))
+    found = overlaps.by_tile(_links_of_tile, "kind bigint, root bigint, links bigint")
+    roots = overlaps.members.where("item = lowest").selectExpr("kind AS root", "item AS partner")
+    by_kind = splittable_join(found.groupBy("kind", "root").agg(F.expr("sum(links) AS links")), roots, "root")
+    by_large_groups = splittable_join(overlaps.members, by_kind, "kind").select("item", "partner", "links")
+    return by_large_groups.union(by_small_groups.selectExpr("item", "partner", "1L"))
+
+
+def _links_of_tile(counts: np.ndarray, rows: Side, columns: Side) -> pa.RecordBatch:
+    own, other = np.nonzero(counts >= np.maximum(rows.needs[:, None], columns.needs))
+    links = np.bincount(own, columns.sizes[other] - (rows.kinds[own] == columns.kinds[other]), len(rows.kinds))
+    # The columns are numbered first, so that every root is a column and the tile ties its rows to its columns.
+    roots = lowest_reached(np.stack([len(columns.kinds) + own, other]), sum(counts.shape))[len(columns.kinds) :]
+    linked = links > 0
+    return pa.record_batch(
+        {"kind": rows.kinds[linked], "root": columns.kinds[roots[linked]], "links": links[linked].astype(np.int64)}
+    )
 
 
 def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
@@ -109,18 +137,30 @@ def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
     The columns are `item`, `partner`, `shared` and `place`. A partner either shares a small group with the
     item, or is among the best for all items of its kind by the large groups alone.
     """
-    order = "shared DESC, partner"
-    large = large_groups(rows, key)
+
+    def best_of_tile(counts: np.ndarray, rows: Side, columns: Side) -> pa.RecordBatch:
+        best = np.argsort(-counts, axis=1, kind="stable")[:, : limit + 1]
+        shared = np.take_along_axis(counts, best, axis=1).ravel()
+        found = {"own_kind": rows.kinds.repeat(best.shape[1]), "kind": columns.kinds[best.ravel()], "shared": shared}
+        return pa.record_batch(found).filter(shared > 0)
+
+    order, rows = "shared DESC, partner", rows.selectExpr(f"{key} AS group", f"{item} AS item")
+    large = large_groups(rows, "group")
+    small_rows, large_rows = (rows, None) if large is None else _part(rows, large)
+    met = _count_pairs(_whole_groups(small_rows, ["group"], "item"))
     if large is None:
-        counts = _count_pairs(_whole_groups(rows, [key], item))
-        return top_per_group(both_ways(counts), ["item"], order, limit, "place")
-    split = _SplitCounts.of(rows, key, item, large)
-    lowest = top_per_group(split.kinds, ["kind"], "item", limit + 1, "place")
-    offers = split.overlaps.join(lowest.selectExpr("kind AS other_kind", "item AS partner"), "other_kind")
-    best_by_kind = materialize(top_per_group(offers, ["kind"], order, limit + 1, "place"))
+        return top_per_group(both_ways(met), ["item"], order, limit, "place")
+
+    overlaps = Overlaps.of(large_rows.selectExpr("*", "1L AS need"))
+    lowest = top_per_group(overlaps.members, ["kind"], "item", limit + 1, "place").selectExpr("kind", "item AS partner")
+    found = overlaps.by_tile(best_of_tile, "own_kind bigint, kind bigint, shared bigint")
+    offers = splittable_join(found, lowest, "kind").selectExpr("own_kind AS kind", "partner", "shared")
+    best = top_per_group(offers, ["kind"], order, limit + 1, "place")
     candidates = (
-        both_ways(split.met_in_small)
-        .union(split.kinds.join(best_by_kind, "kind").where("item != partner").select("item", "partner", "shared"))
+        splittable_join(overlaps.members, best, "kind")
+        .where("item != partner")
+        .select("item", "partner", "shared")
+        .union(both_ways(overlaps.added_to(met).withColumn("shared", F.expr("shared + in_large"))))
         .groupBy("item", "partner")
         .agg(F.expr("max(shared) AS shared"))
     )
@@ -129,38 +169,3 @@ def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
 
 def _count_pairs(tiled: DataFrame) -> DataFrame:
     return pairs_in(tiled).groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
-
-
-class _SplitCounts(NamedTuple):
-    """Pair counts with the large groups folded up.
-
-    Items that are in exactly the same large groups are of one *kind*, named by the lowest of them. What
-    two items share there depends only on their kinds, so one item of each kind stands for all.
-    """
-
-    large_rows: DataFrame
-    kinds: DataFrame
-    overlaps: DataFrame
-    met_in_small: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, item: str, large: DataFrame) -> "_SplitCounts":
-        small_rows, large_rows = _part(rows.select(key, item), large)
-        large_rows = materialize(large_rows.distinct())
-        marked = large_rows.groupBy(F.expr(f"{item} AS item")).agg(multiset_fingerprint(key).alias("mark"))
-        names = materialize(marked.groupBy("mark").agg(F.expr("min(item) AS kind")))
-        kinds = materialize(marked.join(names, "mark").selectExpr("item", "kind", "mark.size AS groups"))
-
-        standing = kinds.where("item = kind")
-        between = pair_counts(large_rows.join(standing, F.expr(f"{item} = kind"), "semi"), key, item)
-        overlaps = materialize(
-            standing.selectExpr("kind", "kind AS other_kind", "groups AS shared").union(both_ways(between))
-        )
-        met_in_small = (
-            _count_pairs(_whole_groups(small_rows, [key], item))
-            .join(kinds.selectExpr("item AS low", "kind"), "low", "left")
-            .join(kinds.selectExpr("item AS high", "kind AS other_kind"), "high", "left")
-            .join(overlaps.withColumnRenamed("shared", "in_large"), ["kind", "other_kind"], "left")
-            .selectExpr(*_PAIR, "shared + coalesce(in_large, 0) AS shared")
-        )
-        return cls(large_rows, kinds, overlaps, met_in_small)

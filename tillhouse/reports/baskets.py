@@ -116,15 +116,9 @@ def co_purchase_groups(order_details: DataFrame, min_orders: int = 3, min_percen
     Two products are linked if they share at least `min_orders` baskets, and those are at least
     `min_percent` percent of the baskets of each.
     """
-    reach = _baskets_per_product(order_details)
-    links = materialize(
-        pairs.frequent_pairs(order_details, "order_id", "product_id", min_orders)
-        .join(reach.toDF("low", "low_baskets"), "low")
-        .join(reach.toDF("high", "high_baskets"), "high")
-        .where(f"shared * 100 >= greatest(low_baskets, high_baskets) * {min_percent:d}")
-    )
-    degrees = pairs.both_ways(links).groupBy("item").count().toDF("product_id", "link_count")
-    members = connected_groups(links, "low", "high").toDF("product_id", "group_id")
+    links = materialize(pairs.strong_links(order_details, "order_id", "product_id", min_orders, min_percent))
+    degrees = links.groupBy("item").sum("links").toDF("product_id", "link_count")
+    members = connected_groups(links, "item", "partner").toDF("product_id", "group_id")
     return (
         with_group_totals(members, "count(*) AS group_size")
         .join(degrees, "product_id")
