@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import assert_same_rows, database, physical_plan, rows_of
 from tillhouse import plain_sql
@@ -30,6 +31,25 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan], plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Most of a job's work lies in the tables that it writes on the way, so their plans are checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, data_dir):
     """Each command's future result. On tables this small, several can run side by side."""
@@ -57,6 +77,5 @@ def test_result_equals_plain_sql(outcomes, data_dir, name):
 @pytest.mark.parametrize("name", STANDALONE)
 def test_plan_has_no_cross_join_and_no_row_by_row_python(outcomes, name):
     result, _ = outcomes[name].result()
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_scalable(result)
     assert "password_text" not in result.columns

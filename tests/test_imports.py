@@ -59,6 +59,10 @@ PAYLOADS = {
     },
     r'{"a": "x\": 1.50", "b": "at 10:30\\", "c": 2.0}': {"a": 'x": 1.50', "b": "at 10:30\\", "c": "2.0"},
     '{"a": [1,2]}': {"a": "[1,2]"},
+    '{"a": {"w":1.5}, "c": 1.0}': {"a": '{"w":1.5}', "c": "1.0"},
+    '{"b": [1.50, 12345678.905]}': {"b": "[1.50, 12345678.905]"},
+    '{"a": [{"]\\"": "é\\n"},\n[]], "b": "\\": ["}': {"a": '[{"]\\"": "é\\n"},\n[]]', "b": '": ['},
+    **dict.fromkeys(['{"a": "1"},null] junk', '{"a": "1"},{"end": "x"}]', '{"a": [1,}', '{"a": [1}}', '{"a": {b}}']),
     json.dumps({"a": '\\"' * 20_000, "b": 1}): {"a": '\\"' * 20_000, "b": "1"},
     **dict.fromkeys(["", "null", "5", '"a"', "[]", '[{"a": "1"}]', '{"a": "1"', "{'a': '1'}", '{"a": "1",}']),
     **dict.fromkeys(['{"a": "1"} x', '{"a": "1"},{"a": "2"}', '{"a": "1"}]', '{"a": 01}', '{"a": 1.}', '{"a": NaN}']),

@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.functions.text import folded
+from tillhouse.functions.text import folded, is_one_of
 from tillhouse.functions.value_forms import misfit_sql, value_sql
 from tillhouse.imports.loading import distinguishing_columns
 from tillhouse.imports.parsing import read_payloads, rows_for
 from tillhouse.operators import constraints
-from tillhouse.schema import CUSTOMERS, ORDER_STATUSES, SHOP_ORDERS, TABLES, ForeignKey, Table
+from tillhouse.schema import ADDRESSES, CUSTOMERS, ORDER_STATUSES, SHOP_ORDERS, TABLES, ForeignKey, Table
 from tillhouse.snapshot import TableReader
+from tillhouse.sources.scratch import materialize
 
 # The tables whose key comes with the payload. The others have none, or get theirs from the load.
 KEYED_BY_PAYLOAD = tuple(table for table in TABLES.values() if table.key and not table.identity)
@@ -90,27 +92,39 @@ def missing_keys(orphans: Mapping[str, DataFrame]) -> DataFrame:
 
 def constraint_scorecard(stored: TableReader) -> DataFrame:
     """For each of the ten tables and each kind of rule that it has, the number of violations."""
+    addresses = materialize(stored(ADDRESSES))
+
+    def read(table: Table) -> DataFrame:
+        return addresses if table == ADDRESSES else stored(table)
+
     counts = [
-        violations.selectExpr(f"'{table.name}' AS table_name", f"'{rule}' AS rule", "count(*) AS violation_count")
+        counted.selectExpr(f"'{table.name}' AS table_name", "*")
         for table in TABLES.values()
-        for rule, violations in _violations_by_rule(table, stored).items()
+        for counted in (_count_row_faults(read(table), table), *_count_faults_between_rows(table, read))
     ]
     return reduce(DataFrame.union, counts)
 
 
-def _violations_by_rule(table: Table, stored: TableReader) -> dict[str, DataFrame]:
-    rows = stored(table)
-    found = {
-        "not_null": constraints.null_violations(rows, table),
-        "type": constraints.type_violations(rows, table),
+def _count_row_faults(rows: DataFrame, table: Table) -> DataFrame:
+    """The rules that a row can break by itself, all counted in one scan."""
+    faults = {
+        "not_null": [F.isnull(field.name) for field in table.fields if not field.nullable],
+        "type": [
+            F.expr(constraints.type_fault_sql(field.name, field.spark_type, field)).isNotNull()
+            for field in table.fields
+        ],
+        **{f"allowed_{field.name}": [~is_one_of(field.name, field.allowed)] for field in table.fields if field.allowed},
     }
+    counts = rows.agg(*(reduce(add, map(F.count_if, conditions)).alias(rule) for rule, conditions in faults.items()))
+    return counts.unpivot([], None, "rule", "violation_count")
+
+
+def _count_faults_between_rows(table: Table, stored: TableReader) -> list[DataFrame]:
+    found = {}
     if table.key:
-        found["primary_key"] = constraints.primary_key_violations(rows, table.key)
+        found["primary_key"] = constraints.primary_key_violations(stored(table), table.key)
     if table.unique:
-        found["unique"] = constraints.unique_violations(rows, table.unique)
+        found["unique"] = constraints.unique_violations(stored(table), table.unique)
     if table.foreign_keys:
         found["foreign_key"] = orphan_rows(table, stored)
-    for field in table.fields:
-        if field.allowed:
-            found[f"allowed_{field.name}"] = constraints.allowed_value_violations(rows, field.name, field.allowed)
-    return found
+    return [rows.selectExpr(f"'{rule}' AS rule", "count(*) AS violation_count") for rule, rows in found.items()]

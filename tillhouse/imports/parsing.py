@@ -13,20 +13,49 @@ from tillhouse.schema import TABLES, Default, Field, Table
 
 OTHER_TARGET = "other"
 
-# Spark reads a bare JSON number through a double, which would turn 12345678.905 into 1.2345678905E7.
-# This finds each number that is a member's value, passing over strings, so that it can be quoted first.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-_UP_TO_BARE_NUMBER = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+[-0-9]))*+:\s*+)({_JSON_NUMBER})'
-_NUMBERS_QUOTED = rf"""if(payload RLIKE r'"\s*:\s*[-0-9]',
-    regexp_replace(payload, r'{_UP_TO_BARE_NUMBER}', '$1"$2"'), payload)"""
-
-# Spark also ignores whatever follows the first JSON value, so the payload is read as the first of two.
-_READ_PAYLOAD = f"""from_json(concat('[', {_NUMBERS_QUOTED}, ',null]'), 'array<map<string,string>>',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+_UP_TO_BARE_NUMBER = rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({_JSON_NUMBER})'
+_BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_JSON_STRING})++'
 
 _ABSENT = "('omitted', 'null')"
 
 
+def _object_sql(text: str) -> str:
+    """A JSON object as a map of texts; null if the text is anything else.
+
+    Spark ignores whatever follows the first JSON value. So the text is read as the first of two, and the
+    second must be the text's own digest, which it cannot hold itself.
+    """
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    both = f"""from_json(concat('[', json, ',{{"end":"', md5(json), '"}}]'), 'array<map<string,string>>', {strict})"""
+    first = "if(size(parts) = 2 AND parts[1]['end'] = md5(json), parts[0], NULL)"
+    return f"transform(array({text}), json -> transform(array({both}), parts -> {first})[0])[0]"
+
+
+def _fields_sql() -> str:
+    """The payload as a map, with every value that is no text as it was written.
+
+    Spark would read a number through a double, and turn 12345678.905 into 1.2345678905E7. So numbers, and lists
+    and objects with all that is in them, are made into strings first.
+    """
+    nested_quoted = f"""aggregate(
+        regexp_extract_all(payload, r'{_BRACKET_OR_STRETCH}', 0),
+        struct(0 AS depth, '' AS text),
+        (seen, part) -> struct(
+            seen.depth + CASE WHEN part IN ('[', '{{') THEN 1 WHEN part IN (']', '}}') THEN -1 ELSE 0 END AS depth,
+            seen.text || CASE WHEN seen.depth = 1 AND part IN ('[', '{{') THEN '"' || part
+                              WHEN seen.depth = 2 AND part IN (']', '}}') THEN part || '"'
+                              WHEN seen.depth < 2 THEN part
+                              ELSE regexp_extract(to_json(array(part)), r'(?s)"(.*)"') END AS text),
+        seen -> seen.text)"""
+    flat = rf"""CASE WHEN payload NOT RLIKE r'"\s*:\s*[\[{{]' THEN payload
+                     WHEN {_object_sql("payload")} IS NOT NULL THEN {nested_quoted} END"""
+    numbers_quoted = rf"""transform(array({flat}), flat -> if(flat RLIKE r'"\s*:\s*[-0-9]',
+        regexp_replace(flat, r'{_UP_TO_BARE_NUMBER}', '$1"$2"'), flat))[0]"""
+    return _object_sql(numbers_quoted)
+
+
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f"'{name}'" for name in names)
 
@@ -80,8 +109,7 @@ def read_payloads(import_rows: DataFrame) -> DataFrame:
     return (
         import_rows.dropDuplicates(["seq"])
         # As the output of a generator, the parsing is not repeated inside every later filter.
-        .selectExpr("seq", "sent_at", target, f"explode(array({_READ_PAYLOAD})) AS parts")
-        .selectExpr("* EXCEPT (parts)", "if(size(parts) = 2 AND parts[1] IS NULL, parts[0], NULL) AS fields")
+        .selectExpr("seq", "sent_at", target, f"explode(array({_fields_sql()})) AS fields")
     )
 
 

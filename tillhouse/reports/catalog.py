@@ -121,7 +121,7 @@ def catalog_records(
     described = (
         links.join(characteristics, "characteristic_id")
         .groupBy("product_id")
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS characteristics"))
+        .agg(F.expr(f"sort_array(collect_set({entry})) AS characteristics"))
     )
     return (
         splittable_join(products, category_paths(categories), "category_id", "left")

@@ -90,12 +90,14 @@ def category_profit_rollup(
     """Paid orders, units and profit of every category's subtree, and the profit of its own products."""
     subtrees = (
         sold_lines(paid(orders), order_details, products)
+        .groupBy("order_id", "category_id")
+        .agg(F.expr("sum(quantity) AS quantity"), total(PROFIT, "earned"))
         .join(category_closure(categories), "category_id")
         .groupBy("ancestor_id")
         .agg(
             *exprs("count(DISTINCT order_id) AS order_count", "sum(quantity) AS units"),
-            total(PROFIT, "profit"),
-            total(f"if(depth = 0, {PROFIT}, NULL)", "own_profit"),
+            total("earned", "profit"),
+            total("if(depth = 0, earned, NULL)", "own_profit"),
         )
     )
     return categories.join(subtrees, F.expr("category_id = ancestor_id"), "left").select(
@@ -115,10 +117,10 @@ def profit_by_characteristic(
     """Paid units and profit per characteristic. A line counts in full toward each one of its product."""
     totals = (
         units_by_product(ordered_lines(paid(orders), order_details), products)
-        .join(links, "product_id")
+        .join(links.select("product_id", "characteristic_id").distinct(), "product_id")
         .groupBy("characteristic_id")
         .agg(
-            *exprs("count(DISTINCT product_id) AS product_count", "sum(quantity) AS units"),
+            *exprs("count(*) AS product_count", "sum(quantity) AS units"),
             total(PROFIT, "profit"),
         )
     )

@@ -4,6 +4,6 @@ SELECT characteristic_id, characteristic_type, characteristic_name,
        sum(quantity)::BIGINT AS units,
        sum(line_profit) AS profit
 FROM paid_lines
-JOIN product_characteristics USING (product_id)
+JOIN (SELECT DISTINCT * FROM product_characteristics) USING (product_id)
 JOIN characteristic_values USING (characteristic_id)
 GROUP BY ALL
