@@ -7,9 +7,10 @@ holding the corpus's balance of long and short documents. The solution is an exp
     rate = min(max_copies, exp(tilt of the source + slope * length class of the document)),
 
 whose parameters minimise the convex dual. Newton's method finds them. The tilts stay in a table with a row
-per source, and because the Hessian is diagonal but for the slope, a step brings only a few sums to the driver.
+per source, and because the Hessian is diagonal but for the slope, a step collects only a few sums.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,8 @@ from tillhouse.llm.frames import WHITESPACE, broadcast_if_small, names_except, p
 from tillhouse.operators.ordered import Sum, with_preceding, with_row_number
 from tillhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 Weights = Sequence[float] | Mapping[str | None, float]
 
 RESULT = ("size", "source_size", "target", "taken", "rate", "copies")
@@ -29,8 +32,10 @@ DEFAULT_WEIGHTS = (5, 2, 1)
 
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 60
-# The targets may leave no way to hold the balance of lengths, so a penalty on the slope makes that a soft goal.
-SLOPE_PENALTY = 0.1
+# The targets come first. The balance of lengths is held only as far as a slope this steep can hold it, at which
+# a document of twice the length is 1.3 times as likely.
+MAX_SLOPE = 0.25
+_SLOPE_RIDGE = 0.001
 # The dual is flat in rates at their cap. Counting a little curvature for them keeps each step finite.
 _CAPPED_CURVATURE = 0.01
 
@@ -155,26 +160,33 @@ def _solve_dual(sources: DataFrame, max_copies: int) -> tuple[DataFrame, float]:
         f"coalesce(try_divide(sum({_over_cells('cell.length_class')}), sum(source_size)), 0D)",
         "coalesce(round(sum(target)), 0D)",
     ).first()
-    penalty = SLOPE_PENALTY * max(words, 1.0)
+    penalty = _SLOPE_RIDGE * max(words, 1.0)
     state = sources.selectExpr("*", "if(fixed_rate IS NULL, ln(target / source_size), 0D) AS tilt")
-    slope = 0.0
+    slope, solved = 0.0, None
     for step in range(MAX_NEWTON_STEPS):
-        state = materialize(_with_derivatives(state, slope, centre, max_copies))
+        solved = materialize(_with_derivatives(state, slope, centre, max_copies), replacing=solved)
         # Decimal sums do not depend on the order of the rows, so reruns take exactly the same steps.
-        gradient, curvature, miss = state.selectExpr(
+        gradient, curvature, miss = solved.selectExpr(
             "coalesce(double(sum(CAST(imbalance - gap * lean AS decimal(38,9)))), 0D)",
             "coalesce(double(sum(CAST(moment_2 - moment_1 * lean AS decimal(38,9)))), 0D)",
             "coalesce(max(abs(try_divide(gap, target))), 0D)",
         ).first()
         # A shrinking trust region stops steps from circling around the kinks that the cap puts in the dual.
         radius = 0.9**step
-        change = min(radius / 4, max(-radius / 4, -(gradient + penalty * slope) / (curvature + penalty)))
+        newton_change = -(gradient + penalty * slope) / (curvature + penalty)
+        change = _within(slope + _within(newton_change, radius / 4), MAX_SLOPE) - slope
         if max(miss, abs(change)) <= TOLERANCE:
-            return state.withColumn("tilt", F.col("tilt") - slope * centre), slope
+            break
         tilt_change = f"coalesce(-try_divide(gap, moment_0), 0D) - lean * {change!r}D"
-        state = state.withColumn("tilt", F.expr(f"tilt + least({radius!r}D, greatest(-{radius!r}D, {tilt_change}))"))
+        state = solved.withColumn("tilt", F.expr(f"tilt + least({radius!r}D, greatest(-{radius!r}D, {tilt_change}))"))
         slope += change
-    raise ArithmeticError(f"the rates still miss a target by {miss:.2%} after {MAX_NEWTON_STEPS} Newton steps")
+    else:
+        log.warning("rates miss a target by %.2f%%, which rounding has to make up", 100 * miss)
+    return solved.withColumn("tilt", F.col("tilt") - slope * centre), slope
+
+
+def _within(value: float, bound: float) -> float:
+    return min(bound, max(-bound, value))
 
 
 def _with_derivatives(state: DataFrame, slope: float, centre: float, max_copies: int) -> DataFrame:
@@ -212,4 +224,5 @@ def _rounding_cutoffs(rated: DataFrame) -> DataFrame:
         *exprs("max(if(fits, priority, NULL)) AS cutoff", "max(room) - sum(if(fits, size, 0)) AS gap")
     )
     closest = "min(if(NOT fits AND size < 2 * gap, struct(abs(size - gap), priority), NULL)).priority AS filler"
-    return queue.join(cuts, F.expr("source <=> rounded_source")).groupBy("rounded_source", "cutoff").agg(F.expr(closest))
+    waiting = queue.join(cuts, F.expr("source <=> rounded_source"))
+    return waiting.groupBy("rounded_source", "cutoff").agg(F.expr(closest))
