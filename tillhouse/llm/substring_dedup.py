@@ -138,11 +138,11 @@ class _Cutter:
         """A shard that ends inside a route hands that route's distinct passages on to the next one."""
         handed_on = []
         for batch in batches:
-            settled, unsettled = (batch.filter(flags) for flags in (batch["passage"].is_null(), batch["passage"].is_valid()))
+            settled, unsettled = batch.filter(batch["passage"].is_null()), batch.filter(batch["passage"].is_valid())
             yield _intervals(settled["key"], settled["start"].to_numpy(), settled["n_words"].to_numpy())
             for part in bounded_slices(byte_sizes(unsettled["passage"]), SHARD_BYTES):
                 shard = pa.concat_batches([*handed_on, unsettled[part]])
-                copies = _Copies(shard["passage"], shard["key"].to_numpy(), shard["start"].to_numpy())
+                copies = _Copies(shard)
                 rows, skipped, lengths = self._long_matches(copies)
                 found = _intervals(shard["key"].take(rows), shard["start"].to_numpy()[rows] + skipped, lengths)
                 yield found.filter(rows >= sum(map(len, handed_on)))
@@ -165,7 +165,8 @@ class _Cutter:
         ends = ranges(np.full(len(sizes), self.window_words), open_windows)
         lengths = index.matching_statistics(text, begins[rows] + ends - 1, before[rows])
 
-        rows, ends, lengths = np.append(rows, np.arange(len(sizes))), np.append(ends, sizes), np.append(lengths, last_lengths)
+        rows, ends = np.append(rows, np.arange(len(sizes))), np.append(ends, sizes)
+        lengths = np.append(lengths, last_lengths)
         long = lengths >= self.window_words
         return rows[long], (ends - lengths)[long], lengths[long]
 
@@ -193,36 +194,55 @@ class _Router:
 
     def _passages_of(self, docs: pa.RecordBatch, hot: HashIndex) -> Iterator[pa.RecordBatch]:
         """The passages to search, and with a null text the stretches that repeat one of those."""
-        window, texts = self.cutter.window_words, Texts(docs["text"])
+        texts = Texts(docs["text"])
         words = texts.words()
-        grams = Grams(texts.hashes(words))
-        anchors, _, firsts, windows = self.cutter.cut(words, grams)
-        shared, crowded = (HashIndex(np.sort(list_parts(docs[name])[0])).contains(anchors) for name in ("shared", "crowded"))
-        crowded |= hot.contains(anchors)
-        whole, singles = shared & ~crowded, ranges(firsts[crowded], windows[crowded])
-        routes = np.append(anchors[whole], grams.hashes(singles, window))
-        firsts = np.append(firsts[whole], singles)
-        sizes = np.append(windows[whole] + window - 1, np.full(len(singles), window))
-        passages = joined(texts.spaced(words).take(ranges(firsts, sizes)), offsets_of(sizes))
-        owners, keys = words.owners, docs["key"].to_numpy()
+        spaced, owners, keys = texts.spaced(words), words.owners, docs["key"].to_numpy()
 
         def rows_of(routes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, passages: pa.Array) -> pa.RecordBatch:
-            rows = docs.select(["doc_id", "key"]).take(owners[firsts])
-            starts = firsts - words.offsets[owners[firsts]]
-            columns = [routes, *rows.columns, starts.astype(np.int32), sizes.astype(np.int32), passages.cast(pa.binary())]
-            return pa.record_batch(columns, ["route", "doc_id", "key", "start", "n_words", "passage"])
-
-        copies = _Copies(passages, keys[owners[firsts]], firsts - words.offsets[owners[firsts]])
-        yield rows_of(routes[copies.first_rows], firsts[copies.first_rows], sizes[copies.first_rows], copies.distinct)
-        starts, ends = _merged(firsts[copies.is_later], (firsts + sizes)[copies.is_later], owners)
+            return pa.record_batch(
+                {
+                    "route": routes,
+                    "doc_id": docs["doc_id"].take(owners[firsts]),
+                    "key": keys[owners[firsts]],
+                    "start": (firsts - words.offsets[owners[firsts]]).astype(np.int32),
+                    "n_words": sizes.astype(np.int32),
+                    "passage": passages.cast(pa.binary()),
+                }
+            )
+
+        routes, firsts, sizes = self._routed(docs, words, Grams(texts.hashes(words)), hot)
+        is_later = np.zeros(len(routes), bool)
+        for part in bounded_slices(sizes):
+            passages = joined(spaced.take(ranges(firsts[part], sizes[part])), offsets_of(sizes[part]))
+            rows = rows_of(routes[part], firsts[part], sizes[part], passages)
+            copies = _Copies(rows)
+            is_later[part] = copies.is_later
+            yield rows.take(copies.first_rows)
+        starts, ends = _merged(firsts[is_later], (firsts + sizes)[is_later], owners)
         yield rows_of(keys[owners[starts]] + starts, starts, ends - starts, pa.nulls(len(starts)))
 
+    def _routed(self, docs: pa.RecordBatch, words: Spans, grams: Grams, hot: HashIndex) -> tuple[np.ndarray, ...]:
+        """The route, first word and size of each passage with a shared anchor, and each window with a crowded one."""
+        window = self.cutter.window_words
+        anchors, _, firsts, windows = self.cutter.cut(words, grams)
+
+        def listed_in(column: str) -> np.ndarray:
+            return HashIndex(np.sort(list_parts(docs[column])[0])).contains(anchors)
+
+        crowded = listed_in("crowded") | hot.contains(anchors)
+        whole, singles = listed_in("shared") & ~crowded, ranges(firsts[crowded], windows[crowded])
+        return (
+            np.append(anchors[whole], grams.hashes(singles, window)),
+            np.append(firsts[whole], singles),
+            np.append(windows[whole] + window - 1, np.full(len(singles), window)),
+        )
+
 
 class _Copies:
     """Identical passages among rows that are in corpus order. A row that is merely repeated is not `is_later`."""
 
-    def __init__(self, passages: pa.Array, keys: np.ndarray, starts: np.ndarray):
-        coded = passages.dictionary_encode()
+    def __init__(self, rows: pa.RecordBatch):
+        coded, keys, starts = rows["passage"].dictionary_encode(), rows["key"].to_numpy(), rows["start"].to_numpy()
         self.distinct, self.numbers = coded.dictionary, coded.indices.to_numpy()
         self.first_rows = np.flatnonzero(run_starts(np.maximum.accumulate(self.numbers)))
         first = self.first_rows[self.numbers]
