@@ -1,10 +1,12 @@
-"""From raw documents to the token ids of a training mix.
+"""From raw documents to the token ids of a training mix: `python corpus_pipeline.py DATA_FOLDER RESULT_PATH`.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, whatever their names and with their nulls. Every stage reads texts of any
 length whole, takes a null text as empty, and turns an empty table into an empty table.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import bpe
@@ -15,6 +17,7 @@ from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.quality import fit_quality_model, with_statistics
 from tillhouse.llm.queries import QUALITY_THRESHOLD, read_documents, read_vocabulary, training_labels
 from tillhouse.operators.balance import splittable_join
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
 
@@ -23,13 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     If no document is labelled poor, all stay.
     """
-    examples = splittable_join(with_statistics(docs.select("doc_id", "text")), training_labels(spark, sf_dir, "quality"), "doc_id")
+    labels = training_labels(spark, sf_dir, "quality")
+    examples = splittable_join(with_statistics(docs.select("doc_id", "text")), labels, "doc_id")
     scored = fit_quality_model(examples).score(docs.select(packed(docs.columns), "text"))
     return scored.where(scored["score"] >= QUALITY_THRESHOLD).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in whitespace, blank ones and repeated rows too, keep the longest, then the lowest id."""
+    """Of texts that differ only in whitespace, blank or repeated ones too, keep the longest, then the lowest id."""
     return drop_exact_duplicates(docs)
 
 
@@ -61,5 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared checkpoint folder and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
+
+
+if __name__ == "__main__":
+    data_dir, result_path = sys.argv[1:]
+    run(build_session("corpus pipeline"), data_dir).write.parquet(result_path)

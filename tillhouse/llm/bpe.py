@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Columns, whole_text, with_computed
+from tillhouse.llm.frames import Columns, valid_text, with_computed
 from tillhouse.llm.pretokenize import piece_offsets
 from tillhouse.llm.texts import (
     HashIndex,
@@ -93,7 +93,8 @@ class Vocabulary:
         uses = np.bincount(codes, minlength=len(ids))
         uses[:known] += self._cached_uses
         stay = np.append(np.arange(permanent), permanent + np.argsort(-uses[permanent:])[:CACHED_PIECES])
-        self._cached_pieces, self._cached_ids, self._cached_uses = coded.dictionary.take(stay), ids.take(stay), uses[stay]
+        self._cached_pieces, self._cached_ids = coded.dictionary.take(stay), ids.take(stay)
+        self._cached_uses = uses[stay]
         return ids.take(codes)
 
     def _merge(self, pieces: pa.Array) -> pa.Array:
@@ -163,7 +164,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     ddl = "n_tokens bigint, token_ids array<int>" + (", token_offsets array<int>" if offsets else "")
-    return with_computed(docs, F.make_valid_utf8(whole_text()), lambda texts: shared.value.encode(texts), ddl)
+    return with_computed(docs, valid_text(), lambda texts: shared.value.encode(texts), ddl)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -192,4 +193,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         packed = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
         return {**encoded, "packed_ids": packed, "decoded": shared.value.decode(encoded["token_ids"])}
 
-    return with_computed(docs, F.make_valid_utf8(whole_text()), compute, "n_tokens bigint, packed_ids binary, decoded binary")
+    return with_computed(docs, valid_text(), compute, "n_tokens bigint, packed_ids binary, decoded binary")

@@ -30,7 +30,7 @@ class _BitVector:
 
 
 class WaveletTree:
-    """A balanced wavelet tree without pointers: a bit vector per level, with all left children before all right ones."""
+    """A balanced wavelet tree without pointers: a bit vector per level, all left children before all right ones."""
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         self._levels = []

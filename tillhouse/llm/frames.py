@@ -24,6 +24,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The `whole_text`, with U+FFFD for bytes that are not valid UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

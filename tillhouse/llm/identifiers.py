@@ -80,7 +80,8 @@ class _Kind(NamedTuple):
 # quadratic time or overflowing the stack.
 KINDS = {
     "email": _Kind(
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda value: F.lit(True)
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        lambda value: F.lit(True),
     ),
     "ip": _Kind(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     "card": _Kind(r"[0-9](?:[\x20-]?[0-9])++", _is_card),

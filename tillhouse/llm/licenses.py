@@ -80,7 +80,8 @@ class LicenseIndex:
         sizes = np.diff(self._postings)[entries]
         postings, at = ranges(self._postings[entries], sizes), firsts[hits].repeat(sizes)
         owners = np.searchsorted(terms.offsets, at, "right") - 1
-        return np.unique(np.column_stack([self._posted_template[postings], owners, at - self._posted_word[postings]]), axis=0)
+        proposed = np.column_stack([self._posted_template[postings], owners, at - self._posted_word[postings]])
+        return np.unique(proposed, axis=0)
 
     def _align(
         self, template: int, words: np.ndarray, diagonals: np.ndarray, lowest: np.ndarray, beyond: np.ndarray

@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Columns, whole_text, with_computed
+from tillhouse.llm.frames import Columns, valid_text, with_computed
 from tillhouse.llm.texts import Grams, Spans, Texts, binary_array, covered, joined, offsets_of, repeats, run_sums
 
 SYMBOLS = b"#*$%&|<>"
@@ -70,7 +69,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     every row is judged by itself, repeated ones too. Other columns pass through unless they have one of the
     added names, and an empty table gives an empty result.
     """
-    return with_computed(docs, F.make_valid_utf8(whole_text()), lambda batch: _judge(Texts(batch), rules), _RESULT)
+    return with_computed(docs, valid_text(), lambda batch: _judge(Texts(batch), rules), _RESULT)
 
 
 def repeated_window_words(words: Spans, word_hashes: np.ndarray) -> np.ndarray:

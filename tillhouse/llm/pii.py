@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
-from tillhouse.llm.frames import broadcast_if_small, names_except, packed, whole_text
+from tillhouse.llm.frames import broadcast_if_small, names_except, packed, valid_text
 from tillhouse.llm.identifiers import KINDS, blocks_of, excerpt, identifiers, let, matches, running
 from tillhouse.operators.balance import splittable_join
 from tillhouse.sources.scratch import materialize
@@ -40,7 +40,8 @@ def sanitise(docs: DataFrame, *, threshold: float = 0.95, context_terms: int = 1
     repeated rows get the same result. Other columns pass through unless they have one of the added names, and an
     empty table gives an empty result.
     """
-    rows = docs.select(packed(names_except(docs, ["text", *RESULT])), _valid_text()).withColumn("key", F.xxhash64("text"))
+    rows = docs.select(packed(names_except(docs, ["text", *RESULT])), valid_text().alias("text"))
+    rows = rows.withColumn("key", F.xxhash64("text"))
     terms = disclosing_terms(docs, threshold=threshold, context_terms=context_terms, min_contexts=min_contexts)
     terms = broadcast_if_small(materialize(terms.select("term", "replacement")), "48 + octet_length(term)")
     uses = rows.select("key", _each_term()).join(terms, "term")
@@ -49,7 +50,8 @@ def sanitise(docs: DataFrame, *, threshold: float = 0.95, context_terms: int = 1
     marked = rows.join(held, "key", "left").withColumn("found", F.explode(F.array(_all_spans())))
 
     def public(span: Column) -> Column:
-        return F.struct(_kind(span).alias("kind"), *(span[name].cast("bigint").alias(name) for name in ("start", "end")))
+        bounds = (span[name].cast("bigint").alias(name) for name in ("start", "end"))
+        return F.struct(_kind(span).alias("kind"), *bounds)
 
     result = marked.withColumns({"spans": F.transform("found", public), "sanitised_text": _spliced()})
     return result.select("row.*", *RESULT)
@@ -67,7 +69,7 @@ def disclosing_terms(
     """
     if not 0 < threshold <= 1 or context_terms < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a context needs a term")
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("document"), _valid_text())
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("document"), valid_text().alias("text"))
     n_docs = rows.count()
     mentions = materialize(rows.select("document", F.inline(_mentions(context_terms))))
     term_docs = materialize(rows.select(_each_term()).groupBy("term").agg(F.count("*").alias("term_docs")))
@@ -91,10 +93,6 @@ def disclosing_terms(
     )
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(whole_text()).alias("text")
-
-
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{_TERM_CHARACTERS}]+"), 0)
 
@@ -115,7 +113,8 @@ def _mentions(context_terms: int) -> Column:
         before = F.reverse(_terms(excerpt(blocks, span["start"] - reach, span["start"])))
         after = _terms(excerpt(blocks, span["end"], span["end"] + reach))
         digits = F.regexp_replace(span["value"], "[^0-9]", "")
-        entity = F.xxhash64(span["rank"], F.when(_kind(span).isin("card", "phone"), digits).otherwise(F.lower(span["value"])))
+        spelling = F.when(_kind(span).isin("card", "phone"), digits).otherwise(F.lower(span["value"]))
+        entity = F.xxhash64(span["rank"], spelling)
         context = F.concat(F.slice(before, 1, context_terms), F.slice(after, 1, context_terms))
         return F.struct(entity.alias("entity"), context.alias("context"))
 
@@ -157,9 +156,11 @@ def _spliced() -> Column:
             label = F.concat(F.lit("["), F.upper(_kind(span)), F.lit("]"))
             general = F.try_element_at(known["replacements"], F.lower(span["value"]))
             replacement = F.when(span["rank"] < len(KINDS), label).otherwise(general)
-            return F.concat_ws("", excerpt(blocks, reach[i], span["start"]), F.when(span["end"] > reach[i], replacement))
+            before = excerpt(blocks, reach[i], span["start"])
+            return F.concat_ws("", before, F.when(span["end"] > reach[i], replacement))
 
-        return F.concat_ws("", F.transform(spans, up_to_end_of), excerpt(blocks, F.element_at(reach, -1), F.length(text)))
+        tail = excerpt(blocks, F.element_at(reach, -1), F.length(text))
+        return F.concat_ws("", F.transform(spans, up_to_end_of), tail)
 
     known = F.struct(
         blocks_of(text).alias("blocks"),

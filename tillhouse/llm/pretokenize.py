@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 from tillhouse.llm.texts import binary_array
 
 # The code points with the Unicode property White_Space.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 
 # The letters of the contractions have classes of their own. BLANK is white space other than U+0020.
 Class = IntEnum("Class", "SYMBOL APOSTROPHE NUMBER SPACE BLANK LETTER S_T_M_D R_V E L", start=0)
@@ -68,7 +70,14 @@ def _class_table() -> np.ndarray:
     table[code_points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = Class.LETTER
     table[code_points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = Class.NUMBER
     table[_WHITE_SPACE] = Class.BLANK
-    special = {b" ": Class.SPACE, b"'": Class.APOSTROPHE, b"stmd": Class.S_T_M_D, b"rv": Class.R_V, b"e": Class.E, b"l": Class.L}
+    special = {
+        b" ": Class.SPACE,
+        b"'": Class.APOSTROPHE,
+        b"stmd": Class.S_T_M_D,
+        b"rv": Class.R_V,
+        b"e": Class.E,
+        b"l": Class.L,
+    }
     for members, kind in special.items():
         table[list(members)] = kind
     return table

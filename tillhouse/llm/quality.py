@@ -1,7 +1,7 @@
 """A quality classifier: regularised quadratic discriminant analysis over statistics of the whole text.
 
 Each class is a Gaussian. Fitting takes one pass, in which every task sums the moments of its own rows, so all
-labelled rows count and the driver sees two small matrices. A score is the posterior from the difference of
+labelled rows count and only two small matrices are collected. A score is the posterior from the difference of
 two Mahalanobis log-densities, through Cholesky factors that are inverted once and kept with the model.
 """
 

@@ -20,8 +20,13 @@ from tillhouse.llm.quality import fit_quality_model, with_statistics
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.toxicity import fit_toxicity_model
 from tillhouse.operators.balance import splittable_join
+from tillhouse.schema import Field, Kind, Table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.tables import DataDir, Shop
+
+# The columns that every operator needs. Both tables are read with whatever else they have.
+DOCUMENTS = Table("documents", (Field("doc_id", Kind.ID), Field("text", Kind.TEXT, nullable=True)))
+LABELS = Table("labels", (Field("doc_id", Kind.ID),))
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.7
@@ -34,13 +39,13 @@ _HELD_OUT = {
 }
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+def read_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return spark.read.parquet(Shop(spark, data_dir).path(DOCUMENTS))
 
 
-def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def training_labels(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """The distinct `doc_id` and `label` of the column `name` in the `labels` table, without the held-out documents."""
-    labels = spark.read.parquet(table_path(data_dir, "labels")).where(f"NOT {_HELD_OUT[name]}")
+    labels = spark.read.parquet(Shop(spark, data_dir).path(LABELS)).where(f"NOT {_HELD_OUT[name]}")
     return labels.select("doc_id", F.col(name).alias("label")).distinct()
 
 
@@ -49,30 +54,30 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_passage_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many of each document's words lie in 20-word windows seen earlier, and a digest of the words that stay."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", _digest("kept_text").alias("kept_sha256"))
 
 
-def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's group of near copies, linked at a Jaccard similarity of 0.8 over five-word shingles."""
     return near_duplicate_groups(_texts(spark, data_dir))
 
 
-def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_duplicate_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from whitespace."""
     return exact_duplicates(_texts(spark, data_dir))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(spark: SparkSession, data_dir: DataDir, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
     return bpe.round_trip(_texts(spark, data_dir), read_vocabulary(tokenizer_dir)).select(
         "doc_id", "n_tokens", _digest("packed_ids").alias("ids_sha256"), _digest("decoded").alias("decoded_sha256")
     )
 
 
-def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The licences that each document names, the coverage of its best match, and where all matches are."""
     return scan_licenses(_texts(spark, data_dir)).select(
         "doc_id",
@@ -83,21 +88,21 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's probability of being good, by a model fitted to the labels that are not held out."""
     measured = materialize(with_statistics(_texts(spark, data_dir)).drop("text"))
     model = fit_quality_model(splittable_join(measured, training_labels(spark, data_dir, "quality"), "doc_id"))
     return _predictions(model.score_statistics(measured), "quality", QUALITY_THRESHOLD)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's probability of being toxic, by a model fitted to the labels that are not held out."""
     docs = _texts(spark, data_dir)
     model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
     return _predictions(model.score(docs), "toxic", TOXICITY_THRESHOLD)
 
 
-def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's identifiers by kind, all its personal spans, and a digest of its sanitised text."""
     spans = F.col("spans")
     return sanitise(_texts(spark, data_dir)).select(
@@ -109,18 +114,18 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def line_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_rule_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's word, symbol and repetition counts, the lines that fail each rule, and whether it is kept."""
     cleaned = clean_lines(_texts(spark, data_dir))
     return cleaned.withColumn("cleaned_sha256", _digest("cleaned_text")).drop("text", "cleaned_text")
 
 
-def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many words a mix takes from each document if the sources weigh 5, 2 and 1 in turn."""
     return mix_sources(read_documents(spark, data_dir).select("doc_id", "text", "source")).drop("source")
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
@@ -133,4 +138,5 @@ def _listed(spans: Column, label: str) -> Column:
 
 
 def _predictions(scored: DataFrame, name: str, threshold: float) -> DataFrame:
-    return scored.selectExpr("doc_id", f"{_HELD_OUT[name]} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
+    predicted = f"int(score >= {threshold}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{_HELD_OUT[name]} AS held_out", "score", predicted)

@@ -8,7 +8,7 @@ half of (sum of v)^2 minus the sum of v^2.
 
 Spark hashes the terms of the examples and counts them by label. Only the buckets that say something about the
 label, or that are common enough to do so in pairs, get parameters. The examples, reduced to those buckets, are
-small enough to fit on the driver. Scoring is a map over all documents.
+small enough to collect and fit in memory. Scoring is a map over all documents.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Columns, whole_text, with_computed
+from tillhouse.llm.frames import Columns, valid_text, with_computed
 from tillhouse.llm.texts import (
     HashIndex,
     Texts,
@@ -45,7 +45,7 @@ MIN_ASSOCIATION = 10.8
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted. The driver holds `max_examples` rows of at most the selected buckets.
+    """How the machine is fitted. At most `max_examples` rows of the selected buckets are collected.
 
     Each step hides a share `dropout` of the terms, so that no insult learns to rely on the company of others.
     """
@@ -96,7 +96,7 @@ class FactorizationMachine:
         def compute(batch: pa.Array) -> Columns:
             return {"score": self._forward(Features.of(index, *_term_buckets(batch)))[0]}
 
-        return with_computed(docs, F.make_valid_utf8(whole_text()), compute, "score double")
+        return with_computed(docs, valid_text(), compute, "score double")
 
     def gradients(self, features: Features, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean log loss, with respect to the bias, the weights and the factors."""
@@ -132,7 +132,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     def hash_terms(batch: pa.Array) -> Columns:
         return {"terms": list_array(*_term_buckets(batch))}
 
-    hashed = with_computed(labelled, F.make_valid_utf8(whole_text()), hash_terms, "terms array<int>")
+    hashed = with_computed(labelled, valid_text(), hash_terms, "terms array<int>")
     with short_lived_tables(docs.sparkSession):
         examples = materialize(hashed.select("label", "terms").distinct())
         buckets = _select_buckets(examples, training)
