@@ -10,13 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.texts import bounded_slices, byte_sizes
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.ranking import top_per_group
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 WHITESPACE = " \t\n\v\f\r"
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_FREQUENT_HASHES = 1 << 18
+FREQUENT_BUCKETS = 1 << 14
+FREQUENT_PER_BUCKET = 16
 
 
 def whole_text() -> Column:
@@ -86,8 +87,7 @@ def frequent_hashes(
     """The hashes that a random `share` of the texts holds most often, sorted, and their counts there.
 
     Like the bounds of a range partitioning, this only tells an operator how to spread its work: any answer
-    gives the same result. Each hash returned has more than 1 / `MAX_FREQUENT_HASHES` of all the counts,
-    so there are fewer than that many.
+    gives the same result. Its size is bounded, as each of a fixed number of buckets gives only its leaders.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def frequent_hashes(
                 yield pa.record_batch({"hash": hashes, "n": counts})
 
     counts = docs.select("text").sample(share, seed=0).mapInArrow(count, "hash bigint, n bigint")
-    common = materialize(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least))
-    (total,) = common.selectExpr("coalesce(sum(n), 0)").first()
-    top = common.where(F.col("n") > total // MAX_FREQUENT_HASHES).toArrow().sort_by("hash")
+    bucketed = counts.withColumn("bucket", F.pmod("hash", F.lit(FREQUENT_BUCKETS))).repartition("bucket")
+    common = bucketed.groupBy("bucket", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+    top = top_per_group(common, ["bucket"], "n DESC, hash", FREQUENT_PER_BUCKET, "place").toArrow().sort_by("hash")
     return top["hash"].to_numpy(), top["n"].to_numpy()

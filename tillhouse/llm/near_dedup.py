@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.llm.frames import (
+    Columns,
     broadcast_if_small,
     frequent_hashes,
     names_except,
@@ -45,7 +46,7 @@ from tillhouse.llm.texts import (
     run_starts,
 )
 from tillhouse.operators.balance import splittable_join, spread
-from tillhouse.operators.components import connected_groups, lowest_reached
+from tillhouse.operators.components import followers, lowest_reached
 from tillhouse.sources.scratch import materialize
 
 SAMPLE_SHARE = 0.03
@@ -58,8 +59,7 @@ _HASH_BITS = 59
 # A prefix is this much longer than one common token needs, and so holds as many more common tokens.
 _SPARE_TOKENS = 2
 _TOKENS_PER_SPARE = 32
-_IDENTITY = ["key", "check"]
-_LEADER = "min(struct(doc_id IS NULL AS no_id, doc_id, key, check)) AS leader"
+_LEADER = "min(struct(doc_id IS NULL AS no_id, doc_id, identity)) AS leader"
 
 
 def near_duplicate_groups(
@@ -79,10 +79,12 @@ def near_duplicate_groups(
     result = ["n_shingles", "component_id", *(["n_links"] if count_links else [])]
     rows = _identified(docs, names_except(docs, ["text", *result]))
     texts = _judged_texts(rows, shingle_words, percent, count_links)
-    sized = with_computed(
-        rows, F.col("text"), lambda batch: {"n_shingles": np.diff(_shingle_sets(batch, shingle_words)[1])}, "n_shingles bigint"
-    )
-    judged = sized.join(materialize(texts), _IDENTITY).withColumn("component_id", F.col("leader.doc_id"))
+
+    def count_shingles(batch: pa.Array) -> Columns:
+        return {"n_shingles": np.diff(_shingle_sets(batch, shingle_words)[1])}
+
+    sized = with_computed(rows, F.col("text"), count_shingles, "n_shingles bigint")
+    judged = splittable_join(sized, texts, "identity").withColumn("component_id", F.col("leader.doc_id"))
     return judged.withColumn("n_links", F.expr("if(n_shingles = 0, 0, links + copies - 1)")).select("row.*", *result)
 
 
@@ -93,101 +95,110 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     """
     rows = _identified(docs, docs.columns)
     texts = _judged_texts(rows, shingle_words, percent, count_links=False)
-    own_text = "leader.key = key AND leader.check = check"
-    contested = materialize(texts.where(f"copies > 1 OR NOT ({own_text})").select(*_IDENTITY, "leader"))
-    marked = rows.join(broadcast_if_small(contested, "64"), _IDENTITY, "left")
-    turn = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    leading = marked.where(f"{own_text} AND leader.doc_id <=> doc_id").withColumn("turn", turn).where("turn = 1")
-    return marked.where("leader IS NULL").select("row.*").union(leading.select("row.*"))
+    contested = materialize(texts.where("copies > 1 OR leader.identity != identity").select("identity", "leader"))
+    marked = rows.join(broadcast_if_small(contested, "96"), "identity", "left")
+    turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    leading = marked.where("leader.identity = identity AND leader.doc_id <=> doc_id").withColumn("turn", turn)
+    return marked.where("leader IS NULL").select("row.*").union(leading.where("turn = 1").select("row.*"))
 
 
 def _identified(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The rows with their text's `key` and `check` hashes. Texts without words are not identical to each other."""
+    """The rows with their text's `identity`, and its first half as `key`, which is enough to route by.
+
+    Texts without words are not identical to each other.
+    """
     rows = docs.select(packed(carried), "doc_id", whole_text().alias("text"))
     apart = F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("doc_id"))
-    return rows.withColumns({name: F.xxhash64(F.lit(name), "text", apart) for name in _IDENTITY})
+    key, check = (F.xxhash64(F.lit(name), "text", apart).alias(name) for name in ("key", "check"))
+    return rows.select("*", key).withColumn("identity", F.struct("key", check))
 
 
 def _judged_texts(rows: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
-    """For each distinct text its `copies`, the `leader` of its group and, if counted, its `links` to other texts' rows."""
+    """For each distinct text its `copies`, the `leader` of its group and, if counted, its `links` to other rows."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity a percentage above 0")
     frequent = frequent_hashes(rows, lambda batch: _shingle_sets(batch, shingle_words)[0], SAMPLE_SHARE)
     join = _Join(shingle_words, percent, rows.sparkSession.sparkContext.broadcast(frequent))
-    candidates = _candidates(rows, join)
+    candidates = _candidates(rows, _prefix_entries(rows, join))
     members = candidates.selectExpr("node", "weight", "inline(blocks)")
+    nodes = candidates.select("node", "identity", "leader")
     if count_links:
-        found = materialize(_compare(members.withColumn("stored", F.lit(True)), candidates, join))
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        groups = connected_groups(found, "node", "root").join(links, "node")
+        found = materialize(_compare(_in_parts(members, stored="true"), candidates, join))
+        nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        nodes = _with_groups(nodes, followers(found, "node", "root"))
     else:
-        groups = _groups(members, candidates, join).withColumn("links", F.lit(0))
+        nodes = _with_groups(nodes.withColumn("links", F.lit(0)), _groups(members, candidates, join))
 
-    grouped = candidates.select("node", *_IDENTITY, "leader").join(groups, "node")
-    leaders = grouped.groupBy("group_id").agg(F.min("leader").alias("group_leader"))
-    linked = splittable_join(grouped, leaders, "group_id").select(*_IDENTITY, "group_leader", "links")
-    texts = rows.groupBy(*_IDENTITY).agg(*exprs("count(*) AS copies", _LEADER)).join(linked, _IDENTITY, "left")
-    return texts.selectExpr(*_IDENTITY, "copies", "coalesce(group_leader, leader) AS leader", "coalesce(links, 0) AS links")
+    leaders = nodes.groupBy("group_id").agg(F.min("leader").alias("group_leader"))
+    linked = splittable_join(nodes, leaders, "group_id").select("identity", "group_leader", "links")
+    texts = rows.groupBy("identity").agg(*exprs("count(*) AS copies", _LEADER)).join(linked, "identity", "left")
+    return texts.withColumn("leader", F.coalesce("group_leader", "leader")).fillna(0, "links")
 
 
-def _candidates(rows: DataFrame, join: "_Join") -> DataFrame:
-    """The distinct texts that may have a partner, each with a `node` number and the `blocks` that it goes to."""
+def _prefix_entries(rows: DataFrame, join: "_Join") -> DataFrame:
+    """The prefix tokens through which each text may have a partner."""
     prefixes = rows.select("key", "text").mapInArrow(join.prefixes, "token bigint, key bigint, size int, reach int")
     # Frequent tokens skip this filter, so that no window is large. The entries of identical texts are adjacent.
     frequent = f"token >= {1 << _HASH_BITS}"
     by_size = f"PARTITION BY token, if({frequent}, key, 0) ORDER BY size, key"
-    viable = f"""{frequent}
-        OR (lead(key) OVER ({by_size}) != key AND lead(size) OVER ({by_size}) <= reach)
-        OR (lag(key) OVER ({by_size}) != key
-            AND max(reach) OVER ({by_size} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= size) AS viable"""
-    entries = materialize(prefixes.selectExpr("*", viable).where("viable").drop("viable"))
+    reached = f"max(reach) OVER ({by_size} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= size"
+    viable = f"""(lead(key) OVER ({by_size}) != key AND lead(size) OVER ({by_size}) <= reach)
+        OR (lag(key) OVER ({by_size}) IS DISTINCT FROM key AND ({frequent} OR {reached})) AS viable"""
     # Unrelated texts share a shingle now and then, and more often the larger the corpus, but seldom many.
     overlap = f"(size * {join.percent:d}L + 99) DIV 100"
     needed = f"least({overlap}, {_SPARE_TOKENS + 1} + {overlap} DIV {_TOKENS_PER_SPARE})"
-    promising = entries.groupBy("key", "size").count().where(f"count >= {needed}").select("key")
-    entries = materialize(splittable_join(entries, promising, "key", "semi"))
+    enough = f"count(*) OVER (PARTITION BY key) >= {needed} AS enough"
+    entries = prefixes.selectExpr("*", viable).where("viable").selectExpr("*", enough).where("enough")
+    return materialize(entries.select(*prefixes.columns))
+
 
+def _candidates(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct texts that may have a partner, each with a `node` number and the `blocks` that it goes to."""
     spans = exprs("min(key) AS block", "max(key) AS last", "min(size) AS least_size", "max(reach) AS most_reach")
     shared = entries.groupBy("token").agg(*spans).where("block < last")
     routed = splittable_join(entries, shared, "token").where("size <= most_reach AND reach >= least_size")
-    per_block = routed.groupBy("key", "block").agg(*exprs("collect_set(token) AS owned", "max(size) AS size"))
+    per_block = exprs("collect_set(token) AS owned", "max(size) AS size")
     per_text = exprs("collect_list(struct(block, owned)) AS blocks", f"max(size) + {TEXT_WEIGHT} AS weight")
-    blocks = materialize(per_block.groupBy("key").agg(*per_text))
+    blocks = routed.repartition("key").groupBy("key", "block").agg(*per_block).groupBy("key").agg(*per_text)
+    blocks = materialize(blocks, replacing=entries)
 
     wanted = rows.join(broadcast_if_small(blocks.select("key"), "16"), "key", "semi")
-    texts = wanted.groupBy(*_IDENTITY).agg(*exprs("count(*) AS copies", _LEADER, "first(text) AS text"))
-    return materialize(texts.join(blocks, "key").withColumn("node", F.monotonically_increasing_id()))
+    texts = wanted.groupBy("key", "identity").agg(*exprs("count(*) AS copies", _LEADER, "first(text) AS text"))
+    return materialize(texts.join(blocks, "key").withColumn("node", F.monotonically_increasing_id()), replacing=blocks)
 
 
 def _groups(members: DataFrame, candidates: DataFrame, join: "_Join") -> DataFrame:
-    """Each linked `node` with its `group_id`, without comparing texts that are already known to be in one group."""
-    parts = members.groupBy("block").agg(F.expr(f"ceil(sum(weight) / {PART_WEIGHT}) AS parts"))
-    members = splittable_join(members, parts, "block").withColumn("stored", F.expr("pmod(xxhash64(node), parts) = 0"))
-    members = materialize(members)
-    groups = connected_groups(_compare(members, candidates, join), "node", "root")
-    rest = members.where("NOT stored")
-    if rest.isEmpty():
+    """The `followers` of all links, without comparing texts that are already known to be in one group."""
+    parts = materialize(members.groupBy("block").agg(F.expr(f"ceil(sum(weight) / {PART_WEIGHT}) AS parts")))
+    placed = splittable_join(members, parts, "block").selectExpr("*", "pmod(xxhash64(node), parts) AS part")
+    groups = followers(_compare(placed.withColumn("trees", F.lit(1)), candidates, join), "node", "root")
+    if parts.where("parts > 1").isEmpty():
         return groups
 
-    rest = rest.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
+    rest = _with_groups(placed.where("parts > 1 AND part > 0").select(*members.columns), groups)
     sizes = rest.groupBy("block", "group_id").agg(F.sum("weight").alias("weight"))
     largest = sizes.groupBy("block").agg(F.expr("max(struct(weight, group_id)).group_id AS largest"))
-    rest = materialize(splittable_join(rest, largest, "block").withColumn("stored", F.expr("group_id != largest")))
-    return connected_groups(groups.union(_compare(rest, candidates, join).drop("links")), "node", "group_id")
-
-
-def _compare(members: DataFrame, candidates: DataFrame, join: "_Join") -> DataFrame:
-    """Compare the `stored` members of each block with all its members, a pair of parts per group of rows."""
-    counts = (f"ceil(sum(if({side}, weight, 0)) / {PART_WEIGHT})" for side in ("stored", "NOT stored"))
-    parts = members.groupBy("block").agg(*exprs(*counts)).toDF("block", "trees", "batches").where("trees > 0")
-    placed = splittable_join(members, parts, "block").selectExpr(
-        "block",
-        "node",
-        "owned",
-        "if(stored, pmod(hash(node), trees), trees + pmod(hash(node), batches)) AS part",
-        "explode(sequence(0L, if(stored, trees + batches, trees) - 1)) AS other",
+    found = _compare(_in_parts(splittable_join(rest, largest, "block"), stored="group_id != largest"), candidates, join)
+    return followers(groups.union(found.drop("links")), "node", "group_id")
+
+
+def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    return nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
+
+
+def _in_parts(members: DataFrame, stored: str) -> DataFrame:
+    """Give each member a `part` of its block's `parts`. Those that meet `stored` fill the first `trees` of them."""
+    trees, others = (f"ceil(sum(if({side}, weight, 0)) / {PART_WEIGHT})" for side in (stored, f"NOT ({stored})"))
+    counts = members.groupBy("block").agg(*exprs(f"{trees} AS trees", f"{trees} + {others} AS parts"))
+    part = f"if({stored}, pmod(hash(node), trees), trees + pmod(hash(node), parts - trees)) AS part"
+    return splittable_join(members, counts.where("trees > 0"), "block").selectExpr("*", part)
+
+
+def _compare(placed: DataFrame, candidates: DataFrame, join: "_Join") -> DataFrame:
+    """Store each of a block's first `trees` parts in a prefix tree, and probe it with itself and every later part."""
+    tiles = placed.selectExpr("*", "explode(sequence(0L, if(part < trees, parts, trees) - 1)) AS other").selectExpr(
+        "node", "owned", "part", "block", "least(part, other) AS tree", "greatest(part, other) AS batch"
     )
-    tiles = placed.selectExpr("*", "least(part, other) AS tree", "greatest(part, other) AS batch").drop("other")
     filled = splittable_join(tiles, candidates.select("node", "copies", "text"), "node")
     tile = ["block", "tree", "batch"]
     grouped = spread(filled, *tile).groupBy(*tile)
