@@ -45,14 +45,15 @@ from tillhouse.llm.texts import (
     ranges,
     run_starts,
 )
-from tillhouse.operators.balance import splittable_join, spread
+from tillhouse.operators.balance import splittable_join
 from tillhouse.operators.components import followers, lowest_reached
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 SAMPLE_SHARE = 0.03
 # A part holds about this many shingles, with every text counting for some more than it has.
 PART_WEIGHT = 1 << 19
-TEXT_WEIGHT = 512
+TEXT_WEIGHT = 4096
 
 # A token is a shingle's hash below its level of frequency, so that the order of the numbers is the global order.
 _HASH_BITS = 59
@@ -196,12 +197,19 @@ def _in_parts(members: DataFrame, stored: str) -> DataFrame:
 
 def _compare(placed: DataFrame, candidates: DataFrame, join: "_Join") -> DataFrame:
     """Store each of a block's first `trees` parts in a prefix tree, and probe it with itself and every later part."""
+    tasks = shuffle_partitions(placed.sparkSession)
     tiles = placed.selectExpr("*", "explode(sequence(0L, if(part < trees, parts, trees) - 1)) AS other").selectExpr(
-        "node", "owned", "part", "block", "least(part, other) AS tree", "greatest(part, other) AS batch"
+        "node",
+        "owned",
+        "part",
+        "block",
+        "least(part, other) AS tree",
+        "greatest(part, other) AS batch",
+        # The pairs of one block's parts are dealt out in turn, where hashing would pile some of them up.
+        f"int(pmod(hash(block) + tree * parts + batch, {tasks})) AS task",
     )
     filled = splittable_join(tiles, candidates.select("node", "copies", "text"), "node")
-    tile = ["block", "tree", "batch"]
-    grouped = spread(filled, *tile).groupBy(*tile)
+    grouped = filled.repartitionById(tasks, "task").groupBy("task", "block", "tree", "batch")
     return grouped.applyInArrow(lambda rows: join.link(rows), "node bigint, root bigint, links bigint")
 
 
