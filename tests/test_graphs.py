@@ -161,7 +161,8 @@ def test_a_chain_of_conflicts_many_blocks_long_is_not_rewritten_block_by_block(s
     claims = spark.range(5000).selectExpr("id AS turn", "explode(array(id, id + 1)) AS thing")
     winners = winning_claimants(claims, ["turn"], ["thing"], claims_per_block=500)
     assert sorted(rows_of(winners)) == [(turn,) for turn in range(0, 5000, 2)]
-    assert sum(rows_written) <= 2 * claims.count()
+    # The open claims once, two tables with a row per claimant, and the winners. Block by block it would be tenfold.
+    assert sum(rows_written) <= 10_000 + 2 * 5000 + 2500
 
 
 @pytest.mark.parametrize("claims_per_block, link_width", [(100_000, 2), (700, 2), (1200, 3)])
