@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import exprs
 from tillhouse.operators.chains import chain_ends
+from tillhouse.session import ship_package
 from tillhouse.sources.scratch import materialize, release
 
 # How many links a task holds in memory at a time.
@@ -94,6 +95,7 @@ def _as_stars(edges: DataFrame) -> DataFrame:
         if chunk:
             yield stars_of(chunk)
 
+    ship_package(edges.sparkSession)
     return edges.mapInArrow(shorten, "low bigint, high bigint")
 
 

@@ -17,6 +17,7 @@ from tillhouse.functions import exprs
 from tillhouse.functions.fingerprints import multiset_fingerprint
 from tillhouse.operators.balance import splittable_join, spread
 from tillhouse.operators.ordered import with_row_number
+from tillhouse.session import ship_package
 from tillhouse.sources.scratch import materialize
 
 KINDS_PER_BLOCK = 1024
@@ -85,6 +86,7 @@ class Overlaps(NamedTuple):
             present = facts[:, 1] > 0
             yield summarise(counts[np.ix_(*present)], *(Side(*own[:, flags]) for own, flags in zip(facts, present)))
 
+        ship_package(self.members.sparkSession)
         entries = F.expr("collect_list(struct(kind, size, need)) AS columns")
         blocks = self.incidences.groupBy("group", F.expr(f"kind DIV {width} AS y")).agg(entries)
         tiles = splittable_join(blocks.toDF("group", "x", "rows"), blocks, "group")

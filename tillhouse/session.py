@@ -1,7 +1,11 @@
 """A Spark session set up for the library's jobs."""
 
 from collections.abc import Mapping
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -14,15 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every event id, which belongs on disk rather than in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping_lock = Lock()
+
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing come from `spark-submit` or `settings`."""
@@ -32,3 +33,18 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers. Call it before handing them a function."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "packages", f"{package.name}.zip")
+    with _shipping_lock:
+        # A package that is no folder came in an archive, which Spark has distributed already.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w", strict_timestamps=False) as modules:
+            for module in package.rglob("*.py"):
+                modules.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
