@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.texts import bounded_slices, byte_sizes
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import ship_package
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -51,6 +52,7 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
     Only `source` travels to Python. The result is unpacked by a generator, because a filter on a plain
     projection would be pushed below it and run the function a second time.
     """
+    ship_package(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
@@ -96,6 +98,7 @@ def frequent_hashes(
                 hashes, counts = np.unique(hashes_of(batch["text"][part]), return_counts=True)
                 yield pa.record_batch({"hash": hashes, "n": counts})
 
+    ship_package(docs.sparkSession)
     counts = docs.select("text").sample(share, seed=0).mapInArrow(count, "hash bigint, n bigint")
     bucketed = counts.withColumn("bucket", F.pmod("hash", F.lit(FREQUENT_BUCKETS))).repartition("bucket")
     common = bucketed.groupBy("bucket", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)

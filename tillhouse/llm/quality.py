@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import Columns, whole_text, with_computed
 from tillhouse.llm.line_rules import SYMBOLS, repeated_window_words
 from tillhouse.llm.texts import Texts, list_array, list_parts, repeats, run_starts, run_sums
+from tillhouse.session import ship_package
 
 STATISTICS = (
     "log_words",
@@ -125,6 +126,7 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
                 sums[label] += own.T @ own
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
+    ship_package(examples.sparkSession)
     totals = examples.mapInArrow(task_sums, "cell bigint, total double").groupBy("cell").sum("total")
     moments = np.zeros((2, width, width))
     for cell, total in totals.collect():

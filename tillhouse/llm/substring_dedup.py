@@ -88,7 +88,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
 
     # Both joins shuffle the documents by `key`, so Spark reuses the first shuffle for the second.
     texts = keyed.drop("row")
-    passages = texts.join(_shared_anchors(texts, router), "key", "left").mapInArrow(router.passages, _PASSAGES)
+    anchored = texts.join(_shared_anchors(texts, router), "key", "left")
+    # In a fixed order, a task that is run again after the loss of an executor sends the very same passages.
+    passages = anchored.sortWithinPartitions("key").mapInArrow(router.passages, _PASSAGES)
     in_order = passages.repartition(shuffle_partitions(docs.sparkSession), "route").sortWithinPartitions(
         "route", F.asc_nulls_last("doc_id"), "key", "start"
     )
