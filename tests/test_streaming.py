@@ -45,9 +45,9 @@ def deliver(job, inbox, number):
 def test_a_half_written_batch_is_finished_on_restart(spark, awkward_shop, tmp_path, out_dir, monkeypatch, job):
     inbox, append, calls = tmp_path / "inbox", BatchTable.append, count()
 
-    def write_one_table_then_fail(table, rows, batch_id):
+    def write_one_table_then_fail(table, *arguments):
         if next(calls) == 0:
-            append(table, rows, batch_id)
+            append(table, *arguments)
         raise InterruptedError("stopped")
 
     deliver(job, inbox, 0)

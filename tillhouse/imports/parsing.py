@@ -21,23 +21,25 @@ _BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_JSON_STRING})++'
 _ABSENT = "('omitted', 'null')"
 
 
-def _object_sql(text: str) -> str:
-    """A JSON object as a map of texts; null if the text is anything else.
+def _with_end_sql(text: str) -> str:
+    """Spark ignores whatever follows the first JSON value. So a text is read as the first of two.
 
-    Spark ignores whatever follows the first JSON value. So the text is read as the first of two, and the
-    second must be the text's own digest, which it cannot hold itself.
+    The second is the text's own hash, which it cannot hold itself.
     """
+    both = f"""concat('[', {text}, ',{{"end":"', xxhash64({text}), '"}}]')"""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    both = f"""from_json(concat('[', json, ',{{"end":"', md5(json), '"}}]'), 'array<map<string,string>>', {strict})"""
-    first = "if(size(parts) = 2 AND parts[1]['end'] = md5(json), parts[0], NULL)"
-    return f"transform(array({text}), json -> transform(array({both}), parts -> {first})[0])[0]"
+    return f"from_json({both}, 'array<map<string,string>>', {strict})"
+
+
+def _object_sql(text: str) -> str:
+    """From the `parts` that `_with_end_sql` read, the object as a map of texts; null if the text is anything else."""
+    return f"if(size(parts) = 2 AND parts[1]['end'] = string(xxhash64({text})), parts[0], NULL)"
 
 
-def _fields_sql() -> str:
-    """The payload as a map, with every value that is no text as it was written.
+def _all_strings_sql() -> str:
+    """The payload with its numbers, and its lists and objects with all that is in them, made into strings.
 
-    Spark would read a number through a double, and turn 12345678.905 into 1.2345678905E7. So numbers, and lists
-    and objects with all that is in them, are made into strings first.
+    Spark would read a number through a double, and turn 12345678.905 into 1.2345678905E7.
     """
     nested_quoted = f"""aggregate(
         regexp_extract_all(payload, r'{_BRACKET_OR_STRETCH}', 0),
@@ -49,11 +51,11 @@ def _fields_sql() -> str:
                               WHEN seen.depth < 2 THEN part
                               ELSE regexp_extract(to_json(array(part)), r'(?s)"(.*)"') END AS text),
         seen -> seen.text)"""
-    flat = rf"""CASE WHEN payload NOT RLIKE r'"\s*:\s*[\[{{]' THEN payload
-                     WHEN {_object_sql("payload")} IS NOT NULL THEN {nested_quoted} END"""
-    numbers_quoted = rf"""transform(array({flat}), flat -> if(flat RLIKE r'"\s*:\s*[-0-9]',
-        regexp_replace(flat, r'{_UP_TO_BARE_NUMBER}', '$1"$2"'), flat))[0]"""
-    return _object_sql(numbers_quoted)
+    is_valid = f"exists(array({_with_end_sql('payload')}), parts -> {_object_sql('payload')} IS NOT NULL)"
+    quote_numbers = f"""r'{_UP_TO_BARE_NUMBER}', '$1"$2"'"""
+    return rf"""CASE WHEN payload NOT RLIKE r'"\s*:\s*[-0-9\[{{]' THEN payload
+                     WHEN payload NOT RLIKE r'"\s*:\s*[\[{{]' THEN regexp_replace(payload, {quote_numbers})
+                     WHEN {is_valid} THEN regexp_replace({nested_quoted}, {quote_numbers}) END"""
 
 
 def _quoted(names: Iterable[str]) -> str:
@@ -108,8 +110,10 @@ def read_payloads(import_rows: DataFrame) -> DataFrame:
     target = f"if(target_table IN ({_quoted(TABLES)}), target_table, '{OTHER_TARGET}') AS target_table"
     return (
         import_rows.dropDuplicates(["seq"])
+        .selectExpr("seq", "sent_at", target, f"{_all_strings_sql()} AS json")
         # As the output of a generator, the parsing is not repeated inside every later filter.
-        .selectExpr("seq", "sent_at", target, f"explode(array({_fields_sql()})) AS fields")
+        .selectExpr("*", f"explode(array({_with_end_sql('json')})) AS parts")
+        .selectExpr("* EXCEPT (json, parts)", f"{_object_sql('json')} AS fields")
     )
 
 

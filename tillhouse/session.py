@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or micro-batch compiles more classes than the default of 100, and would compile them again every time.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # With a class loader per session, executors ask the application for every class that generated code names.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

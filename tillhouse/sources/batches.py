@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_each
+from tillhouse.concurrency import run_all, run_each
 from tillhouse.sources.batch_folders import batch_count, batch_paths, first_batch_in, no_rows, read_paths
 from tillhouse.sources.output import Output
 
@@ -33,14 +33,21 @@ class BatchTable:
         """How many batches are complete."""
         return batch_count(self._output.files, self._folder)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the table's columns of `rows` as a batch, unless that batch exists."""
+    def append(self, rows: DataFrame, batch_id: int, *only_after: Callable[[], object]) -> None:
+        """Write the table's columns of `rows` as a batch, unless that batch exists.
+
+        The functions in `only_after` run meanwhile, and the batch appears only once they have succeeded.
+        """
         rows = rows.select(*self._columns)
         if earlier := batch_paths(self._folder, batch_id, since=first_batch_in(batch_id)):
             merged = self._fold(read_paths(self._output.spark, earlier, self._ddl).union(rows))
             # The hash lets even the rows of one key be parted among files.
             rows = merged.orderBy(self._key, F.hash(*self._columns))
-        self._output.write_once(f"{self._folder}/batch={batch_id}", rows.write.parquet)
+
+        def write(staged: str) -> None:
+            run_all(self._output.spark, lambda: rows.write.parquet(staged), *only_after)
+
+        self._output.write_once(f"{self._folder}/batch={batch_id}", write)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch `before` found."""

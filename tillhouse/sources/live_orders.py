@@ -21,7 +21,7 @@ def last_statuses(updates: DataFrame) -> DataFrame:
 class LiveOrders:
     """The headers, lines and links in an intake's folder, as they stood when this object was made.
 
-    The intake writes a batch's headers last. Reading all three tables only as far as the headers go therefore
+    A batch's headers appear last. Reading all three tables only as far as the headers go therefore
     shows whole orders, wherever the intake has stopped.
     """
 

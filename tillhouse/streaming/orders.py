@@ -60,7 +60,7 @@ class RequestJob(StreamJob):
 class OrderIntake(RequestJob):
     """Saves headers, lines and new links of the accepted requests, and logs the refused ones.
 
-    A batch's headers are written last, and readers go only as far as the headers do.
+    A batch's headers appear last, and readers go only as far as the headers do.
     """
 
     tables = (*LOOKUP_TABLES, PRODUCT_CHARACTERISTICS)
@@ -82,8 +82,7 @@ class OrderIntake(RequestJob):
             self.links: intake.new_links(validated, linked),
             self.rejections: intake.order_rejections(validated),
         }
-        append_all(batch_id, writes)
-        self.orders.append(intake.order_headers(validated), batch_id)
+        self.orders.append(intake.order_headers(validated), batch_id, lambda: append_all(batch_id, writes))
 
     def set_status(self, status: str, condition: str) -> None:
         """Give a status to the orders saved here that meet a SQL condition. Only the changes are written."""
