@@ -39,8 +39,9 @@ _HELD_OUT = {
 }
 
 
-def read_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return spark.read.parquet(Shop(spark, data_dir).path(DOCUMENTS))
+def read_documents(spark: SparkSession, folders: DataDir) -> DataFrame:
+    """The `documents` table of the first folder that has one."""
+    return spark.read.parquet(Shop(spark, folders).path(DOCUMENTS))
 
 
 def training_labels(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
