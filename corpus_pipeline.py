@@ -22,12 +22,13 @@ from tillhouse.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the labelled documents rejects. Repeated rows stay or go together.
+    """Drop what a classifier fitted to the folder's labelled documents rejects.
 
-    If no document is labelled poor, all stay.
+    Repeated rows stay or go together. If no document is labelled poor, all stay.
     """
     labels = training_labels(spark, sf_dir, "quality")
-    examples = splittable_join(with_statistics(docs.select("doc_id", "text")), labels, "doc_id")
+    measured = with_statistics(read_documents(spark, sf_dir).select("doc_id", "text"))
+    examples = splittable_join(measured, labels, "doc_id")
     scored = fit_quality_model(examples).score(docs.select(packed(docs.columns), "text"))
     return scored.where(scored["score"] >= QUALITY_THRESHOLD).select("row.*")
 

@@ -18,7 +18,7 @@ from tillhouse.operators.slices import MAX_SLICES, range_slice
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-VERDICT = ("keep_id", "group_size", "kept", "text_sha256")
+RESULT = ("keep_id", "group_size", "kept", "text_sha256")
 
 # To keep splitters short, the order puts a hash between the start of a text and the rest of it.
 _LEADING_ORDER = ("substring(content, 1, 64)", "xxhash64(content)")
@@ -35,8 +35,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Adds `keep_id`, `group_size`, `kept` and `text_sha256`, the digest of the normalised text. Other columns pass
     through unless they have one of these names. An empty table gives an empty result.
     """
-    carried = names_except(docs, ["text", *VERDICT])
-    return _judged(docs, carried, keep_text=False).select("row.*", *VERDICT)
+    carried = names_except(docs, ["text", *RESULT])
+    return _judged(docs, carried, keep_text=False).select("row.*", *RESULT)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

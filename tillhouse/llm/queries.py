@@ -44,9 +44,9 @@ def read_documents(spark: SparkSession, folders: DataDir) -> DataFrame:
     return spark.read.parquet(Shop(spark, folders).path(DOCUMENTS))
 
 
-def training_labels(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+def training_labels(spark: SparkSession, folders: DataDir, name: str) -> DataFrame:
     """The distinct `doc_id` and `label` of the column `name` in the `labels` table, without the held-out documents."""
-    labels = spark.read.parquet(Shop(spark, data_dir).path(LABELS)).where(f"NOT {_HELD_OUT[name]}")
+    labels = spark.read.parquet(Shop(spark, folders).path(LABELS)).where(f"NOT {_HELD_OUT[name]}")
     return labels.select("doc_id", F.col(name).alias("label")).distinct()
 
 
