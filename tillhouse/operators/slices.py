@@ -60,7 +60,8 @@ def _point(group: str, order: Sequence[str]) -> Column:
 def _sample_cuts(rows: DataFrame, point: Column, slices: int) -> list[Row]:
     """About `slices` evenly spaced points in ascending order, each as its group and its JSON text."""
     share = SAMPLES_PER_SLICE * min(slices, MAX_SLICES) / max(rows.count(), 1)
-    sample = rows.select(point.alias("point")).sample(fraction=min(share, 1.0), seed=0)
+    # A point may be costly to compute, and Spark moves no projection past a sample.
+    sample = rows.sample(fraction=min(share, 1.0), seed=0).select(point.alias("point"))
     spaced = f"filter(sort_array(collect_list(point)), (cut, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0)"
     cuts = sample.selectExpr(f"{spaced} AS cuts").selectExpr("explode(cuts) AS cut")
     return cuts.select("cut.group", F.to_json("cut", _EXACT_TIMES).alias("text")).collect()
