@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import frame, written
+from tests.helpers import frame, rows_of, written
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
 from tillhouse.llm import queries
-from tillhouse.llm.quality import STATISTICS, fit_quality_model, with_statistics
+from tillhouse.llm.quality import STATISTICS, fit_quality_model, labelled_statistics, with_statistics
 from tillhouse.llm.toxicity import FactorizationMachine, Features, Training, fit_toxicity_model
 
 # Each report with its label, its threshold, and the modulus and remainder that hold a document out.
@@ -76,6 +76,18 @@ def test_with_fewer_than_two_classes_all_texts_score_alike(spark, label, score):
     assert {row.score for row in model.score(docs).collect()} == {score}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_examples_are_the_same_whether_or_not_the_labels_fit_a_broadcast(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tillhouse.llm.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [(1, "a b"), (1, "a b"), (2, None), (3, "unlabelled"), (None, "no id")]
+    docs = frame(spark, "doc_id bigint, text string", texts).selectExpr("*", "'clash' AS label")
+    labels = frame(spark, "doc_id bigint, label int", [(1, 1), (2, 0), (2, 1), (4, 0), (None, 1)])
+    measured = {row.doc_id: row.statistics for row in with_statistics(docs).collect()}
+    wanted = [(doc_id, label, measured[doc_id]) for doc_id, label in [(1, 1), (1, 1), (2, 0), (2, 1)]]
+    assert sorted(rows_of(labelled_statistics(docs, labels))) == wanted
+    assert labelled_statistics(docs, labels.limit(0)).isEmpty()
+
+
 def test_the_machine_learns_pairs_that_no_additive_weights_can_express(spark):
     # A made-up language: each word is an insult beside one of two groups, and harmless beside the other.
     write = Writer(12)

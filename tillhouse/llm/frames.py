@@ -77,10 +77,15 @@ def _sizes(values: pa.Array) -> np.ndarray:
     return values.value_lengths().fill_null(0).to_numpy() if pa.types.is_list(values.type) else byte_sizes(values)
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: str) -> DataFrame:
-    """Hint a broadcast if the SQL expression `row_bytes` sums to little; otherwise joins shuffle the table."""
+def fits_broadcast(table: DataFrame, row_bytes: str) -> bool:
+    """Whether the SQL expression `row_bytes` sums to no more than `MAX_BROADCAST_BYTES`."""
     (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: str) -> DataFrame:
+    """Hint a broadcast if the table `fits_broadcast`; otherwise joins shuffle it."""
+    return F.broadcast(table) if fits_broadcast(table, row_bytes) else table
 
 
 def frequent_hashes(

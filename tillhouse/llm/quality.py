@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Columns, whole_text, with_computed
+from tillhouse.llm.frames import Columns, fits_broadcast, whole_text, with_computed
 from tillhouse.llm.line_rules import SYMBOLS, repeated_window_words
 from tillhouse.llm.texts import Texts, list_array, list_parts, repeats, run_starts, run_sums
+from tillhouse.operators.balance import splittable_join
 from tillhouse.session import ship_package
 
 STATISTICS = (
@@ -95,6 +96,21 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return with_computed(docs, whole_text(), compute, "statistics array<double>")
 
 
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Training examples: `doc_id`, `label` and `statistics` for each document and each label that it has.
+
+    Labels that fit a broadcast pick their documents before these are measured. More labels are joined to the
+    statistics of all documents, so no text is ever shuffled. The rows are the same either way: null ids match
+    nothing, repeated rows each count, and other columns are left out.
+    """
+    texts, labels = docs.select("doc_id", "text"), labels.select("doc_id", "label")
+    if fits_broadcast(labels, "32"):
+        examples = with_statistics(texts.join(F.broadcast(labels), "doc_id"))
+    else:
+        examples = splittable_join(with_statistics(texts), labels, "doc_id")
+    return examples.select("doc_id", "label", "statistics")
+
+
 def fit_quality_model(examples: DataFrame, *, pooling: float = 0.3, ridge: float = 0.0005) -> QualityModel:
     """Fit to all rows that have `statistics` and a `label` of 1 for good or 0 for poor. Others are ignored.
 
