@@ -14,9 +14,8 @@ from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.frames import packed
 from tillhouse.llm.mixing import mixed_documents
 from tillhouse.llm.near_dedup import drop_near_duplicates
-from tillhouse.llm.quality import fit_quality_model, with_statistics
+from tillhouse.llm.quality import fit_quality_model, labelled_statistics
 from tillhouse.llm.queries import QUALITY_THRESHOLD, read_documents, read_vocabulary, training_labels
-from tillhouse.operators.balance import splittable_join
 from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
@@ -26,9 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Repeated rows stay or go together. If no document is labelled poor, all stay.
     """
-    labels = training_labels(spark, sf_dir, "quality")
-    measured = with_statistics(read_documents(spark, sf_dir).select("doc_id", "text"))
-    examples = splittable_join(measured, labels, "doc_id")
+    examples = labelled_statistics(read_documents(spark, sf_dir), training_labels(spark, sf_dir, "quality"))
     scored = fit_quality_model(examples).score(docs.select(packed(docs.columns), "text"))
     return scored.where(scored["score"] >= QUALITY_THRESHOLD).select("row.*")
 
