@@ -57,7 +57,8 @@ def test_quality_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
     classes = [chance.normal(0.2, 1.5, (60, width)), chance.normal(0, 1, (140, width))]
     rows = [(label, point.tolist()) for label, points in enumerate(classes) for point in points]
     examples = frame(spark, "label int, statistics array<double>", rows).repartition(4)
-    scored = fit_quality_model(examples, pooling=0.25, ridge=0.1).score_statistics(examples).collect()
+    ignored = frame(spark, "label int, statistics array<double>", [(1, None), (None, [9.0] * width)])
+    scored = fit_quality_model(examples.union(ignored), pooling=0.25, ridge=0.1).score_statistics(examples).collect()
 
     points, spreads = np.array([row.statistics for row in scored]), [np.cov(own.T, bias=True) for own in classes]
     densities = []

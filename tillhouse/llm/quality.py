@@ -5,7 +5,6 @@ labelled rows count and only two small matrices are collected. A score is the po
 two Mahalanobis log-densities, through Cholesky factors that are inverted once and kept with the model.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,6 @@ from tillhouse.llm.frames import Columns, fits_broadcast, whole_text, with_compu
 from tillhouse.llm.line_rules import SYMBOLS, repeated_window_words
 from tillhouse.llm.texts import Texts, list_array, list_parts, repeats, run_starts, run_sums
 from tillhouse.operators.balance import splittable_join
-from tillhouse.session import ship_package
 
 STATISTICS = (
     "log_words",
@@ -118,7 +116,8 @@ def fit_quality_model(examples: DataFrame, *, pooling: float = 0.3, ridge: float
     to its diagonal, which keeps it invertible with few examples or constant statistics. With one class only,
     every score is that label. With no examples, nothing speaks against any text and every score is 1.
     """
-    moments = _class_moments(examples.where("label IN (0, 1)").select(F.col("label").cast("int"), "statistics"))
+    usable = examples.where("label IN (0, 1) AND statistics IS NOT NULL")
+    moments = _class_moments(usable.select(F.col("label").cast("int"), "statistics"))
     counts = moments[:, 0, 0]
     if not counts.all():
         return QualityModel(float(counts[0] == 0), None)
@@ -130,23 +129,17 @@ def fit_quality_model(examples: DataFrame, *, pooling: float = 0.3, ridge: float
 
 
 def _class_moments(examples: DataFrame) -> np.ndarray:
-    """For each label, the sum of the outer products of (1, statistics) with itself."""
-    width = len(STATISTICS) + 1
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            points = np.column_stack([np.ones(len(batch)), _points(batch["statistics"])])
-            for label in (0, 1):
-                own = points[batch["label"].to_numpy() == label]
-                sums[label] += own.T @ own
-        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
-
-    ship_package(examples.sparkSession)
-    totals = examples.mapInArrow(task_sums, "cell bigint, total double").groupBy("cell").sum("total")
-    moments = np.zeros((2, width, width))
-    for cell, total in totals.collect():
-        moments.flat[cell] = total
+    """For each label, the sum of the outer products of (1, statistics) with itself.
+
+    The JVM sums them. A second Python step in the stage that measures the texts would double the Python workers
+    of every executor, and they would hold their memory through all later jobs.
+    """
+    terms = ["1D", *(f"statistics[{place}]" for place in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(rows, columns))
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, totals in examples.groupBy("label").agg(F.expr(f"array({sums}) AS totals")).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = totals
     return moments
 
 
