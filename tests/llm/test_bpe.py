@@ -3,6 +3,7 @@
 import base64
 import os
 import struct
+import tracemalloc
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from tests.helpers import written
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, sha256
 from tillhouse.llm import bpe, queries
-from tillhouse.llm.pretokenize import piece_offsets
+from tillhouse.llm.pretokenize import piece_offsets, piece_stretches
 from tillhouse.llm.texts import binary_parts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +44,25 @@ def test_pieces_are_the_matches_of_the_split_pattern(texts):
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(TRICKY, min_size=1, max_size=8), size=st.integers(1, 12))
+def test_stretches_of_any_size_give_the_same_pieces(texts, size):
+    data, offsets = binary_parts(pa.array(texts))
+    spans = [span for cuts in piece_stretches(data, offsets, size) for span in pairwise(cuts)]
+    assert spans == list(pairwise(piece_offsets(data, offsets)))
+
+
+def test_a_long_text_is_encoded_exactly_in_a_few_times_its_size(vocabulary, library):
+    text = "It isn't far,  they'll say: 12 miles past the café.\n\n" * 150_000
+    texts = pa.array(["", text, "", "end"])
+    tracemalloc.start()
+    encoded = vocabulary.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert encoded["token_ids"].to_pylist() == [[], library.encode_ordinary(text), [], library.encode_ordinary("end")]
+    assert peak < 10 * len(text)
+
+
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(TRICKY | st.text() | st.text("ab", max_size=150), min_size=1, max_size=30))
 def test_ids_equal_tiktokens_and_decode_to_the_text(vocabulary, library, texts):

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Columns, valid_text, with_computed
-from tillhouse.llm.pretokenize import piece_offsets
+from tillhouse.llm.pretokenize import piece_stretches
 from tillhouse.llm.texts import (
+    SLICE_BYTES,
     HashIndex,
     binary_array,
     binary_parts,
@@ -41,6 +42,7 @@ class Vocabulary:
         if any(bytes([byte]) not in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._tokens = pa.array(tokens, pa.large_binary())
+        self._token_sizes = byte_sizes(self._tokens).astype(np.int32)
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)])
         merges = [
             (self._ranks[token[:cut]] << 32 | self._ranks[token[cut:]], rank)
@@ -68,15 +70,17 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Columns:
         """The token ids of texts without nulls, and the byte of its text at which each token begins."""
         data, text_offsets = binary_parts(texts)
-        cuts = piece_offsets(data, text_offsets)
-        ids, piece_starts = list_parts(self._piece_ids(binary_array(data, cuts)))
-        offsets = piece_starts[np.searchsorted(cuts, text_offsets)]
+        # A long text is split and merged in stretches, so that only its result grows with it.
+        stretches = (binary_array(data, cuts) for cuts in piece_stretches(data, text_offsets, SLICE_BYTES))
+        ids = pa.chunked_array([self._piece_ids(pieces).flatten() for pieces in stretches], pa.int32()).to_numpy()
+        token_starts = offsets_of(self._token_sizes[ids])
+        offsets = np.searchsorted(token_starts, text_offsets)
         counts = np.diff(offsets)
-        byte_offsets = offsets_of(byte_sizes(self._tokens)[ids])[:-1] - text_offsets[:-1].repeat(counts)
+        byte_offsets = token_starts[:-1].astype(np.int32) - text_offsets[:-1].astype(np.int32).repeat(counts)
         return {
             "n_tokens": counts,
             "token_ids": list_array(ids, offsets),
-            "token_offsets": list_array(byte_offsets.astype(np.int32), offsets),
+            "token_offsets": list_array(byte_offsets, offsets),
         }
 
     def decode(self, token_ids: pa.Array) -> pa.Array:

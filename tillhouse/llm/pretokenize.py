@@ -10,6 +10,7 @@ whole batch in a logarithmic number of array steps. Whether a piece begins at a
 the states before, at and after it.
 """
 
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 from itertools import product
@@ -61,14 +62,18 @@ def _begins_piece(before: State, at: State, after: State) -> bool:
     return not in_contraction and before != State.SPACE and run_before != run_at
 
 
+def _plane_classes(plane: int) -> np.ndarray:
+    """Letter, number or symbol, for each code point of one Unicode plane. Surrogates count as symbols."""
+    code_points = np.arange(plane << 16, plane + 1 << 16, dtype="<u4")
+    data = np.frombuffer(code_points.tobytes().decode("utf-32-le", "replace").encode(), np.uint8)
+    characters = binary_array(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.large_string())
+    flags = [test(characters).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_numeric, pc.utf8_is_alpha)]
+    return np.select(flags, [Class.NUMBER, Class.LETTER], Class.SYMBOL).astype(np.uint8)
+
+
 @cache
 def _class_table() -> np.ndarray:
-    code_points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4")
-    data = np.frombuffer(code_points.tobytes().decode("utf-32-le").encode(), np.uint8)
-    characters = binary_array(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.large_string())
-    table = np.full(0x110000, Class.SYMBOL, np.uint8)
-    table[code_points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = Class.LETTER
-    table[code_points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = Class.NUMBER
+    table = np.concatenate([_plane_classes(plane) for plane in range(17)])
     table[_WHITE_SPACE] = Class.BLANK
     special = {
         b" ": Class.SPACE,
@@ -133,3 +138,23 @@ def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     before[firsts], after[lasts] = State.CONTRACTED, State.BLANK
     begins = automaton.begins.take((before * len(State) + states) * len(State) + after)
     return np.append(byte_at[np.flatnonzero(begins)], len(data))
+
+
+def piece_stretches(data: np.ndarray, text_offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The `piece_offsets`, for about `size` bytes at a time. Each array begins with the last offset of the one before.
+
+    The pattern never looks back, and cutting a text short changes no more than its last two pieces. So a stretch
+    leaves these to the next one, and grows if that would leave it with none.
+    """
+    start, reach = 0, size
+    while start < len(data):
+        stop = min(start + reach, len(data))
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        cuts = start + piece_offsets(data[start:stop], np.clip(text_offsets, start, stop) - start)
+        settled = cuts if stop == len(data) else cuts[:-2]
+        if len(settled) > 1:
+            yield settled
+            start, reach = int(settled[-1]), size
+        else:
+            reach *= 2
