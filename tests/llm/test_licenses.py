@@ -51,6 +51,22 @@ def test_look_alikes_are_told_apart_and_a_notice_does_not_span_documents(spark):
     assert {row.text: row.licenses for row in scanned.collect()} == wanted
 
 
+def test_source_code_tags_and_web_footers_are_recognised(spark):
+    wanted = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "// SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "/* SPDX-License-Identifier: LGPL-2.1-only */": ["LGPL-2.1"],
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["CC-BY-NC-SA-4.0"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0"],
+        "SPDX-License-Identifier: LicenseRef-Acme": [],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
+        "Released under the MIT Licence": ["MIT"],
+    }
+    assert {row.text: row.licenses for row in scan_licenses(documents(spark, list(wanted))).collect()} == wanted
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_banded_coverage_equals_that_of_a_full_alignment(seed):
     write = Writer(seed)

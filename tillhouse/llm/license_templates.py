@@ -1,7 +1,8 @@
 """The usual wordings of licence notices, by SPDX identifier.
 
 Words in braces tell a licence from its look-alikes, and a match must hold all of them. Case and punctuation
-do not matter. A licence may have several wordings.
+do not matter. A licence may have several wordings, and each has its SPDX tag. Of a tag that combines several
+licences, only the closest fit is reported.
 """
 
 from typing import NamedTuple
@@ -13,8 +14,11 @@ class Template(NamedTuple):
 
 
 _NAMES = {
-    "MIT": ["the {MIT License}"],
-    "ISC": ["the {ISC License}"],
+    "MIT": ["the {MIT License}", "the {MIT Licence}"],
+    "MIT-0": ["the {MIT No Attribution} License"],
+    "ISC": ["the {ISC License}", "the {ISC Licence}"],
+    "Zlib": ["the {zlib License}"],
+    "BSL-1.0": ["the {Boost} Software License, Version {1}.0"],
     "Apache-2.0": ["the {Apache} License, Version {2}.0", "the {Apache 2}.0 License"],
     "BSD-2-Clause": ["the {BSD 2-Clause} License"],
     "BSD-3-Clause": ["the {BSD 3-Clause} License"],
@@ -27,6 +31,7 @@ _NAMES = {
     "AGPL-3.0": ["the GNU {Affero General Public} License, version {3}"],
     "GFDL-1.3": ["the GNU {Free Documentation} License, version {1.3}"],
     "CC0-1.0": ["{CC0} 1.0"],
+    "Unlicense": ["the {Unlicense}"],
 }
 
 _CREATIVE_COMMONS = {
@@ -38,7 +43,11 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _NAMES |= {
-    f"CC-{code}-{version}": [f"{{CC {code} {version}}}", f"a Creative Commons {{{name} {version}}}"]
+    f"CC-{code}-{version}": [
+        f"{{CC {code} {version}}}",
+        f"a Creative Commons {{{name} {version}}}",
+        f"the Creative Commons {{{name} {version}}}",
+    ]
     for code, name in _CREATIVE_COMMONS.items()
     for version in ("3.0", "4.0")
 }
@@ -63,6 +72,7 @@ TEMPLATES = (
         for name in names
         for opening in ("Licensed", "Released", "This work is licensed")
     ),
+    *(Template(license, f"{{SPDX-License-Identifier: {license}}}") for license in _NAMES),
     Template("LicenseRef-All-Rights-Reserved", "{All rights reserved}"),
     Template(
         "MIT",
