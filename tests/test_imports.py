@@ -6,8 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import at, expected, frame, rows_of, written
+from tests.helpers import assert_same_rows, at, expected, frame, physical_plan, rows_of, written
 from tests.shops import AWKWARD, PASSWORD, SMALL, import_row, write_shop
 from tillhouse.audits.queries import constraint_scorecard
 from tillhouse.functions.value_forms import misfit_sql, value_sql
@@ -100,6 +101,23 @@ def test_a_refused_category_takes_its_whole_branch_with_it(spark, tmp_path):
     assert reasons == {"orphan": 100, None: 103, "duplicate": 1}
 
 
+@pytest.mark.parametrize(
+    "load, made, left", [(loads.load_price_history, 1, 1), (loads.load_products, 2, 2), (loads.load_orders, 2, 1)]
+)
+def test_a_load_parses_once_and_keeps_only_what_its_result_reads(spark, awkward_shop, monkeypatch, load, made, left):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    assert_same_rows(rows_of(load(spark, awkward_shop)), expected(awkward_shop, load.__name__))
+    scratch = [Path(path.removeprefix("file:")) for path in plans if "_staging" not in path]
+    assert sum("from_json" in plan for plan in plans.values()) == 1
+    assert (len(scratch), sum(path.exists() for path in scratch)) == (made, left)
+
+
 class TestFullLoad:
     @pytest.fixture(scope="class")
     @staticmethod

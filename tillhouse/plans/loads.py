@@ -22,7 +22,7 @@ from tillhouse.imports.parsing import OTHER_TARGET, check_rows, rows_for
 from tillhouse.operators.writes import insert
 from tillhouse.schema import IMPORT_ROWS, ORDER_DETAILS, SHOP_ORDERS, TABLES, Field, Kind, Table
 from tillhouse.sources.output import Output
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import DataDir, Shop
 
 QUARANTINE = "quarantine"
@@ -63,17 +63,23 @@ def _load(spark: SparkSession, data_dir: DataDir, out_dir: str | None, *tables:
     stored = snapshot.reader(shop)
 
     pending, earlier_log = _pending(shop), shop.read_optional(IMPORT_LOG)
-    checked = materialize(check_rows(pending if len(tables) == len(TABLES) else rows_for(pending, *tables), tables))
+    is_full = len(tables) == len(TABLES)
+    checked = check_rows(pending if is_full else rows_for(pending, *tables), tables)
+    # One table that has no duplicates to look for reads its rows once, so they need not be written first.
+    if len(tables) > 1 or loading.distinguishing_columns(tables[0]):
+        checked = materialize(checked)
     loaded = _admit_tables(checked, tables, stored)
 
-    strays = checked.where(f"target_table = '{OTHER_TARGET}'")
-    judged = [loading.outcomes(strays), *(loading.outcomes(part.admitted, table) for table, part in loaded.items())]
+    judged = [loading.outcomes(part.admitted, table) for table, part in loaded.items()]
+    if is_full:
+        judged.append(loading.outcomes(checked.where(f"target_table = '{OTHER_TARGET}'")))
     outcomes = reduce(DataFrame.union, judged)
     records = {
         QUARANTINE: outcomes.where(f"outcome != '{loading.LOADED}'"),
         IMPORT_LOG.name: insert(earlier_log, outcomes, IMPORT_LOG),
     }
     published = output.publish_all(_tables_after_loading(shop, loaded, stored) | records)
+    release(checked)
     return _Load(loaded, published[IMPORT_LOG.name].join(earlier_log, "seq", "anti"))
 
 
