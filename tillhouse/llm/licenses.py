@@ -59,14 +59,20 @@ class LicenseIndex:
         fingerprints, self._posted_template, self._posted_word = np.array(postings).T
         distinct, counts = np.unique(fingerprints, return_counts=True)
         self._fingerprints, self._postings = HashIndex(distinct), offsets_of(counts)
+        self._needed = [set(words[flags].tolist()) for words, flags in zip(self._words, self._key_words)]
+        self._any_needed = HashIndex(np.array(sorted(set().union(*self._needed)), np.int64))
 
     def scan(self, batch: pa.Array) -> Columns:
         texts = Texts(pc.ascii_lower(batch))
         terms = texts.terms()
         words = texts.hashes(terms)
         candidates = self._candidates(terms, words)
+        present = set(np.unique(words[self._any_needed.contains(words)]).tolist())
         found = []
         for template in np.unique(candidates[:, 0]):
+            # Most templates begin alike, and so are proposed together, but cannot match without their key words.
+            if not self._needed[template] <= present:
+                continue
             _, owners, diagonals = candidates[candidates[:, 0] == template].T
             for part in bounded_slices(np.full(len(owners), 2 * self._band + 1)):
                 limits = terms.offsets[owners[part]], terms.offsets[owners[part] + 1]
