@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows, at, bag, database, frame, rows_of, w
 from tests.shops import AWKWARD, address, write_shop
 from tillhouse.models import demand, filing, matching, offers, pricing, risk, segments, similarity
 from tillhouse.schema import PRODUCT_CHARACTERISTICS
+from tillhouse.sources.tables import Shop
 
 TRAINING_END = at("2022-10-01")
 
@@ -306,3 +307,38 @@ def test_ordering_in_the_same_minutes_settles_a_doubtful_pair(spark, tmp_path):
         shop_orders=[(str(n), n, at("2022-01-01") + timedelta(minutes=n**5), "Shipped") for n in range(5)],
     )
     assert sorted(row.customer_id for row in matching.match_duplicate_customers(spark, shop).collect()) == [0, 1]
+
+
+def test_a_namesake_with_the_lowest_id_does_not_keep_a_pair_apart(spark, tmp_path):
+    # Made-up namesakes at a busy locker. Only the second and the third order together.
+    minutes = [500, 0, 1, 1000, 2000]
+    shop = write_shop(
+        tmp_path,
+        customers=[(n, None, "Marta", "Reed" if n < 3 else "Moor", f"{n}@shop.example", None, False) for n in range(5)],
+        address_changes=[address(n, n, n, True, street="Locker 1") for n in range(2000)],
+        shop_orders=[(str(n), n, at("2022-01-01") + timedelta(minutes=minutes[n]), "Shipped") for n in range(5)],
+    )
+    assert sorted(row.customer_id for row in matching.match_duplicate_customers(spark, shop).collect()) == [1, 2]
+
+
+def test_the_matches_are_those_of_scoring_every_pair_in_every_file(spark, tmp_path, monkeypatch):
+    # Made-up namesakes, some misspelt, whose homes, email words and order times range from rare to common.
+    chance, ids = random.Random(11), range(150)
+    names = chance.choices(["Reed", "Reeds", "Reedy"], [40, 4, 1], k=len(ids))
+    words = chance.choices(["", "stargazer", "bookworm", "nightowl"], [20, 20, 4, 1], k=len(ids))
+    homes = [int(chance.random() ** 4 * 20) for _ in ids]
+    folder = write_shop(
+        tmp_path,
+        customers=[(n, None, "Marta", names[n], f"{words[n]}{n}@shop.example", None, False) for n in ids],
+        address_changes=[address(n, n, n, True, street=f"Locker {homes[n]}") for n in ids],
+        shop_orders=[(str(n), n, at("2022-01-01") + timedelta(hours=chance.randrange(40)), "Shipped") for n in ids],
+    )
+    shop = Shop(spark, folder)
+
+    def matches():
+        return bag(matching.matching_accounts(shop.customers, shop.address_changes, shop.orders))
+
+    found = matches()
+    pairs = [(a, b) for a in ids for b in range(a) if homes[a] == homes[b] or words[a] == words[b] != ""]
+    monkeypatch.setattr(matching, "_candidate_pairs", lambda *_: frame(spark, "customer_id bigint, hub bigint", pairs))
+    assert found == matches() and len(ids) < len(found) < len(pairs)

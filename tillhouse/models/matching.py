@@ -5,10 +5,12 @@ agreement counts by how rare it is among all accounts: of the names, allowing on
 word in the emails, and of the moments at which they ordered. A name alone is never enough, because namesakes exist.
 Neither is an address, because homes are shared, and a much-used one says almost nothing.
 
-Accounts are not compared pair by pair. Each is filed under its addresses and email words, combined with its name
-and every spelling of it with one letter left out. It is then scored against the first account in each such file.
+Each account is filed under its addresses and email words, combined with its name and every spelling of it with one
+letter left out. Every two accounts in a file are scored, unless a bound on their score shows that they cannot match.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tillhouse.concurrency import run_all
 from tillhouse.functions import exprs
 from tillhouse.functions.times import microseconds_sql
 from tillhouse.operators.balance import splittable_join
-from tillhouse.operators.components import connected_groups, links_by_shared_key, with_group_totals
+from tillhouse.operators.components import connected_groups, with_group_totals
+from tillhouse.operators.pairs import pair_counts
 from tillhouse.reports.customers import home
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop
@@ -48,7 +51,7 @@ def _plain(text: str) -> str:
 
 
 def matching_accounts(customers: DataFrame, address_changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Links (`customer_id`, `hub`) that connect the accounts of each person, with their `log_odds`."""
+    """Every two accounts that match, as `customer_id` and the lower id `hub`, with their `log_odds`."""
     letters = (rf"regexp_replace({_plain(f'{part}_name')}, r'\P{{L}}', '') AS {part}" for part in ("first", "last"))
     named = customers.selectExpr("customer_id", "email", *letters).where("first || last != ''")
     population, accounts, traces = run_all(
@@ -57,9 +60,7 @@ def matching_accounts(customers: DataFrame, address_changes: DataFrame, orders:
         lambda: materialize(_with_name_counts(named, address_changes)),
         lambda: _shared_traces(named, address_changes, orders),
     )
-    filed = splittable_join(traces.where("kind != 'session'"), accounts, "customer_id").selectExpr("*", _SPELLINGS)
-    linked = links_by_shared_key(filed, ["trace", "spelling"], "customer_id")
-    pairs = materialize(linked.select("customer_id", "hub").distinct())
+    pairs = materialize(_candidate_pairs(accounts, traces, population))
 
     compared = _trace_evidence(pairs, traces, population)
     for key, side in ("customer_id", "one"), ("hub", "other"):
@@ -72,6 +73,29 @@ def matching_accounts(customers: DataFrame, address_changes: DataFrame, orders:
     return compared.selectExpr("customer_id", "hub", log_odds).where("log_odds > 0")
 
 
+def _candidate_pairs(accounts: DataFrame, traces: DataFrame, population: int) -> DataFrame:
+    """The pairs that share a file and may score above 0.
+
+    With common traces of just one kind, a pair can match only if the rarest of them and the rarer full name are
+    `telling` together. Any other match needs a common trace of a second kind, so the remaining accounts are filed
+    again under two traces. Namesakes who share nothing but a busy address are thus never listed in pairs.
+    """
+    most_rivals = ceil(SECOND_ACCOUNT_SHARE * max(SHARED_TRACE.values()) * population)
+    telling = f"(users - 1) * greatest(full_count - 1, 1) <= {most_rivals} AS telling"
+    filed = splittable_join(traces.where("kind != 'session'"), accounts, "customer_id").selectExpr("*", _SPELLINGS)
+    filed = filed.selectExpr("customer_id", "kind", "xxhash64(trace, spelling) AS file", telling)
+    filed = materialize(splittable_join(filed, filed.groupBy("file").count().where("count > 1"), "file", "semi"))
+
+    partners = filed.where("telling").selectExpr("file", "customer_id AS partner")
+    by_one = splittable_join(filed, partners, "file").where("customer_id != partner")
+    by_one = by_one.selectExpr("greatest(customer_id, partner)", "least(customer_id, partner)")
+
+    seconds = traces.selectExpr("customer_id", "kind AS second_kind", "trace")
+    refiled = splittable_join(seconds, filed.where("NOT telling"), "customer_id").where("kind < second_kind")
+    by_two = pair_counts(refiled.selectExpr("customer_id", "xxhash64(file, trace) AS file"), "file", "customer_id")
+    return by_one.union(by_two.select("high", "low")).toDF("customer_id", "hub").distinct()
+
+
 def _with_name_counts(named: DataFrame, address_changes: DataFrame) -> DataFrame:
     """Each account with its number of `homes`, and how many accounts have its first, last and full name."""
     homes = address_changes.groupBy("customer_id").agg(F.count_distinct(F.xxhash64(home())).alias("homes"))
