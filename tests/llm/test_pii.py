@@ -73,10 +73,27 @@ def test_identifiers_are_the_valid_matches_of_the_plain_patterns(spark, tmp_path
 
 def test_disclosure_is_mutual_information_over_information_content(corpus):
     found = {row.term: row[1:] for row in disclosing_terms(corpus).collect()}
-    disclosure = pytest.approx(math.log((9 / 10) / (9 / 200)) / -math.log(9 / 200))
+    # Nine of the 200 documents are identical, which leaves 192 texts.
+    disclosure = pytest.approx(math.log((9 / 10) / (9 / 192)) / -math.log(9 / 192))
     assert found == {"quillfeather": (disclosure, "qu*"), "xyzzy": (disclosure, "")}
 
 
+@pytest.mark.parametrize("copied", [[1], [0, 2, 10, 50]])
+def test_copying_documents_changes_no_span(corpus, copied):
+    copies = corpus.where(F.col("doc_id").isin(copied)).selectExpr("doc_id + 1000", "text")
+    result = by_id(sanitise(corpus.union(copies)).where("doc_id < 1000"))
+    assert result[0].spans == [("term", 13, 25), ("term", 58, 63)]
+    assert result == by_id(sanitise(corpus))
+
+
+def test_terms_meet_an_identifier_at_any_distance_and_in_repeated_wordings(spark):
+    # Made up for the test: Xyzzy is always far from the email, and Plugh is beside it in only two wordings.
+    write, filler = Writer(15), "and so on " * 200
+    notes = [f"Xyzzy {n} {filler} Plugh jo@mail.example {['so', 'on'][n % 2]}" for n in range(6)]
+    docs = documents(spark, [*notes, *(f"{write.sentence()} And so on." for _ in range(50))])
+    assert {row.term: row.disclosure for row in disclosing_terms(docs).collect()} == {"xyzzy": 1, "plugh": 1}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_disclosing_terms_go_even_where_the_identifier_is_absent(corpus, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("tillhouse.llm.frames.MAX_BROADCAST_BYTES", broadcast_bytes)

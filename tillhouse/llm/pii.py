@@ -7,8 +7,9 @@ information as a share of the entity's information content,
     log(p(e | t) / p(e)) / -log p(e),
 
 which is 0 for an unrelated term and 1 for one that never occurs without the entity. All probabilities are counted
-over the whole corpus. A term at or above the threshold is sanitised wherever it stands, also in documents that
-do not hold the entity (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization").
+over the distinct whole texts of the corpus. A term at or above the threshold is sanitised wherever it stands, also in
+documents that do not hold the entity (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
+sanitization").
 """
 
 from pyspark.sql import Column, DataFrame
@@ -62,37 +63,71 @@ def disclosing_terms(
 ) -> DataFrame:
     """The lower-case terms whose greatest `disclosure` of any identifier reaches `threshold`, with a `replacement`.
 
-    A term meets an identifier if it is among the `context_terms` terms on either side. Meetings count once per
-    document and once per wording, so copies add no evidence, and fewer than `min_contexts` are taken for chance.
+    A term meets an identifier in every text that holds both, however far apart. Identical texts count as one, so
+    copies change nothing. The `context_terms` terms on either side of an identifier are its wording in a text.
+    Meetings are taken for chance unless the term stands outside the identifier with `min_contexts` different wordings.
     A term is generalised to its first letters if the terms that begin so are common enough to stay below the
     threshold, and otherwise removed.
     """
     if not 0 < threshold <= 1 or context_terms < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a context needs a term")
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("document"), valid_text().alias("text"))
-    n_docs = rows.count()
-    mentions = materialize(rows.select("document", F.inline(_mentions(context_terms))))
-    term_docs = materialize(rows.select(_each_term()).groupBy("term").agg(F.count("*").alias("term_docs")))
-
-    meetings = F.expr("least(count(DISTINCT document), count(DISTINCT wording))")
-    mentions = mentions.withColumn("wording", F.xxhash64("context"))
-    entities = mentions.groupBy("entity").agg(F.ln(n_docs / meetings).alias("information"))
-    pairs = mentions.withColumn("term", F.explode("context")).groupBy("entity", "term").agg(meetings.alias("meetings"))
-    pairs = splittable_join(pairs.where(F.col("meetings") >= min_contexts), entities, "entity")
-    pairs = splittable_join(pairs, term_docs, "term")
-    disclosure = F.expr("1 + try_divide(ln(least(meetings / term_docs, 1)), information)")
+    texts, n_texts = _distinct_texts(docs)
+    term_texts = materialize(texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("term_texts")))
+    wording = "xxhash64(sort_array(collect_set(xxhash64(context)))) AS wording"
+    mentions = texts.select("key", F.inline(_mentions(context_terms))).groupBy("key", "entity")
+    mentions = materialize(mentions.agg(*exprs(wording, "flatten(collect_list(own_terms)) AS own_terms")))
+
+    entities = mentions.groupBy("entity").agg(*exprs("count(*) AS texts", "count(DISTINCT wording) AS wordings"))
+    # A term in more than `most_texts` texts stays below the threshold even if it is in every text of the entity.
+    entities = entities.where(F.col("wordings") >= min_contexts).selectExpr(
+        "entity",
+        f"ln({n_texts} / texts) AS information",
+        f"ceil(texts * pow({n_texts} / texts, 1 - {threshold!r}D)) AS most_texts",
+    )
+    mentions = materialize(splittable_join(mentions, entities, "entity"), replacing=mentions)
+    pairs = _meetings(texts, mentions, term_texts.where(F.col("term_texts") >= min_contexts))
+    pairs = pairs.where(F.col("wordings") >= min_contexts)
+    disclosure = F.expr("1 + try_divide(ln(meetings / term_texts), information)")
     risky = pairs.withColumn("disclosure", disclosure).where(F.col("disclosure") >= threshold)
     risky = risky.groupBy("term").agg(*exprs("max(disclosure) AS disclosure", "min(information) AS information"))
 
     # A term discloses no more than its own information content, and a prefix is as common as any term that has it.
     prefix = F.substring("term", 1, _GENERAL_LETTERS).alias("prefix")
-    prefixes = term_docs.groupBy(prefix).agg(F.ln(n_docs / F.max("term_docs")).alias("prefix_information"))
+    prefixes = term_texts.groupBy(prefix).agg(F.ln(n_texts / F.max("term_texts")).alias("prefix_information"))
     is_safe = f"prefix != term AND prefix_information < {threshold!r}D * information"
     return splittable_join(risky.select("*", prefix), prefixes, "prefix").selectExpr(
         "term", "disclosure", f"if({is_safe}, prefix || '*', '') AS replacement"
     )
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each `text` once, with its hash as `key`, and their number. Only the texts that have copies are stored."""
+    rows = docs.select(valid_text().alias("text")).select(F.xxhash64("text").alias("key"), "text")
+    keys = materialize(rows.groupBy("key").count())
+    copied = broadcast_if_small(keys.where("count > 1").select("key"), "16")
+    originals = materialize(splittable_join(rows, copied, "key", "semi").distinct())
+    return splittable_join(rows, copied, "key", "anti").union(originals), keys.count()
+
+
+def _meetings(texts: DataFrame, mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each entity and each term that is rare enough to disclose it, their `meetings` and different `wordings`."""
+    holders = materialize(mentions.groupBy("key").agg(F.expr("max(most_texts) AS most_texts")))
+    (most_texts,) = holders.selectExpr("coalesce(max(most_texts), 0)").first()
+    terms = broadcast_if_small(terms.where(F.col("term_texts") <= most_texts), "48 + octet_length(term)")
+    uses = texts.join(broadcast_if_small(holders, "24"), "key")
+    uses = uses.select("key", "most_texts", F.explode(_terms(F.col("text"))).alias("term"))
+    uses = splittable_join(uses, terms, "term").where("term_texts <= most_texts")
+    uses = uses.groupBy("key", "term", "term_texts").agg(F.expr("count(*) AS uses"))
+    outside = "uses > size(filter(own_terms, own -> own = term)) AS outside"
+    return (
+        splittable_join(uses, mentions, "key")
+        .where("term_texts <= most_texts")
+        .selectExpr("*", outside)
+        .groupBy("entity", "information", "term", "term_texts")
+        .agg(*exprs("count(*) AS meetings", "count(DISTINCT if(outside, wording, NULL)) AS wordings"))
+    )
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{_TERM_CHARACTERS}]+"), 0)
 
@@ -106,7 +141,7 @@ def _kind(span: Column) -> Column:
 
 
 def _mentions(context_terms: int) -> Column:
-    """For each identifier in `text`, a hash of the `entity` however it is spelled, and the terms of its `context`."""
+    """For each identifier in `text`, a hash of the `entity` however it is spelled, its `context` and `own_terms`."""
     reach = context_terms * _CODE_POINTS_PER_TERM
 
     def mention(blocks: Column, span: Column) -> Column:
@@ -116,7 +151,7 @@ def _mentions(context_terms: int) -> Column:
         spelling = F.when(_kind(span).isin("card", "phone"), digits).otherwise(F.lower(span["value"]))
         entity = F.xxhash64(span["rank"], spelling)
         context = F.concat(F.slice(before, 1, context_terms), F.slice(after, 1, context_terms))
-        return F.struct(entity.alias("entity"), context.alias("context"))
+        return F.struct(entity.alias("entity"), context.alias("context"), _terms(span["value"]).alias("own_terms"))
 
     def of_spans(spans: Column) -> Column:
         each = let(blocks_of(F.col("text")), lambda blocks: F.transform(spans, lambda span: mention(blocks, span)))
