@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, Writer, documents, words_of
 from tillhouse.llm import near_dedup
 from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.prefix_tree import similar_sets
+from tillhouse.llm.queries import near_duplicate_report
 from tillhouse.llm.texts import offsets_of
 
 
@@ -91,6 +92,11 @@ def test_every_link_is_counted_once_whatever_the_order_of_shingles(spark, texts,
     assert sorted(rows_of(result)) == brute_force(texts, width, percent)
 
 
+def test_the_report_counts_the_links_inside_every_group(spark, texts, tmp_path):
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(rows_of(near_duplicate_report(spark, str(tmp_path)))) == brute_force(texts)
+
+
 def test_the_smallest_id_of_each_group_stays(spark, texts, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.frames.MAX_BROADCAST_BYTES", -1)
     wanted = [(doc_id, texts[doc_id]) for doc_id, _, group, _ in brute_force(texts) if doc_id == group]

@@ -62,8 +62,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each document's group of near copies, linked at a Jaccard similarity of 0.8 over five-word shingles."""
-    return near_duplicate_groups(_texts(spark, data_dir))
+    """Each document's group of near copies and number of links, at Jaccard similarity 0.8 over five-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), count_links=True)
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:

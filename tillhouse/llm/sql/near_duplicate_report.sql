@@ -14,5 +14,7 @@ links AS (
 reached(doc_id, target) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
-    SELECT doc_id, other FROM reached JOIN links ON one = target)
-SELECT doc_id, n_shingles, min(target) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+    SELECT doc_id, other FROM reached JOIN links ON one = target),
+degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links WHERE one != other GROUP BY one)
+SELECT doc_id, n_shingles, min(target) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
