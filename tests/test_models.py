@@ -81,6 +81,19 @@ def test_near_equal_products_cost_linear_work_and_still_find_their_best_partners
     assert share_of_hits(spark, near_equal(700)) >= 0.97
 
 
+@pytest.mark.parametrize("reach", [5, 30])
+def test_neighbours_do_not_depend_on_the_slicing(spark, monkeypatch, reach):
+    chance = random.Random(12)
+    pairs = [(product, member) for product in range(60) for member in chance.sample(range(18), 6)]
+    links = frame(spark, PRODUCT_CHARACTERISTICS.ddl, pairs)
+
+    def neighbours(slices):
+        monkeypatch.setattr(similarity, "shuffle_partitions", lambda _: slices)
+        return bag(similarity.neighbours(links, reach, 60))
+
+    assert neighbours(100) == neighbours(1)
+
+
 def test_offers_are_the_best_of_scoring_every_product(spark, monkeypatch):
     monkeypatch.setattr(offers, "PLACES_PER_PAGE", 7)
     chance = random.Random(9)

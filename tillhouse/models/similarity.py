@@ -51,9 +51,15 @@ def neighbours(links: DataFrame, reach: int, min_percent: int) -> DataFrame:
     )
     order = ["tree", "members", "xxhash64(tree, product_id)"]
     sliced = listed.withColumn("slice", range_slice(listed, order, shuffle_partitions(links.sparkSession)))
+    # The last rows of a slice have their neighbours in the next ones, each of which holds at least one row.
+    heads = top_per_group(sliced, ["slice", "tree"], ", ".join(order), reach, "place").where("slice > 0")
+    earlier = f"explode(sequence(greatest(slice - {reach:d}, 0), slice - 1)) AS slice"
+    carried = heads.selectExpr(*listed.columns, earlier, "true AS carried")
+    padded = sliced.selectExpr("*", "false AS carried").union(carried)
     following = f"PARTITION BY slice, tree ORDER BY {', '.join(order)} ROWS BETWEEN 1 FOLLOWING AND {reach:d} FOLLOWING"
     return (
-        sliced.selectExpr("*", f"collect_list(struct(product_id AS other, members AS its)) OVER ({following}) AS next")
+        padded.selectExpr("*", f"collect_list(struct(product_id AS other, members AS its)) OVER ({following}) AS next")
+        .where("NOT carried")
         .selectExpr("product_id", "members", "inline(next)")
         .selectExpr(
             "least(product_id, other) AS low",
