@@ -11,13 +11,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_all
+from tillhouse.concurrency import run_all, run_each
 from tillhouse.defaults import TRAINING_END
 from tillhouse.functions import exprs
 from tillhouse.functions.times import Moment, as_datetime, time_sql
-from tillhouse.operators.balance import spread
 from tillhouse.operators.ordered import Sum, with_preceding
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.shards import PART, Shards, tasks_for
 from tillhouse.reports.lines import ordered_lines
 from tillhouse.schema import ORDER_DETAILS, PRODUCTS, SHOP_ORDERS
 from tillhouse.sources.output import Output
@@ -60,7 +60,9 @@ def fit_popularity(purchases: DataFrame) -> DataFrame:
 
 def make_offers(model: DataFrame, purchases: DataFrame, limit: int = 10) -> DataFrame:
     """Each customer's `limit` likeliest products among those that they have not bought, with a `score`."""
-    tastes = _taste_for_shop(purchases).union(purchases.groupBy("customer_id", "category_id").count())
+    taste = ["customer_id", "category_id"]
+    by_taste = purchases.repartition(tasks_for(purchases.sparkSession, purchases.count()), *taste)
+    tastes = _taste_for_shop(purchases).union(by_taste.groupBy(*taste).count())
     score = f"{PRIOR_PURCHASES} * shop_share + if(list_id IS NULL, 0, bought * category_share)"
     return _best_unbought(model, purchases, tastes, score, limit)
 
@@ -78,17 +80,35 @@ def _best_unbought(model: DataFrame, purchases: DataFrame, tastes: DataFrame, sc
     """Read each of a customer's lists `limit` places further than they have bought from it.
 
     That is certain to reach its `limit` best products that are new to them. Long stretches go out page
-    by page, so a customer who has bought much of the catalogue is spread over many tasks.
+    by page, so a customer who has bought much of the catalogue is spread over many tasks. A page travels as
+    one row, and the number of tasks follows the number of places that are read.
     """
-    page_starts = f"explode(sequence(1, bought + {limit:d}, {PLACES_PER_PAGE})) AS page"
-    places = f"explode(sequence(page, least(page + {PLACES_PER_PAGE - 1}, bought + {limit:d}))) AS wanted_place"
+    tastes, last_place = materialize(tastes), f"bought + {limit:d}"
+    weighed = tastes.selectExpr(f"coalesce(sum({last_place} + bought), 0)").first()[0]
+    wanted = tastes.selectExpr("*", f"explode(sequence(1, {last_place}, {PLACES_PER_PAGE})) AS start").selectExpr(
+        "customer_id", "bought", "struct(wanted_list AS list_id, start) AS page"
+    )
+    pages = model.groupBy(F.expr(f"struct(list_id, place - (place - 1) % {PLACES_PER_PAGE} AS start) AS page")).agg(
+        F.expr("sort_array(collect_list(struct(place, product_id, shop_share, category_share))) AS entries")
+    )
+    by_page, by_customer = run_all(
+        model.sparkSession,
+        lambda: Shards.of(wanted, "page", weighed),
+        lambda: Shards.of(purchases, "customer_id", weighed),
+    )
+    entries = f"inline(slice(entries, 1, {last_place} - page.start + 1))"
+    read = (
+        by_page.join(wanted, pages, "page")
+        .selectExpr("customer_id", "bought", "page.list_id", entries)
+        .where(f"place <= {last_place}")
+        .selectExpr("customer_id", "product_id", f"{score} AS score", "false AS owned")
+    )
+    owned = purchases.where("customer_id IS NOT NULL").selectExpr("customer_id", "product_id", "double(NULL)", "true")
     candidates = (
-        spread(tastes.selectExpr("*", page_starts), "customer_id", "page")
-        .selectExpr("*", places)
-        .join(model, F.expr("wanted_list <=> list_id AND wanted_place = place"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max({score}) AS score"))
-        .join(purchases, ["customer_id", "product_id"], "anti")
+        by_customer.deal(read.union(owned), "customer_id", "product_id")
+        .groupBy("customer_id", PART, "product_id")
+        .agg(*exprs("max(score) AS score", "bool_or(owned) AS owned"))
+        .where("NOT owned")
     )
     best = top_per_group(candidates, ["customer_id"], "score DESC, product_id", limit, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id", "score")
@@ -99,6 +119,21 @@ def count_hits(offers: DataFrame, later_purchases: DataFrame) -> int:
     return offers.join(later_purchases, ["customer_id", "product_id"], "semi").count()
 
 
+def _purchases(shop: Shop, training_end: Moment) -> DataFrame:
+    """Each customer's products with their category, and whether they were bought `earlier` and `later`."""
+    lines = shop.order_details.select("order_id", "product_id")
+    by_order, by_product = run_each(shop.spark, lambda key: Shards.of(lines, key), lines.columns)
+    bought = ordered_lines(shop.orders, lines, by_order).selectExpr(
+        "customer_id", "product_id", f"order_date < {time_sql(training_end)} AS is_earlier"
+    )
+    once_each = (
+        by_product.deal(bought, "product_id", "customer_id")
+        .groupBy("product_id", PART, "customer_id")
+        .agg(*exprs("bool_or(is_earlier) AS earlier", "bool_or(NOT is_earlier) AS later"))
+    )
+    return by_product.look_up(once_each, shop.products.select("product_id", "category_id"), "product_id")
+
+
 def recommend_products(
     spark: SparkSession,
     data_dir: DataDir,
@@ -114,13 +149,7 @@ def recommend_products(
     shop = Shop(spark, data_dir)
     parameters = {"training_end": as_datetime(training_end), "model_dir": model_dir}
     output = Output.for_job("recommend_products", shop, (SHOP_ORDERS, ORDER_DETAILS, PRODUCTS), out_dir, **parameters)
-    earlier = f"order_date < {time_sql(training_end)}"
-    purchases = materialize(
-        ordered_lines(shop.orders, shop.order_details)
-        .groupBy("customer_id", "product_id")
-        .agg(*exprs(f"bool_or({earlier}) AS earlier", f"bool_or(NOT {earlier}) AS later"))
-        .join(shop.products.select("product_id", "category_id"), "product_id")
-    )
+    purchases = materialize(_purchases(shop, training_end))
     known, later = purchases.where("earlier"), purchases.where("later")
     if model_dir is None:
         model = output.publish("popularity_model", fit_popularity(known))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.text import has_status
+from tillhouse.operators.shards import Shards
 from tillhouse.schema import PAYMENT_APPROVED
 
 # The shop counts an order as paid only while it has this status; a shipped order no longer does.
@@ -21,9 +22,11 @@ def paid(orders: DataFrame, statuses: Sequence[str] = PAID_STATUSES) -> DataFram
     return orders.where(has_status(*statuses))
 
 
-def ordered_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Each line with its order."""
-    return order_details.join(orders, "order_id")
+def ordered_lines(orders: DataFrame, order_details: DataFrame, by_order: Shards | None = None) -> DataFrame:
+    """Each line with its order. Given the shards of the lines `by_order`, they are joined in those."""
+    if by_order is None:
+        return order_details.join(orders, "order_id")
+    return by_order.join(order_details, orders, "order_id")
 
 
 def sold_lines(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
