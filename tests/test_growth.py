@@ -7,6 +7,7 @@ from tests.helpers import bag, frame, rows_of
 from tillhouse.models import offers
 from tillhouse.operators import shards
 from tillhouse.operators.shards import Shards
+from tillhouse.reports import baskets, sales
 from tillhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 2000
@@ -39,3 +40,27 @@ def test_offers_are_ranked_in_tasks_of_bounded_size(spark, small_tasks):
     with recorded_stages(spark) as stages:
         assert offers.make_offers(model, purchases).count() == 10_000
     assert rows_per_task(stages) <= ROWS_PER_TASK
+
+
+def catalogue(spark, size):
+    columns = "id AS product_id", "md5(string(id)) AS product_name", "id % 100 AS category_id"
+    return materialize(spark.range(size).selectExpr(*columns))
+
+
+def lines_in_baskets_of_twenty(spark, count):
+    return materialize(spark.range(count).selectExpr("string(id DIV 20) AS order_id", "id AS product_id"))
+
+
+def test_products_ordered_together_are_counted_and_named_in_two_shuffles(spark):
+    products, lines, pair_count = catalogue(spark, 2000), lines_in_baskets_of_twenty(spark, 2000), 19_000
+    with recorded_stages(spark) as stages:
+        assert len(rows_of(baskets.co_purchased_products(products, lines))) == 2 * pair_count
+    assert sum(stage.rows_shuffled >= pair_count for stage in stages) == 2
+
+
+def test_the_orders_of_a_small_category_do_not_shuffle_the_other_lines(spark):
+    products, lines = catalogue(spark, 10_000), lines_in_baskets_of_twenty(spark, 100_000)
+    orders = spark.range(5000).selectExpr("string(id) AS order_id", "TIMESTAMP_NTZ '2022-03-01' AS order_date")
+    with recorded_stages(spark, broadcast_bytes=100_000) as stages:
+        assert len(rows_of(sales.product_orders_by_category(products, lines, orders, 7, "2022-01-01"))) == 100
+    assert sum(stage.rows_shuffled for stage in stages) < 10_000

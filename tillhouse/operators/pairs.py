@@ -6,6 +6,7 @@ so they are listed only where they are the result; `strong_links` and `top_partn
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tillhouse.operators.balance import splittable_join, spread
 from tillhouse.operators.components import lowest_reached
 from tillhouse.operators.overlaps import Overlaps, Side
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.shards import PART, Shards, tasks_for
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 512
@@ -24,22 +26,45 @@ BLOCK_SIZE = 512
 _PAIR = ["low", "high"]
 
 
+class _Census(NamedTuple):
+    """The keys of the `large` groups, if any, and what it takes to size the work. Numbers of pairs are estimates."""
+
+    large: DataFrame | None
+    tasks: int
+    pairs: int
+    small_pairs: int
+
+
+def _census(rows: DataFrame, key: str) -> _Census:
+    """Groups are counted by the hash of their key, which is cheaper to shuffle and never makes one look smaller."""
+    sizes = rows.groupBy(F.xxhash64(key)).agg(F.expr("count(*) AS size"))
+    totals = sizes.selectExpr("size", "size * (size - 1) DIV 2 AS pairs").selectExpr(
+        "max(size)", "sum(size)", "sum(pairs)", f"sum(pairs) FILTER (WHERE size <= {BLOCK_SIZE})"
+    )
+    largest, row_count, pairs, small_pairs = (total or 0 for total in totals.first())
+    large = large_groups(rows, key) if largest > BLOCK_SIZE else None
+    return _Census(large, tasks_for(rows.sparkSession, max(row_count, small_pairs)), pairs, small_pairs)
+
+
 def large_groups(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys of the groups that have more rows than fit in one block; None if there are none."""
     large = materialize(rows.groupBy(key).count().where(f"count > {BLOCK_SIZE}").select(key))
     return None if large.isEmpty() else large
 
 
-def tiles(rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | None) -> DataFrame:
+def tiles(
+    rows: DataFrame, keys: Sequence[str], item: str, large: DataFrame | None, tasks: int | None = None
+) -> DataFrame:
     """Each group's distinct items as tiles: the keys, `xs` and `ys`, which is null where `xs` meets itself.
 
     `large` is the `large_groups` of these rows, or of a coarser grouping of them by one of the keys.
+    The small groups are put together in this many `tasks`, by default in as many as the session gives.
     """
     keys, rows = list(keys), rows.select(*keys, item)
     if large is None:
-        return _whole_groups(rows, keys, item)
+        return _whole_groups(rows, keys, item, tasks)
     small_rows, large_rows = _part(rows, large)
-    return _whole_groups(small_rows, keys, item).union(_cut_into_tiles(large_rows, keys, item))
+    return _whole_groups(small_rows, keys, item, tasks).union(_cut_into_tiles(large_rows, keys, item))
 
 
 def _part(rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +73,9 @@ def _part(rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
     return splittable_join(rows, large, key, "anti"), splittable_join(rows, large, key, "semi")
 
 
-def _whole_groups(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
+def _whole_groups(rows: DataFrame, keys: list[str], item: str, tasks: int | None = None) -> DataFrame:
+    if tasks is not None:
+        rows = rows.repartition(tasks, *keys)
     whole = rows.groupBy(*keys).agg(F.expr(f"collect_set({item}) AS xs")).where("size(xs) > 1")
     return whole.withColumn("ys", F.lit(None).cast(whole.schema["xs"].dataType))
 
@@ -79,9 +106,25 @@ def pairs_in(tiled: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(rows: DataFrame, key: str, item: str) -> DataFrame:
-    """Every two items `low` < `high` that share a group, with the number of groups `shared`."""
-    return _count_pairs(tiles(rows, [key], item, large_groups(rows, key)))
+def pair_counts(rows: DataFrame, key: str, item: str, names: DataFrame | None = None) -> DataFrame:
+    """Every two items `low` < `high` that share a group, with the number of groups `shared`.
+
+    Given `names`, rows of an item and its name, the pairs of named items are returned with `low_name` and
+    `high_name`. The first is looked up in the tasks that count, which saves a shuffle of all pairs.
+    """
+    census = _census(rows, key)
+    by_item = Shards.of(rows, item, census.pairs)
+    counts = _counted(pairs_in(tiles(rows, [key], item, census.large, census.tasks)), by_item, *_PAIR)
+    if names is None:
+        return counts.drop(PART)
+    half_named = by_item.look_up(counts, names.toDF("low", "low_name"), "low")
+    return by_item.look_up(by_item.deal(half_named, "high", "low"), names.toDF("high", "high_name"), "high")
+
+
+def _counted(pairs: DataFrame, by_item: Shards, first: str, second: str) -> DataFrame:
+    """Each pair once, with the number of times that it came as `shared`, dealt by its `first` item."""
+    dealt = by_item.deal(pairs.select(first, second), first, second)
+    return dealt.groupBy(first, PART, second).agg(F.expr("count(*) AS shared"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

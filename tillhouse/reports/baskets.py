@@ -29,21 +29,18 @@ def co_purchased_products(
 
     The rows of a single product come with the most shared orders first.
     """
+    names = products.select("product_id", "product_name")
+    # Names are looked up before a pair is doubled, which halves both joins.
     if product_id is None:
-        counts = pairs.pair_counts(order_details, "order_id", "product_id")
+        named = pairs.pair_counts(order_details, "order_id", "product_id", names)
     else:
         its_orders = order_details.where(f"product_id = {product_id:d}")
         others = order_details.where(f"product_id != {product_id:d}").join(its_orders, "order_id", "semi")
         counts = _baskets_per_product(others).selectExpr(f"{product_id:d}L", "*").toDF("low", "high", "shared")
-    names = products.select("product_id", "product_name")
-    # Names are looked up before a pair is doubled, which halves both joins.
+        named = counts.join(names.toDF("low", "low_name"), "low").join(names.toDF("high", "high_name"), "high")
     sides = ["low, low_name, high, high_name", "high, high_name, low, low_name"]
     columns = "product_id, product_name, other_product_id, other_product_name"
-    both_ways = (
-        counts.join(names.toDF("low", "low_name"), "low")
-        .join(names.toDF("high", "high_name"), "high")
-        .selectExpr(f"stack(2, {', '.join(sides)}) AS ({columns})", "shared AS order_count")
-    )
+    both_ways = named.selectExpr(f"stack(2, {', '.join(sides)}) AS ({columns})", "shared AS order_count")
     if product_id is None:
         return both_ways
     return both_ways.where(f"product_id = {product_id:d}").orderBy(F.desc("order_count"), "other_product_id")

@@ -48,9 +48,11 @@ def product_orders_by_category(
     products: DataFrame, order_details: DataFrame, orders: DataFrame, category_id: int, since: Moment
 ) -> DataFrame:
     """One row per line ordered at or after `since` whose product is filed in exactly this category."""
+    # Once written, the category has a true size. Judged by the whole catalogue's, it would have all lines shuffled.
+    filed = materialize(products.where(f"category_id = {category_id:d}").select("product_id", "product_name"))
     return (
-        ordered_products(products, order_details, orders)
-        .where(f"category_id = {category_id:d} AND order_date >= {time_sql(since)}")
+        ordered_products(filed, order_details, orders)
+        .where(f"order_date >= {time_sql(since)}")
         .select("product_id", "product_name", "order_date", "order_id")
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.concurrency import run_each
 from tillhouse.schema import Table
@@ -21,6 +21,11 @@ from tillhouse.sources.tables import Shop, table_path
 MANIFEST = "_run.json"
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for published tables. Order ids and names fill most of them, and Snappy hardly shrinks those."""
+    return rows.write.option("compression", "zstd")
+
+
 def _version_of(spark: SparkSession, path: str) -> dict[str, int]:
     files = Files(spark, path)
     return {"bytes": files.size(path), "modified_at": files.modified_at(path)}
@@ -82,7 +87,7 @@ class Output:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table once, laid out as in a data folder, and return a scan of it."""
-        path = self.write_once(table_path(self.folder, name), rows.write.parquet)
+        path = self.write_once(table_path(self.folder, name), compact_writer(rows).parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
