@@ -64,3 +64,10 @@ def test_the_orders_of_a_small_category_do_not_shuffle_the_other_lines(spark):
     with recorded_stages(spark, broadcast_bytes=100_000) as stages:
         assert len(rows_of(sales.product_orders_by_category(products, lines, orders, 7, "2022-01-01"))) == 100
     assert sum(stage.rows_shuffled for stage in stages) < 10_000
+
+
+def test_companions_are_ranked_in_tasks_of_bounded_size(spark, small_tasks):
+    lines = lines_in_baskets_of_twenty(spark, 2000)
+    with recorded_stages(spark) as stages:
+        assert baskets.top_companions(lines).count() == 10_000
+    assert rows_per_task(stages) <= ROWS_PER_TASK

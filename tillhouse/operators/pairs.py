@@ -188,12 +188,16 @@ def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
         return pa.record_batch(found).filter(shared > 0)
 
     order, rows = "shared DESC, partner", rows.selectExpr(f"{key} AS group", f"{item} AS item")
-    large = large_groups(rows, "group")
-    small_rows, large_rows = (rows, None) if large is None else _part(rows, large)
-    met = _count_pairs(_whole_groups(small_rows, ["group"], "item"))
-    if large is None:
-        return top_per_group(both_ways(met), ["item"], order, limit, "place")
-
+    census = _census(rows, "group")
+    by_item = Shards.of(rows, "item", 2 * census.small_pairs)
+    small_rows, large_rows = (rows, None) if census.large is None else _part(rows, census.large)
+    meetings = pairs_in(_whole_groups(small_rows, ["group"], "item", census.tasks))
+    if census.large is None:
+        # An item's partners are counted in the task that ranks them, so only its leaders are shuffled again.
+        counts = _counted(both_ways(meetings.withColumn("shared", F.lit(1))), by_item, "item", "partner")
+        return top_per_group(counts.drop(PART), ["item"], order, limit, "place")
+
+    met = _counted(meetings, by_item, *_PAIR).drop(PART)
     overlaps = Overlaps.of(large_rows.selectExpr("*", "1L AS need"))
     lowest = top_per_group(overlaps.members, ["kind"], "item", limit + 1, "place").selectExpr("kind", "item AS partner")
     found = overlaps.by_tile(best_of_tile, "own_kind bigint, kind bigint, shared bigint")
@@ -204,11 +208,6 @@ def top_partners(rows: DataFrame, key: str, item: str, limit: int) -> DataFrame:
         .where("item != partner")
         .select("item", "partner", "shared")
         .union(both_ways(overlaps.added_to(met).withColumn("shared", F.expr("shared + in_large"))))
-        .groupBy("item", "partner")
-        .agg(F.expr("max(shared) AS shared"))
     )
-    return top_per_group(candidates, ["item"], order, limit, "place")
-
-
-def _count_pairs(tiled: DataFrame) -> DataFrame:
-    return pairs_in(tiled).groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
+    by_pair = by_item.deal(candidates, "item", "partner").groupBy("item", PART, "partner")
+    return top_per_group(by_pair.agg(F.expr("max(shared) AS shared")).drop(PART), ["item"], order, limit, "place")

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_all
 from tillhouse.operators import pairs
 from tillhouse.operators.components import connected_groups, with_group_totals
+from tillhouse.operators.shards import Shards
 from tillhouse.sources.scratch import materialize
 
 
 def _baskets_per_product(order_details: DataFrame) -> DataFrame:
-    return order_details.groupBy("product_id").agg(F.expr("count(DISTINCT order_id) AS baskets"))
+    lines = order_details.select("order_id", "product_id")
+    # With the text of its order id, a line takes about the memory of three rows of numbers.
+    by_order = Shards.of(lines, "order_id", 3 * lines.count())
+    once_each = by_order.deal(lines, "order_id", "product_id").distinct()
+    return once_each.groupBy("product_id").agg(F.expr("count(order_id) AS baskets"))
 
 
 def _basket_count(order_details: DataFrame) -> int:
@@ -35,7 +40,7 @@ def co_purchased_products(
         named = pairs.pair_counts(order_details, "order_id", "product_id", names)
     else:
         its_orders = order_details.where(f"product_id = {product_id:d}")
-        others = order_details.where(f"product_id != {product_id:d}").join(its_orders, "order_id", "semi")
+        others = materialize(order_details.where(f"product_id != {product_id:d}").join(its_orders, "order_id", "semi"))
         counts = _baskets_per_product(others).selectExpr(f"{product_id:d}L", "*").toDF("low", "high", "shared")
         named = counts.join(names.toDF("low", "low_name"), "low").join(names.toDF("high", "high_name"), "high")
     sides = ["low, low_name, high, high_name", "high, high_name, low, low_name"]
