@@ -1,13 +1,19 @@
 """Tasks must stay small, and rows be shuffled few times, as a shop grows. All shops here are made up."""
 
+from collections import Counter
+from decimal import Decimal
+
 import pytest
 
 from tests.effort import recorded_stages, rows_per_task
-from tests.helpers import bag, frame, rows_of
+from tests.helpers import at, bag, frame, rows_of
+from tests.shops import write_shop
 from tillhouse.models import offers
 from tillhouse.operators import shards
 from tillhouse.operators.shards import Shards
+from tillhouse.plans import exports
 from tillhouse.reports import baskets, sales
+from tillhouse.sources.output import Output
 from tillhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 2000
@@ -71,3 +77,20 @@ def test_companions_are_ranked_in_tasks_of_bounded_size(spark, small_tasks):
     with recorded_stages(spark) as stages:
         assert baskets.top_companions(lines).count() == 10_000
     assert rows_per_task(stages) <= ROWS_PER_TASK
+
+
+def test_publishing_and_quarantining_lines_takes_three_shuffles_of_them(spark, tmp_path, out_dir):
+    orphans = [("missing", 1, 1), ("missing", -1, 1), ("3", -1, 1), ("3", None, 1), ("4", 30_000, 1), (None, 1, 1)]
+    products = [(key, f"{key**7:050}", Decimal(1), Decimal(2), 1) for key in range(30_000)]
+    shop = write_shop(
+        tmp_path / "shop",
+        products=products,
+        shop_orders=[(str(key), 1, at(f"2022-0{1 + key % 2}-05"), "Shipped") for key in range(5000)],
+        order_details=[(str(line // 10), line * 7919 % 3000, 1) for line in range(50_000)] + orphans,
+    )
+    with recorded_stages(spark, broadcast_bytes=5000) as stages:
+        totals = rows_of(exports.publish_order_line_facts(spark, shop, out_dir))
+    assert [total[1:] for total in totals] == [(25_000, 2500, 25_000, 50_000)] * 2
+    reasons = exports.OrderLineFacts(Output(spark, out_dir)).quarantine.read().select("reason")
+    assert bag(reasons) == Counter({("unknown_order",): 3, ("unknown_product",): 3})
+    assert sum(stage.rows_shuffled >= 50_000 for stage in stages) == 3

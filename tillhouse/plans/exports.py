@@ -10,11 +10,13 @@ from tillhouse.concurrency import run_each
 from tillhouse.functions import exprs
 from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.times import Moment, as_datetime, month_start
+from tillhouse.operators.shards import Shards
 from tillhouse.reports import catalog, prices, sketches
 from tillhouse.reports.lines import sold_lines
 from tillhouse.sources.bucketed import write_bucketed
 from tillhouse.sources.monthly import MonthlyTable
 from tillhouse.sources.output import Output
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DataDir, Shop, table_path
 
 CATALOG_RECORD = """product_id bigint, product_name string, selling_price decimal(10,2), category_id bigint,
@@ -85,19 +87,32 @@ class OrderLineFacts:
         """Both tables, each with the rows that the shop has for it."""
         reason = """CASE WHEN order_date IS NULL THEN 'unknown_order'
                          WHEN category_id IS NULL THEN 'unknown_product' END AS reason"""
-        facts = sold_lines(shop.orders, shop.order_details, shop.products)
+        by_order = Shards.of(shop.order_details, "order_id")
+        facts = sold_lines(shop.orders, shop.order_details, shop.products, by_order)
         orphans = (
-            shop.order_details.join(shop.orders, "order_id", "left")
+            _doubtful_lines(shop, by_order)
             .join(shop.products, "product_id", "left")
             .selectExpr("*", reason)
             .where("reason IS NOT NULL")
         )
         return [
             (self.facts, facts.select("*", month_start("order_date"))),
-            (self.quarantine, orphans.select("*", month_start("order_date"))),
+            (self.quarantine, orphans.select("*", month_start("order_date")).hint("rebalance", "month_start")),
         ]
 
 
+def _doubtful_lines(shop: Shop, by_order: Shards) -> DataFrame:
+    """The lines that lack a dated order or a filed product, each with its `order_date`.
+
+    Products are checked by their distinct ids, so that the sound lines need not be shuffled to meet them.
+    """
+    unknown = shop.order_details.select("product_id").distinct().join(shop.products, "product_id", "left")
+    doubtful = materialize(unknown.where("category_id IS NULL").selectExpr("product_id", "true AS doubtful").distinct())
+    marked = shop.order_details.join(doubtful, "product_id", "left")
+    dated = by_order.join(marked, shop.orders.select("order_id", "order_date"), "order_id", "left")
+    return dated.where("order_date IS NULL OR product_id IS NULL OR doubtful").drop("doubtful")
+
+
 def publish_order_line_facts(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write the wide table of order lines by month, and return its monthly totals as read back."""
     shop = Shop(spark, data_dir)

@@ -29,9 +29,16 @@ def ordered_lines(orders: DataFrame, order_details: DataFrame, by_order: Shards
     return by_order.join(order_details, orders, "order_id")
 
 
-def sold_lines(orders: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line with its order and its product at the current prices."""
-    return ordered_lines(orders, order_details).join(products, "product_id")
+def sold_lines(
+    orders: DataFrame, order_details: DataFrame, products: DataFrame, by_order: Shards | None = None
+) -> DataFrame:
+    """Each line with its order and its product at the current prices.
+
+    Given the shards of the lines `by_order`, the orders are joined last, and the result lies in those shards.
+    """
+    if by_order is None:
+        return ordered_lines(orders, order_details).join(products, "product_id")
+    return ordered_lines(orders, order_details.join(products, "product_id"), by_order)
 
 
 def units_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:

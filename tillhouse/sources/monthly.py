@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.batch_folders import no_rows
-from tillhouse.sources.output import Output
+from tillhouse.sources.output import Output, compact_writer
 
 
 class MonthlyTable:
@@ -22,9 +22,12 @@ class MonthlyTable:
         self._empty = no_rows(output.spark, self._ddl)
 
     def publish(self, rows: DataFrame) -> None:
-        """Write the first edition of every month in `rows`, once."""
-        by_month = rows.select(*self._empty.columns).hint("rebalance", "month_start")
-        written = self._output.write_once(f"{self._folder}/_first", by_month.write.partitionBy("month_start").parquet)
+        """Write the first edition of every month in `rows`, once.
+
+        The rows are not shuffled: each of their partitions gives one file for every month that it holds.
+        """
+        by_month = compact_writer(rows.select(*self._empty.columns)).partitionBy("month_start")
+        written = self._output.write_once(f"{self._folder}/_first", by_month.parquet)
         for path in self._output.files.matching(f"{written}/month_start=*"):
             self._output.files.move(path, f"{self._folder}/{path.rpartition('/')[2]}/edition=0")
 
@@ -33,7 +36,7 @@ class MonthlyTable:
         folder = f"month_start={month:%Y-%m}-01"
         edition = self._latest_editions().get(folder, -1) + 1
         own = rows.select(*self._empty.columns).where(f"month_start = '{month:%Y-%m}-01'").drop("month_start")
-        self._output.write_once(f"{self._folder}/{folder}/edition={edition}", own.write.parquet)
+        self._output.write_once(f"{self._folder}/{folder}/edition={edition}", compact_writer(own).parquet)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on `month_start` skips the other months' folders."""
